@@ -5,10 +5,12 @@ judged AS (
     SELECT *,
         CASE WHEN len(field) <> 7 THEN 'field_count'
              WHEN list_max([length(part) FOR part IN field[1:4]]) > 10 THEN 'too_long'
-             WHEN field[5] IS NOT NULL AND NOT (field[5] ~ '[+-]?[0-9]+' AND TRY_CAST(field[5] AS BIGINT) IS NOT NULL)
-               OR field[6] IS NOT NULL AND NOT (field[6] ~ '[+-]?[0-9]+' AND TRY_CAST(field[6] AS BIGINT) IS NOT NULL)
-               OR field[7] IS NOT NULL AND NOT (field[7] ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
-                                                AND coalesce(isfinite(TRY_CAST(field[7] AS DOUBLE)), false))
+             WHEN list_bool_or([
+                      NOT regexp_full_match(part, '[+-]?[0-9]+') OR TRY_CAST(part AS BIGINT) IS NULL
+                      FOR part IN field[5:6] IF part IS NOT NULL
+                  ])
+               OR NOT regexp_full_match(field[7], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               OR field[7] IS NOT NULL AND NOT coalesce(isfinite(TRY_CAST(field[7] AS DOUBLE)), false)
              THEN 'bad_number'
              ELSE 'ok' END AS status,
         CASE WHEN status = 'ok' THEN field END AS kept

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimgraph.schema import BENEFICIARIES, CLAIM_COLUMNS, CLAIMS, KEY_COLUMNS, MAX_TEXT_LENGTH, PAID
 from claimgraph.session import is_local
@@ -71,19 +72,10 @@ class DatabaseTable:
 
     def insert(self, claims: DataFrame) -> None:
         """Append rows in batches, one transaction per task."""
-        if not self._is_derby:
+        if self._is_derby:
+            self._insert_into_derby(claims)
+        else:
             self._append(claims, self.name)
-            return
-        # Spark binds a null text as a CLOB, which Derby refuses for a VARCHAR, so those rows take a detour.
-        detour = f"{self.name}_{uuid.uuid4().hex}"
-        has_null = " OR ".join(f"{column} IS NULL" for column in KEY_COLUMNS)
-        self._append(claims.where(f"NOT ({has_null})"), self.name)
-        self._append(claims.where(has_null), detour)
-        values = ", ".join(
-            f'CAST("{column}" AS {self._text_type})' if column in KEY_COLUMNS else f'"{column}"'
-            for column in CLAIM_COLUMNS
-        )
-        self._execute(f"INSERT INTO {self.name} SELECT {values} FROM {detour}", f"DROP TABLE {detour}")
 
     def count(self) -> int:
         counting = f"(SELECT COUNT(*) AS stored_rows FROM {self.name}) counted"
@@ -99,6 +91,23 @@ class DatabaseTable:
         rows = self.spark.read.jdbc(self.connection.url, self.name, predicates=shares, properties=properties)
         return rows.toDF(*(column.lower() for column in rows.columns))
 
+    def _insert_into_derby(self, claims: DataFrame) -> None:
+        """Work around two gaps in Derby.
+
+        It has no NaN or infinity, so such a payment, which has no amount anyway, is stored as null. And it refuses a
+        null text in the form that Spark binds it, so rows with one take a detour through a table of Spark's making.
+        """
+        claims = claims.withColumn(PAID, F.when(F.abs(PAID) < float("inf"), F.col(PAID)))
+        detour = f"{self.name}_{uuid.uuid4().hex}"
+        has_null = " OR ".join(f"{column} IS NULL" for column in KEY_COLUMNS)
+        self._append(claims.where(f"NOT ({has_null})"), self.name)
+        self._append(claims.where(has_null), detour)
+        values = ", ".join(
+            f'CAST("{column}" AS {self._text_type})' if column in KEY_COLUMNS else f'"{column}"'
+            for column in CLAIM_COLUMNS
+        )
+        self._execute(f"INSERT INTO {self.name} SELECT {values} FROM {detour}", f"DROP TABLE {detour}")
+
     def _append(self, claims: DataFrame, table: str) -> None:
         options = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(self.connection.max_sessions)}
         claims.write.jdbc(self.connection.url, table, "append", {**options, **self.connection.properties})

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from tests.support import arrow_table, claim, parquet_bytes, sha256
 
-ODD_TEXTS = [None, "", " ", "p01", "P01 ", "\\N", "a\tb", "a\nb\r", '"q"', "\\n", "﻿x", "～", "😀" * 10, "L" * 11]
+ODD_TEXTS = [None, "", " ", "p01", "P01 ", "\\N", "a\tb", "a\nb\r", '"q"', "\\n", "\ufeffx", "～", "😀" * 10, "L" * 11]
 ODD_MONTHS = [None, "", "2021-13", "12/2021", "2022-01\n", "２０２２-01", "2022-01-01 00:00:00", "2022-00"]
 ODD_PAYMENTS = [None, 0.0, -0.0, -40.25, 1.005, 2.675, -1.005, 0.004, math.nan, math.inf, 1e300, 1e16, 2.5e13]
 PROVIDERS = [f"P{number:02d}" for number in range(40)]

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import hashlib
+import io
 import math
+from contextlib import redirect_stdout
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
@@ -72,6 +74,12 @@ def run_sql(sql, data_dir):
         return list(result.columns), result.fetchall()
 
 
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Equal as bags of rows, with a tolerance on floating-point values only."""
     actual, expected = (
