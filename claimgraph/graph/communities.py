@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.money import sum_totals
-from claimgraph.graph.network import Neighborhoods
+from claimgraph.graph.network import Neighborhoods, ReferralNetwork
 from claimgraph.operators.iteration import iterate
+from claimgraph.scratch import materialize
 
 
-def propagate_labels(network: Neighborhoods, iterations: int = 5) -> DataFrame:
-    """Each provider's ``community`` after synchronous label propagation (Raghavan et al., 2007).
+def propagate_labels(graph: Neighborhoods, iterations: int = 5) -> DataFrame:
+    """Each node's ``community`` after synchronous label propagation (Raghavan et al., 2007).
 
-    A provider takes the most frequent label among its neighbours and itself. Ties go to the smallest label, so the
+    A node takes the most frequent label among its neighbours and itself. Ties go to the smallest label, so the
     result does not depend on partitioning or timing.
     """
 
     def vote(labels: DataFrame) -> DataFrame:
-        votes = network.send(labels, colocate=True).groupBy("npi", "community").count()
-        return votes.groupBy("npi").agg(F.expr("min(struct(-count, community)).community AS community"))
+        votes = graph.send(labels, colocate=True).groupBy("node", "community").count()
+        return votes.groupBy("node").agg(F.expr("min(struct(-count, community)).community AS community"))
 
-    return iterate(network.providers.selectExpr("npi", "npi AS community"), vote, max_steps=iterations)
+    return iterate(graph.nodes.selectExpr("node", "node AS community"), vote, max_steps=iterations)
+
+
+def label_communities(network: ReferralNetwork) -> DataFrame:
+    """Each provider's ``npi`` and the NPI that labels its ``community``."""
+    return materialize(network.named(propagate_labels(network.undirected), npi="node", community="community"))
 
 
 def money_flows(links: DataFrame, communities: DataFrame) -> DataFrame:

@@ -1,109 +1,142 @@
-"""Connected and strongly connected components, exact for chains and cycles of any length."""
+"""Connected and strongly connected components, exact for chains and cycles of any length.
 
+Both rank nodes in a random order, so that no numbering can make them slow. ``xxhash64`` is one-to-one on 64-bit
+integers, so a node's hash is a rank that no other node shares, and can even stand in for its number.
+"""
+
+from collections import defaultdict
 from functools import reduce
-from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.graph.network import links_of, providers_of
-from claimgraph.graph.rings import on_through_routes
+from claimgraph.graph.network import Neighborhoods, ReferralNetwork
 from claimgraph.operators.iteration import iterate
 from claimgraph.operators.joins import FanOut, with_group_totals
 from claimgraph.scratch import materialize, snapshot
+from claimgraph.session import max_group_rows
+
+_HOPS_PER_PASS = 4
 
-_HOPS_PER_JUMP = 4
 
+def connected_components(network: ReferralNetwork) -> DataFrame:
+    """Each provider's ``component``, named after its smallest NPI, and the ``component_size``."""
+    return named_groups(network, component_leaders(network.undirected))
 
-def connected_components(closed_ties: DataFrame) -> DataFrame:
-    """Each provider's ``component``, named after its smallest NPI, and the ``component_size``.
 
-    ``closed_ties`` holds ``npi`` and ``neighbor``: each tie in both directions, and each provider with itself.
+def component_leaders(graph: Neighborhoods) -> DataFrame:
+    """Each ``node`` with a ``leader`` number that it shares with exactly the nodes connected to it.
 
-    Every node joins the member of its neighbourhood with the smallest hash, and the graph is contracted to those
-    leaders (Bögeholz et al., 2020). It shrinks by a constant factor each time, whatever its diameter.
+    Every node joins the best-ranked node within a few hops, and the graph is contracted to those leaders (Bögeholz
+    et al., 2020). It shrinks severalfold each time, whatever its diameter.
     """
-    ties, levels = closed_ties, []
-    for level in count():
-        candidates = ties.select("npi", F.explode(F.array("npi", "neighbor")).alias("leader"))
-        choice = F.min_by("leader", F.xxhash64(F.lit(level), "leader")).alias("leader")
-        leaders = materialize(candidates.groupBy("npi").agg(choice))
-        levels.append(leaders)
-        contracted = snapshot(
-            ties.join(leaders, "npi")
-            .join(leaders.toDF("neighbor", "their_leader"), "neighbor")
-            .where("leader != their_leader")
-            .selectExpr("leader AS npi", "their_leader AS neighbor")
-            .distinct(),
-            count=F.count("*"),
-        )
-        if not contracted["count"]:
-            break
-        ties = contracted.rows
-    return _named_groups(follow_leaders(levels))
+    levels = []
+    while not (levels and graph.is_empty):
+        leaders = graph.nodes.selectExpr("node", "node AS leader")
+        best = F.min_by("leader", F.xxhash64(F.lit(len(levels)), "leader")).alias("leader")
+        for _ in range(_HOPS_PER_PASS):
+            leaders = graph.send(leaders).groupBy("node").agg(best)
+        levels.append(leaders := materialize(leaders))
+        between_leaders = graph.ties.join(leaders.toDF("node", "src"), "node").join(leaders.toDF("neighbor", "dst"), "neighbor")
+        graph = Neighborhoods(between_leaders.where("src < dst"))
+    return follow_leaders(levels)
 
 
 def follow_leaders(levels: list[DataFrame]) -> DataFrame:
-    """Compose successive ``npi`` to ``leader`` tables, smallest first. A leader absent from the next table stays."""
+    """Compose successive ``node`` to ``leader`` tables, smallest first. A leader absent from the next table stays."""
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = earlier.join(later.toDF("leader", "final_leader"), "leader", "left")
-        return joined.select("npi", F.coalesce("final_leader", "leader").alias("leader"))
+        return joined.select("node", F.coalesce("final_leader", "leader").alias("leader"))
+
+    return materialize(reduce(follow, reversed(levels)))
+
 
-    return reduce(follow, reversed(levels))
+def named_groups(network: ReferralNetwork, leaders: DataFrame) -> DataFrame:
+    """Name the groups of nodes that share a leader after their smallest NPI, and count their members."""
+    groups = with_group_totals(leaders, ["leader"], F.min("node").alias("first"), F.count("*").alias("component_size"))
+    return network.named(groups.drop("leader"), npi="node", component="first")
 
 
-def strong_components(pairs: DataFrame) -> DataFrame:
+def strong_components(network: ReferralNetwork) -> DataFrame:
     """Each provider's strongly connected ``component``, named after its smallest NPI, and the ``component_size``.
 
-    Providers draw random ranks, and each learns the best rank upstream and the best downstream of it. If the two
-    are the same provider, it is in that provider's component. Members of one component always learn the same two,
-    so links between providers that disagree are dropped, and the search repeats on the little that is left.
+    Each node learns the best rank upstream and the best downstream of it. If both are the same node, it is in that
+    node's component; this settles the large ones. Otherwise the two ranks name a *region* that no component crosses.
+    Small regions are finished inside tasks (Slota et al., 2014), and large ones go through the same search again.
     """
-    pairs = materialize(pairs.select("from_npi", "to_npi"))
-    links, found = links_of(pairs), []
-    for attempt in count():
-        trimmed = snapshot(on_through_routes(links).select("from_npi", "to_npi"), count=F.count("*"))
-        if not trimmed["count"]:
+    task_rows = max_group_rows(network.providers.sparkSession)
+    links, found = materialize(network.links.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")), []
+    while True:
+        best = _best_ranks(links)
+        found.append(best.where("upstream = downstream").select("node", "upstream"))
+        undecided, region = best.where("upstream != downstream"), ["upstream", "downstream"]
+        inside = materialize(links.join(undecided.toDF("src", *region), "src").join(undecided.toDF("dst", *region), ["dst", *region]))
+        sizes = snapshot(inside.groupBy(region).count(), largest=F.max("count"), total=F.sum("count"))
+        sized = inside.join(sizes.rows, region)
+        task = F.pmod(F.xxhash64(*region), F.lit((sizes["total"] or 0) // task_rows + 8)).alias("task")
+        small = sized.where(F.col("count") <= task_rows).select("src", "dst", task)
+        found.append(small.groupBy("task").applyInArrow(_strong_leaders, "node bigint, leader bigint"))
+        if (sizes["largest"] or 0) <= task_rows:
             break
-        best = _best_ranks(trimmed.rows, attempt)
-        found.append(best.where("upstream = downstream").selectExpr("npi", "upstream.npi AS leader"))
-        undecided = best.where("upstream != downstream")
-        links = materialize(
-            trimmed.rows.join(undecided.withColumnRenamed("npi", "from_npi"), "from_npi")
-            .join(undecided.withColumnRenamed("npi", "to_npi"), ["to_npi", "upstream", "downstream"])
-            .select("from_npi", "to_npi")
-        )
-    alone = providers_of(pairs).selectExpr("npi", "npi AS leader")
-    return _named_groups(follow_leaders([alone, reduce(DataFrame.union, found)]) if found else alone)
-
-
-def _named_groups(leaders: DataFrame) -> DataFrame:
-    totals = F.min("npi").alias("component"), F.count("*").alias("component_size")
-    return with_group_totals(materialize(leaders), ["leader"], *totals).drop("leader")
-
-
-def _best_ranks(links: DataFrame, seed: int) -> DataFrame:
-    """Per provider, the best-ranked provider that reaches it and the best-ranked one that it reaches."""
-    both_ways = links.selectExpr("stack(2, true, from_npi, to_npi, false, to_npi, from_npi) AS (forward, npi, next)")
-    stays = providers_of(links).selectExpr("explode(array(true, false)) AS forward", "npi", "npi AS next")
-    steps = FanOut(both_ways.union(stays), "forward", "npi")
+        links = materialize(sized.where(F.col("count") > task_rows).select("src", "dst"))
+    ranks = network.providers.selectExpr("node", "xxhash64(node) AS leader")
+    return named_groups(network, follow_leaders([ranks, reduce(DataFrame.union, found)]))
+
+
+def _best_ranks(links: DataFrame) -> DataFrame:
+    """For each node that can be both entered and left, the best such node ``upstream`` and ``downstream`` of it."""
+    passable = materialize(
+        links.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+        .groupBy("node")
+        .agg(F.expr("bool_or(leaves) AND bool_or(NOT leaves) AS is_passable"))
+        .where("is_passable")
+        .select("node")
+    )
+    kept = links.join(passable.toDF("src"), "src").join(passable.toDF("dst"), "dst")
+    with_stays = kept.union(passable.select("node", "node"))
+    steps = FanOut(with_stays.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, next)"), "forward", "node")
 
     def spread(state: DataFrame) -> DataFrame:
-        # What my best has heard of reaches me too. This jump crosses long chains in a logarithmic number of steps.
-        heard = state.selectExpr("forward", "npi AS via", "best")
-        state = state.selectExpr("forward", "npi", "best.npi AS via").join(heard, ["forward", "via"])
-        for _ in range(_HOPS_PER_JUMP):
+        # What my best has heard of reaches me too. This jump crosses long chains in a logarithmic number of passes.
+        heard = state.selectExpr("forward", "node AS via", "best")
+        state = state.selectExpr("forward", "node", "best AS via").join(heard, ["forward", "via"])
+        for _ in range(_HOPS_PER_PASS):
             state = (
                 steps.expand(state)
-                .selectExpr("forward", "next AS npi", "best", "npi = next AS stayed")
-                .groupBy("forward", "npi")
-                .agg(F.expr("min(best) AS best"), F.expr("min(best) < min(if(stayed, best, NULL)) AS improved"))
+                .groupBy("forward", "next")
+                .agg(F.expr("min(best) AS best"), F.expr("min(best) < min(if(node = next, best, NULL)) AS improved"))
+                .withColumnRenamed("next", "node")
             )
         return state
 
-    own_rank = F.struct(F.xxhash64(F.lit(seed), "npi").alias("rank"), "npi").alias("best")
-    start = steps.rows.where("npi = next").select("forward", "npi", own_rank)
+    start = passable.selectExpr("explode(array(true, false)) AS forward", "node", "node AS best")
     settled = iterate(start, spread, while_any=F.col("improved"), steps_per_write=1)
-    upstream = settled.where("forward").selectExpr("npi", "best AS upstream")
-    return upstream.join(settled.where("NOT forward").selectExpr("npi", "best AS downstream"), "npi")
+    upstream = settled.where("forward").selectExpr("node", "best AS upstream")
+    return materialize(upstream.join(settled.where("NOT forward").selectExpr("node", "best AS downstream"), "node"))
+
+
+def _strong_leaders(links: pa.Table) -> pa.Table:
+    """Kosaraju's two depth-first passes over a few small regions."""
+    successors, predecessors = defaultdict(list), defaultdict(list)
+    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+        successors[src].append(dst)
+        predecessors[dst].append(src)
+
+    finished, seen, stack = [], set(), [(node, False) for node in successors]
+    while stack:
+        node, is_explored = stack.pop()
+        if is_explored:
+            finished.append(node)
+        elif node not in seen:
+            seen.add(node)
+            stack += [(node, True), *((successor, False) for successor in successors[node])]
+
+    leaders, stack = {}, [(node, node) for node in finished]
+    while stack:
+        node, leader = stack.pop()
+        if node not in leaders:
+            leaders[node] = leader
+            stack += [(predecessor, leader) for predecessor in predecessors[node]]
+    return pa.table({"node": list(leaders), "leader": list(leaders.values())})

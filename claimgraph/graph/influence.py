@@ -3,75 +3,74 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.functions.keys import is_referral, present
-from claimgraph.graph.network import Neighborhoods, links_of
+from claimgraph.graph.network import ReferralNetwork
 from claimgraph.operators.iteration import iterate
 from claimgraph.operators.joins import FanOut
 from claimgraph.scratch import materialize, snapshot
 
 DAMPING = 0.85
 
-# No provider has an empty NPI, so it is free to name the extra node of PageRank.
-_POOL = ""
+# The number of PageRank's extra node. Those of providers are never negative.
+_POOL = -1
 
 
-def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
+def page_rank(network: ReferralNetwork, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
     """Every provider's PageRank, with links weighted by their number of claims rows. The scores add up to 1.
 
     Providers without referrals spread their score over everyone. To spare a global sum in every iteration, one
     extra node stands for them all: it receives a copy of whatever they receive, and links to every provider.
     """
-    pairs = materialize(pairs.select("from_npi", "to_npi", "edge_rows"))
-    referred = F.when(is_referral("from_npi", "to_npi"), F.col("edge_rows")).otherwise(0)
-    ends = pairs.withColumn("sent", referred).selectExpr("stack(2, from_npi, sent, to_npi, 0L) AS (npi, sent)")
-    providers = snapshot(
-        ends.where(present("npi")).groupBy("npi").agg(F.sum("sent").alias("sent")),
+    links = materialize(network.links)
+    outgoing = links.selectExpr("src AS node", "edge_rows").union(network.providers.selectExpr("node", "0"))
+    nodes = snapshot(
+        outgoing.groupBy("node").agg(F.sum("edge_rows").alias("sent")),
         count=F.count("*"),
         dead_ends=F.expr("count_if(sent = 0)"),
     )
-    even_share = 1 / max(providers["count"], 1)
+    even_share = 1 / max(nodes["count"], 1)
 
-    along_links = (
-        links_of(pairs)
-        .withColumnRenamed("from_npi", "npi")
-        .join(providers.rows, "npi")
-        .select("npi", "to_npi", (F.expr("edge_rows / sent") * damping).alias("weight"), F.lit(0.0).alias("base"))
+    along_links = links.join(nodes.rows.toDF("src", "sent"), "src").select(
+        "src", "dst", (F.expr("edge_rows / sent") * damping).alias("weight"), F.lit(0.0).alias("base")
     )
-    from_pool = providers.rows.select(F.lit(_POOL), "npi", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
-    receivers = F.when(F.col("sent") == 0, F.array("to_npi", F.lit(_POOL))).otherwise(F.array("to_npi"))
+    from_pool = nodes.rows.select(F.lit(_POOL), "node", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
+    pool = links.sparkSession.sql(f"SELECT {_POOL} AS node")
     transfers = (
         along_links.union(from_pool)
-        .join(providers.rows.withColumnRenamed("npi", "to_npi"), "to_npi")
-        .select("npi", F.explode(receivers).alias("to_npi"), "weight", "base")
+        .join(nodes.rows.toDF("dst", "sent"), "dst")
+        .selectExpr("src", f"explode(if(sent = 0, array(dst, {_POOL}), array(dst))) AS dst", "weight", "base")
+        .union(pool.selectExpr("node", "node", "0", "0"))
+        .groupBy(F.col("src").alias("node"), "dst")
+        .agg(F.sum("weight").alias("weight"), F.sum("base").alias("base"))
     )
-    pool = pairs.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL), F.lit(providers["dead_ends"] * even_share))
-    start = providers.rows.select("npi", F.lit(even_share).alias("score")).union(pool)
-    return _flow(start, transfers, iterations).where(F.col("npi") != _POOL)
+    pooled = pool.withColumn("score", F.lit(nodes["dead_ends"] * even_share))
+    start = nodes.rows.select("node", F.lit(even_share).alias("score")).union(pooled)
+    return network.named(_flow(start, transfers, iterations), npi="node")
 
 
-def spread_risk(network: Neighborhoods, watched: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank over ties, restarting at the distinct ``watched`` NPIs: who is close to suspects?"""
-    flagged = network.degrees.join(watched.withColumn("watched", F.lit(True)), "npi", "left")
-    providers = snapshot(flagged.fillna({"watched": False}), watched=F.count_if("watched"))
-    restart = F.col("watched").cast("int") / max(providers["watched"], 1)
-    is_own = F.col("npi") == F.col("neighbor")
+def spread_risk(network: ReferralNetwork, watched: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank over ties, restarting at the ``watched`` NPIs: who is close to the suspects?"""
+    suspects = network.providers.join(watched, "npi", "left_semi").selectExpr("node", "true AS watched")
+    flagged = network.undirected.degrees.join(suspects, "node", "left").fillna({"watched": False})
+    nodes = snapshot(flagged, watched=F.count_if("watched"))
+    restart = F.col("watched").cast("int") / max(nodes["watched"], 1)
+    is_own = F.col("node") == F.col("neighbor")
     share = F.when(F.col("neighbors") == 0, 1.0).when(is_own, 0.0).otherwise(1 / F.col("neighbors"))
-    transfers = network.closed.join(providers.rows, "npi").select(
-        "npi",
-        F.col("neighbor").alias("to_npi"),
+    transfers = network.undirected.closed.join(nodes.rows, "node").select(
+        "node",
+        F.col("neighbor").alias("dst"),
         (share * damping).alias("weight"),
         F.when(is_own, restart * (1 - damping)).otherwise(0.0).alias("base"),
     )
-    scores = _flow(providers.rows.select("npi", restart.alias("score")), transfers, iterations)
-    return providers.rows.join(scores, "npi").select("npi", "watched", "score")
+    scores = _flow(nodes.rows.select("node", restart.alias("score")), transfers, iterations)
+    return network.named(nodes.rows.join(scores, "node").select("node", "watched", "score"), npi="node")
 
 
 def _flow(scores: DataFrame, transfers: DataFrame, iterations: int) -> DataFrame:
-    """Repeatedly give each ``to_npi`` the sum of ``base + weight * score`` over its transfers."""
-    outgoing = FanOut(transfers, "npi")
+    """Repeatedly give each ``dst`` the sum of ``base + weight * score`` over the transfers to it."""
+    outgoing = FanOut(transfers, "node")
 
     def step(current: DataFrame) -> DataFrame:
-        received = outgoing.expand(current).groupBy(F.col("to_npi").alias("npi"))
+        received = outgoing.expand(current).groupBy(F.col("dst").alias("node"))
         return received.agg(F.expr("sum(base + weight * score) AS score"))
 
     return iterate(scores, step, max_steps=iterations, steps_per_write=10)

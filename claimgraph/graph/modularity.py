@@ -11,37 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.graph.communities import propagate_labels
-from claimgraph.graph.components import connected_components, follow_leaders
-from claimgraph.graph.network import Neighborhoods
-from claimgraph.operators.joins import with_group_totals
+from claimgraph.graph.components import component_leaders, follow_leaders, named_groups
+from claimgraph.graph.network import Neighborhoods, ReferralNetwork
 from claimgraph.scratch import Snapshot, materialize, snapshot
 
+# In a large network every single merge gains little. Merging also goes on while all offers together gain this much.
+_WORTHWHILE_GAIN = 0.01
 
-def maximize_modularity(network: Neighborhoods, move_passes: int = 4, tolerance: float = 1e-4) -> DataFrame:
+
+def maximize_modularity(network: ReferralNetwork, move_passes: int = 4, tolerance: float = 0.001) -> DataFrame:
     """Each provider's ``community``, named after its smallest NPI, and the ``modularity`` of the whole split.
 
     Every community is connected, and no merge of two would raise the modularity by more than ``tolerance``.
     """
-    total = network.ties.count()
+    graph = network.undirected
+    total = graph.ties.count()
     if not total:
         return network.providers.selectExpr("npi", "npi AS community", "0D AS modularity")
-    labels = _move_providers(network, propagate_labels(network), total, move_passes)
-    inside = network.send(labels).join(labels, ["npi", "community"], "left_semi")
-    parts = materialize(
-        connected_components(materialize(inside.select("npi", "neighbor"))).selectExpr("npi", "component AS leader")
-    )
-    merges, modularity = _merge_communities(_contract(network.ties.withColumn("weight", F.lit(1)), parts), total, tolerance)
-    leaders = materialize(follow_leaders([parts, *merges]))
-    named = with_group_totals(leaders, ["leader"], F.min("npi").alias("community"))
-    return named.select("npi", "community", F.lit(modularity).alias("modularity"))
+    labels = _move_providers(graph, propagate_labels(graph), total, move_passes)
+    inside = graph.send(labels).join(labels, ["node", "community"], "left_semi").where("node <= neighbor")
+    parts = component_leaders(Neighborhoods(inside.selectExpr("node AS src", "neighbor AS dst")))
+    contracted = _contract(graph.ties.withColumn("weight", F.lit(1)), parts)
+    merges, modularity = _merge_communities(contracted, total, tolerance)
+    groups = named_groups(network, follow_leaders([parts, *merges]))
+    return groups.select("npi", F.col("component").alias("community"), F.lit(modularity).alias("modularity"))
 
 
-def _move_providers(network: Neighborhoods, labels: DataFrame, total: int, passes: int) -> DataFrame:
+def _move_providers(graph: Neighborhoods, labels: DataFrame, total: int, passes: int) -> DataFrame:
     """Let providers move to the neighbouring community that suits them best, and keep the best split seen.
 
     Only a changing half may move in each pass, since neighbours that move together can swap places for ever.
     """
-    state = materialize(labels.join(network.degrees, "npi"))
+    state = materialize(labels.join(graph.degrees, "node"))
     best_score, best_state = float("-inf"), state
     for number in range(passes + 1):
         volumes = snapshot(
@@ -49,17 +50,17 @@ def _move_providers(network: Neighborhoods, labels: DataFrame, total: int, passe
             expected=F.sum((F.col("volume") / total) ** 2),
         )
         options = (
-            network.send(state.select("npi", "community"), colocate=True)
-            .groupBy("npi", "community")
-            .agg(F.expr("count_if(npi != neighbor) AS ties"), F.expr("bool_or(npi = neighbor) AS is_own"))
-            .join(state.select("npi", "neighbors"), "npi")
+            graph.send(state.select("node", "community"), colocate=True)
+            .groupBy("node", "community")
+            .agg(F.expr("count_if(node != neighbor) AS ties"), F.expr("bool_or(node = neighbor) AS is_own"))
+            .join(state.select("node", "neighbors"), "node")
             .join(volumes.rows, "community")
             .withColumn("pull", F.expr(f"ties - neighbors / {total} * (volume - if(is_own, neighbors, 0))"))
         )
-        may_move = F.expr(f"is_own OR pmod(xxhash64({number // 2}, npi), 2) = {number % 2}")
+        may_move = F.expr(f"is_own OR pmod(xxhash64({number // 2}, node), 2) = {number % 2}")
         moved = snapshot(
             options.where(may_move)
-            .groupBy("npi", "neighbors")
+            .groupBy("node", "neighbors")
             .agg(
                 F.expr("max(struct(pull, is_own, community)).community AS community"),
                 F.expr("sum(if(is_own, ties, 0)) AS ties_inside_before"),
@@ -70,38 +71,38 @@ def _move_providers(network: Neighborhoods, labels: DataFrame, total: int, passe
         if score > best_score:
             best_score, best_state = score, state
         state = moved.rows
-    return best_state.select("npi", "community")
+    return best_state.select("node", "community")
 
 
 def _contract(ties: DataFrame, leaders: DataFrame) -> Snapshot:
     """Sum weighted ties per pair of leaders. Ties inside a community become its tie to itself."""
-    for end in ("npi", "neighbor"):
-        ties = ties.join(leaders.toDF(end, "leader"), end, "left").withColumn(end, F.coalesce("leader", end))
-        ties = ties.drop("leader")
-    summed = ties.groupBy("npi", "neighbor").agg(F.sum("weight").alias("weight"))
-    return snapshot(summed, inside=F.expr("sum(if(npi = neighbor, weight, 0))"))
+    for end in ("node", "neighbor"):
+        ties = ties.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+    summed = ties.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight"))
+    return snapshot(summed, inside=F.expr("sum(if(node = neighbor, weight, 0))"))
 
 
 def _merge_communities(graph: Snapshot, total: int, tolerance: float) -> tuple[list[DataFrame], float]:
-    """Merge until all offers together gain no more than ``tolerance``; return the merges and the modularity."""
+    """Merge until no offer gains over ``tolerance``; return each pass's new leaders and the modularity reached."""
     merges = []
     while True:
         shares = snapshot(
-            graph.rows.groupBy("npi").agg((F.sum("weight") / total).alias("share")), expected=F.expr("sum(share * share)")
+            graph.rows.groupBy("node").agg((F.sum("weight") / total).alias("share")), expected=F.expr("sum(share * share)")
         )
         offers = snapshot(
-            graph.rows.join(shares.rows, "npi")
+            graph.rows.join(shares.rows, "node")
             .join(shares.rows.toDF("neighbor", "their_share"), "neighbor")
-            .where("share < their_share OR (share = their_share AND npi < neighbor)")
+            .where("share < their_share OR (share = their_share AND node < neighbor)")
             .withColumn("gain", F.expr(f"2 * (weight / {total} - share * their_share)"))
             .where("gain > 0")
-            .groupBy("npi", "share")
+            .groupBy("node", "share")
             .agg(F.expr("max(gain) AS gain"), F.expr("max(struct(gain, neighbor)).neighbor AS leader")),
-            gain=F.sum("gain"),
+            is_settled=F.expr(f"count(*) = 0 OR (max(gain) <= {tolerance} AND sum(gain) <= {_WORTHWHILE_GAIN})"),
         )
-        if (offers["gain"] or 0.0) <= tolerance:
+        if offers["is_settled"]:
             return merges, graph["inside"] / total - shares["expected"]
-        merges.append(materialize(_accepted(offers.rows)))
+        moves = shares.rows.join(_accepted(offers.rows), "node", "left")
+        merges.append(materialize(moves.selectExpr("node", "coalesce(leader, node) AS leader")))
         graph = _contract(graph.rows, merges[-1])
 
 
@@ -111,12 +112,12 @@ def _accepted(offers: DataFrame) -> DataFrame:
     A community either leaves or takes others in, whichever has the keener offer. Guests of one host cost each other
     some modularity, so besides the keenest, a guest is only taken if its gain covers that cost against all others.
     """
-    offers = offers.withColumn("bid", F.expr("struct(gain / share AS keenness, npi)"))
+    offers = offers.withColumn("bid", F.expr("struct(gain / share AS keenness, node)"))
     hosts = offers.groupBy("leader").agg(F.max("bid").alias("best_bid"), F.sum("share").alias("guest_share"))
     willing = (
-        offers.join(hosts.selectExpr("leader AS npi", "best_bid AS bid_received"), "npi", "left")
+        offers.join(hosts.selectExpr("leader AS node", "best_bid AS bid_received"), "node", "left")
         .join(hosts, "leader")
-        .join(offers.selectExpr("npi AS leader", "bid AS host_bid"), "leader", "left")
+        .join(offers.selectExpr("node AS leader", "bid AS host_bid"), "leader", "left")
         .where("coalesce(bid > bid_received, true) AND coalesce(best_bid > host_bid, true)")
     )
-    return willing.where("bid = best_bid OR gain > 2 * share * (guest_share - share)").select("npi", "leader")
+    return willing.where("bid = best_bid OR gain > 2 * share * (guest_share - share)").select("node", "leader")

@@ -6,15 +6,18 @@ only step that reads the claims, and it aggregates before it shuffles; what foll
 A *link* is a directed pair of different providers. Two providers are *neighbours* if a link joins them either way.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.functions.keys import is_referral, present
+from claimgraph.functions.keys import is_referral
 from claimgraph.functions.money import sum_amounts
 from claimgraph.functions.numbers import sum_or_zero
 from claimgraph.graph.model import distinct_keys
 from claimgraph.operators.joins import FanOut
 from claimgraph.schema import BILLING, CLAIMS, SERVICING
+from claimgraph.scratch import materialize
 
 
 def provider_pairs(claims: DataFrame) -> DataFrame:
@@ -33,41 +36,78 @@ def providers_of(pairs: DataFrame) -> DataFrame:
 
 
 class Neighborhoods:
-    """The undirected network, stored for passing messages along it.
+    """An undirected graph of numbered nodes, stored for passing messages along it.
 
-    Every provider is also tied to itself. An iteration thereby keeps isolated providers, and sees a provider's own
-    state, without a second join.
+    Every node is also tied to itself. An iteration thereby keeps isolated nodes, and sees a node's own state,
+    without a second join.
     """
 
-    def __init__(self, pairs: DataFrame):
-        ends = "from_npi, to_npi, to_npi, from_npi, from_npi, from_npi, to_npi, to_npi"
-        closed = pairs.selectExpr(f"stack(4, {ends}) AS (npi, neighbor)").where(present("npi", "neighbor"))
-        self._closed = FanOut(closed.distinct(), "neighbor")
+    def __init__(self, ties: DataFrame):
+        """``ties`` holds ``src`` and ``dst``. They may repeat, and either may be null, to add a node without a tie."""
+        closed = ties.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, neighbor)")
+        self._closed = FanOut(closed.dropna().distinct(), "neighbor")
+        self.is_empty = self._closed.count == 0
 
     @property
     def closed(self) -> DataFrame:
-        """``npi`` and ``neighbor``: each tie in both directions, and each provider with itself."""
+        """``node`` and ``neighbor``: each tie in both directions, and each node with itself."""
         return self._closed.rows
 
     @property
     def ties(self) -> DataFrame:
-        """``npi`` and ``neighbor``: each tie in both directions."""
-        return self.closed.where("npi != neighbor")
+        """``node`` and ``neighbor``: each tie in both directions."""
+        return self.closed.where("node != neighbor")
 
     @property
-    def providers(self) -> DataFrame:
-        return self.closed.where("npi = neighbor").select("npi")
+    def nodes(self) -> DataFrame:
+        return self.closed.where("node = neighbor").select("node")
 
     @property
     def degrees(self) -> DataFrame:
-        """Every provider with its number of ``neighbors``."""
-        return self.closed.groupBy("npi").agg((F.count("*") - 1).alias("neighbors"))
+        """Every node with its number of ``neighbors``."""
+        return self.closed.groupBy("node").agg((F.count("*") - 1).alias("neighbors"))
 
     def send(self, state: DataFrame, colocate: bool = False) -> DataFrame:
-        """Deliver each provider's state to its neighbours and itself; ``npi`` receives and ``neighbor`` sent.
+        """Deliver each node's state to its neighbours and itself; ``node`` receives and ``neighbor`` sent.
 
-        ``colocate`` saves a shuffle when two aggregations by receiver follow. It is ignored if the network has a
-        hub too large for one task, whose messages must be pre-aggregated where they arise.
+        ``colocate`` saves a shuffle when two aggregations by receiver follow. It is ignored if the graph has a hub
+        too large for one task, whose messages must be pre-aggregated where they arise.
         """
-        messages = self._closed.expand(state.withColumnRenamed("npi", "neighbor"))
-        return messages.repartition("npi") if colocate and not self._closed.is_sharded else messages
+        messages = self._closed.expand(state.withColumnRenamed("node", "neighbor"))
+        return messages.repartition("node") if colocate and not self._closed.is_sharded else messages
+
+
+class ReferralNetwork:
+    """The network with its providers numbered, for the analyses that pass over it many times.
+
+    Joining, grouping and taking minima is several times faster on numbers than on text. The numbers rise with the
+    NPIs, so the smallest number in any group is also its smallest NPI.
+    """
+
+    def __init__(self, pairs: DataFrame):
+        self._pairs = materialize(pairs.select("from_npi", "to_npi", "edge_rows"))
+        in_order = providers_of(self._pairs).orderBy("npi")
+        self.providers = materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
+
+    @property
+    def links(self) -> DataFrame:
+        """``src``, ``dst`` and the number of claims rows behind each link, ``edge_rows``."""
+        return self._numbered_pairs().where("src != dst")
+
+    @cached_property
+    def undirected(self) -> Neighborhoods:
+        return Neighborhoods(self._numbered_pairs())
+
+    def named(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Turn node numbers back into NPIs: ``npi="node"`` puts a column ``npi`` in the place of ``node``."""
+        order = rows.columns
+        for column in columns.values():
+            rows = rows.join(self.providers.toDF("_npi", column), column).withColumn(column, F.col("_npi")).drop("_npi")
+        return rows.select(order).withColumnsRenamed({column: name for name, column in columns.items()})
+
+    def _numbered_pairs(self) -> DataFrame:
+        return (
+            self._pairs.join(self.providers.toDF("from_npi", "src"), "from_npi", "left")
+            .join(self.providers.toDF("to_npi", "dst"), "to_npi", "left")
+            .select("src", "dst", "edge_rows")
+        )

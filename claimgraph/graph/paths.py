@@ -1,19 +1,21 @@
 """Routes through the referral network from given providers."""
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import present
-from claimgraph.graph.network import Neighborhoods, providers_of
+from claimgraph.graph.network import ReferralNetwork
 from claimgraph.operators.iteration import iterate
 from claimgraph.operators.joins import FanOut
 from claimgraph.scratch import materialize, snapshot
 
 PATH_SEPARATOR = ">"
 
+_LANES = 32
+_UNREACHED = "double('infinity')"
+
 
 def chains(links: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFrame:
     """Every path of up to ``max_depth`` links from a source that repeats no provider, with its weakest link."""
@@ -41,82 +43,95 @@ def chains(links: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFram
     )
 
 
-def distances(links: DataFrame, sources: DataFrame, cost: Column | None = None, max_hops: int = 20) -> DataFrame:
+def distances(network: ReferralNetwork, sources: DataFrame, cost: Column | None = None, max_hops: int = 20) -> DataFrame:
     """The least cost from each source to every other provider that it reaches in at most ``max_hops`` links.
 
-    ``cost`` is a non-negative expression over ``links``; without it the distance is the number of links.
+    ``cost`` is a non-negative expression over the network's links; without it the distance is the number of links.
     """
-    costed = materialize(links.select("from_npi", "to_npi", (F.lit(1) if cost is None else cost).alias("cost")))
-    reached = _least_costs(costed, providers_of(costed), sources, max_hops)
-    return reached.where("source_npi != npi").selectExpr("source_npi", "npi AS target_npi", "distance")
+    links = network.links.select("src", "dst", (F.lit(1.0) if cost is None else cost).alias("cost"))
+    lanes, reached = _least_costs(network, links, sources, max_hops)
+    found = (
+        reached.select("block", "node", F.posexplode("costs").alias("lane", "distance"))
+        .where(f"distance < {_UNREACHED}")
+        .join(lanes, ["block", "lane"])
+        .where("source != node")
+        .select("source_npi", "node", F.col("distance").cast("int" if cost is None else "double"))
+    )
+    return network.named(found, target_npi="node")
 
 
-def connections(network: Neighborhoods, watchlist: DataFrame) -> DataFrame:
+def connections(network: ReferralNetwork, watchlist: DataFrame) -> DataFrame:
     """For every two providers of one case, their distance in ties and the first such path in NPI order."""
     members = watchlist.where(F.col("case_id").isNotNull() & present("npi")).select("case_id", "npi").distinct()
     pairs = materialize(
         members.toDF("case_id", "npi_a").join(members.toDF("case_id", "npi_b"), "case_id").where("npi_a < npi_b")
     )
-    wanted = pairs.selectExpr("npi_b AS source_npi", "npi_a AS npi")
-
-    def all_decided(reached: DataFrame) -> bool:
-        still_searching = reached.where("improved").select("source_npi").distinct()
-        found = reached.join(wanted, wanted.columns, "left_semi")
-        return wanted.join(found, wanted.columns, "left_anti").join(still_searching, "source_npi").isEmpty()
-
-    steps = network.ties.selectExpr("npi AS from_npi", "neighbor AS to_npi", "1 AS cost")
-    ends = pairs.selectExpr("npi_b AS npi").distinct()
-    to_go = _least_costs(steps, network.providers, ends, None, all_decided).drop("improved")
-    starts = snapshot(to_go.join(wanted, wanted.columns, "left_semi"), longest=F.max("distance"))
+    ties = network.undirected.ties.selectExpr("node AS src", "neighbor AS dst", "1D AS cost")
+    lanes, reached = _least_costs(network, ties, pairs.selectExpr("npi_b AS npi"), max_hops=None)
+    walker = ["npi_a", "npi_b", "block", "lane", "distance", "path"]
+    starts = snapshot(
+        pairs.select("npi_a", "npi_b")
+        .join(lanes.withColumnRenamed("source_npi", "npi_b"), "npi_b")
+        .join(network.providers.toDF("npi_a", "node"), "npi_a")
+        .distinct()
+        .join(reached, ["block", "node"])
+        .where(f"costs[lane] < {_UNREACHED}")
+        .withColumns({"distance": F.expr("int(costs[lane])"), "path": F.col("npi_a")})
+        .selectExpr(*walker, "distance AS to_go", "node"),
+        longest=F.max("distance"),
+    )
 
     def walk(walkers: DataFrame) -> DataFrame:
         """Move each walker to its smallest neighbour that is one step nearer; one that has arrived stays."""
-        nearer = network.send(walkers).withColumn("distance", F.expr("greatest(distance - 1, 0)"))
         return (
-            nearer.join(to_go, ["source_npi", "npi", "distance"], "left_semi")
-            .groupBy("source_npi", "distance", "route")
-            .agg(F.min("npi").alias("npi"))
-            .withColumn("route", F.expr("array_union(route, array(npi))"))
+            network.undirected.send(walkers)
+            .join(reached, ["block", "node"])
+            .where("costs[lane] = greatest(to_go - 1, 0)")
+            .groupBy(*walker, "to_go")
+            .agg(F.min("node").alias("node"))
+            .join(network.providers, "node")
+            .withColumn("path", F.expr(f"if(to_go > 0, concat(path, '{PATH_SEPARATOR}', npi), path)"))
+            .selectExpr(*walker, "to_go - 1 AS to_go", "node")
         )
 
-    arrived = iterate(starts.rows.withColumn("route", F.array("npi")), walk, max_steps=starts["longest"] or 0)
-    routes = arrived.select(
-        F.get("route", 0).alias("npi_a"),
-        F.col("source_npi").alias("npi_b"),
-        (F.size("route") - 1).alias("distance"),
-        F.array_join("route", PATH_SEPARATOR).alias("path"),
-    )
-    return pairs.join(routes, ["npi_a", "npi_b"], "left").select(*pairs.columns, "distance", "path")
+    arrived = iterate(starts.rows, walk, max_steps=starts["longest"] or 0, steps_per_write=8)
+    return pairs.join(arrived, ["npi_a", "npi_b"], "left").select(*pairs.columns, "distance", "path")
 
 
 def _least_costs(
-    links: DataFrame,
-    providers: DataFrame,
-    sources: DataFrame,
-    max_hops: int | None,
-    until: Callable[[DataFrame], bool] | None = None,
-) -> DataFrame:
+    network: ReferralNetwork, links: DataFrame, sources: DataFrame, max_hops: int | None
+) -> tuple[DataFrame, DataFrame]:
     """Bellman-Ford from all sources at once, with one join and one shuffle per hop.
 
-    The join key includes whether a distance has just improved. If so it meets the provider's links and a free step
-    that stays in place; if not, only the latter. So only the frontier is expanded, yet the state is read once.
+    Searches from different sources soon cover the same providers, so they share their rows (Then et al., 2014): a
+    source is one ``lane`` of a ``block``, and a row holds a node's ``costs`` in all lanes of a block. Returns the
+    place of each source, and those rows.
+
+    The join key includes whether a row has just improved. If so it meets the node's links and a free step that stays
+    in place; if not, only the latter. So only the frontier is expanded, yet the state is read just once.
     """
-    stays = providers.selectExpr(
-        "npi AS from_npi", "npi AS to_npi", "0 AS cost", "explode(array(true, false)) AS improved"
+    placed = snapshot(
+        network.providers.join(sources, "npi", "left_semi")
+        .hint("rebalance", "node")
+        .selectExpr("npi AS source_npi", "node AS source", "monotonically_increasing_id() AS place")
+        .selectExpr("source_npi", "source", f"place DIV {_LANES} AS block", f"int(place % {_LANES}) AS lane"),
+        last_lane=F.max("lane"),
     )
-    moves = links.withColumn("improved", F.lit(True)).unionByName(stays)
-    steps = FanOut(moves.withColumnRenamed("from_npi", "npi"), "npi", "improved")
+    lanes = [f"cost_{lane}" for lane in range((placed["last_lane"] or 0) + 1)]
+    stays = network.providers.selectExpr("node", "node AS dst", "0D AS cost", "explode(array(true, false)) AS improved")
+    steps = FanOut(stays.union(links.selectExpr("src", "dst", "cost", "true")), "node", "improved")
+    fingerprint = f"xxhash64({', '.join(lanes)})"
+    cheapest = [F.expr(f"min({lane} + cost) AS {lane}") for lane in lanes]
 
-    def relax(reached: DataFrame) -> DataFrame:
+    def relax(state: DataFrame) -> DataFrame:
         return (
-            steps.expand(reached)
-            .selectExpr("source_npi", "to_npi AS npi", "distance + cost AS distance", "npi = to_npi AS stayed")
-            .groupBy("source_npi", "npi")
-            .agg(
-                F.expr("min(distance) AS distance"),
-                F.expr("NOT min(distance) <=> min(if(stayed, distance, NULL)) AS improved"),
-            )
+            steps.expand(state)
+            .groupBy("block", "dst")
+            .agg(F.expr(f"max(if(node = dst, {fingerprint}, NULL)) AS before"), *cheapest)
+            .selectExpr("block", "dst AS node", f"NOT before <=> {fingerprint} AS improved", *lanes)
         )
 
-    start = sources.selectExpr("npi AS source_npi", "npi", "0 AS distance", "true AS improved")
-    return iterate(start, relax, max_steps=max_hops, while_any=F.col("improved"), until=until)
+    at_source = (f"if(lane = {number}, 0D, {_UNREACHED}) AS {lane}" for number, lane in enumerate(lanes))
+    start = placed.rows.selectExpr("block", "source AS node", "true AS improved", *at_source)
+    settled = iterate(start, relax, max_steps=max_hops, while_any=F.col("improved"))
+    return placed.rows, settled.select("block", "node", F.array(*lanes).alias("costs"))

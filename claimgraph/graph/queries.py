@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_referral, present
 from claimgraph.graph import communities, components, hierarchy, influence, model, modularity, paths, rings, structure
-from claimgraph.graph.network import Neighborhoods, links_of, provider_pairs
+from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from claimgraph.operators.joins import with_group_totals
 from claimgraph.operators.ranking import top_k
 from claimgraph.schema import BILLING, CODE, SERVICING
@@ -91,12 +91,12 @@ def referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest referrals from each watched provider to everyone it reaches."""
-    return paths.distances(_links(spark, data_dir), read_watched(spark, data_dir))
+    return paths.distances(_network(spark, data_dir), read_watched(spark, data_dir))
 
 
 def weighted_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest routes from watched providers, where a much-used link is a short one."""
-    return paths.distances(_links(spark, data_dir), read_watched(spark, data_dir), cost=1 / F.col("edge_rows"))
+    return paths.distances(_network(spark, data_dir), read_watched(spark, data_dir), cost=1 / F.col("edge_rows"))
 
 
 def case_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,25 +126,24 @@ def hierarchy_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks, between which there is no referral at all."""
-    return components.connected_components(_network(spark, data_dir).closed)
+    return components.connected_components(_network(spark, data_dir))
 
 
 def circular_referral_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups in which referrals can lead back to where they began, at any length."""
-    return components.strong_components(_pairs(spark, data_dir)).toDF("npi", "group_npi", "group_size")
+    return components.strong_components(_network(spark, data_dir)).toDF("npi", "group_npi", "group_size")
 
 
 def provider_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referral communities by label propagation, with their sizes."""
-    labels = communities.propagate_labels(_network(spark, data_dir))
-    sized = with_group_totals(labels, ["community"], F.count("*").alias("community_size"))
-    return sized.select("npi", "community", "community_size")
+    labels = communities.label_communities(_network(spark, data_dir))
+    return with_group_totals(labels, ["community"], F.count("*").alias("community_size"))
 
 
 def community_money_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referred money that stays within, leaves and enters each community."""
     pairs = materialize(_pairs(spark, data_dir).select("from_npi", "to_npi", "paid"))
-    return communities.money_flows(links_of(pairs), communities.propagate_labels(Neighborhoods(pairs)))
+    return communities.money_flows(links_of(pairs), communities.label_communities(ReferralNetwork(pairs)))
 
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +153,7 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank: to whom referrals flow, directly or not."""
-    return influence.page_rank(_pairs(spark, data_dir))
+    return influence.page_rank(_network(spark, data_dir))
 
 
 def watchlist_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,5 +169,5 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links_of(_pairs(spark, data_dir))
 
 
-def _network(spark: SparkSession, data_dir: str) -> Neighborhoods:
-    return Neighborhoods(_pairs(spark, data_dir))
+def _network(spark: SparkSession, data_dir: str) -> ReferralNetwork:
+    return ReferralNetwork(_pairs(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimgraph.functions.keys import is_referral, present
 from claimgraph.functions.money import sum_totals
 from claimgraph.functions.numbers import ratio_or_zero
-from claimgraph.graph.network import Neighborhoods
+from claimgraph.graph.network import ReferralNetwork
 from claimgraph.operators.iteration import iterate
 from claimgraph.scratch import materialize
 
@@ -32,74 +32,73 @@ def degrees(pairs: DataFrame) -> DataFrame:
     )
 
 
-def triangles(network: Neighborhoods) -> DataFrame:
+def triangles(network: ReferralNetwork) -> DataFrame:
     """Every provider's exact number of triangles and its clustering coefficient.
 
     Each tie is pointed at its better-connected end (Schank and Wagner, 2005). With m ties nobody then points at
     more than sqrt(2m) others, a hub at hardly any, and each triangle is found once by intersecting two such lists.
     """
-    sizes = materialize(network.degrees)
+    sizes = materialize(network.undirected.degrees)
     upward = materialize(
-        network.ties.join(sizes, "npi")
+        network.undirected.ties.join(sizes, "node")
         .join(sizes.toDF("neighbor", "their_neighbors"), "neighbor")
-        .where("neighbors < their_neighbors OR (neighbors = their_neighbors AND npi < neighbor)")
-        .groupBy("npi")
+        .where("neighbors < their_neighbors OR (neighbors = their_neighbors AND node < neighbor)")
+        .groupBy("node")
         .agg(F.collect_list("neighbor").alias("above"))
     )
     counts = (
         upward.where(F.size("above") > 1)
         .withColumn("second", F.explode("above"))
         .join(upward.toDF("second", "above_second"), "second")
-        .select("npi", "second", F.explode(F.array_intersect("above", "above_second")).alias("third"))
-        .select(F.explode(F.array("npi", "second", "third")).alias("npi"))
-        .groupBy("npi")
+        .select("node", "second", F.explode(F.array_intersect("above", "above_second")).alias("third"))
+        .select(F.explode(F.array("node", "second", "third")).alias("node"))
+        .groupBy("node")
         .agg(F.count("*").alias("triangles"))
     )
     possible = F.col("neighbors") * (F.col("neighbors") - 1.0) / 2
-    everyone = sizes.join(counts, "npi", "left").fillna({"triangles": 0})
+    everyone = network.named(sizes.join(counts, "node", "left").fillna({"triangles": 0}), npi="node")
     return everyone.withColumn("clustering", ratio_or_zero(F.col("triangles"), possible))
 
 
-def core_numbers(network: Neighborhoods) -> DataFrame:
+def core_numbers(network: ReferralNetwork) -> DataFrame:
     """Every provider's exact core number.
 
     Starting from its degree, each provider keeps taking the h-index of its neighbours' values, which settles on
     the core number (Montresor et al., 2013). Messages are counted per value first, and with m ties there are at
     most about 2 * sqrt(m) different values, so a hub's window stays small.
     """
-    highest_first = Window.partitionBy("npi").orderBy(F.desc("core_number")).rowsBetween(Window.unboundedPreceding, 0)
-    is_own = F.expr("npi = neighbor")
+    highest_first = Window.partitionBy("node").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
 
     def lower(state: DataFrame) -> DataFrame:
         return (
-            network.send(state.select("npi", "core_number"), colocate=True)
-            .groupBy("npi", "core_number")
-            .agg(F.count_if(~is_own).alias("holders"), F.bool_or(is_own).alias("is_own"))
+            network.undirected.send(state.select("node", "core"), colocate=True)
+            .groupBy("node", "core")
+            .agg(F.expr("count_if(node != neighbor) AS holders"), F.expr("bool_or(node = neighbor) AS is_own"))
             .withColumn("at_least", F.sum("holders").over(highest_first))
-            .groupBy("npi")
+            .groupBy("node")
             .agg(
                 F.expr("max(at_least) AS neighbors"),
-                F.expr("max(least(core_number, at_least)) AS core_number"),
-                F.expr("max(if(is_own, core_number, NULL)) AS previous"),
+                F.expr("max(least(core, at_least)) AS core"),
+                F.expr("max(if(is_own, core, NULL)) AS previous"),
             )
         )
 
-    start = network.degrees.withColumn("core_number", F.col("neighbors"))
-    settled = iterate(start, lower, while_any=F.expr("core_number < previous"))
-    return settled.select("npi", "neighbors", F.col("core_number").cast("int"))
+    start = network.undirected.degrees.withColumn("core", F.col("neighbors"))
+    settled = iterate(start, lower, while_any=F.expr("core < previous"))
+    return network.named(settled.selectExpr("node", "neighbors", "int(core) AS core_number"), npi="node")
 
 
-def estimated_reach(network: Neighborhoods, steps: int = 3, precision_bits: int = 10) -> DataFrame:
+def estimated_reach(network: ReferralNetwork, steps: int = 3, precision_bits: int = 10) -> DataFrame:
     """About how many others lie within ``steps`` ties of each provider.
 
     Behind a hub those sets are far too large to list, so providers pass on HyperLogLog sketches of them instead
     (Boldi et al., 2011). The default precision has a standard error of about 3%.
     """
-    balls = network.closed.groupBy("npi").agg(
-        F.hll_sketch_agg("neighbor", precision_bits).alias("sketch"), F.count("*").alias("members")
-    )
+    neighbors = F.expr("count(*) - 1 AS neighbors")
+    graph = network.undirected
+    balls = graph.closed.groupBy("node").agg(F.hll_sketch_agg("neighbor", precision_bits).alias("sketch"), neighbors)
     for _ in range(steps - 1):
-        received = network.send(balls.select("npi", "sketch"))
-        balls = received.groupBy("npi").agg(F.hll_union_agg("sketch").alias("sketch"), F.count("*").alias("members"))
-    reach = F.greatest(F.hll_sketch_estimate("sketch"), "members") - 1
-    return balls.select("npi", (F.col("members") - 1).alias("neighbors"), reach.alias("reach"))
+        received = graph.send(balls.select("node", "sketch"))
+        balls = received.groupBy("node").agg(F.hll_union_agg("sketch").alias("sketch"), neighbors)
+    reach = F.greatest(F.hll_sketch_estimate("sketch") - 1, "neighbors")
+    return network.named(balls.select("node", "neighbors", reach.alias("reach")), npi="node")

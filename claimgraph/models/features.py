@@ -49,7 +49,7 @@ def _conduct(claims: DataFrame) -> DataFrame:
     }
     services = (
         claims.where(present(BILLING))
-        .withColumns({"cents": cents(), "month_no": month_number()})
+        .withColumns({CODE: F.coalesce(CODE, F.lit("")), "cents": cents(), "month_no": month_number()})
         .withColumns(logs)
         .groupBy(BILLING, SERVICING, CODE)
         .agg(

@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.graph.network import Neighborhoods
+from claimgraph.graph.network import ReferralNetwork
 from claimgraph.operators.iteration import iterate
 
 
-def embed_network(network: Neighborhoods, dimensions: int = 32, iterations: int = 3, seed: int = 0) -> DataFrame:
+def embed_network(network: ReferralNetwork, dimensions: int = 32, iterations: int = 3, seed: int = 0) -> DataFrame:
     """A unit ``embedding`` for each provider with neighbours, such that closely tied providers lie close together.
 
     Providers start at random points and repeatedly move to the mean of their neighbourhood, which is a random
     projection of where short walks from them end (Chen et al., 2019). A provider's pull weakens with its degree,
     or a hub would draw all of its partners to one point.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
+    graph, axes = network.undirected, [f"x{axis}" for axis in range(dimensions)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
+    sums = [F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes]
 
     def smooth(state: DataFrame) -> DataFrame:
-        messages = network.send(state.selectExpr("npi", *axes, f"pow(neighbors, -0.25) / {length} AS pull"))
-        sums = (F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes)
-        return messages.groupBy("npi").agg(F.expr("count(*) - 1 AS neighbors"), *sums)
+        messages = graph.send(state.selectExpr("node", *axes, f"pow(neighbors, -0.25) / {length} AS pull"))
+        return messages.groupBy("node").agg(F.expr("count(*) - 1 AS neighbors"), *sums)
 
     random_point = (f"double(xxhash64({seed}, '{axis}', npi)) AS {axis}" for axis in axes)
-    smoothed = iterate(network.degrees.where("neighbors > 0").selectExpr("*", *random_point), smooth, max_steps=iterations)
-    unit = f"transform(array({', '.join(axes)}), x -> x / length) AS embedding"
-    return smoothed.withColumn("length", F.expr(length)).selectExpr("npi", "neighbors", unit)
+    start = graph.degrees.where("neighbors > 0").join(network.providers, "node").selectExpr("*", *random_point)
+    smoothed = iterate(start, smooth, max_steps=iterations).withColumn("length", F.expr(length))
+    unit = f"array({', '.join(f'{axis} / length' for axis in axes)}) AS embedding"
+    return network.named(smoothed.selectExpr("node", "neighbors", unit), npi="node")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimgraph.graph.network import Neighborhoods, provider_pairs
+from claimgraph.graph.network import ReferralNetwork, provider_pairs
 from claimgraph.models import payments, profiles, risk
 from claimgraph.models.features import biller_features
 from claimgraph.models.network_vectors import embed_network
@@ -42,4 +42,4 @@ def expected_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_graph_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector per provider that reflects its place in the referral network."""
-    return embed_network(Neighborhoods(provider_pairs(read_claims(spark, data_dir))))
+    return embed_network(ReferralNetwork(provider_pairs(read_claims(spark, data_dir))))

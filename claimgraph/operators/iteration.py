@@ -15,16 +15,15 @@ def iterate(
     *,
     max_steps: int | None = None,
     while_any: Column | None = None,
-    until: Callable[[DataFrame], bool] | None = None,
     steps_per_write: int = 5,
 ) -> DataFrame:
-    """Apply ``step`` ``max_steps`` times, or until no row meets ``while_any``, or until ``until(state)``.
+    """Apply ``step`` ``max_steps`` times, or until no row meets ``while_any``.
 
     Several steps run as one Spark plan, after which the state is written to the shared folder, so a lost executor
-    costs at most those steps. The two conditions are only tested then: ``step`` must leave a finished state as
+    costs at most those steps. The condition is only tested then: ``step`` must leave a finished state as
     it is. A step that reads its state more than once doubles the plan, and needs a low ``steps_per_write``.
     """
-    if max_steps is None and while_any is None and until is None:
+    if max_steps is None and while_any is None:
         raise ValueError("an iteration needs a way to end")
     remaining = math.inf if max_steps is None else max_steps
     metrics = {} if while_any is None else {"unfinished": F.count_if(while_any)}
@@ -37,6 +36,6 @@ def iterate(
         state = stored.rows
         if superseded:
             superseded.folder.remove()
-        if (metrics and not stored["unfinished"]) or (until and until(state)):
+        if metrics and not stored["unfinished"]:
             break
     return state

@@ -23,7 +23,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     which is the form of join whose hot keys adaptive execution can split. ``rows`` is read twice, and rows with a
     null key are left out.
     """
-    return rows.join(materialize(rows.groupBy(*keys).agg(*aggregates)), list(keys))
+    totals = materialize(rows.groupBy(*keys).agg(*aggregates))
+    return rows.join(totals, list(keys)).select(*rows.columns, *totals.columns[len(keys) :])
 
 
 class FanOut:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.money import sum_totals
-from claimgraph.graph.communities import propagate_labels
-from claimgraph.graph.network import Neighborhoods, links_of, provider_pairs
+from claimgraph.graph.communities import label_communities
+from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from claimgraph.graph.rings import cycles
 from claimgraph.graph.structure import degrees
 from claimgraph.plans.graph_build import build_graph
@@ -40,7 +40,7 @@ def build_review_table(source: str, warehouse: Warehouse) -> DataFrame:
         rings, communities, nearest = concurrently(
             warehouse.spark,
             lambda: cycles(links_of(pairs), max_length=3),
-            lambda: propagate_labels(Neighborhoods(pairs)),
+            lambda: label_communities(ReferralNetwork(pairs)),
             lambda: approximate_neighbors(store_embeddings(claims, warehouse), k=1),
         )
         facts = (

@@ -7,15 +7,15 @@ from claimgraph.functions.keys import present
 from claimgraph.functions.money import sum_amounts, sum_totals
 from claimgraph.functions.months import is_valid_month
 from claimgraph.graph.components import connected_components
-from claimgraph.graph.network import Neighborhoods, links_of, provider_pairs
+from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from claimgraph.operators.joins import with_group_totals
 from claimgraph.operators.overlap import similar_sets
 from claimgraph.schema import BILLING, CODE, MONTH
 from claimgraph.scratch import materialize
 from claimgraph.spending.totals import by_biller_and_procedure
 
-# Two billers with a Jaccard similarity of 0.5 agree in one of these MinHash bands with a probability of 99.8%.
-_BANDS = 48
+# Two billers with a Jaccard similarity of 0.5 agree in one of these MinHash bands with a probability of 98.6%.
+_BANDS = 32
 _HASHES_PER_BAND = 3
 
 _CELL = [CODE, "month"]
@@ -39,10 +39,14 @@ def lockstep_blocks(
     its part in the cells that most of the block bills; ``coverage`` is its share of those cells.
     """
     cells = _unusual_cells(claims, unusual_share)
-    in_step = _verified(_candidates(cells), cells).where(
-        (F.col("jaccard") >= min_jaccard) & (F.col("procedures") >= min_procedures) & (F.col("months") >= min_months)
+    in_step = (
+        _overlaps(_candidates(cells, min_jaccard), cells)
+        .groupBy("from_npi", "to_npi", "sizes")
+        .agg(F.count("*").alias("edge_rows"), F.collect_set(CODE).alias("codes"), F.collect_set("month").alias("months"))
+        .where(F.expr("edge_rows / (sizes - edge_rows)") >= min_jaccard)
+        .where((F.size("codes") >= min_procedures) & (F.size("months") >= min_months))
     )
-    members = connected_components(Neighborhoods(in_step).closed).toDF("npi", "block", "block_size")
+    members = connected_components(ReferralNetwork(in_step)).toDF("npi", "block", "block_size")
     billed = materialize(cells.join(members, "npi"))
     common = billed.groupBy("block", "block_size", *_CELL).count().where("count * 2 > block_size").select("block", *_CELL)
     sized = with_group_totals(common, ["block"], F.count("*").alias("block_cells"))
@@ -69,35 +73,26 @@ def _unusual_cells(claims: DataFrame, unusual_share: float) -> DataFrame:
         .join(unusual, CODE, "left_semi")
         .groupBy(F.col(BILLING).alias("npi"), CODE, F.col(MONTH).alias("month"))
         .agg(sum_amounts().alias("paid"))
+        .withColumn("cell", F.xxhash64(*_CELL))
     )
 
 
-def _candidates(cells: DataFrame) -> DataFrame:
+def _candidates(cells: DataFrame, min_jaccard: float) -> DataFrame:
     """Pair each biller with one member of each of its MinHash buckets, which is enough to connect a block."""
-    minima = (F.min(F.xxhash64("band", F.lit(number), *_CELL)) for number in range(_HASHES_PER_BAND))
-    buckets = materialize(
-        cells.repartition("npi")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .groupBy("npi", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"))
-    )
-    shared = buckets.join(buckets.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
-    drawn = F.min_by(F.struct("npi", "size"), F.xxhash64("band", "npi")).alias("drawn")
-    paired = with_group_totals(materialize(shared), ["bucket"], drawn).where("npi != drawn.npi")
-    return paired.selectExpr(
+    minima = [f"min(xxhash64(cell ^ {number}))" for number in range(_BANDS * _HASHES_PER_BAND)]
+    bands = ", ".join(f"xxhash64({', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
+    signatures = cells.groupBy("npi").agg(F.count("*").alias("size"), F.expr(f"array({bands}) AS buckets"))
+    buckets = materialize(signatures).select("npi", "size", F.explode("buckets").alias("bucket"))
+    crowded = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+    drawn = F.min_by(F.struct("npi", "size"), F.xxhash64("bucket", "npi")).alias("drawn")
+    paired = with_group_totals(buckets.join(crowded, "bucket"), ["bucket"], drawn)
+    alike_in_size = F.least("size", "drawn.size") >= F.greatest("size", "drawn.size") * min_jaccard
+    return paired.where(F.expr("npi != drawn.npi") & alike_in_size).selectExpr(
         "least(npi, drawn.npi) AS from_npi", "greatest(npi, drawn.npi) AS to_npi", "size + drawn.size AS sizes"
     ).distinct()
 
 
-def _verified(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    """The exact overlap of each candidate pair."""
-    return (
-        candidates.join(cells.withColumnRenamed("npi", "from_npi"), "from_npi")
-        .join(cells.withColumnRenamed("npi", "to_npi"), ["to_npi", *_CELL], "left_semi")
-        .groupBy(candidates.columns)
-        .agg(
-            F.expr("count(*) / (sizes - count(*)) AS jaccard"),
-            F.count_distinct(CODE).alias("procedures"),
-            F.count_distinct("month").alias("months"),
-        )
-    )
+def _overlaps(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells that both billers of a candidate pair bill."""
+    own, other = (cells.withColumnRenamed("npi", end) for end in ("from_npi", "to_npi"))
+    return candidates.join(own, "from_npi").join(other, ["to_npi", *_CELL], "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import present
 from claimgraph.operators.ranking import top_k_per_group
-from claimgraph.schema import BILLING, CLAIM_COLUMNS
+from claimgraph.schema import BILLING, CLAIM_COLUMNS, PAID
 
 _TICKETS_PER_BLOCK = 4096
 
@@ -19,9 +19,12 @@ def stratified_sample(claims: DataFrame, size: int = 20, seed: int = 0) -> DataF
     billed = claims.where(present(BILLING))
     # A hash skips null arguments, so rows that differ only in where their nulls are need telling apart.
     null_pattern = F.array(*map(F.isnull, CLAIM_COLUMNS))
+    # Grouping turns -0.0 into 0.0, and a drawn row has to come out exactly as it is stored.
+    zero_with_sign = F.when(F.col(PAID) == 0, F.col(PAID).cast("string")).alias("zero")
     tickets = (
-        billed.groupBy(*CLAIM_COLUMNS)
+        billed.groupBy(*CLAIM_COLUMNS, zero_with_sign)
         .agg(F.count("*").alias("copies"))
+        .withColumn(PAID, F.coalesce(F.col("zero").cast("double"), PAID))
         .withColumn("block", F.expr(f"explode(sequence(1L, copies, {_TICKETS_PER_BLOCK}L))"))
         .withColumn("copy", F.expr(f"explode(sequence(block, least(copies, block + {_TICKETS_PER_BLOCK - 1})))"))
         .select(*CLAIM_COLUMNS, F.xxhash64(F.lit(seed), "copy", null_pattern, *CLAIM_COLUMNS).alias("ticket"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimgraph.graph import communities, components, hierarchy, influence, modularity, paths, queries, rings, structure
-from claimgraph.graph.network import Neighborhoods, links_of, provider_pairs
+from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from tests.support import assert_same_rows, claim, frame, table_rows
 
 
@@ -28,6 +28,9 @@ class Network:
     def pairs(self, spark):
         return provider_pairs(frame(spark, self.rows))
 
+    def in_spark(self, spark):
+        return ReferralNetwork(self.pairs(spark))
+
     def modularity(self, labels):
         total = sum(map(len, self.neighbors.values()))
         volumes = Counter()
@@ -81,31 +84,31 @@ def peeled_cores(network):
 
 
 def test_components(spark, any_size, mixed):
-    found = components.connected_components(Neighborhoods(mixed.pairs(spark)))
+    found = components.connected_components(mixed.in_spark(spark))
     assert_same_rows(found, groups(mixed, lambda npi: steps_from(npi, mixed.neighbors)))
 
 
 def test_strong_components(spark, any_size, mixed):
-    assert_same_rows(components.strong_components(mixed.pairs(spark)), strong_groups(mixed))
+    assert_same_rows(components.strong_components(mixed.in_spark(spark)), strong_groups(mixed))
 
 
 def test_components_of_a_long_cycle_with_a_long_tail(spark):
     names = [f"{number:03d}" for number in range(600)]
     network = network_of([*pairwise(names), (names[299], names[0])])
-    connected = components.connected_components(Neighborhoods(network.pairs(spark)))
+    connected = components.connected_components(network.in_spark(spark))
     assert_same_rows(connected, [(npi, "000", 600) for npi in names])
-    assert_same_rows(components.strong_components(network.pairs(spark)), strong_groups(network))
+    assert_same_rows(components.strong_components(network.in_spark(spark)), strong_groups(network))
 
 
 def test_core_numbers(spark, any_size, mixed):
-    assert_same_rows(structure.core_numbers(Neighborhoods(mixed.pairs(spark))), peeled_cores(mixed))
+    assert_same_rows(structure.core_numbers(mixed.in_spark(spark)), peeled_cores(mixed))
 
 
 def test_core_numbers_along_long_chains(spark):
     tail, bridge, loop, line = ([f"{kind}{number}" for number in range(60)] for kind in "tblx")
     cliques = [*combinations("ABCD", 2), *combinations("WXYZ", 2)]
     network = network_of([*cliques, *pairwise(["A", *tail]), *pairwise(["B", *bridge, "W"]), *pairwise([*loop, "l0"]), *pairwise(line)])
-    assert_same_rows(structure.core_numbers(Neighborhoods(network.pairs(spark))), peeled_cores(network))
+    assert_same_rows(structure.core_numbers(network.in_spark(spark)), peeled_cores(network))
 
 
 def test_sample_network(spark, sample_dir):
@@ -124,11 +127,11 @@ def test_page_rank(spark, any_size, mixed):
         for (a, b), rows in mixed.links.items():
             received[b] += scores[a] * rows / sent[a]
         scores = {npi: 0.15 / count + 0.85 * share for npi, share in received.items()}
-    assert_same_rows(influence.page_rank(mixed.pairs(spark)), scores.items())
+    assert_same_rows(influence.page_rank(mixed.in_spark(spark)), scores.items())
 
 
 def test_page_rank_without_dead_ends(spark):
-    assert_same_rows(influence.page_rank(network_of(["AB", "BA"]).pairs(spark), iterations=3), [("A", 0.5), ("B", 0.5)])
+    assert_same_rows(influence.page_rank(network_of(["AB", "BA"]).in_spark(spark), iterations=3), [("A", 0.5), ("B", 0.5)])
 
 
 @pytest.mark.parametrize("watched", [["hub", "alone", "A", "unknown"], ["unknown"]])
@@ -141,7 +144,7 @@ def test_risk_spread(spark, any_size, mixed, watched):
             for other in (targets := mixed.neighbors[npi] or [npi]):
                 received[other] += score / len(targets)
         scores = {npi: 0.15 * start[npi] + 0.85 * received[npi] for npi in scores}
-    found = influence.spread_risk(Neighborhoods(mixed.pairs(spark)), frame(spark, list(zip(watched)), "npi string"))
+    found = influence.spread_risk(mixed.in_spark(spark), frame(spark, list(zip(watched)), "npi string"))
     assert_same_rows(found, [(npi, npi in known, score) for npi, score in scores.items()])
 
 
@@ -155,20 +158,20 @@ def test_case_connections(spark, any_size, mixed):
                 route.append(min(npi for npi in mixed.neighbors[route[-1]] if to_go[npi] < to_go[route[-1]]))
             expected.append((case_id, a, b, to_go.get(a), ">".join(route) if a in to_go else None))
     watchlist = frame(spark, [(case, npi) for case, npis in cases.items() for npi in npis], "case_id bigint, npi string")
-    assert_same_rows(paths.connections(Neighborhoods(mixed.pairs(spark)), watchlist), expected)
+    assert_same_rows(paths.connections(mixed.in_spark(spark), watchlist), expected)
 
 
 def test_distances_from_every_provider(spark, mixed):
     sources = frame(spark, list(zip(mixed.providers)), "npi string")
     expected = [(a, b, steps) for a in mixed.providers for b, steps in steps_from(a, mixed.outgoing).items() if 0 < steps <= 20]
-    assert_same_rows(paths.distances(links_of(mixed.pairs(spark)), sources), expected)
+    assert_same_rows(paths.distances(mixed.in_spark(spark), sources), expected)
 
 
 def test_cheapest_route_respects_the_hop_limit(spark):
     network = network_of([*pairwise("ABCD")] * 10 + ["AD"])
-    links, sources = links_of(network.pairs(spark)), frame(spark, [("A",)], "npi string")
+    stored, sources = network.in_spark(spark), frame(spark, [("A",)], "npi string")
     for max_hops, cost_of_d in ((2, 1.0), (3, 0.3)):
-        found = paths.distances(links, sources, 1 / F.col("edge_rows"), max_hops)
+        found = paths.distances(stored, sources, 1 / F.col("edge_rows"), max_hops)
         assert_same_rows(found, [("A", "B", 0.1), ("A", "C", 0.2), ("A", "D", cost_of_d)])
 
 
@@ -189,13 +192,13 @@ def test_deep_hierarchy_beside_a_cycle(spark):
 
 
 def check_modularity(spark, network):
-    neighborhoods = Neighborhoods(network.pairs(spark))
-    rows = modularity.maximize_modularity(neighborhoods).collect()
+    stored = network.in_spark(spark)
+    rows = modularity.maximize_modularity(stored).collect()
     labels = {row.npi: row.community for row in rows}
     score = network.modularity(labels)
     assert sorted(row.npi for row in rows) == network.providers
     assert all(row.modularity == pytest.approx(score) for row in rows)
-    assert score > network.modularity(dict(communities.propagate_labels(neighborhoods).collect()))
+    assert score > network.modularity(dict(communities.label_communities(stored).collect()))
 
     inside = {npi: {other for other in network.neighbors[npi] if labels[other] == labels[npi]} for npi in labels}
     for name in set(labels.values()):

@@ -3,7 +3,6 @@
 import json
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -90,16 +89,14 @@ def test_a_missing_source_leaves_the_table_alone_and_is_recorded(source, warehou
 
 def test_each_key_can_skip_most_of_the_stored_table(spark, large_dir, warehouse):
     warehouse.replace(raw_load.RAW_CLAIMS, read_claims(spark, large_dir))
-    files = f"{local_folder(warehouse, raw_load.RAW_CLAIMS)}/*.parquet"
+    stored = warehouse.read(raw_load.RAW_CLAIMS)
     for column in KEY_COLUMNS:
-        rare = duckdb.sql(f"SELECT {column} FROM '{files}' WHERE length({column}) < 11 GROUP BY 1 ORDER BY count(*), 1").fetchall()[0][0]
-        skipped, total = duckdb.execute(
-            f"""SELECT count(*) FILTER (bloom_filter_excludes OR $1 NOT BETWEEN stats_min_value AND stats_max_value), count(*)
-                FROM parquet_metadata('{files}') JOIN parquet_bloom_probe('{files}', '{column}', $1) USING (file_name, row_group_id)
-                WHERE path_in_schema = '{column}'""",
-            [rare],
-        ).fetchall()[0]
-        assert skipped > total / 2, column
+        by_frequency = stored.groupBy(column).count().dropna().orderBy("count", column).collect()
+        typical, matches = by_frequency[len(by_frequency) // 2]
+        lookup = stored.where(stored[column] == typical)
+        assert len(lookup.collect()) == matches
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < stored.count() / 2, column
 
 
 @pytest.mark.parametrize("batch_rows", [None, 15, 30])
