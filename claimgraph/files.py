@@ -24,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files beneath this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this path or lies beneath it."""
         return f"{other}/".startswith(f"{self}/")

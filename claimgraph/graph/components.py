@@ -96,7 +96,8 @@ def _best_ranks(links: DataFrame) -> DataFrame:
     )
     kept = links.join(passable.toDF("src"), "src").join(passable.toDF("dst"), "dst")
     with_stays = kept.union(passable.select("node", "node"))
-    steps = FanOut(with_stays.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, next)"), "forward", "node")
+    both_ways = with_stays.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, next)")
+    steps = FanOut(both_ways, "forward", "node", resident=True)
 
     def spread(state: DataFrame) -> DataFrame:
         # What my best has heard of reaches me too. This jump crosses long chains in a logarithmic number of passes.

@@ -67,7 +67,7 @@ def spread_risk(network: ReferralNetwork, watched: DataFrame, iterations: int =
 
 def _flow(scores: DataFrame, transfers: DataFrame, iterations: int) -> DataFrame:
     """Repeatedly give each ``dst`` the sum of ``base + weight * score`` over the transfers to it."""
-    outgoing = FanOut(transfers, "node")
+    outgoing = FanOut(transfers, "node", resident=True)
 
     def step(current: DataFrame) -> DataFrame:
         received = outgoing.expand(current).groupBy(F.col("dst").alias("node"))

@@ -45,7 +45,7 @@ class Neighborhoods:
     def __init__(self, ties: DataFrame):
         """``ties`` holds ``src`` and ``dst``. They may repeat, and either may be null, to add a node without a tie."""
         closed = ties.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, neighbor)")
-        self._closed = FanOut(closed.dropna().distinct(), "neighbor")
+        self._closed = FanOut(closed.dropna().distinct(), "neighbor", resident=True)
         self.is_empty = self._closed.count == 0
 
     @property

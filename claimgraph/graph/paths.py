@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import present
 from claimgraph.graph.network import ReferralNetwork
+from claimgraph.graph.traversal import breadth_first, least_costs
 from claimgraph.operators.iteration import iterate
 from claimgraph.operators.joins import FanOut
 from claimgraph.scratch import materialize, snapshot
 
 PATH_SEPARATOR = ">"
 
-_LANES = 32
-_UNREACHED = "double('infinity')"
-
 
 def chains(links: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFrame:
     """Every path of up to ``max_depth`` links from a source that repeats no provider, with its weakest link."""
@@ -43,21 +41,20 @@ def chains(links: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFram
     )
 
 
-def distances(network: ReferralNetwork, sources: DataFrame, cost: Column | None = None, max_hops: int = 20) -> DataFrame:
-    """The least cost from each source to every other provider that it reaches in at most ``max_hops`` links.
+def hop_distances(network: ReferralNetwork, sources: DataFrame, max_hops: int = 20) -> DataFrame:
+    """The fewest links from each source to every other provider that it reaches in at most ``max_hops``."""
+    placed, arrivals = breadth_first(network, network.links, sources, max_hops)
+    reached = network.named(arrivals.where("hops > 0"), target_npi="node").join(placed, "block")
+    return reached.where("bit_get(lanes, lane) = 1").selectExpr("source_npi", "target_npi", "hops AS distance")
+
+
+def cheapest_distances(network: ReferralNetwork, sources: DataFrame, cost: Column, max_hops: int = 20) -> DataFrame:
+    """The least cost from each source to every other provider, over routes of at most ``max_hops`` links.
 
-    ``cost`` is a non-negative expression over the network's links; without it the distance is the number of links.
+    ``cost`` is a non-negative expression over the network's links.
     """
-    links = network.links.select("src", "dst", (F.lit(1.0) if cost is None else cost).alias("cost"))
-    lanes, reached = _least_costs(network, links, sources, max_hops)
-    found = (
-        reached.select("block", "node", F.posexplode("costs").alias("lane", "distance"))
-        .where(f"distance < {_UNREACHED}")
-        .join(lanes, ["block", "lane"])
-        .where("source != node")
-        .select("source_npi", "node", F.col("distance").cast("int" if cost is None else "double"))
-    )
-    return network.named(found, target_npi="node")
+    reached = least_costs(network, network.links.withColumn("cost", cost), sources, max_hops).where("source != node")
+    return network.named(reached.select("source_npi", "node", "distance"), target_npi="node")
 
 
 def connections(network: ReferralNetwork, watchlist: DataFrame) -> DataFrame:
@@ -66,72 +63,34 @@ def connections(network: ReferralNetwork, watchlist: DataFrame) -> DataFrame:
     pairs = materialize(
         members.toDF("case_id", "npi_a").join(members.toDF("case_id", "npi_b"), "case_id").where("npi_a < npi_b")
     )
-    ties = network.undirected.ties.selectExpr("node AS src", "neighbor AS dst", "1D AS cost")
-    lanes, reached = _least_costs(network, ties, pairs.selectExpr("npi_b AS npi"), max_hops=None)
-    walker = ["npi_a", "npi_b", "block", "lane", "distance", "path"]
-    starts = snapshot(
+    placed, arrivals = breadth_first(network, network.undirected.ties.toDF("src", "dst"), pairs.selectExpr("npi_b AS npi"))
+    # A waypoint is a provider with its distance from a pair's second provider.
+    waypoints = FanOut(arrivals.join(network.providers, "node"), "block", "node")
+    walker = ["npi_a", "npi_b", "block", "lane", "distance"]
+    starts = (
         pairs.select("npi_a", "npi_b")
-        .join(lanes.withColumnRenamed("source_npi", "npi_b"), "npi_b")
-        .join(network.providers.toDF("npi_a", "node"), "npi_a")
         .distinct()
-        .join(reached, ["block", "node"])
-        .where(f"costs[lane] < {_UNREACHED}")
-        .withColumns({"distance": F.expr("int(costs[lane])"), "path": F.col("npi_a")})
-        .selectExpr(*walker, "distance AS to_go", "node"),
+        .join(placed.withColumnRenamed("source_npi", "npi_b"), "npi_b")
+        .join(network.providers.toDF("npi_a", "node"), "npi_a")
+    )
+    walkers = snapshot(
+        waypoints.expand(starts)
+        .where("bit_get(lanes, lane) = 1")
+        .withColumn("distance", F.col("hops"))
+        .selectExpr(*walker, "node", "array(npi) AS route"),
         longest=F.max("distance"),
     )
 
-    def walk(walkers: DataFrame) -> DataFrame:
+    def walk(state: DataFrame) -> DataFrame:
         """Move each walker to its smallest neighbour that is one step nearer; one that has arrived stays."""
         return (
-            network.undirected.send(walkers)
-            .join(reached, ["block", "node"])
-            .where("costs[lane] = greatest(to_go - 1, 0)")
-            .groupBy(*walker, "to_go")
-            .agg(F.min("node").alias("node"))
-            .join(network.providers, "node")
-            .withColumn("path", F.expr(f"if(to_go > 0, concat(path, '{PATH_SEPARATOR}', npi), path)"))
-            .selectExpr(*walker, "to_go - 1 AS to_go", "node")
-        )
-
-    arrived = iterate(starts.rows, walk, max_steps=starts["longest"] or 0, steps_per_write=8)
-    return pairs.join(arrived, ["npi_a", "npi_b"], "left").select(*pairs.columns, "distance", "path")
-
-
-def _least_costs(
-    network: ReferralNetwork, links: DataFrame, sources: DataFrame, max_hops: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Bellman-Ford from all sources at once, with one join and one shuffle per hop.
-
-    Searches from different sources soon cover the same providers, so they share their rows (Then et al., 2014): a
-    source is one ``lane`` of a ``block``, and a row holds a node's ``costs`` in all lanes of a block. Returns the
-    place of each source, and those rows.
-
-    The join key includes whether a row has just improved. If so it meets the node's links and a free step that stays
-    in place; if not, only the latter. So only the frontier is expanded, yet the state is read just once.
-    """
-    placed = snapshot(
-        network.providers.join(sources, "npi", "left_semi")
-        .hint("rebalance", "node")
-        .selectExpr("npi AS source_npi", "node AS source", "monotonically_increasing_id() AS place")
-        .selectExpr("source_npi", "source", f"place DIV {_LANES} AS block", f"int(place % {_LANES}) AS lane"),
-        last_lane=F.max("lane"),
-    )
-    lanes = [f"cost_{lane}" for lane in range((placed["last_lane"] or 0) + 1)]
-    stays = network.providers.selectExpr("node", "node AS dst", "0D AS cost", "explode(array(true, false)) AS improved")
-    steps = FanOut(stays.union(links.selectExpr("src", "dst", "cost", "true")), "node", "improved")
-    fingerprint = f"xxhash64({', '.join(lanes)})"
-    cheapest = [F.expr(f"min({lane} + cost) AS {lane}") for lane in lanes]
-
-    def relax(state: DataFrame) -> DataFrame:
-        return (
-            steps.expand(state)
-            .groupBy("block", "dst")
-            .agg(F.expr(f"max(if(node = dst, {fingerprint}, NULL)) AS before"), *cheapest)
-            .selectExpr("block", "dst AS node", f"NOT before <=> {fingerprint} AS improved", *lanes)
+            waypoints.expand(network.undirected.send(state))
+            .where("bit_get(lanes, lane) = 1 AND hops = greatest(distance - size(route), 0)")
+            .groupBy(*walker, "route")
+            .agg(F.min("node").alias("node"), F.min("npi").alias("npi"))
+            .selectExpr(*walker, "node", "array_union(route, array(npi)) AS route")
         )
 
-    at_source = (f"if(lane = {number}, 0D, {_UNREACHED}) AS {lane}" for number, lane in enumerate(lanes))
-    start = placed.rows.selectExpr("block", "source AS node", "true AS improved", *at_source)
-    settled = iterate(start, relax, max_steps=max_hops, while_any=F.col("improved"))
-    return placed.rows, settled.select("block", "node", F.array(*lanes).alias("costs"))
+    arrived = iterate(walkers.rows, walk, max_steps=walkers["longest"] or 0, steps_per_write=8)
+    path = F.array_join("route", PATH_SEPARATOR).alias("path")
+    return pairs.join(arrived, ["npi_a", "npi_b"], "left").select(*pairs.columns, "distance", path)

@@ -91,12 +91,12 @@ def referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest referrals from each watched provider to everyone it reaches."""
-    return paths.distances(_network(spark, data_dir), read_watched(spark, data_dir))
+    return paths.hop_distances(_network(spark, data_dir), read_watched(spark, data_dir))
 
 
 def weighted_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest routes from watched providers, where a much-used link is a short one."""
-    return paths.distances(_network(spark, data_dir), read_watched(spark, data_dir), cost=1 / F.col("edge_rows"))
+    return paths.cheapest_distances(_network(spark, data_dir), read_watched(spark, data_dir), cost=1 / F.col("edge_rows"))
 
 
 def case_connections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from claimgraph.scratch import snapshot
 
+STEPS_PER_WRITE = 5
+
 
 def iterate(
     state: DataFrame,
@@ -15,7 +17,7 @@ def iterate(
     *,
     max_steps: int | None = None,
     while_any: Column | None = None,
-    steps_per_write: int = 5,
+    steps_per_write: int = STEPS_PER_WRITE,
 ) -> DataFrame:
     """Apply ``step`` ``max_steps`` times, or until no row meets ``while_any``.
 

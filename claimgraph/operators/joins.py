@@ -1,13 +1,19 @@
 """Joins for nullable keys and for keys with very many rows."""
 
+import weakref
 from collections.abc import Sequence
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.scratch import materialize, snapshot
 from claimgraph.session import broadcast_limit, max_group_rows
 
+_SHARDS = "coalesce(_shards, 1)"
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left (outer, semi, anti) join in which a null key equals a null key."""
@@ -32,15 +38,29 @@ class FanOut:
 
     The rows are stored and measured once. If they fit the session's broadcast threshold they are broadcast.
     Otherwise every key with too many rows for one task is split into shards, and its probes are sent to each.
+
+    ``resident`` suits an iteration, whose probes have only a few rows per key. Rows that are not broadcast then stay
+    cached, partitioned and sorted, for as long as this object lives, so that each join shuffles only the probes.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, *keys: str, resident: bool = False):
+        spark = rows.sparkSession
         stored = snapshot(rows, count=F.count("*"), size=F.sum(_row_bytes(rows)))
-        self.rows = stored.rows
-        self.count = stored["count"]
-        self._keys = list(keys)
-        self._fits_broadcast = (stored["size"] or 0) <= broadcast_limit(rows.sparkSession)
-        self._hot_keys = None if self._fits_broadcast else self._find_hot_keys()
+        self.rows, self.count = stored.rows, stored["count"]
+        self._keys = self._join_keys = list(keys)
+        self._hot_keys = None
+        if (stored["size"] or 0) <= broadcast_limit(spark):
+            self._side = F.broadcast(self.rows)
+            return
+
+        self._side, self._hot_keys = self.rows, self._find_hot_keys()
+        if self.is_sharded:
+            self._join_keys = [*keys, "_shard"]
+            self._side = self._with_shard(self.rows, f"pmod(xxhash64({', '.join(rows.columns)}), {_SHARDS})")
+        if resident:
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self._side = self._side.repartition(partitions, *self._join_keys).sortWithinPartitions(self._join_keys).persist()
+            weakref.finalize(self, _release, self._side)
 
     @property
     def is_sharded(self) -> bool:
@@ -49,23 +69,25 @@ class FanOut:
 
     def expand(self, probes: DataFrame) -> DataFrame:
         """One row for each probe and each stored row with its key."""
-        if not self.is_sharded:
-            return probes.join(F.broadcast(self.rows) if self._fits_broadcast else self.rows, self._keys)
-        shards = F.coalesce("_shards", F.lit(1))
-        sharded = self._with_shard(self.rows, F.pmod(F.xxhash64(*self.rows.columns), shards))
-        copies = self._with_shard(probes, F.explode(F.sequence(F.lit(0), shards - 1)))
-        return copies.join(sharded, [*self._keys, "_shard"]).drop("_shard")
+        if self.is_sharded:
+            probes = self._with_shard(probes, f"explode(sequence(0, {_SHARDS} - 1))")
+        return probes.join(self._side, self._join_keys).drop("_shard")
 
     def _find_hot_keys(self) -> DataFrame | None:
         limit = max_group_rows(self.rows.sparkSession)
         if self.count <= limit:
             return None
-        shards = self.rows.groupBy(*self._keys).agg(F.ceil(F.count("*") / limit).alias("_shards"))
+        shards = self.rows.groupBy(self._keys).agg(F.ceil(F.count("*") / limit).alias("_shards"))
         hot = snapshot(shards.where("_shards > 1"), count=F.count("*"))
         return hot.rows if hot["count"] else None
 
-    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        return rows.join(self._hot_keys, self._keys, "left").withColumn("_shard", shard).drop("_shards")
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        return rows.join(self._hot_keys, self._keys, "left").withColumn("_shard", F.expr(shard)).drop("_shards")
+
+
+def _release(cached: DataFrame) -> None:
+    with suppress(Py4JError, PySparkException, ConnectionError):
+        cached.unpersist()
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimgraph.runs import documents, ledger, reports
-from claimgraph.sources.tables import read_table
+from claimgraph.sources.tables import read_documents, read_table
 from claimgraph.sources.warehouse import Warehouse
 
 
@@ -55,4 +55,4 @@ def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_records")
+    return read_documents(spark, data_dir, "run_records")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import present
 from claimgraph.functions.money import sum_amounts, sum_totals
-from claimgraph.functions.months import is_valid_month
+from claimgraph.functions.months import is_valid_month, month_number, month_text
 from claimgraph.graph.components import connected_components
 from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from claimgraph.operators.joins import with_group_totals
 from claimgraph.operators.overlap import similar_sets
-from claimgraph.schema import BILLING, CODE, MONTH
+from claimgraph.schema import BILLING, CODE
 from claimgraph.scratch import materialize
 from claimgraph.spending.totals import by_biller_and_procedure
 
@@ -18,8 +18,6 @@ from claimgraph.spending.totals import by_biller_and_procedure
 _BANDS = 32
 _HASHES_PER_BAND = 3
 
-_CELL = [CODE, "month"]
-
 
 def shared_rosters(claims: DataFrame, min_jaccard: float = 0.25, min_shared: int = 3) -> DataFrame:
     """All pairs of billers that use largely the same servicers, as a company and its shell do."""
@@ -39,26 +37,29 @@ def lockstep_blocks(
     its part in the cells that most of the block bills; ``coverage`` is its share of those cells.
     """
     cells = _unusual_cells(claims, unusual_share)
-    in_step = (
-        _overlaps(_candidates(cells, min_jaccard), cells)
-        .groupBy("from_npi", "to_npi", "sizes")
-        .agg(F.count("*").alias("edge_rows"), F.collect_set(CODE).alias("codes"), F.collect_set("month").alias("months"))
-        .where(F.expr("edge_rows / (sizes - edge_rows)") >= min_jaccard)
-        .where((F.size("codes") >= min_procedures) & (F.size("months") >= min_months))
+    in_step = _overlaps(_candidates(cells, min_jaccard), cells).where(
+        (F.expr("edge_rows / (sizes - edge_rows)") >= min_jaccard)
+        & (F.col("procedures") >= min_procedures)
+        & (F.col("months") >= min_months)
+    )
+    members = materialize(connected_components(ReferralNetwork(in_step)).toDF("npi", "block", "block_size"))
+    billed = cells.join(members, "npi")
+    common = materialize(billed.groupBy("block", "block_size", "cell").count().where("count * 2 > block_size"))
+    block_sizes = materialize(common.groupBy("block").agg(F.count("*").alias("block_cells")))
+    per_procedure = (
+        billed.join(common, ["block", "cell"], "left_semi")
+        .groupBy("block", "npi", "block_size", CODE)
+        .agg(*map(F.expr, ["count(*) AS cells", "min(month_no) AS first", "max(month_no) AS last", "sum(paid) AS paid"]))
     )
-    members = connected_components(ReferralNetwork(in_step)).toDF("npi", "block", "block_size")
-    billed = materialize(cells.join(members, "npi"))
-    common = billed.groupBy("block", "block_size", *_CELL).count().where("count * 2 > block_size").select("block", *_CELL)
-    sized = with_group_totals(common, ["block"], F.count("*").alias("block_cells"))
     return (
-        billed.join(sized, ["block", *_CELL])
+        per_procedure.join(block_sizes, "block")
         .groupBy("block", "npi", "block_size")
         .agg(
-            F.count_distinct(CODE).alias("procedures"),
-            F.min("month").alias("first_month"),
-            F.max("month").alias("last_month"),
-            F.count("*").alias("cells"),
-            (F.count("*") / F.max("block_cells")).alias("coverage"),
+            F.count("*").alias("procedures"),
+            month_text(F.min("first")).alias("first_month"),
+            month_text(F.max("last")).alias("last_month"),
+            F.sum("cells").alias("cells"),
+            (F.sum("cells") / F.max("block_cells")).alias("coverage"),
             sum_totals("paid").alias("paid"),
         )
     )
@@ -71,9 +72,9 @@ def _unusual_cells(claims: DataFrame, unusual_share: float) -> DataFrame:
     return materialize(
         claims.where(present(BILLING) & is_valid_month())
         .join(unusual, CODE, "left_semi")
-        .groupBy(F.col(BILLING).alias("npi"), CODE, F.col(MONTH).alias("month"))
+        .groupBy(F.col(BILLING).alias("npi"), CODE, month_number().alias("month_no"))
         .agg(sum_amounts().alias("paid"))
-        .withColumn("cell", F.xxhash64(*_CELL))
+        .withColumn("cell", F.xxhash64(CODE, "month_no"))
     )
 
 
@@ -93,6 +94,13 @@ def _candidates(cells: DataFrame, min_jaccard: float) -> DataFrame:
 
 
 def _overlaps(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    """The cells that both billers of a candidate pair bill."""
+    """Per pair, its shared cells as ``edge_rows``, their ``procedures``, and the most ``months`` of any one."""
     own, other = (cells.withColumnRenamed("npi", end) for end in ("from_npi", "to_npi"))
-    return candidates.join(own, "from_npi").join(other, ["to_npi", *_CELL], "left_semi")
+    return (
+        own.join(materialize(candidates), "from_npi")
+        .join(other, ["to_npi", "cell"], "left_semi")
+        .groupBy(*candidates.columns, CODE)
+        .count()
+        .groupBy(candidates.columns)
+        .agg(F.sum("count").alias("edge_rows"), F.count("*").alias("procedures"), F.max("count").alias("months"))
+    )

@@ -55,10 +55,14 @@ def repeated_amounts(claims: DataFrame, min_months: int = 4) -> DataFrame:
         .agg(sum_amounts().alias("monthly_paid"))
         .where("monthly_paid > 0")
     )
+    calendar = Window.partitionBy(*series).orderBy("month_no")
+    is_echoed = F.col("monthly_paid").isin(*(F.lag("monthly_paid", offset).over(calendar) for offset in (1, -1)))
     # Within a stretch, a month's number and its position among the months with that amount rise together.
     position = F.row_number().over(Window.partitionBy(*series, "monthly_paid").orderBy("month_no"))
     return (
-        months.withColumn("stretch", F.col("month_no") - position)
+        months.withColumn("is_echoed", is_echoed)
+        .where(F.col("is_echoed") | (min_months < 2))
+        .withColumn("stretch", F.col("month_no") - position)
         .groupBy(*series, "monthly_paid", "stretch")
         .agg(F.min("month_no").alias("first"), F.max("month_no").alias("last"))
         .withColumn("run_months", F.expr("last - first + 1"))

@@ -29,8 +29,8 @@ def procedure_mix(claims: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
             F.expr("map_from_entries(collect_list(struct(position, volume))) AS volumes"),
         )
     )
-    dense = f"transform(sequence(0, {dimensions - 1}), at -> coalesce(try_element_at(volumes, at), 0) / norm)"
-    return sparse.select("npi", "claims", F.expr(dense).alias("embedding"))
+    entries = ", ".join(f"coalesce(volumes[{position}], 0) / norm" for position in range(dimensions))
+    return sparse.selectExpr("npi", "claims", f"array({entries}) AS embedding")
 
 
 def store_embeddings(claims: DataFrame, warehouse: Warehouse) -> DataFrame:

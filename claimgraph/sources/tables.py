@@ -8,6 +8,9 @@ from claimgraph.functions.keys import present
 from claimgraph.schema import CLAIM_TYPES, TABLE_SCHEMAS
 from claimgraph.sources.landing import archived_files
 
+_MIN_TASK_BYTES = 128 * 1024
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -18,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to decode. One too small to split over all cores is dealt out by its first column."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = Location(spark, table_path(data_dir, name)).size()
+    tasks = min(size // _MIN_TASK_BYTES, cores)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+
+
 def claims_path(data_dir: str) -> str:
     return table_path(data_dir, "provider_claims")
 
@@ -32,7 +43,7 @@ def read_watched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_files(read_table(spark, data_dir, "landing_files"))
+    return archived_files(read_documents(spark, data_dir, "landing_files"))
 
 
 def read_landing_area(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

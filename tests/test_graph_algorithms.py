@@ -164,14 +164,14 @@ def test_case_connections(spark, any_size, mixed):
 def test_distances_from_every_provider(spark, mixed):
     sources = frame(spark, list(zip(mixed.providers)), "npi string")
     expected = [(a, b, steps) for a in mixed.providers for b, steps in steps_from(a, mixed.outgoing).items() if 0 < steps <= 20]
-    assert_same_rows(paths.distances(mixed.in_spark(spark), sources), expected)
+    assert_same_rows(paths.hop_distances(mixed.in_spark(spark), sources), expected)
 
 
 def test_cheapest_route_respects_the_hop_limit(spark):
     network = network_of([*pairwise("ABCD")] * 10 + ["AD"])
     stored, sources = network.in_spark(spark), frame(spark, [("A",)], "npi string")
     for max_hops, cost_of_d in ((2, 1.0), (3, 0.3)):
-        found = paths.distances(stored, sources, 1 / F.col("edge_rows"), max_hops)
+        found = paths.cheapest_distances(stored, sources, 1 / F.col("edge_rows"), max_hops)
         assert_same_rows(found, [("A", "B", 0.1), ("A", "C", 0.2), ("A", "D", cost_of_d)])
 
 
