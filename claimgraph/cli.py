@@ -9,6 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from claimgraph.definitions import all_queries
+from claimgraph.graph.model import constraint_violations
 from claimgraph.operators.lookup import requested_claims
 from claimgraph.plans import database_load, feed_merge, file_loads, graph_build, raw_load, release, review, typed_load
 from claimgraph.profiling import profile
@@ -86,7 +87,8 @@ def _describe_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _verify(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Check landed files against a manifest and copy the good ones to a target folder."""
-    verdicts = file_loads.verify_and_publish(*_landing(spark, arguments), arguments.target, _warehouse(spark, arguments))
+    files, manifest = _landing(spark, arguments)
+    verdicts = file_loads.verify_and_publish(files, manifest, arguments.target, _warehouse(spark, arguments))
     return verdicts.groupBy("status").count()
 
 
@@ -124,6 +126,14 @@ def _build_graph(spark: SparkSession, arguments: Arguments) -> object:
     return graph_build.build_graph(raw_load.raw_claims_table(arguments.table), _warehouse(spark, arguments))
 
 
+def _check_graph(spark: SparkSession, arguments: Arguments) -> object:
+    """Check the stored graph's keys and endpoints, and fail if a rule is broken."""
+    violations = dict(constraint_violations(graph_build.stored_graph(_warehouse(spark, arguments))).collect())
+    if any(violations.values()):
+        raise ValueError(f"the stored graph breaks its rules: {violations}")
+    return violations
+
+
 def _release(spark: SparkSession, arguments: Arguments) -> object:
     """Verify a landing folder, load the raw and typed tables and build the graph."""
     return release.ingest_release(*_landing(spark, arguments), _warehouse(spark, arguments))
@@ -148,7 +158,8 @@ def _lookup(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Fetch the stored claims of one biller, servicer or procedure."""
     request = (1, arguments.kind, arguments.key, arguments.from_month, arguments.to_month)
     claims = _warehouse(spark, arguments).read(raw_load.raw_claims_table(arguments.table))
-    return requested_claims(claims, spark.createDataFrame([request], TABLE_SCHEMAS["lookup_requests"])).drop("request_id")
+    requests = spark.createDataFrame([request], TABLE_SCHEMAS["lookup_requests"])
+    return requested_claims(claims, requests).drop("request_id")
 
 
 def _export_tsv(spark: SparkSession, arguments: Arguments) -> None:
@@ -191,7 +202,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
         raise ValueError(f"{arguments.job} needs --against, the path of the {compared_with}")
     static = [spark.read.parquet(arguments.against)] if compared_with else []
     runner = StreamRunner(_warehouse(spark, arguments), arguments.every)
-    start(arriving_files(spark, arguments.folder, schema, arguments.files_per_batch), runner, *static).awaitTermination()
+    arrivals = arriving_files(spark, arguments.folder, schema, arguments.files_per_batch)
+    start(arrivals, runner, *static).awaitTermination()
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -219,7 +231,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(command: Callable, *positionals: str, **options: object) -> argparse.ArgumentParser:
         name = command.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=[common], help=command.__doc__, description=command.__doc__, **options)
+        added = commands.add_parser(
+            name, parents=[common], help=command.__doc__, description=command.__doc__, **options
+        )
         added.set_defaults(command=command)
         for positional in positionals:
             added.add_argument(positional, help=_POSITIONALS[positional])
@@ -236,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     database = add(_load_database, "source", "warehouse")
     database.add_argument("--url", help="JDBC URL; keep credentials in the spark.claimgraph.jdbc.* settings instead")
     graph = add(_build_graph, "warehouse")
+    add(_check_graph, "warehouse")
     add(_release, "landing", "manifest", "warehouse")
     merge = add(_merge_feed, "feed", "warehouse")
     merge.add_argument("--rebase", action="store_true", help="first start afresh from the stored claims table")
@@ -257,7 +272,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, "folder", "warehouse")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--against", help="Parquet watchlist or claims history, for the alert jobs")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of just catching up")
+    stream.add_argument(
+        "--every", help="keep running at this interval, such as '1 minute', instead of just catching up"
+    )
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
     queries = all_queries()

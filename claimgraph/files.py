@@ -32,6 +32,16 @@ class Location:
         """Whether ``other`` is this path or lies beneath it."""
         return f"{other}/".startswith(f"{self}/")
 
+    def check_replaceable(self, own_entries: str) -> None:
+        """Guard an overwrite against a mistyped path: it must be absent, empty, or hold an entry matching the glob."""
+
+        def holds(pattern: str) -> bool:
+            wanted = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+            return len(self._system.listStatus(self._path, wanted)) > 0
+
+        if self.exists() and not holds(own_entries) and holds("*"):
+            raise FileExistsError(f"{self} holds something other than an earlier result of this kind")
+
     def children(self) -> list["Location"]:
         """The entries of this folder in name order; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []

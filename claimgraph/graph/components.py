@@ -38,8 +38,11 @@ def component_leaders(graph: Neighborhoods) -> DataFrame:
         for _ in range(_HOPS_PER_PASS):
             leaders = graph.send(leaders).groupBy("node").agg(best)
         levels.append(leaders := materialize(leaders))
-        between_leaders = graph.ties.join(leaders.toDF("node", "src"), "node").join(leaders.toDF("neighbor", "dst"), "neighbor")
-        graph = Neighborhoods(between_leaders.where("src < dst"))
+        graph = Neighborhoods(
+            graph.ties.join(leaders.toDF("node", "src"), "node")
+            .join(leaders.toDF("neighbor", "dst"), "neighbor")
+            .where("src < dst")
+        )
     return follow_leaders(levels)
 
 
@@ -72,7 +75,9 @@ def strong_components(network: ReferralNetwork) -> DataFrame:
         best = _best_ranks(links)
         found.append(best.where("upstream = downstream").select("node", "upstream"))
         undecided, region = best.where("upstream != downstream"), ["upstream", "downstream"]
-        inside = materialize(links.join(undecided.toDF("src", *region), "src").join(undecided.toDF("dst", *region), ["dst", *region]))
+        inside = materialize(
+            links.join(undecided.toDF("src", *region), "src").join(undecided.toDF("dst", *region), ["dst", *region])
+        )
         sizes = snapshot(inside.groupBy(region).count(), largest=F.max("count"), total=F.sum("count"))
         sized = inside.join(sizes.rows, region)
         task = F.pmod(F.xxhash64(*region), F.lit((sizes["total"] or 0) // task_rows + 8)).alias("task")

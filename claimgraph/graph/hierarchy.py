@@ -21,7 +21,11 @@ def dominant_billers(pairs: DataFrame) -> DataFrame:
     )
     top = F.max(F.when(is_referral("biller", "npi"), F.struct("serviced", "biller")))
     parent = F.when(top["serviced"] * 2 > F.sum("serviced"), top["biller"])
-    return roles.where(present("npi")).groupBy("npi").agg(parent.alias("parent_npi"), sum_totals("paid").alias("own_paid"))
+    return (
+        roles.where(present("npi"))
+        .groupBy("npi")
+        .agg(parent.alias("parent_npi"), sum_totals("paid").alias("own_paid"))
+    )
 
 
 def label_paths(parents: DataFrame) -> DataFrame:
@@ -31,9 +35,15 @@ def label_paths(parents: DataFrame) -> DataFrame:
         upper = state.selectExpr(
             "npi AS above", "above AS further", "root_npi", "depth AS upper_depth", "label_path AS upper_path"
         )
-        extended = state.drop("root_npi").join(upper, "above")
-        longer = ["depth + upper_depth + 1", "concat(upper_path, '.', label_path)"]
-        return state.where("above IS NULL").union(extended.selectExpr("npi", "parent_npi", "further", "root_npi", *longer))
+        extended = state.drop("root_npi").join(upper, "above").selectExpr(
+            "npi",
+            "parent_npi",
+            "further AS above",
+            "root_npi",
+            "depth + upper_depth + 1 AS depth",
+            "concat(upper_path, '.', label_path) AS label_path",
+        )
+        return state.where("above IS NULL").unionByName(extended)
 
     start = ["parent_npi AS above", "npi AS root_npi", "0 AS depth", "npi AS label_path"]
     climbed = _climb(parents.selectExpr("npi", "parent_npi", *start), double)

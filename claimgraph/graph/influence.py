@@ -47,7 +47,9 @@ def page_rank(network: ReferralNetwork, iterations: int = 20, damping: float = D
     return network.named(_flow(start, transfers, iterations), npi="node")
 
 
-def spread_risk(network: ReferralNetwork, watched: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
+def spread_risk(
+    network: ReferralNetwork, watched: DataFrame, iterations: int = 10, damping: float = DAMPING
+) -> DataFrame:
     """Personalised PageRank over ties, restarting at the ``watched`` NPIs: who is close to the suspects?"""
     suspects = network.providers.join(watched, "npi", "left_semi").selectExpr("node", "true AS watched")
     flagged = network.undirected.degrees.join(suspects, "node", "left").fillna({"watched": False})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_referral, present
 from claimgraph.functions.money import amount, sum_totals
-from claimgraph.functions.numbers import checked_int
+from claimgraph.functions.numbers import checked_int, sum_or_zero
 from claimgraph.operators.lookup import rows_by_requested_key
 from claimgraph.schema import BENEFICIARIES, BILLING, CLAIMS, CODE, MONTH, SERVICING
 
@@ -84,6 +84,30 @@ def count_graph(graph: PropertyGraph) -> DataFrame:
     )
 
 
+def constraint_violations(graph: PropertyGraph) -> DataFrame:
+    """How often each rule of the graph is broken. Parquet enforces no keys, so this stands in for constraints."""
+
+    def check(kind: str, nodes: DataFrame, endpoints: DataFrame) -> DataFrame:
+        mentions = nodes.toDF("key").selectExpr("key", "true AS is_node").union(endpoints.selectExpr("*", "false"))
+        keys = mentions.groupBy("key").agg(
+            F.expr("count_if(is_node) AS nodes"), F.expr("count_if(NOT is_node) AS ends")
+        )
+        breaches = {
+            f"blank_{kind}_node": F.when(~present("key"), F.col("nodes")),
+            f"repeated_{kind}_node": F.expr("greatest(nodes - 1, 0)"),
+            f"unknown_{kind}_endpoint": F.expr("if(nodes = 0, ends, 0)"),
+        }
+        totals = keys.agg(*(sum_or_zero(count).alias(rule) for rule, count in breaches.items()))
+        return totals.unpivot([], list(breaches), "rule_name", "violations")
+
+    referral_ends = graph.referred_to.selectExpr("explode(array(from_npi, to_npi))")
+    return (
+        check("provider", graph.providers, graph.billed_for.select("provider_npi").union(referral_ends))
+        .union(check("procedure", graph.procedures, graph.billed_for.select("hcpcs_code")))
+        .union(graph.referred_to.selectExpr("'self_referral'", "count_if(from_npi = to_npi)"))
+    )
+
+
 def one_hop(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
     """The neighbours of each requested node, with the number of edges to each and the money on them."""
     billing_hops = {

@@ -87,7 +87,8 @@ def _merge_communities(graph: Snapshot, total: int, tolerance: float) -> tuple[l
     merges = []
     while True:
         shares = snapshot(
-            graph.rows.groupBy("node").agg((F.sum("weight") / total).alias("share")), expected=F.expr("sum(share * share)")
+            graph.rows.groupBy("node").agg((F.sum("weight") / total).alias("share")),
+            expected=F.expr("sum(share * share)"),
         )
         offers = snapshot(
             graph.rows.join(shares.rows, "node")

@@ -25,7 +25,9 @@ def chains(links: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFram
             outgoing.expand(frontier)
             .where("NOT array_contains(route, to_npi)")
             .selectExpr(
-                "to_npi AS from_npi", "array_append(route, to_npi) AS route", "least(weakest_paid, paid) AS weakest_paid"
+                "to_npi AS from_npi",
+                "array_append(route, to_npi) AS route",
+                "least(weakest_paid, paid) AS weakest_paid",
             )
         )
         if depth < max_depth:
@@ -63,7 +65,8 @@ def connections(network: ReferralNetwork, watchlist: DataFrame) -> DataFrame:
     pairs = materialize(
         members.toDF("case_id", "npi_a").join(members.toDF("case_id", "npi_b"), "case_id").where("npi_a < npi_b")
     )
-    placed, arrivals = breadth_first(network, network.undirected.ties.toDF("src", "dst"), pairs.selectExpr("npi_b AS npi"))
+    both_ways = network.undirected.ties.toDF("src", "dst")
+    placed, arrivals = breadth_first(network, both_ways, pairs.selectExpr("npi_b AS npi"))
     # A waypoint is a provider with its distance from a pair's second provider.
     waypoints = FanOut(arrivals.join(network.providers, "node"), "block", "node")
     walker = ["npi_a", "npi_b", "block", "lane", "distance"]

@@ -96,7 +96,9 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest routes from watched providers, where a much-used link is a short one."""
-    return paths.cheapest_distances(_network(spark, data_dir), read_watched(spark, data_dir), cost=1 / F.col("edge_rows"))
+    return paths.cheapest_distances(
+        _network(spark, data_dir), read_watched(spark, data_dir), cost=1 / F.col("edge_rows")
+    )
 
 
 def case_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def billing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_month_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of up to five providers within one procedure and month."""
-    return rings.rings_within_month(read_claims(spark, data_dir))
+    return rings.describe_rings(rings.monthly_cycles(read_claims(spark, data_dir)))
 
 
 def referral_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +144,7 @@ def provider_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_money_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referred money that stays within, leaves and enters each community."""
-    pairs = materialize(_pairs(spark, data_dir).select("from_npi", "to_npi", "paid"))
+    pairs = materialize(_pairs(spark, data_dir).drop("claims"))
     return communities.money_flows(links_of(pairs), communities.label_communities(ReferralNetwork(pairs)))
 
 

@@ -69,16 +69,16 @@ def cycles(links: DataFrame, max_length: int, scope: Sequence[str] = ()) -> Data
     return found.select(*scope, F.expr(rotated).alias("members"), F.col("paid").cast(TOTAL_TYPE))
 
 
-def describe_rings(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def describe_rings(found: DataFrame) -> DataFrame:
     """Cycles with their members written out as text."""
     ring = F.array_join("members", PATH_SEPARATOR).alias("ring")
-    return found.select(*scope, ring, F.size("members").alias("ring_length"), "paid")
+    return found.select(*found.drop("members", "paid").columns, ring, F.size("members").alias("ring_length"), "paid")
 
 
-def rings_within_month(claims: DataFrame, max_length: int = 5) -> DataFrame:
-    """Rings in which every step bills the same procedure in the same month.
+def monthly_cycles(claims: DataFrame, max_length: int = 5) -> DataFrame:
+    """The cycles in which every step bills the same procedure in the same month.
 
-    Such a ring is also one of the whole network, which is small. Links that cannot lie on a cycle there are
+    Such a cycle is also one of the whole network, which is small. Links that cannot lie on a cycle there are
     dropped from the claims before those are shuffled.
     """
     link = ["from_npi", "to_npi"]
@@ -91,7 +91,7 @@ def rings_within_month(claims: DataFrame, max_length: int = 5) -> DataFrame:
         .groupBy(*scope, *link)
         .agg(sum_amounts().alias("paid"))
     )
-    return describe_rings(cycles(monthly, max_length, scope), scope)
+    return cycles(monthly, max_length, scope)
 
 
 def _half_paths(

@@ -13,7 +13,9 @@ from claimgraph.scratch import materialize
 
 def degrees(pairs: DataFrame) -> DataFrame:
     """Every provider's referral partners and referred money, in each direction."""
-    ends = pairs.selectExpr("stack(2, from_npi, to_npi, true, to_npi, from_npi, false) AS (npi, partner, bills)", "paid")
+    ends = pairs.selectExpr(
+        "stack(2, from_npi, to_npi, true, to_npi, from_npi, false) AS (npi, partner, bills)", "paid"
+    )
     is_link = is_referral("npi", "partner")
     partners = (
         ends.where(present("npi"))

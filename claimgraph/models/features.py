@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_referral, present
-from claimgraph.functions.money import cents
+from claimgraph.functions.money import as_total, cents, sum_tallies, tally
 from claimgraph.functions.months import month_number
 from claimgraph.operators.joins import with_group_totals
 from claimgraph.schema import BENEFICIARIES, BILLING, CLAIMS, CODE, KEY_COLUMNS, MONTH, SERVICING
@@ -23,6 +23,8 @@ WARNING_SIGNS = (
 )
 FEATURES = (*WARNING_SIGNS, "top_price_excess", "volume_excess", "referred_share", "claim_rows", "procedures")
 
+# The log payment per claim, claims per beneficiary, and beneficiaries per row.
+_LEVELS = ("price", "intensity", "volume")
 # Logarithms are kept as whole thousandths. Sums of integers do not depend on row order, so features are repeatable.
 _LOG_SCALE = 1000
 # A comparison with this many other billers counts half; fewer say little about what is usual.
@@ -32,7 +34,9 @@ _MIN_FLAT_ROWS = 4
 
 def biller_features(claims: DataFrame) -> DataFrame:
     """One row per biller with all ``FEATURES``, finite and never null, and its first and last month number."""
-    conduct, entanglement = concurrently(claims.sparkSession, lambda: _conduct(claims), lambda: _entanglement(claims))
+    conduct, entanglement = concurrently(
+        claims.sparkSession, lambda: _by_biller(_by_procedure(_by_service(claims))), lambda: _entanglement(claims)
+    )
     return conduct.join(entanglement, "npi", "left").fillna(0, list(FEATURES))
 
 
@@ -40,76 +44,104 @@ def _log_ratio(dividend: Column, divisor: Column) -> Column:
     return F.when((dividend > 0) & (divisor > 0), F.floor(F.log(dividend / divisor) * _LOG_SCALE))
 
 
-def _conduct(claims: DataFrame) -> DataFrame:
-    """Prices, intensity and timing, rolled up from services (one servicer and code) to procedures to billers."""
-    logs = {
+def _mean_levels() -> list[Column]:
+    return [F.floor(F.avg(level)).alias(level) for level in _LEVELS]
+
+
+def _rolled_up() -> list[Column]:
+    """The aggregates that are the same from services to procedures and from procedures to billers."""
+    return [
+        *(F.sum(count).alias(count) for count in ("claim_rows", "flat_rows", "referred_rows")),
+        sum_tallies(F.col("takings")).alias("takings"),
+        F.max("volume_surge").alias("volume_surge"),
+        F.min("first_month_no").alias("first_month_no"),
+        F.max("last_month_no").alias("last_month_no"),
+    ]
+
+
+def _by_service(claims: DataFrame) -> DataFrame:
+    """A service is one biller, servicer and procedure, over all months."""
+    measures = {
         "price": _log_ratio(F.col("cents"), F.col(CLAIMS)),
         "intensity": _log_ratio(F.col(CLAIMS), F.col(BENEFICIARIES)),
         "volume": _log_ratio(F.col(BENEFICIARIES), F.lit(1)),
     }
-    services = (
+    is_flat = (F.count("cents") >= _MIN_FLAT_ROWS) & (F.min("cents") == F.max("cents"))
+    return (
         claims.where(present(BILLING))
-        .withColumns({CODE: F.coalesce(CODE, F.lit("")), "cents": cents(), "month_no": month_number()})
-        .withColumns(logs)
+        .fillna("", [CODE])
+        .withColumns({"cents": F.when(cents() > 0, cents()), "month_no": month_number()})
+        .withColumns(measures)
         .groupBy(BILLING, SERVICING, CODE)
         .agg(
-            *(F.expr(f"floor(avg({name})) AS {name}") for name in logs),
-            F.expr("count(*) AS claim_rows"),
-            F.expr("sum(cents DIV 100) AS takings"),
-            F.expr("max(volume) - avg(volume) AS surge"),
-            F.expr(f"count(cents) >= {_MIN_FLAT_ROWS} AND max(cents) > 0 AND min(if(cents > 0, cents, NULL)) = max(cents) AS is_flat"),
-            F.expr("min(month_no) AS first_month_no"),
-            F.expr("max(month_no) AS last_month_no"),
+            *_mean_levels(),
+            F.count("*").alias("claim_rows"),
+            F.when(is_flat, F.count("*")).alias("flat_rows"),
+            F.when(is_referral(), F.count("*")).alias("referred_rows"),
+            tally(F.col("cents")).alias("takings"),
+            ((F.max("volume") - F.avg("volume")) / _LOG_SCALE).alias("volume_surge"),
+            F.min("month_no").alias("first_month_no"),
+            F.max("month_no").alias("last_month_no"),
         )
     )
-    carried = ["sum(claim_rows) AS claim_rows", "min(first_month_no) AS first_month_no", "max(last_month_no) AS last_month_no"]
-    procedures = services.groupBy(F.col(BILLING).alias("npi"), CODE).agg(
-        *map(F.expr, carried),
-        *(F.expr(f"floor(avg({name})) AS {name}") for name in logs),
-        F.expr("sum(takings) AS takings"),
-        F.expr("max(surge) AS surge"),
-        F.expr("sum(if(is_flat, claim_rows, 0)) AS flat_rows"),
-        F.sum(F.when(is_referral(), F.col("claim_rows"))).alias("referred_rows"),
+
+
+def _by_procedure(services: DataFrame) -> DataFrame:
+    """Each biller's levels in each procedure, and their excess over the mean of the procedure's other billers."""
+    procedures = materialize(services.groupBy(F.col(BILLING).alias("npi"), CODE).agg(*_mean_levels(), *_rolled_up()))
+    market = (F.expr(f"{total}({level}) AS {total}_{level}") for level in _LEVELS for total in ("sum", "count"))
+
+    def excess(level: str) -> Column:
+        billers = F.col(f"count_{level}")
+        summed_gaps = F.col(level) * billers - F.col(f"sum_{level}")
+        return F.floor(summed_gaps / (billers - 1 + _HALF_TRUSTED_PEERS)).alias(f"{level}_excess")
+
+    return with_group_totals(procedures, [CODE], *market).select("*", *map(excess, _LEVELS))
+
+
+def _by_biller(procedures: DataFrame) -> DataFrame:
+    rows = F.col("claim_rows")
+
+    def weighted_mean(name: str) -> Column:
+        return (F.sum(F.col(name) * rows) / F.sum(rows) / _LOG_SCALE).alias(name)
+
+    billers = procedures.groupBy("npi").agg(
+        *_rolled_up(),
+        *(weighted_mean(f"{level}_excess") for level in _LEVELS),
+        (F.max("price_excess") / _LOG_SCALE).alias("top_price_excess"),
+        F.count("*").alias("procedures"),
     )
-    market = (F.expr(f"{total}({name}) AS {total}_{name}") for name in logs for total in ("sum", "count"))
-    excess = {
-        f"{name}_excess": F.expr(f"floor(({name} * count_{name} - sum_{name}) / (count_{name} - 1 + {_HALF_TRUSTED_PEERS}))")
-        for name in logs
+    months = F.col("last_month_no") - F.col("first_month_no") + 1
+    ratios = {
+        "flat_share": F.col("flat_rows") / rows,
+        "referred_share": F.col("referred_rows") / rows,
+        "monthly_takings": F.log1p(as_total(F.col("takings")) / months),
     }
-    return (
-        with_group_totals(materialize(procedures), [CODE], *market)
-        .withColumns(excess)
-        .groupBy("npi")
-        .agg(
-            *map(F.expr, carried),
-            *(F.expr(f"sum({name} * claim_rows) / sum(claim_rows) / {_LOG_SCALE} AS {name}") for name in excess),
-            F.expr(f"max(price_excess) / {_LOG_SCALE} AS top_price_excess"),
-            F.expr(f"max(surge) / {_LOG_SCALE} AS volume_surge"),
-            F.expr("sum(flat_rows) / sum(claim_rows) AS flat_share"),
-            F.expr("sum(referred_rows) / sum(claim_rows) AS referred_share"),
-            F.expr("log1p(greatest(sum(takings), 0) / (max(last_month_no) - min(first_month_no) + 1)) AS monthly_takings"),
-            F.expr("count(*) AS procedures"),
-        )
-    )
+    return billers.withColumns(ratios).drop("flat_rows", "referred_rows", "takings")
 
 
 def _entanglement(claims: DataFrame) -> DataFrame:
-    """How a biller's services overlap with those of others. A *slot* is one provider, procedure and month."""
-    services = claims.where(present(*KEY_COLUMNS))
-    ends = services.selectExpr(
-        f"{BILLING} AS npi",
-        f"{BILLING} != {SERVICING} AS is_referral",
-        f"stack(2, xxhash64({SERVICING}, {CODE}, {MONTH}), true, xxhash64({BILLING}, {CODE}, {MONTH}), false) AS (slot, serves)",
-    ).where("serves OR is_referral")
+    """How a biller's services overlap with those of others.
+
+    A *slot* is one provider, procedure and month. A row fills the slot of its servicer and, if it is a referral,
+    also draws on the slot of its biller.
+    """
+    ends = (
+        claims.where(present(*KEY_COLUMNS))
+        .withColumns({"is_referral": is_referral(), "biller": F.xxhash64(BILLING)})
+        .selectExpr("*", f"stack(2, {SERVICING}, true, {BILLING}, false) AS (provider, fills)")
+        .where("fills OR is_referral")
+        .withColumn("slot", F.xxhash64("provider", CODE, MONTH))
+    )
     slots = ends.groupBy("slot").agg(
-        F.expr("min(if(serves, xxhash64(npi), NULL)) != max(if(serves, xxhash64(npi), NULL)) AS is_shared"),
-        F.expr("bool_or(serves AND is_referral) AND bool_or(NOT serves) AS is_relay"),
+        F.expr("min(if(fills, biller, NULL)) != max(if(fills, biller, NULL)) AS is_shared"),
+        F.expr("bool_or(fills AND is_referral) AND bool_or(NOT fills) AS is_relay"),
     )
     return (
         ends.join(materialize(slots.where("is_shared OR is_relay")), "slot", "left")
-        .groupBy("npi")
+        .groupBy(F.col(BILLING).alias("npi"))
         .agg(
-            F.expr("count_if(serves AND is_shared) / count_if(serves) AS shared_share"),
-            F.expr("count_if(NOT serves AND is_relay) AS relay_rows"),
+            F.expr("count_if(fills AND is_shared) / count_if(fills) AS shared_share"),
+            F.expr("count_if(NOT fills AND is_relay) AS relay_rows"),
         )
     )

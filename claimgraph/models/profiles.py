@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.vectors import cosine, euclidean_distance
+from claimgraph.operators.joins import with_group_totals
 from claimgraph.operators.ranking import top_k_per_group
 from claimgraph.operators.running import totals_before
 from claimgraph.schema import CLAIMS, CODE
@@ -26,8 +27,9 @@ def peer_groups(vectors: DataFrame, groups: int = 16, seed: int = 0) -> DataFram
         return rows.selectExpr("npi", "0 AS cluster_id", "0D AS distance")
     model = KMeans(k=groups, maxIter=30, tol=0.005, seed=seed, predictionCol="cluster_id").fit(rows)
     assigned = model.transform(rows)
-    means = materialize(assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")))
-    return assigned.join(means, "cluster_id").select("npi", "cluster_id", euclidean_distance("embedding", "mean").alias("distance"))
+    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
+    distance = euclidean_distance("embedding", "mean").alias("distance")
+    return with_group_totals(assigned, ["cluster_id"], mean).select("npi", "cluster_id", distance)
 
 
 def misfit_procedures(claims: DataFrame, per_biller: int = 3, factors: int = 12, seed: int = 0) -> DataFrame:
@@ -37,11 +39,14 @@ def misfit_procedures(claims: DataFrame, per_biller: int = 3, factors: int = 12,
     two, from -1 to 1. Unlike the predicted rating, it does not mark a procedure down merely for being rare.
     """
     billed = snapshot(by_biller_and_procedure(claims.where(F.col(CLAIMS) > 0)), count=F.count("*"))
-    fitted = _with_fit(billed.rows, billed["count"], factors, seed) if billed["count"] else billed.rows.withColumn("fit", F.lit(0.0))
-    return top_k_per_group(fitted, ["npi"], ["fit", CODE], per_biller).select("npi", "rank", CODE, "claims", "paid", "fit")
+    worst = top_k_per_group(_with_fit(billed.rows, billed["count"], factors, seed), ["npi"], ["fit", CODE], per_biller)
+    return worst.select("npi", "rank", CODE, "claims", "paid", "fit")
 
 
 def _with_fit(billed: DataFrame, count: int, factors: int, seed: int) -> DataFrame:
+    if not count:
+        return billed.withColumn("fit", F.lit(0.0))
+
     def numbered(key: str, number: str) -> DataFrame:
         return materialize(totals_before(billed.select(key).distinct(), [], [key], **{number: F.lit(1)}))
 

@@ -17,7 +17,8 @@ def provider_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each biller's likelihood of fraud, learned from past reviews."""
-    return risk.fraud_risk(biller_features(read_claims(spark, data_dir)), read_table(spark, data_dir, "review_outcomes"))
+    features = biller_features(read_claims(spark, data_dir))
+    return risk.fraud_risk(features, read_table(spark, data_dir, "review_outcomes"))
 
 
 def provider_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,24 @@ _TRAINING_ROWS_PER_TASK = 20_000
 _MIN_SPREAD = 0.05
 
 
+def fraud_labels(outcomes: DataFrame) -> DataFrame:
+    """The ``fraud_label`` of each provider with a verdict: 1 if any review found fraud, else 0."""
+    return (
+        outcomes.where("fraud_found IN (0, 1) AND npi != ''")
+        .groupBy("npi")
+        .agg(F.max("fraud_found").alias("fraud_label"))
+    )
+
+
 def fraud_risk(features: DataFrame, outcomes: DataFrame, seed: int = 0) -> DataFrame:
     """Every biller's ``risk_score`` from a random forest trained on reviewed billers.
 
-    A biller is labelled 1 if any review found fraud. A fixed quarter of all billers is ``held_out`` from training,
-    so that the scores can be judged on labels which the model has not seen.
+    A fixed quarter of all billers is ``held_out`` from training, so that the scores can be judged on labels which
+    the model has not seen. Without examples of both labels, every biller gets the same score.
     """
-    labels = outcomes.where("fraud_found IN (0, 1)").groupBy("npi").agg(F.max("fraud_found").alias("fraud_label"))
     training_label = F.when(~F.col("held_out"), F.col("fraud_label"))
     billers = snapshot(
-        features.join(labels, "npi", "left").withColumn("held_out", first_md5_byte("npi") % 4 == 0),
+        features.join(fraud_labels(outcomes), "npi", "left").withColumn("held_out", first_md5_byte("npi") % 4 == 0),
         examples=F.count(training_label),
         fraud_rate=F.avg(training_label),
     )

@@ -59,7 +59,11 @@ class FanOut:
             self._side = self._with_shard(self.rows, f"pmod(xxhash64({', '.join(rows.columns)}), {_SHARDS})")
         if resident:
             partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            self._side = self._side.repartition(partitions, *self._join_keys).sortWithinPartitions(self._join_keys).persist()
+            self._side = (
+                self._side.repartition(partitions, *self._join_keys)
+                .sortWithinPartitions(self._join_keys)
+                .persist()
+            )
             weakref.finalize(self, _release, self._side)
 
     @property

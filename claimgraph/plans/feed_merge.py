@@ -22,8 +22,9 @@ CURRENT_CLAIMS = Table(
     "claims_current",
     f"{CLAIMS_SCHEMA}, record_id bigint, published_at timestamp_ntz",
     Partitioning("quarter", "string", quarter_of),
-    RAW_CLAIMS.sort_by,
-    RAW_CLAIMS.bloom_filters,
+    cluster_by=RAW_CLAIMS.cluster_by,
+    sort_by=RAW_CLAIMS.sort_by,
+    bloom_filters=RAW_CLAIMS.bloom_filters,
 )
 
 
@@ -39,7 +40,9 @@ def unversioned(claims: DataFrame) -> DataFrame:
 
 def apply_winners(current: DataFrame, arrived: DataFrame) -> DataFrame:
     """``current`` after the arrival of one winner per key. An earlier winner that is newer stays in place."""
-    published = null_safe_join(current.where("record_id IS NULL"), arrived.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+    published = null_safe_join(
+        current.where("record_id IS NULL"), arrived.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti"
+    )
     restated = winners(current.where("record_id IS NOT NULL").unionByName(arrived))
     return published.unionByName(restated)
 
@@ -74,5 +77,8 @@ def feed_changes(claims: DataFrame, feed: DataFrame) -> DataFrame:
         F.coalesce("old_rows", F.lit(0)).alias("old_rows"),
         F.coalesce("old_paid", F.lit(0)).cast(TOTAL_TYPE).alias("old_paid"),
         amount().alias("new_paid"),
-        F.when(F.col("old_rows").isNull(), "added").when(is_same, "unchanged").otherwise("restated").alias("change_kind"),
+        F.when(F.col("old_rows").isNull(), "added")
+        .when(is_same, "unchanged")
+        .otherwise("restated")
+        .alias("change_kind"),
     )

@@ -18,14 +18,17 @@ IMPORTED_CLAIMS = Table("imported_claims", f"line_id bigint, {CLAIMS_SCHEMA}")
 QUARANTINED_LINES = Table("lines_quarantined", "line_id bigint, line_text string, status string")
 
 
-def verify_and_publish(files: DataFrame, manifest: DataFrame, verified_folder: object, warehouse: Warehouse) -> DataFrame:
+def verify_and_publish(
+    files: DataFrame, manifest: DataFrame, verified_folder: object, warehouse: Warehouse
+) -> DataFrame:
     """Check a landing area, copy its good files to ``verified_folder``, and return every file's verdict.
 
     Files that were not published are also listed, with the reason, in a table of their own.
     """
     warehouse.replace(FILE_VERDICTS, verify_files(files, manifest))
     verdicts = warehouse.read(FILE_VERDICTS)
-    not_copied = publish_files(files, verdicts, verified_folder).where("outcome NOT IN ('published', 'already_published')")
+    outcomes = publish_files(files, verdicts, verified_folder)
+    not_copied = outcomes.where("outcome NOT IN ('published', 'already_published')")
     not_ok = verdicts.where("status != 'ok'").selectExpr("file_path", "status AS reason")
     warehouse.replace(REFUSED_FILES, not_ok.union(not_copied))
     return verdicts

@@ -16,7 +16,14 @@ from claimgraph.schema import CLAIM_COLUMNS
 from claimgraph.scratch import materialize, scratch_folder
 from claimgraph.sources import tsv
 from claimgraph.sources.database import DatabaseTable, configured_or_embedded
-from claimgraph.sources.tables import bind_claim_columns, claims_path, read_claims, read_landing_area, read_table, scan_source
+from claimgraph.sources.tables import (
+    bind_claim_columns,
+    claims_path,
+    read_claims,
+    read_landing_area,
+    read_table,
+    scan_source,
+)
 from claimgraph.sources.warehouse import Warehouse
 
 

@@ -43,10 +43,12 @@ def build_review_table(source: str, warehouse: Warehouse) -> DataFrame:
             lambda: label_communities(ReferralNetwork(pairs)),
             lambda: approximate_neighbors(store_embeddings(claims, warehouse), k=1),
         )
+        spending = pairs.groupBy(F.col("from_npi").alias("npi")).agg(sum_totals("paid").alias("paid"))
+        memberships = rings.selectExpr("explode(members) AS npi").groupBy("npi").agg(F.count("*").alias("rings"))
         facts = (
             degrees(pairs)
-            .join(pairs.groupBy(F.col("from_npi").alias("npi")).agg(sum_totals("paid").alias("paid")), "npi", "left")
-            .join(rings.selectExpr("explode(members) AS npi").groupBy("npi").agg(F.count("*").alias("rings")), "npi", "left")
+            .join(spending, "npi", "left")
+            .join(memberships, "npi", "left")
             .join(nearest.selectExpr("query_npi AS npi", "npi AS nearest_npi"), "npi", "left")
             .join(communities, "npi")
             .fillna(0, ["paid", "rings"])

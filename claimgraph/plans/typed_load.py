@@ -21,7 +21,6 @@ from claimgraph.plans.raw_load import open_source
 from claimgraph.runs.recording import Run, RunLog
 from claimgraph.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, LEDGER_SCHEMA, MAX_TEXT_LENGTH
 from claimgraph.scratch import Snapshot, snapshot
-from claimgraph.session import concurrently
 from claimgraph.sources.tables import bind_claim_columns
 from claimgraph.sources.warehouse import Partitioning, Table, TableSize, Warehouse
 

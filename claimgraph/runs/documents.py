@@ -103,6 +103,8 @@ def _whole_objects(records: DataFrame) -> DataFrame:
 
 def _instant(text: Column) -> Column:
     """An ISO 8601 timestamp as an instant, in UTC if it names no offset; null if it is anything else."""
-    date, minute, second, offset = (F.nullif(F.regexp_extract(text, _ISO_TIMESTAMP, at), F.lit("")) for at in range(1, 5))
+    date, minute, second, offset = (
+        F.nullif(F.regexp_extract(text, _ISO_TIMESTAMP, at), F.lit("")) for at in range(1, 5)
+    )
     defaults = F.nvl(minute, F.lit("00:00")), F.nvl(second, F.lit(":00")), F.nvl(offset, F.lit("Z"))
     return F.concat(date, F.lit("T"), *defaults).try_cast("timestamp_ltz")

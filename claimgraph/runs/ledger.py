@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.numbers import ratio_or_zero
+from claimgraph.operators.quantiles import exact_quantiles
 from claimgraph.operators.running import totals_before
 from claimgraph.runs.documents import parse_runs
+from claimgraph.scratch import materialize
 
 
 def distinct_entries(ledger: DataFrame) -> DataFrame:
@@ -31,9 +33,8 @@ def load_status() -> Column:
 
 def progress(ledger: DataFrame) -> DataFrame:
     """Where each load stood after each of its batches."""
-    running = totals_before(
-        distinct_entries(ledger), ["run_id"], ["batch_no"], rows_before=F.col("committed_rows"), time_before=F.col("seconds")
-    )
+    sums = {"rows_before": F.col("committed_rows"), "time_before": F.col("seconds")}
+    running = totals_before(distinct_entries(ledger), ["run_id"], ["batch_no"], **sums)
     elapsed = F.col("time_before") + F.col("seconds")
     return running.withColumn("rows_loaded", F.col("rows_before") + F.col("committed_rows")).select(
         "run_id",
@@ -47,6 +48,19 @@ def progress(ledger: DataFrame) -> DataFrame:
     )
 
 
+def stalls(ledger: DataFrame, factor: int = 10, min_batches: int = 5) -> DataFrame:
+    """Batches that took over ``factor`` times the median of their load, and the time that each cost it."""
+    timed = materialize(
+        distinct_entries(ledger).where("batch_seconds > 0").select("run_id", "batch_no", "batch_seconds")
+    )
+    medians = exact_quantiles(timed, ["run_id"], "batch_seconds", {"median_seconds": 0.5}, "timed_batches")
+    return (
+        timed.join(materialize(medians.where(F.col("timed_batches") >= min_batches)), "run_id")
+        .where(F.col("batch_seconds") > F.col("median_seconds") * factor)
+        .selectExpr(*timed.columns, "median_seconds", "batch_seconds - median_seconds AS lost_seconds")
+    )
+
+
 def reconcile(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Each load's committed rows against its source and its run record, and the batch at which to resume."""
     # Each entry also nominates the batch after it. The first nominee that was not committed is the place to resume.
@@ -63,7 +77,11 @@ def reconcile(ledger: DataFrame, records: DataFrame) -> DataFrame:
         F.expr("bool_or(failed) AS failed"),
         F.expr("min(if(number >= 1 AND (failed OR NOT is_entry), number, NULL)) AS first_open"),
     )
-    status = F.when(F.col("failed"), "error").when(F.expr("rows_loaded = total_rows"), "complete").otherwise("incomplete")
+    status = (
+        F.when(F.col("failed"), "error")
+        .when(F.expr("rows_loaded = total_rows"), "complete")
+        .otherwise("incomplete")
+    )
     recorded = parse_runs(records).selectExpr("run_id", "row_count AS recorded_rows")
     return loads.join(recorded, "run_id", "left").select(
         "run_id",

@@ -49,6 +49,11 @@ def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.progress(read_table(spark, data_dir, "load_batches"))
 
 
+def load_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches at which a load stalled, which a run's average rate hides."""
+    return ledger.stalls(read_table(spark, data_dir, "load_batches"))
+
+
 def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batched load is whole, agrees with its run record, and where it would resume."""
     return ledger.reconcile(read_table(spark, data_dir, "load_batches"), _records(spark, data_dir))

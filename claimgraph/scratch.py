@@ -54,7 +54,11 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 @atexit.register
-def _remove_run_folders() -> None:
+def clear_scratch() -> None:
+    """Remove this process's intermediate tables. Results that have not been stored elsewhere become unreadable.
+
+    This happens by itself at exit; a long-lived application can call it between jobs.
+    """
     for folder in _run_folders.values():
         with suppress(Py4JError, ConnectionError):
             folder.remove()

@@ -27,7 +27,11 @@ def shared_rosters(claims: DataFrame, min_jaccard: float = 0.25, min_shared: int
 
 
 def lockstep_blocks(
-    claims: DataFrame, unusual_share: float = 0.02, min_jaccard: float = 0.5, min_procedures: int = 2, min_months: int = 3
+    claims: DataFrame,
+    unusual_share: float = 0.02,
+    min_jaccard: float = 0.5,
+    min_procedures: int = 2,
+    min_months: int = 3,
 ) -> DataFrame:
     """Groups of billers that bill the same unusual procedures in the same months, whether or not they refer.
 
@@ -49,7 +53,12 @@ def lockstep_blocks(
     per_procedure = (
         billed.join(common, ["block", "cell"], "left_semi")
         .groupBy("block", "npi", "block_size", CODE)
-        .agg(*map(F.expr, ["count(*) AS cells", "min(month_no) AS first", "max(month_no) AS last", "sum(paid) AS paid"]))
+        .agg(
+            F.count("*").alias("cells"),
+            F.min("month_no").alias("first"),
+            F.max("month_no").alias("last"),
+            F.sum("paid").alias("paid"),
+        )
     )
     return (
         per_procedure.join(block_sizes, "block")

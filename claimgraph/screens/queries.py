@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimgraph.screens import collusion, duplicates, peers, sampling, timing
-from claimgraph.sources.tables import read_claims
+from claimgraph.screens import collusion, duplicates, peers, sampling, summary, timing
+from claimgraph.sources.tables import read_claims, read_table
 
 
 def duplicate_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,16 @@ def dense_billing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return collusion.lockstep_blocks(read_claims(spark, data_dir))
 
 
+def provider_red_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of seven screens per flagged provider, so that those flagged by several stand out."""
+    return summary.red_flags(read_claims(spark, data_dir))
+
+
+def screen_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each screen's precision and recall on past reviews, to show which are worth an investigator's time."""
+    return summary.hit_rates(provider_red_flags(spark, data_dir), read_table(spark, data_dir, "review_outcomes"))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of twenty rows per biller."""
     return sampling.stratified_sample(read_claims(spark, data_dir))

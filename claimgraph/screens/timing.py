@@ -32,7 +32,9 @@ def spikes(claims: DataFrame, factor: int = 5, lookback_months: int = 6, min_bas
     baseline = recent_paid.cast("double") / months
     return (
         monthly_billing(claims)
-        .withColumns({"baseline_months": F.count("*").over(recent).cast("int"), "recent_paid": F.sum("paid").over(recent)})
+        .withColumns(
+            {"baseline_months": F.count("*").over(recent).cast("int"), "recent_paid": F.sum("paid").over(recent)}
+        )
         .where((months >= min_baseline_months) & (recent_paid > 0) & (F.col("paid") * months > recent_paid * factor))
         .select("npi", "month", "paid", months, baseline.alias("baseline"), (F.col("paid") / baseline).alias("ratio"))
     )

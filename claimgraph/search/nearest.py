@@ -1,16 +1,16 @@
 """Nearest neighbours by cosine among unit vectors, given as ``npi`` and ``embedding``.
 
 Spark cuts a search into tiles of a bounded number of queries and candidates, and a task scores a tile with one
-matrix product. Results have ``query_npi``, ``rank``, ``npi`` and ``score``. Scores that agree to nine places are
-ties, and go to the smaller NPI.
+matrix product. Results have ``query_npi``, ``rank``, ``npi`` and ``score``.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimgraph.operators.ranking import top_k_per_group
@@ -26,9 +26,13 @@ _QUERIES_PER_PRODUCT = 512
 
 
 def exact_neighbors(queries: DataFrame, vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The ``k`` nearest other vectors of each query. The work grows with queries times vectors."""
+    """The ``k`` nearest other vectors of each query. The work grows with queries times vectors.
+
+    Scores that agree to nine places are ties, and go to the smaller NPI.
+    """
     one_cell = F.lit(0)
-    return _search_cells(queries.withColumn("cell", one_cell), vectors.withColumn("cell", one_cell), k, tile_rows)
+    found = _search_cells(queries.withColumn("cell", one_cell), vectors.withColumn("cell", one_cell), k, tile_rows)
+    return _ranked(found, F.rint(F.col("score") * _TIE_SCALE), k)
 
 
 def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.97, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -40,7 +44,7 @@ def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.97, tile
     # Of identical vectors only the first k + 1 can ever be a result, so no more are filed, however many there are.
     eligible = snapshot(top_k_per_group(vectors, ["embedding"], ["npi"], k + 1), count=F.count("*"))
     if eligible["count"] <= _CALIBRATION_QUERIES:
-        return exact_neighbors(vectors, eligible.rows, k, tile_rows)
+        return _ranked(exact_neighbors(vectors, eligible.rows, k, tile_rows), F.col("score"), k)
 
     cell_count = min(math.isqrt(eligible["count"]), MAX_CELLS)
     pivots = np.unique([row.embedding for row in _draw(eligible.rows, cell_count, "pivots").collect()], axis=0)
@@ -56,7 +60,13 @@ def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.97, tile
         .agg(F.percentile_approx(probes_needed, recall))
         .first()[0]
     )
-    return _search_cells(located.withColumn("cell", F.explode(F.slice("cells", 1, probes))), filed, k, tile_rows)
+    queries = located.withColumn("cell", F.explode(F.slice("cells", 1, probes)))
+    return _ranked(_search_cells(queries, filed, k, tile_rows), F.col("score"), k)
+
+
+def _ranked(found: DataFrame, closeness: Column, k: int) -> DataFrame:
+    best = top_k_per_group(found, ["query_npi"], [closeness.desc(), "npi"], k)
+    return best.select("query_npi", "rank", "npi", "score")
 
 
 def _draw(vectors: DataFrame, count: int, seed: str) -> DataFrame:
@@ -85,9 +95,7 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, tile_rows:
         return _best_in_tile(tile_queries, tile_candidates, k)
 
     tiles = tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row"))
-    found = tiles.applyInArrow(search, "query_npi string, npi string, score double")
-    best_first = [F.desc(F.rint(F.col("score") * _TIE_SCALE)), "npi"]
-    return top_k_per_group(found, ["query_npi"], best_first, k).select("query_npi", "rank", "npi", "score")
+    return tiles.applyInArrow(search, "query_npi string, npi string, score double")
 
 
 def _matrix(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -103,7 +111,7 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         products = _matrix(queries) @ _matrix(candidates).T
         order = np.arange(candidates.num_rows) - np.rint(products * _TIE_SCALE) * candidates.num_rows
         columns = np.argpartition(order, keep - 1, axis=1)[:, :keep]
-        scores = np.take_along_axis(products, columns, axis=1)
+        scores = np.take_along_axis(products, columns, axis=1).clip(-1, 1)
     query_npi = queries["npi"].take(np.repeat(np.arange(queries.num_rows), keep))
     found = pa.table({"query_npi": query_npi, "npi": candidates["npi"].take(columns.ravel()), "score": scores.ravel()})
     return found.filter(pc.not_equal(found["query_npi"], found["npi"]))
@@ -113,7 +121,7 @@ def _with_nearest_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add ``cells``: the numbers of the nearest pivots, nearest first. ``MAX_CELLS`` bounds the broadcast."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-    def locate(batches):
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _QUERIES_PER_PRODUCT):
                 part = batch.slice(start, _QUERIES_PER_PRODUCT)

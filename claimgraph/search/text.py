@@ -45,7 +45,9 @@ _STOP_WORDS = (
 def fact_sheets(claims: DataFrame) -> DataFrame:
     """A short ``sheet`` of prose for every provider: what it bills, whom it works with, and what stands out."""
     ranked = top_k_per_group(by_biller_and_procedure(claims), ["npi"], [F.desc("paid"), CODE], MAIN_PROCEDURES)
-    main = ranked.groupBy("npi").agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", CODE)))[CODE], ", ").alias("main"))
+    main = ranked.groupBy("npi").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("rank", CODE)))[CODE], ", ").alias("main")
+    )
     facts = degrees(provider_pairs(claims)).join(biller_features(claims), "npi", "left").join(main, "npi", "left")
     sentences = [
         _sentence("Provider %s.", F.col("npi")),
@@ -64,7 +66,9 @@ class SheetIndex:
         stored = snapshot(sheets, count=F.count("*"))
         self._sheets = stored.rows
         counts = materialize(_term_counts(self._sheets, "npi", "sheet"))
-        self._rarity = materialize(counts.groupBy("term").agg(F.log((stored["count"] + 1) / F.count("*")).alias("rarity")))
+        self._rarity = materialize(
+            counts.groupBy("term").agg(F.log((stored["count"] + 1) / F.count("*")).alias("rarity"))
+        )
         self._postings = FanOut(self._embed(counts, "npi"), "term")
 
     def search(self, questions: DataFrame, k: int = 10) -> DataFrame:

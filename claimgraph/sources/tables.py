@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to decode. One too small to split over all cores is dealt out by its first column."""
+    """A table whose rows are costly to decode. If it is too small to split over all cores, it is dealt out."""
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = Location(spark, table_path(data_dir, name)).size()
     tasks = min(size // _MIN_TASK_BYTES, cores)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimgraph.files import Location
 from claimgraph.functions.keys import too_long
 from claimgraph.schema import CLAIM_COLUMNS, CLAIM_TYPES, KEY_COLUMNS, MEASURE_COLUMNS
 
@@ -23,11 +24,12 @@ _NUMBER_PATTERNS = {
 
 
 def write_tsv(claims: DataFrame, folder: str) -> None:
-    r"""Export claims in place of any earlier export in ``folder``.
+    r"""Export claims in place of any earlier export in ``folder``. A folder that holds anything else is refused.
 
     Tabs and line ends are escaped rather than quoted. One line is therefore always one row, and a large file can
     be split among readers. A text that is exactly ``\N`` is the null marker and is exported as such.
     """
+    Location(claims.sparkSession, folder).check_replaceable("{part-*.txt,_temporary}")
     fields = [_escape(F.col(name)) if name in KEY_COLUMNS else F.col(name).cast("string") for name in CLAIM_COLUMNS]
     line = F.concat_ws("\t", *(F.coalesce(field, F.lit(NULL_MARKER)) for field in fields))
     claims.select(line).write.mode("overwrite").text(folder, lineSep="\n")

@@ -15,6 +15,10 @@ from claimgraph.scratch import OwnFolder, scratch_folder, snapshot
 
 _COMPLETE = "_SUCCESS"
 _APPLIED = "_APPLIED"
+# What the folder of a finished or half-written table can hold.
+_TABLE_ENTRIES = "{_SUCCESS,_temporary,*.parquet,*=*}"
+# Short pages let a lookup skip more of a sorted file.
+_SORTED_PAGE_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -30,13 +34,15 @@ class Partitioning:
 class Table:
     """The definition of a stored table. Without ``columns`` it takes the schema of the rows written to it.
 
-    Sorting and Bloom filters stand in for indexes: a reader skips row groups and pages by their minimum and
-    maximum on the leading ``sort_by`` columns, and by Bloom filter or dictionary on the ``bloom_filters`` columns.
+    Its arrangement stands in for indexes. Each file holds a range of the ``cluster_by`` columns, so a reader skips
+    whole files on those. Within a file, rows follow the ``sort_by`` expressions, so a reader skips pages on those.
+    And it skips any row group that lacks the wanted value of a ``bloom_filters`` column.
     """
 
     name: str
     columns: str | None = None
     partitioning: Partitioning | None = None
+    cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
 
@@ -101,6 +107,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows`` in place of any earlier table of that name."""
+        self.location(table).check_replaceable(_TABLE_ENTRIES)
         self._writer(table, rows).option("partitionOverwriteMode", "static").save()
 
     def truncate(self, table: Table) -> None:
@@ -183,25 +190,27 @@ class Warehouse:
         (staged / _APPLIED).touch()
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        if table.partitioning and table.partitioning.derive:
-            rows = rows.withColumn(table.partitioning.column, table.partitioning.derive())
-        if table.sort_by:
-            order = [*table.partition_columns, *table.sort_by]
-            # The input partition is the last range key, so even exact copies of one row spread over many files.
-            rows = (
-                rows.withColumn("_origin", F.spark_partition_id())
-                .repartitionByRange(*order, "_origin")
-                .drop("_origin")
-                .sortWithinPartitions(*order)
-            )
-        elif table.partitioning and table.partitioning.derive:
-            rows = rows.hint("rebalance", table.partitioning.column)
-        writer = _with_marker(rows.write).format("parquet").mode("overwrite")
+        options = {"path": str(self.location(table)), "parquet.bloom.filter.adaptive.enabled": True}
         for column in rows.columns:
             if column.lower() in table.bloom_filters:
-                writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
-        return writer.partitionBy(table.partition_columns).option("path", str(self.location(table)))
+                options[f"parquet.bloom.filter.enabled#{column}"] = True
+        if table.sort_by:
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+        writer = _with_marker(_arranged(table, rows).write).format("parquet").options(**options)
+        return writer.mode("overwrite").partitionBy(table.partition_columns)
+
+
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    is_derived = table.partitioning and table.partitioning.derive
+    if is_derived:
+        rows = rows.withColumn(table.partitioning.column, table.partitioning.derive())
+    if table.cluster_by:
+        # The input partition is the last range key, so even exact copies of one row spread over many files.
+        marked = rows.withColumn("_origin", F.spark_partition_id())
+        rows = marked.repartitionByRange(*table.partition_columns, *table.cluster_by, "_origin").drop("_origin")
+    elif is_derived:
+        rows = rows.hint("rebalance", table.partitioning.column)
+    return rows.sortWithinPartitions(*table.partition_columns, *map(F.expr, table.sort_by)) if table.sort_by else rows
 
 
 def _with_marker(writer: DataFrameWriter) -> DataFrameWriter:

@@ -20,7 +20,8 @@ WATCHLIST_ALERTS = Table(
     f"{CODE} string, {MONTH} string, {PAID} double",
 )
 PRICE_ALERTS = Table(
-    "price_alerts", f"record_id bigint, {BILLING} string, {CODE} string, {MONTH} string, price double, usual_price double"
+    "price_alerts",
+    f"record_id bigint, {BILLING} string, {CODE} string, {MONTH} string, price double, usual_price double",
 )
 NEW_PAIR_LOG = Table(
     "new_referral_pair_log",
@@ -95,8 +96,16 @@ def _with_ring_length(pairs: DataFrame, known: DataFrame, degrees: DataFrame) ->
         degrees.selectExpr("npi AS from_npi", "entries"), "from_npi"
     )
     first_leg, second_leg = known.toDF("to_npi", "via"), known.toDF("via", "from_npi")
-    forwards = sized.where("exits <= entries").join(first_leg, "to_npi").join(second_leg, second_leg.columns, "left_semi")
-    backwards = sized.where("exits > entries").join(second_leg, "from_npi").join(first_leg, first_leg.columns, "left_semi")
+    forwards = (
+        sized.where("exits <= entries")
+        .join(first_leg, "to_npi")
+        .join(second_leg, second_leg.columns, "left_semi")
+    )
+    backwards = (
+        sized.where("exits > entries")
+        .join(second_leg, "from_npi")
+        .join(first_leg, first_leg.columns, "left_semi")
+    )
     mutual = pairs.join(known.toDF("to_npi", "from_npi"), _LINK, "left_semi")
     ways_back = (
         mutual.selectExpr(*_LINK, "2 AS ring_length")

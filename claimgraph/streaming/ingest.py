@@ -65,7 +65,9 @@ def start_daily_volume(feed: DataFrame, runner: StreamRunner, old_after_months:
         sum_amounts(where=is_record).alias("paid"),
         F.count_if(is_record & (age_in_months > old_after_months)).alias("old_records"),
     )
-    return runner.for_each_batch(days, DAILY_VOLUME, "complete", lambda rows, _: runner.warehouse.replace(DAILY_VOLUME, rows))
+    return runner.for_each_batch(
+        days, DAILY_VOLUME, "complete", lambda rows, _: runner.warehouse.replace(DAILY_VOLUME, rows)
+    )
 
 
 def start_load_monitor(ledger: DataFrame, runner: StreamRunner) -> StreamingQuery:

@@ -87,7 +87,9 @@ def current_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(log, keys, [BY_MICRO_BATCH.column]).drop(BY_MICRO_BATCH.column)
 
 
-def backfill(history: DataFrame, job: Callable[[DataFrame, StreamRunner], StreamingQuery], batches: int = 3) -> Warehouse:
+def backfill(
+    history: DataFrame, job: Callable[[DataFrame, StreamRunner], StreamingQuery], batches: int = 3
+) -> Warehouse:
     """Replay stored rows through a streaming job in about ``batches`` batches; return the job's temporary warehouse."""
     spark, total = history.sparkSession, history.count()
     folder = str(scratch_folder(spark, "backfill"))

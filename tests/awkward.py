@@ -1,4 +1,4 @@
-"""A small data folder that is far dirtier than any real one. Everything in it, damage included, is made up for tests."""
+"""A small data folder far dirtier than any real one. Everything in it, damage included, is made up for tests."""
 
 import json
 import math
@@ -30,7 +30,12 @@ def awkward_tables():
         "run_records": [(run_id, run_id % 4, run_id % 3, text) for run_id, text in enumerate(_documents(dice))],
         "load_batches": _ledger(dice),
         "review_outcomes": [
-            (number, dice.choice([*PROVIDERS, None]), date(2025, 1, 1), dice.choice([0, 0, 1, None])) for number in range(50)
+            (
+                number,
+                dice.choice([*PROVIDERS, None]),
+                date(2025, 1, 1),
+                dice.choice([0, 0, 1, None]),
+            ) for number in range(50)
         ],
         "watchlist": [
             (number, dice.choice([1, 1, 2, None]), npi)
@@ -94,7 +99,11 @@ def _random_claim(dice):
 def _claims(dice):
     rows = [_random_claim(dice) for _ in range(2500)]
     rows += dice.sample(rows, 60) + [(*row[:4], 1, 2, 3.0) for row in dice.sample(rows, 30)]
-    rows += [claim("late", servicer, "C8", month, paid=77.7) for month in MONTHS[20:25] + MONTHS[26:30] for servicer in (None, "")]
+    rows += [
+        claim("late", servicer, "C8", month, paid=77.7)
+        for month in MONTHS[20:25] + MONTHS[26:30]
+        for servicer in (None, "")
+    ]
     rows += [claim("rich", "rich", "C7", paid=9e15)] * 12 + [claim("rich", "rich", "C7", paid=ODD_PAYMENTS[-1])]
     rows += [claim(a, b, "ring", "no month") for a in PROVIDERS[:7] for b in PROVIDERS[:7] if dice.random() < 0.45]
     dice.shuffle(rows)
@@ -106,14 +115,35 @@ def _feed(dice, claims):
     rows = [(*dice.choice(keys), *_random_claim(dice)[4:]) for _ in range(250)] + dice.sample(claims, 20)
     rows += [claim(dice.choice([*PROVIDERS, "new"]), dice.choice(PROVIDERS), "C-new", "2025-01") for _ in range(60)]
     ids = dice.sample(range(10_000), len(rows))
-    records = [(id_, datetime(2025, 3, 28) + timedelta(hours=6 * dice.randrange(30)), *row) for id_, row in zip(ids, rows)]
+    records = [
+        (id_, datetime(2025, 3, 28) + timedelta(hours=6 * dice.randrange(30)), *row) for id_, row in zip(ids, rows)
+    ]
     records += dice.sample(records, 50)
     dice.shuffle(records)
     return records
 
 
 def _lines():
-    numbers = ["12", "+7", "-0", "007", "12.0", " 1", "1\n", "", "\\N", "１", "1e3", ".5", "5.", ".", "1e999", "NaN", "3,50", "1d"]
+    numbers = [
+        "12",
+        "+7",
+        "-0",
+        "007",
+        "12.0",
+        " 1",
+        "1\n",
+        "",
+        "\\N",
+        "１",
+        "1e3",
+        ".5",
+        "5.",
+        ".",
+        "1e999",
+        "NaN",
+        "3,50",
+        "1d",
+    ]
     numbers += [str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 30 + "5"]
     lines = ["", "\t" * 5, "\t" * 6, "\t" * 7, "\t".join(["\\N"] * 7)]
     lines += [f"A\tB\tC\tD\t1\t{text}\t2.5" for text in numbers] + [f"A\tB\tC\tD\t1\t2\t{text}" for text in numbers]
@@ -134,13 +164,39 @@ def _documents(dice):
             None,
             "text",
             {"timings": [1, 2]},
-            {"timings": {"populate_providers_seconds": 1.25, "populate_billed_for_seconds": 2, "etl_overhead_seconds": 99}},
-            {"timings": {"Populate_Providers_Seconds": 4.5, "populate_procedures_seconds": "7", "a.b": 1e-3, "x": None}},
+            {
+                "timings": {
+                    "populate_providers_seconds": 1.25,
+                    "populate_billed_for_seconds": 2,
+                    "etl_overhead_seconds": 99,
+                }
+            },
+            {
+                "timings": {
+                    "Populate_Providers_Seconds": 4.5,
+                    "populate_procedures_seconds": "7",
+                    "a.b": 1e-3,
+                    "x": None,
+                }
+            },
         ],
     }
-    documents = [{name: dice.choice(options) for name, options in values.items() if dice.random() < 0.9} for _ in range(120)]
-    texts = [json.dumps(document, indent=dice.choice([None, 2]), ensure_ascii=dice.random() < 0.5) for document in documents]
-    return texts + ["", "null", "[]", '[{"name": "a"}]', '{"name": "a"} x', '{"name": "a"}, {}', "{'name': 'a'}", '{"name": "a", ']
+    documents = [
+        {name: dice.choice(options) for name, options in values.items() if dice.random() < 0.9} for _ in range(120)
+    ]
+    texts = [
+        json.dumps(document, indent=dice.choice([None, 2]), ensure_ascii=dice.random() < 0.5) for document in documents
+    ]
+    return texts + [
+        "",
+        "null",
+        "[]",
+        '[{"name": "a"}]',
+        '{"name": "a"} x',
+        '{"name": "a"}, {}',
+        "{'name': 'a'}",
+        '{"name": "a", ',
+    ]
 
 
 def _ledger(dice):
@@ -151,7 +207,17 @@ def _ledger(dice):
         for batch_no in range(1, batches + 1):
             seconds = dice.choice([None, 0.0, 0.05, 0.1, 0.25, 4.0])
             if dice.random() >= risk:
-                entries.append((run_id, batch_no, 10, seconds, total, dice.random() < risk / 2, datetime(2025, 3, 9, 2, dice.randrange(60))))
+                entries.append(
+                    (
+                        run_id,
+                        batch_no,
+                        10,
+                        seconds,
+                        total,
+                        dice.random() < risk / 2,
+                        datetime(2025, 3, 9, 2, dice.randrange(60)),
+                    )
+                )
     entries += dice.sample(entries, 25)
     dice.shuffle(entries)
     return entries

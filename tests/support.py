@@ -49,6 +49,14 @@ def table_rows(data_dir, name="provider_claims"):
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
+def labels_of(data_dir):
+    labels = {}
+    for _, npi, _, found in table_rows(data_dir, "review_outcomes"):
+        if npi and found is not None:
+            labels[npi] = max(found, labels.get(npi, 0))
+    return labels
+
+
 def parquet_bytes(table, **options):
     sink = pa.BufferOutputStream()
     pq.write_table(table, sink, **options)
@@ -83,7 +91,9 @@ def physical_plan(rows):
 def assert_same_rows(actual, expected):
     """Equal as bags of rows, with a tolerance on floating-point values only."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order) for rows in (actual, expected)
+        sorted(
+            map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order
+        ) for rows in (actual, expected)
     )
     for found, wanted in zip(actual, expected):
         assert _same(found, wanted), f"{found} != {wanted}"

@@ -26,6 +26,7 @@ def test_load_build_look_up_merge_and_report(run, awkward_dir, tmp_path):
     assert run("lookup", store, "billing", "rich").count("|rich") == 26
     run("merge-feed", f"{awkward_dir}/claim_feed.parquet", store)
     assert "C-new" in pq.read_table(store / "graph_procedures")["hcpcs_code"].to_pylist()
+    assert "self_referral" in run("check-graph", store)
     assert "complete" in run("progress", store)
     assert "Graph build" in run("runs", store)
     assert "graph_referred_to" in run("disk-usage", store)
@@ -50,7 +51,14 @@ def test_text_stream_and_query_commands(run, awkward_dir, tmp_path):
     assert "Provider rich." in run("search", source, "rich")
     (tmp_path / "inbox").mkdir()
     pq.write_table(pq.read_table(f"{awkward_dir}/claim_feed.parquet"), tmp_path / "inbox/feed.parquet")
-    run("stream", tmp_path / "inbox", tmp_path / "store", "watchlist-alerts", "--against", f"{awkward_dir}/watchlist.parquet")
+    run(
+        "stream",
+        tmp_path / "inbox",
+        tmp_path / "store",
+        "watchlist-alerts",
+        "--against",
+        f"{awkward_dir}/watchlist.parquet",
+    )
     assert pq.read_table(tmp_path / "store/watchlist_alerts").num_rows
     run("query", awkward_dir, "top_referral_pairs", "--output", tmp_path / "top")
     assert pq.read_table(tmp_path / "top").num_rows == 20

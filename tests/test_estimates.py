@@ -34,7 +34,9 @@ def test_key_cardinality(spark, data_dir):
 
 def test_heavy_keys(spark, data_dir):
     rows = table_rows(data_dir)
-    exact = Counter(key for row in rows for key in zip(("billing", "servicing", "procedure"), row) if key[1] is not None)
+    exact = Counter(
+        key for row in rows for key in zip(("billing", "servicing", "procedure"), row) if key[1] is not None
+    )
     found = {(kind, value): estimate for kind, value, estimate in approx_heavy_keys(spark, data_dir).collect()}
     assert {key for key in exact if exact[key] >= 0.005 * len(rows)} <= set(found)
     assert all(exact[key] >= 0.004 * len(rows) and abs(exact[key] - found[key]) <= 0.001 * len(rows) for key in found)

@@ -10,7 +10,9 @@ from claimgraph.functions.keys import refusal_reason
 from tests.awkward import ODD_MONTHS, ODD_PAYMENTS
 from tests.support import amount_of, claim, frame
 
-PAYMENTS = st.one_of(st.floats(), st.integers(-(10**15), 10**15).map(lambda n: n / 100), st.integers().map(lambda n: n / 1000))
+PAYMENTS = st.one_of(
+    st.floats(), st.integers(-(10**15), 10**15).map(lambda n: n / 100), st.integers().map(lambda n: n / 1000)
+)
 
 
 def test_amounts_go_to_the_nearest_cent_or_are_null(spark):

@@ -60,7 +60,13 @@ def mixed():
     links = [(f"r{dice.randrange(60)}", f"r{dice.randrange(60)}") for _ in range(110)]
     links += [("hub", f"r{number}") for number in range(0, 90, 2)] + [("r3", "hub")] * 3
     links += permutations("ABCDE", 2)
-    links += [*pairwise(["A", " ", "～", "😀", "z", " "]), ("alone", "alone"), (None, "served"), ("", None), ("bills", "")]
+    links += [
+        *pairwise(["A", " ", "～", "😀", "z", " "]),
+        ("alone", "alone"),
+        (None, "served"),
+        ("", None),
+        ("bills", ""),
+    ]
     return network_of(links)
 
 
@@ -107,7 +113,9 @@ def test_core_numbers(spark, any_size, mixed):
 def test_core_numbers_along_long_chains(spark):
     tail, bridge, loop, line = ([f"{kind}{number}" for number in range(60)] for kind in "tblx")
     cliques = [*combinations("ABCD", 2), *combinations("WXYZ", 2)]
-    network = network_of([*cliques, *pairwise(["A", *tail]), *pairwise(["B", *bridge, "W"]), *pairwise([*loop, "l0"]), *pairwise(line)])
+    network = network_of(
+        [*cliques, *pairwise(["A", *tail]), *pairwise(["B", *bridge, "W"]), *pairwise([*loop, "l0"]), *pairwise(line)]
+    )
     assert_same_rows(structure.core_numbers(network.in_spark(spark)), peeled_cores(network))
 
 
@@ -131,7 +139,9 @@ def test_page_rank(spark, any_size, mixed):
 
 
 def test_page_rank_without_dead_ends(spark):
-    assert_same_rows(influence.page_rank(network_of(["AB", "BA"]).in_spark(spark), iterations=3), [("A", 0.5), ("B", 0.5)])
+    assert_same_rows(
+        influence.page_rank(network_of(["AB", "BA"]).in_spark(spark), iterations=3), [("A", 0.5), ("B", 0.5)]
+    )
 
 
 @pytest.mark.parametrize("watched", [["hub", "alone", "A", "unknown"], ["unknown"]])
@@ -149,7 +159,11 @@ def test_risk_spread(spark, any_size, mixed, watched):
 
 
 def test_case_connections(spark, any_size, mixed):
-    cases = {1: ["r1", "r7", "r33", "r88", "r59", "z", "E"], 2: ["r1", "r7", "r7", "alone", "unknown", "", None], None: ["A", "B"]}
+    cases = {
+        1: ["r1", "r7", "r33", "r88", "r59", "z", "E"],
+        2: ["r1", "r7", "r7", "alone", "unknown", "", None],
+        None: ["A", "B"],
+    }
     expected = []
     for case_id in (1, 2):
         for a, b in combinations(sorted(set(filter(None, cases[case_id]))), 2):
@@ -157,13 +171,17 @@ def test_case_connections(spark, any_size, mixed):
             while a in to_go and route[-1] != b:
                 route.append(min(npi for npi in mixed.neighbors[route[-1]] if to_go[npi] < to_go[route[-1]]))
             expected.append((case_id, a, b, to_go.get(a), ">".join(route) if a in to_go else None))
-    watchlist = frame(spark, [(case, npi) for case, npis in cases.items() for npi in npis], "case_id bigint, npi string")
+    watchlist = frame(
+        spark, [(case, npi) for case, npis in cases.items() for npi in npis], "case_id bigint, npi string"
+    )
     assert_same_rows(paths.connections(mixed.in_spark(spark), watchlist), expected)
 
 
 def test_distances_from_every_provider(spark, mixed):
     sources = frame(spark, list(zip(mixed.providers)), "npi string")
-    expected = [(a, b, steps) for a in mixed.providers for b, steps in steps_from(a, mixed.outgoing).items() if 0 < steps <= 20]
+    expected = [
+        (a, b, steps) for a in mixed.providers for b, steps in steps_from(a, mixed.outgoing).items() if 0 < steps <= 20
+    ]
     assert_same_rows(paths.hop_distances(mixed.in_spark(spark), sources), expected)
 
 
@@ -178,13 +196,18 @@ def test_cheapest_route_respects_the_hop_limit(spark):
 def test_all_cycles_of_a_clique(spark):
     found = rings.describe_rings(rings.cycles(links_of(network_of(permutations("ABCDEF", 2)).pairs(spark)), 6))
     orders = [order for length in range(2, 7) for order in permutations("ABCDEF", length) if order[0] == min(order)]
-    assert_same_rows(found.withColumn("paid", F.col("paid").cast("int")), [(">".join(order), len(order), 100 * len(order)) for order in orders])
+    assert_same_rows(
+        found.withColumn("paid", F.col("paid").cast("int")),
+        [(">".join(order), len(order), 100 * len(order)) for order in orders],
+    )
 
 
 def test_deep_hierarchy_beside_a_cycle(spark):
     line = [f"n{number}" for number in range(70)]
     parents = hierarchy.dominant_billers(network_of([*pairwise(line), "AB", "BC", "CA", "CD"]).pairs(spark))
-    in_tree = [(npi, line[at - 1] if at else None, True, "n0", at, ".".join(line[: at + 1])) for at, npi in enumerate(line)]
+    in_tree = [
+        (npi, line[at - 1] if at else None, True, "n0", at, ".".join(line[: at + 1])) for at, npi in enumerate(line)
+    ]
     rejected = [(npi, parent, False, None, None, None) for parent, npi in ("AB", "BC", "CA", "CD")]
     assert_same_rows(hierarchy.label_paths(parents), in_tree + rejected)
     totals = {row.npi: (row.descendants, row.subtree_paid) for row in hierarchy.subtree_spending(parents).collect()}
@@ -206,7 +229,9 @@ def check_modularity(spark, network):
         assert name == min(members)
         assert set(steps_from(name, inside)) == members
     for kept, absorbed in {(labels[a], labels[b]) for a, b in network.links}:
-        assert network.modularity({npi: kept if name == absorbed else name for npi, name in labels.items()}) <= score + 0.001
+        assert network.modularity(
+            {npi: kept if name == absorbed else name for npi, name in labels.items()}
+        ) <= score + 0.001
 
 
 def test_modularity_on_odd_network(spark, as_if_huge, mixed):

@@ -48,10 +48,28 @@ def test_counts(graph):
     assert_same_rows(model.count_graph(graph), [(5, 5, 6, 5, 10, 11, 21)])
 
 
+def test_broken_rules_are_counted(spark, graph):
+    assert not any(dict(model.constraint_violations(graph).collect()).values())
+    broken = graph._replace(
+        providers=frame(spark, list(zip(["A", "A", "A", "B", " ", None])), "npi string"),
+        procedures=graph.procedures.where("hcpcs_code != 'H1'"),
+        referred_to=graph.referred_to.replace("B", "A", "to_npi"),
+    )
+    assert dict(model.constraint_violations(broken).where("violations > 0").collect()) == {
+        "blank_provider_node": 1,
+        "repeated_provider_node": 2,
+        "unknown_provider_endpoint": 1,
+        "unknown_procedure_endpoint": 3,
+        "self_referral": 2,
+    }
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("edges", [model.billing_edges, model.referral_edges])
 def test_a_count_beyond_32_bits_fails(spark, edges, ansi):
-    with settings_applied(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="does not fit 32 bits"):
+    with settings_applied(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(
+        Exception, match="does not fit 32 bits"
+    ):
         edges(frame(spark, [claim("A", "B", claims=3_000_000_000)])).collect()
 
 

@@ -15,7 +15,9 @@ from tests.support import arrow_table, assert_same_rows, claim, frame, parquet_b
 
 CLAIMS = [claim(text, "S") for text in ODD_TEXTS] + [claim("B", "B", paid=paid) for paid in ODD_PAYMENTS[:11]]
 FILES, MANIFEST = landing_area(CLAIMS)
-USABLE = {path: [] if "no-rows" in path else CLAIMS[20:] if "extra" in path else CLAIMS for path in FILES if "good" in path}
+USABLE = {
+    path: [] if "no-rows" in path else CLAIMS[20:] if "extra" in path else CLAIMS for path in FILES if "good" in path
+}
 
 
 def archive_of(spark, files):
@@ -51,7 +53,11 @@ def manifest(spark):
 
 def test_only_verified_files_are_published(files, manifest, warehouse, tmp_path):
     verdicts = file_loads.verify_and_publish(files, manifest, tmp_path / "verified", warehouse)
-    refused = {"r3/changed.parquet": "mismatch", "r3/unlisted.parquet.partial": "unlisted", "r3/missing.parquet": "missing"}
+    refused = {
+        "r3/changed.parquet": "mismatch",
+        "r3/unlisted.parquet.partial": "unlisted",
+        "r3/missing.parquet": "missing",
+    }
     landed = [(path, len(content), sha256(content), refused.get(path, "ok")) for path, content in FILES.items()]
     assert_same_rows(verdicts, [*landed, ("r3/missing.parquet", None, None, "missing")])
     assert contents(tmp_path / "verified") == {path: content for path, content in FILES.items() if path not in refused}
@@ -85,7 +91,11 @@ def test_a_path_cannot_lead_out_of_the_verified_folder(spark, warehouse, tmp_pat
 def test_files_are_described_by_their_footers(files):
     described = {row.file_path: row for row in parquet_files.describe_files(files).collect()}
     assert {path: row.size_bytes for path, row in described.items()} == {path: len(FILES[path]) for path in FILES}
-    assert {path for path, row in described.items() if not row.readable} == {"r2/cut.parquet", "r2/empty.parquet", "r2/note.txt"}
+    assert {path for path, row in described.items() if not row.readable} == {
+        "r2/cut.parquet",
+        "r2/empty.parquet",
+        "r2/note.txt",
+    }
     assert described["r2/empty.parquet"][3:] == (None, None, None, None)
     assert described["r2/damaged.parquet"][3:6] == (25, 7, 7)
     assert described["good-no-rows.parquet"].row_count == 0

@@ -72,7 +72,9 @@ def test_raw_load_replaces_any_earlier_table(spark, source, warehouse):
     assert stored.dtypes == spark.read.parquet(source).dtypes
     assert_same_rows(bind_claim_columns(stored), FITTING + TOO_LONG)
     assert run.row_count == 47
-    assert run.disk_bytes == sum(path.stat().st_size for path in local_folder(warehouse, raw_load.RAW_CLAIMS).glob("part-*"))
+    assert run.disk_bytes == sum(
+        path.stat().st_size for path in local_folder(warehouse, raw_load.RAW_CLAIMS).glob("part-*")
+    )
 
 
 def test_a_missing_source_leaves_the_table_alone_and_is_recorded(source, warehouse):
@@ -105,7 +107,10 @@ def test_batch_size_does_not_change_the_typed_table(spark, source, warehouse, ba
     typed.reload(frame(spark, TOO_LONG + FITTING * 2))
     run = typed_load.load_in_batches(source, warehouse, batch_rows)
     assert_same_rows(typed.rows(), FITTING)
-    assert_same_rows(typed.refused(), [(*TOO_LONG[0], "too_long: billing_provider_npi_num"), (*TOO_LONG[1], "too_long: claim_from_month")])
+    assert_same_rows(
+        typed.refused(),
+        [(*TOO_LONG[0], "too_long: billing_provider_npi_num"), (*TOO_LONG[1], "too_long: claim_from_month")],
+    )
     assert (run.row_count, run.metadata["refused_rows"]) == (45, 2)
     assert spark.sql(f"DESCRIBE {warehouse.database}.claims_typed").first().data_type == "varchar(10)"
 
@@ -171,12 +176,25 @@ def test_export_is_one_plain_line_per_row_and_replaces_itself(spark, tmp_path):
     assert_same_rows(tsv.read_tsv(spark, str(tmp_path / "out")), rows)
 
 
+def test_a_folder_of_other_things_is_never_overwritten(spark, source, tmp_path):
+    (tmp_path / "claims").mkdir()
+    (tmp_path / "claims/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        raw_load.load_raw(source, Warehouse(spark, tmp_path))
+    for target in (source, tmp_path / "claims/notes.txt"):
+        with pytest.raises(FileExistsError):
+            tsv.write_tsv(frame(spark, FITTING), str(target))
+    assert (tmp_path / "claims/notes.txt").read_text() == "keep me"
+
+
 def test_graph_rebuild_over_a_half_built_graph(spark, source, warehouse):
     with pytest.raises(Exception, match="does not fit 32 bits"):
         graph_build.build_graph(frame(spark, [claim("old", "older", claims=2**31)]), warehouse)
     raw_load.load_raw(source, warehouse)
     run = graph_build.build_graph(raw_load.RAW_CLAIMS, warehouse)
-    for stored, derived in zip(graph_build.stored_graph(warehouse), PropertyGraph.from_claims(frame(spark, FITTING + TOO_LONG))):
+    for stored, derived in zip(
+        graph_build.stored_graph(warehouse), PropertyGraph.from_claims(frame(spark, FITTING + TOO_LONG))
+    ):
         assert_same_rows(stored, derived)
     assert (run.metadata["counts"]["total_nodes"], run.row_count) == (11, 11 + 47 + 15)
     phases = reports.phase_times(RunLog(warehouse).documents()).collect()
@@ -206,7 +224,9 @@ def test_a_merge_leaves_other_quarters_untouched(spark, awkward_dir, warehouse):
     assert {path.parent.name for path in before ^ set(folder.rglob("part-*"))} == {"quarter=2023Q2"}
 
 
-def test_a_merge_that_dies_while_swapping_partitions_is_finished_by_the_next(spark, awkward_dir, warehouse, monkeypatch):
+def test_a_merge_that_dies_while_swapping_partitions_is_finished_by_the_next(
+    spark, awkward_dir, warehouse, monkeypatch
+):
     feed = read_table(spark, awkward_dir, "claim_feed")
     feed_merge.store_published(read_claims(spark, awkward_dir), warehouse)
     overwrite = warehouse.overwrite_partitions

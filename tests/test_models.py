@@ -16,7 +16,7 @@ from claimgraph.screens.collusion import lockstep_blocks
 from claimgraph.search.queries import provider_embeddings
 from claimgraph.sources.tables import read_claims, read_table
 from tests.awkward import MONTHS
-from tests.support import assert_same_rows, claim, frame, run_sql, table_rows
+from tests.support import assert_same_rows, claim, frame, labels_of, run_sql, table_rows
 
 
 def area_under_curve(positives, negatives):
@@ -25,11 +25,6 @@ def area_under_curve(positives, negatives):
     return below.mean() / (2 * len(negatives))
 
 
-def labels_of(data_dir):
-    verdicts = sorted((found, npi) for _, npi, _, found in table_rows(data_dir, "review_outcomes") if npi and found is not None)
-    return {npi: found for found, npi in verdicts}
-
-
 def separation(scores, labels):
     return area_under_curve(*([score for npi, score in scores.items() if labels.get(npi) == label] for label in (1, 0)))
 
@@ -47,7 +42,9 @@ def test_fraud_risk_on_billers_that_training_never_saw(spark, large_dir, large_f
     assert separation({row.npi: row.risk_score for row in scored if row.held_out}, labels) >= 0.85
 
     is_held_out = F.col("npi").isin([row.npi for row in scored if row.held_out])
-    flipped = outcomes.withColumn("fraud_found", F.when(is_held_out, 1 - F.col("fraud_found")).otherwise(F.col("fraud_found")))
+    flipped = outcomes.withColumn(
+        "fraud_found", F.when(is_held_out, 1 - F.col("fraud_found")).otherwise(F.col("fraud_found"))
+    )
     again = risk.fraud_risk(features.biller_features(read_claims(spark, large_dir).repartition(5)), flipped)
     assert dict(again.select("npi", "risk_score").collect()) == {row.npi: row.risk_score for row in scored}
 
@@ -85,7 +82,9 @@ def test_peer_groups_are_tight_and_settled(request, spark, folder):
     assert sorted(row.npi for row in rows) == sorted(vectors)
     points = np.array([vectors[row.npi] for row in rows])
     ids, own = np.unique([row.cluster_id for row in rows], return_inverse=True)
-    distances = np.stack([np.linalg.norm(points - points[own == at].mean(axis=0), axis=1) for at in range(len(ids))], axis=1)
+    distances = np.stack(
+        [np.linalg.norm(points - points[own == at].mean(axis=0), axis=1) for at in range(len(ids))], axis=1
+    )
     to_own = distances[np.arange(len(rows)), own]
     assert set(ids) <= set(range(16))
     assert [row.distance for row in rows] == pytest.approx(to_own, abs=1e-9)
@@ -94,7 +93,9 @@ def test_peer_groups_are_tight_and_settled(request, spark, folder):
 
 
 def test_fewer_distinct_vectors_than_peer_groups(spark):
-    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0])], "npi string, embedding array<double>")
+    vectors = spark.createDataFrame(
+        [("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0])], "npi string, embedding array<double>"
+    )
     a, b, c = profiles.peer_groups(vectors).orderBy("npi").collect()
     assert a.cluster_id == b.cluster_id != c.cluster_id
     assert a.distance == c.distance == 0
@@ -114,9 +115,16 @@ def test_expected_payments_beat_one_price_for_all_and_ignore_the_latest_year(spa
 
 
 def test_expected_payments_for_strangers_and_without_history(spark):
-    latest = [claim("new", code="unseen", claims=4), claim("new", month="2025-13"), claim("new", paid=math.nan), claim(None)]
+    latest = [
+        claim("new", code="unseen", claims=4),
+        claim("new", month="2025-13"),
+        claim("new", paid=math.nan),
+        claim(None),
+    ]
     assert [row.expected_paid for row in payments.expected_payments(frame(spark, latest)).collect()] == [None]
-    with_history = payments.expected_payments(frame(spark, [*latest, claim("old", month="2022-03", claims=10, paid=50.0)]))
+    with_history = payments.expected_payments(
+        frame(spark, [*latest, claim("old", month="2022-03", claims=10, paid=50.0)])
+    )
     assert [row.expected_paid for row in with_history.collect()] == [pytest.approx(20.0)]
 
 
@@ -141,7 +149,11 @@ def test_a_procedure_from_another_specialty_fits_least(spark):
         for code in dice.sample(range(10), 7)
     ]
     planted = {"a0": "b-1", "c3": "h-4", "p9": "e-0"}
-    rows += [claim(npi, code=code) for npi, code in planted.items()] + [claim(None), claim("a0", code=""), claim("x", claims=None)]
+    rows += [claim(npi, code=code) for npi, code in planted.items()] + [
+        claim(None),
+        claim("a0", code=""),
+        claim("x", claims=None),
+    ]
     worst = {row.npi: row.hcpcs_code for row in profiles.misfit_procedures(frame(spark, rows), per_biller=1).collect()}
     assert len(worst) == 400
     assert {npi: worst[npi] for npi in planted} == planted
@@ -149,10 +161,26 @@ def test_a_procedure_from_another_specialty_fits_least(spark):
 
 def test_lockstep_billers_form_a_block_without_referrals(spark, any_size):
     dice = random.Random(6)
-    rows = [claim(f"b{number}", code=code, month=month) for number in range(300) for code in ("C1", "C2") for month in MONTHS[:4]]
-    rows += [claim(f"b{dice.randrange(300)}", code=f"rare{code}", month=dice.choice(MONTHS)) for code in range(150) for _ in range(4)]
-    rows += [claim(f"b{number}", code=f"rare{code}", month=month) for number in (7, 80, 81, 200) for code in (1, 2, 3) for month in MONTHS[5:11]]
+    rows = [
+        claim(f"b{number}", code=code, month=month)
+        for number in range(300)
+        for code in ("C1", "C2")
+        for month in MONTHS[:4]
+    ]
+    rows += [
+        claim(f"b{dice.randrange(300)}", code=f"rare{code}", month=dice.choice(MONTHS))
+        for code in range(150)
+        for _ in range(4)
+    ]
+    rows += [
+        claim(f"b{number}", code=f"rare{code}", month=month)
+        for number in (7, 80, 81, 200)
+        for code in (1, 2, 3)
+        for month in MONTHS[5:11]
+    ]
     rows += [claim("b9", code=f"rare{code}", month=month) for code in (1, 2, 3) for month in MONTHS[20:26]]
     rows += [claim(npi, code="rare1", month=month) for npi in (None, "") for month in (*MONTHS[5:11], None)]
     found = lockstep_blocks(frame(spark, rows)).drop("paid")
-    assert_same_rows(found, [("b200", npi, 4, 3, "2021-06", "2021-11", 18, 1.0) for npi in ("b7", "b80", "b81", "b200")])
+    assert_same_rows(
+        found, [("b200", npi, 4, 3, "2021-06", "2021-11", 18, 1.0) for npi in ("b7", "b80", "b81", "b200")]
+    )

@@ -24,7 +24,9 @@ from tests.support import assert_same_rows, frame, physical_plan
 def values():
     dice = random.Random(1)
     choices = [lambda: dice.gauss(0, 50), lambda: 7.0, lambda: 7 + dice.random() / 1e6, lambda: 0.0]
-    return [(dice.choice(["hot"] * 6 + ["cold", None]), at, dice.choice(choices)()) for at in range(400)] + [("one", 400, 3.0)]
+    return [
+        (dice.choice(["hot"] * 6 + ["cold", None]), at, dice.choice(choices)()) for at in range(400)
+    ] + [("one", 400, 3.0)]
 
 
 @pytest.mark.parametrize("group", [["key"], []])
@@ -60,11 +62,16 @@ def test_fan_out_spreads_a_hot_key_over_tasks(spark, as_if_huge):
 @pytest.mark.parametrize(("min_jaccard", "min_shared"), [(0.25, 3), (0.6, 1), (1 / 3, 2)])
 def test_similar_sets(spark, min_jaccard, min_shared):
     dice = random.Random(5)
-    sets = {f"s{at:02d}": {"common"} | {f"i{int(dice.expovariate(0.12))}" for _ in range(dice.randrange(14))} for at in range(70)}
+    sets = {
+        f"s{at:02d}": {"common"} | {f"i{int(dice.expovariate(0.12))}" for _ in range(dice.randrange(14))}
+        for at in range(70)
+    }
     expected = [
         (a, b, len(sets[a]), len(sets[b]), shared, jaccard)
         for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= min_shared and (jaccard := shared / len(sets[a] | sets[b])) >= min_jaccard
+        if (shared := len(sets[a] & sets[b])) >= min_shared and (
+            jaccard := shared / len(sets[a] | sets[b])
+        ) >= min_jaccard
     ]
     members = frame(spark, [(owner, item) for owner in sets for item in sets[owner]], "owner string, item string")
     assert expected
@@ -86,7 +93,11 @@ def test_iteration_ends_by_count_or_by_condition(spark):
 
 
 def test_few_lookup_keys_reach_the_scan_and_many_give_the_same_rows(spark, awkward_dir, monkeypatch):
-    requests = frame(spark, [(1, "billing", "P01", None, None), (2, "procedure", "C3", "2022", None)], TABLE_SCHEMAS["lookup_requests"])
+    requests = frame(
+        spark,
+        [(1, "billing", "P01", None, None), (2, "procedure", "C3", "2022", None)],
+        TABLE_SCHEMAS["lookup_requests"],
+    )
     pushed = lookup.requested_claims(read_claims(spark, awkward_dir), requests)
     assert "EqualTo(billing_provider_npi_num,P01)" in physical_plan(pushed)
     monkeypatch.setattr(lookup, "MAX_PUSHED_KEYS", 1)

@@ -41,9 +41,18 @@ def test_run_log_matches_a_plain_json_reader(spark, sample_dir):
 
 
 def test_timestamps_are_iso_instants_whatever_the_session_zone(spark):
-    stamps = ["1970-01-01T02:00:01.000002+02:00", "1970-01-01T00:01Z", "1970-01-01 00:00:03", "1970-02-30T00:00:00Z", "1970", 5]
+    stamps = [
+        "1970-01-01T02:00:01.000002+02:00",
+        "1970-01-01T00:01Z",
+        "1970-01-01 00:00:03",
+        "1970-02-30T00:00:00Z",
+        "1970",
+        5,
+    ]
     with settings_applied(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        runs = documents.parse_runs(records(spark, *(json.dumps({"name": "a", "timestamp": stamp}) for stamp in stamps)))
+        runs = documents.parse_runs(
+            records(spark, *(json.dumps({"name": "a", "timestamp": stamp}) for stamp in stamps))
+        )
         micros = [row[0] for row in runs.orderBy("run_id").select(F.unix_micros("recorded_at")).collect()]
     assert micros == [1_000_002, 60_000_000, 3_000_000, None, None, None]
 

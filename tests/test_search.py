@@ -23,7 +23,10 @@ def ranking(vectors):
     """For each vector, all others with their cosine, best first."""
     cosines = np.array(list(vectors.values())) @ np.array(list(vectors.values())).T
     return {
-        npi: sorted(((other, score) for other, score in zip(vectors, scores) if other != npi), key=lambda pair: (-round(pair[1], 9), pair[0]))
+        npi: sorted(
+            ((other, score) for other, score in zip(vectors, scores) if other != npi),
+            key=lambda pair: (-round(pair[1], 9), pair[0]),
+        )
         for npi, scores in zip(vectors, cosines.tolist())
     }
 
@@ -43,7 +46,9 @@ def defined(query, data_dir):
 
 
 def test_exact_search_across_tiles_with_ties(spark):
-    vectors, rows = vector_frame(spark, np.random.default_rng(1).integers(0, 2, (120, 4)) + np.eye(4)[np.arange(120) % 4])
+    vectors, rows = vector_frame(
+        spark, np.random.default_rng(1).integers(0, 2, (120, 4)) + np.eye(4)[np.arange(120) % 4]
+    )
     expected = [(npi, at, *pair) for npi, others in ranking(vectors).items() for at, pair in enumerate(others[:7], 1)]
     assert_same_rows(nearest.exact_neighbors(rows, rows, k=7, tile_rows=25), expected)
 

@@ -26,7 +26,12 @@ def stored(table):
         (queries.stream_feed_daily_volume, ingest.start_daily_volume, [], stored(ingest.DAILY_VOLUME)),
         (queries.stream_load_monitor, ingest.start_load_monitor, [], stored(ingest.LOAD_MONITOR)),
         (queries.stream_procedure_spending, spending.start_procedure_spending, [], spending.spending_totals),
-        (queries.stream_watchlist_alerts, alerts.start_watchlist_alerts, ["watchlist"], stored(alerts.WATCHLIST_ALERTS)),
+        (
+            queries.stream_watchlist_alerts,
+            alerts.start_watchlist_alerts,
+            ["watchlist"],
+            stored(alerts.WATCHLIST_ALERTS),
+        ),
         (queries.stream_price_alerts, alerts.start_price_alerts, ["provider_claims"], stored(alerts.PRICE_ALERTS)),
         (queries.stream_new_referral_pairs, alerts.start_new_pairs, ["provider_claims"], alerts.new_pairs),
     ],
