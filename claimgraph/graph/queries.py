@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_referral, present
-from claimgraph.graph import communities, components, hierarchy, influence, model, modularity, paths, rings, structure
+from claimgraph.graph import (
+    communities,
+    components,
+    cores,
+    hierarchy,
+    influence,
+    model,
+    modularity,
+    paths,
+    rings,
+    structure,
+)
 from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from claimgraph.operators.joins import with_group_totals
 from claimgraph.operators.ranking import top_k
@@ -76,7 +87,7 @@ def referral_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core numbers, which single out the most densely interlinked providers."""
-    return structure.core_numbers(_network(spark, data_dir))
+    return cores.core_numbers(_network(spark, data_dir))
 
 
 def approx_referral_reach(spark: SparkSession, data_dir: str) -> DataFrame:

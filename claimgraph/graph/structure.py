@@ -1,13 +1,12 @@
-"""How each provider sits in the network: degrees, triangles, core numbers and reach."""
+"""How each provider sits in the network: degrees, triangles and reach."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_referral, present
 from claimgraph.functions.money import sum_totals
 from claimgraph.functions.numbers import ratio_or_zero
 from claimgraph.graph.network import ReferralNetwork
-from claimgraph.operators.iteration import iterate
 from claimgraph.scratch import materialize
 
 
@@ -62,34 +61,6 @@ def triangles(network: ReferralNetwork) -> DataFrame:
     return everyone.withColumn("clustering", ratio_or_zero(F.col("triangles"), possible))
 
 
-def core_numbers(network: ReferralNetwork) -> DataFrame:
-    """Every provider's exact core number.
-
-    Starting from its degree, each provider keeps taking the h-index of its neighbours' values, which settles on
-    the core number (Montresor et al., 2013). Messages are counted per value first, and with m ties there are at
-    most about 2 * sqrt(m) different values, so a hub's window stays small.
-    """
-    highest_first = Window.partitionBy("node").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
-
-    def lower(state: DataFrame) -> DataFrame:
-        return (
-            network.undirected.send(state.select("node", "core"), colocate=True)
-            .groupBy("node", "core")
-            .agg(F.expr("count_if(node != neighbor) AS holders"), F.expr("bool_or(node = neighbor) AS is_own"))
-            .withColumn("at_least", F.sum("holders").over(highest_first))
-            .groupBy("node")
-            .agg(
-                F.expr("max(at_least) AS neighbors"),
-                F.expr("max(least(core, at_least)) AS core"),
-                F.expr("max(if(is_own, core, NULL)) AS previous"),
-            )
-        )
-
-    start = network.undirected.degrees.withColumn("core", F.col("neighbors"))
-    settled = iterate(start, lower, while_any=F.expr("core < previous"))
-    return network.named(settled.selectExpr("node", "neighbors", "int(core) AS core_number"), npi="node")
-
-
 def estimated_reach(network: ReferralNetwork, steps: int = 3, precision_bits: int = 10) -> DataFrame:
     """About how many others lie within ``steps`` ties of each provider.
 

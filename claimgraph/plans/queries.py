@@ -1,7 +1,8 @@
 """The load jobs as queries over a data folder.
 
 Each runs its job in a temporary warehouse and returns what it reads back from there. To keep the tables, run the
-job itself, or the command line, on a warehouse of your own.
+job itself, or the command line, on a warehouse of your own. The database load is the exception: if the session names
+a database, it reloads the table ``provider_claims`` there.
 """
 
 from itertools import chain

@@ -9,9 +9,11 @@ from claimgraph.operators.running import totals_before
 from claimgraph.runs.documents import parse_runs
 from claimgraph.scratch import materialize
 
+ENTRY_KEY = ["run_id", "batch_no"]
 
-def distinct_entries(ledger: DataFrame) -> DataFrame:
-    """Each batch once, with its ``committed_rows`` and its ``seconds``. Works on a stream too.
+
+def with_measures(entries: DataFrame) -> DataFrame:
+    """Add each entry's ``committed_rows`` and its ``seconds``.
 
     Seconds become decimals so that their sum does not depend on the order of the entries.
     """
@@ -19,7 +21,7 @@ def distinct_entries(ledger: DataFrame) -> DataFrame:
         "committed_rows": F.when(F.col("failed"), 0).otherwise(F.col("batch_rows")),
         "seconds": F.coalesce(F.col("batch_seconds").try_cast("decimal(27,15)"), F.lit(0)),
     }
-    return ledger.dropDuplicates(["run_id", "batch_no"]).withColumns(derived)
+    return entries.withColumns(derived)
 
 
 def percent_complete() -> Column:
@@ -34,7 +36,7 @@ def load_status() -> Column:
 def progress(ledger: DataFrame) -> DataFrame:
     """Where each load stood after each of its batches."""
     sums = {"rows_before": F.col("committed_rows"), "time_before": F.col("seconds")}
-    running = totals_before(distinct_entries(ledger), ["run_id"], ["batch_no"], **sums)
+    running = totals_before(with_measures(ledger.dropDuplicates(ENTRY_KEY)), ["run_id"], ["batch_no"], **sums)
     elapsed = F.col("time_before") + F.col("seconds")
     return running.withColumn("rows_loaded", F.col("rows_before") + F.col("committed_rows")).select(
         "run_id",
@@ -51,7 +53,7 @@ def progress(ledger: DataFrame) -> DataFrame:
 def stalls(ledger: DataFrame, factor: int = 10, min_batches: int = 5) -> DataFrame:
     """Batches that took over ``factor`` times the median of their load, and the time that each cost it."""
     timed = materialize(
-        distinct_entries(ledger).where("batch_seconds > 0").select("run_id", "batch_no", "batch_seconds")
+        ledger.dropDuplicates(ENTRY_KEY).where("batch_seconds > 0").select("run_id", "batch_no", "batch_seconds")
     )
     medians = exact_quantiles(timed, ["run_id"], "batch_seconds", {"median_seconds": 0.5}, "timed_batches")
     return (

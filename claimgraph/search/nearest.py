@@ -30,8 +30,12 @@ def exact_neighbors(queries: DataFrame, vectors: DataFrame, k: int, tile_rows: i
 
     Scores that agree to nine places are ties, and go to the smaller NPI.
     """
-    one_cell = F.lit(0)
-    found = _search_cells(queries.withColumn("cell", one_cell), vectors.withColumn("cell", one_cell), k, tile_rows)
+    grid = {
+        "cell": F.lit(0),
+        "grid_rows": F.lit(queries.count() // tile_rows + 1),
+        "grid_columns": F.lit(vectors.count() // tile_rows + 1),
+    }
+    found = _search_tiles(queries.withColumns(grid), vectors.withColumns(grid), k)
     return _ranked(found, F.rint(F.col("score") * _TIE_SCALE), k)
 
 
@@ -82,13 +86,18 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, tile_rows:
             F.expr(f"count_if(NOT is_query) DIV {tile_rows} + 1 AS grid_columns"),
         )
     )
+    return _search_tiles(queries.join(grids, "cell"), candidates.join(grids, "cell"), k)
+
+
+def _search_tiles(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Send each query to one row of its cell's grid, and each candidate to one column."""
 
     def tiled(vectors: DataFrame, own: str, across: str) -> GroupedData:
         tile = {
             f"grid_{own}": F.expr(f"pmod(xxhash64(npi), grid_{own}s)"),
-            f"grid_{across}": F.expr(f"explode(sequence(0, grid_{across}s - 1))"),
+            f"grid_{across}": F.expr(f"explode(sequence(0L, grid_{across}s - 1))"),
         }
-        placed = vectors.join(grids, "cell").select("npi", "embedding", "cell", *tile.values())
+        placed = vectors.select("npi", "embedding", "cell", *tile.values())
         return placed.toDF("npi", "embedding", "cell", *tile).groupBy("cell", "grid_row", "grid_column")
 
     def search(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +20,7 @@ _APPLIED = "_APPLIED"
 _TABLE_ENTRIES = "{_SUCCESS,_temporary,*.parquet,*=*}"
 # Short pages let a lookup skip more of a sorted file.
 _SORTED_PAGE_ROWS = 2000
+_CORES_PER_GROUP = 8
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,9 @@ class Partitioning:
 class Table:
     """The definition of a stored table. Without ``columns`` it takes the schema of the rows written to it.
 
-    Its arrangement stands in for indexes. Each file holds a range of the ``cluster_by`` columns, so a reader skips
-    whole files on those. Within a file, rows follow the ``sort_by`` expressions, so a reader skips pages on those.
-    And it skips any row group that lacks the wanted value of a ``bloom_filters`` column.
+    Its arrangement stands in for indexes. Rows that agree in ``cluster_by`` share their files, and a reader skips
+    every row group that lacks the wanted value of a ``bloom_filters`` column. Within a file, rows follow the
+    ``sort_by`` expressions, so that a reader skips pages on those.
     """
 
     name: str
@@ -163,24 +165,33 @@ class Warehouse:
         """
         name = f"`{self.database}`.`{table.name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
-        definition = "USING parquet"
-        if table.columns:
-            definition = f"({columns or table.columns}) {definition}"
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name):
+            entry = self._describe(name)
+            if entry["type"] != "EXTERNAL" or not self.location(table).contains(
+                Location(self.spark, entry["location"])
+            ):
+                raise ValueError(f"the catalog already has another table named {name}")
+            if not table.columns:
+                self.spark.sql(f"DROP TABLE {name}")
+        definition = f"({columns or table.columns}) USING parquet" if table.columns else "USING parquet"
         if table.partitioning:
             definition += f" PARTITIONED BY ({table.partitioning.column} {table.partitioning.sql_type})"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION {_quoted(self.location(table))}")
-        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partitioning else f"REFRESH TABLE {name}")
+        if table.partitioning:
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(name)
         return name
 
     def analyze(self, table: Table, columns: str | None = None) -> TableSize:
         """Refresh the table's statistics in the catalog, and return its stored rows and bytes."""
         name = self.register(table, columns)
         self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-        statistics = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])["statistics"]
+        statistics = self._describe(name)["statistics"]
         return TableSize(statistics["num_rows"], statistics["size_in_bytes"])
 
+    def _describe(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
     def _staging(self, table: Table) -> Location:
         # Inside the table's folder, so that replacing the table also forgets its unfinished merges.
         return self.location(table) / "_staged"
@@ -201,15 +212,19 @@ class Warehouse:
 
 
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    is_derived = table.partitioning and table.partitioning.derive
-    if is_derived:
+    """Lay rows out with one shuffle and no sampling pass. Rebalancing splits a hot group over several files."""
+    together: list[str] = []
+    if table.partitioning and table.partitioning.derive:
         rows = rows.withColumn(table.partitioning.column, table.partitioning.derive())
+        together.append(table.partitioning.column)
     if table.cluster_by:
-        # The input partition is the last range key, so even exact copies of one row spread over many files.
-        marked = rows.withColumn("_origin", F.spark_partition_id())
-        rows = marked.repartitionByRange(*table.partition_columns, *table.cluster_by, "_origin").drop("_origin")
-    elif is_derived:
-        rows = rows.hint("rebalance", table.partitioning.column)
+        # A partition gets a limited number of groups, or every task would write a sliver of every partition.
+        groups = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _CORES_PER_GROUP)
+        group = F.xxhash64(*table.cluster_by)
+        rows = rows.withColumn("_group", F.pmod(group, F.lit(groups)) if table.partitioning else group)
+        together.append("_group")
+    if together:
+        rows = rows.hint("rebalance", *together).drop("_group")
     return rows.sortWithinPartitions(*table.partition_columns, *map(F.expr, table.sort_by)) if table.sort_by else rows
 
 

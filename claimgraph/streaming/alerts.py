@@ -12,7 +12,7 @@ from claimgraph.schema import BILLING, CLAIMS, CODE, MONTH, PAID, SERVICING
 from claimgraph.scratch import materialize
 from claimgraph.sources.warehouse import Table, Warehouse
 from claimgraph.spending.prices import priced
-from claimgraph.streaming.runtime import BY_MICRO_BATCH, StreamRunner, current_rows, log_changes
+from claimgraph.streaming.runtime import BY_MICRO_BATCH, StreamRunner, current_rows, first_copies, log_changes
 
 WATCHLIST_ALERTS = Table(
     "watchlist_alerts",
@@ -40,7 +40,7 @@ def start_watchlist_alerts(feed: DataFrame, runner: StreamRunner, watchlist: Dat
         .join(watched, "npi")
         .select("record_id", "case_id", "npi_role", "npi", "published_at", CODE, MONTH, PAID)
     )
-    return runner.append(alerts.dropDuplicates(["record_id", "case_id", "npi_role"]), WATCHLIST_ALERTS)
+    return runner.append(first_copies(alerts, ["record_id", "case_id", "npi_role"]), WATCHLIST_ALERTS)
 
 
 def start_price_alerts(feed: DataFrame, runner: StreamRunner, history: DataFrame, factor: int = 3) -> StreamingQuery:
@@ -52,7 +52,7 @@ def start_price_alerts(feed: DataFrame, runner: StreamRunner, history: DataFrame
         .where(amount() * exact(F.col("usual_claims")) > F.col("usual_paid") * exact(F.col(CLAIMS)) * factor)
         .select("record_id", BILLING, CODE, MONTH, "price", "usual_price")
     )
-    return runner.append(alerts.dropDuplicates(["record_id"]), PRICE_ALERTS)
+    return runner.append(first_copies(alerts, ["record_id"]), PRICE_ALERTS)
 
 
 def usual_prices(history: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -71,10 +71,9 @@ def start_new_pairs(feed: DataFrame, runner: StreamRunner, history: DataFrame) -
     known = materialize(links_of(provider_pairs(history)).select(_LINK))
     ends = known.selectExpr("stack(2, from_npi, 1, 0, to_npi, 0, 1) AS (npi, exits, entries)")
     degrees = materialize(ends.groupBy("npi").agg(F.sum("exits").alias("exits"), F.sum("entries").alias("entries")))
+    referrals = feed.where(is_referral()).withColumnsRenamed({BILLING: "from_npi", SERVICING: "to_npi"})
     pairs = (
-        feed.where(is_referral())
-        .selectExpr("record_id", "published_at", f"{BILLING} AS from_npi", f"{SERVICING} AS to_npi")
-        .dropDuplicates(["record_id"])
+        first_copies(referrals.select("record_id", "published_at", *_LINK), ["record_id"])
         .groupBy(_LINK)
         .agg(F.count("*").alias("records"), F.min("published_at").alias("first_published_at"))
     )

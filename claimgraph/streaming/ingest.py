@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from claimgraph.functions.keys import if_present, refusal_reason, too_long
 from claimgraph.functions.money import sum_amounts
 from claimgraph.functions.months import month_number
-from claimgraph.runs.ledger import distinct_entries, load_status, percent_complete
-from claimgraph.schema import BILLING, FEED_SCHEMA
+from claimgraph.runs.ledger import ENTRY_KEY, load_status, percent_complete, with_measures
+from claimgraph.schema import BILLING, FEED_SCHEMA, MONTH, PAID
 from claimgraph.sources.warehouse import Partitioning, Table, Warehouse
-from claimgraph.streaming.runtime import StreamRunner
+from claimgraph.streaming.runtime import StreamRunner, first_copies
 
 _PROGRESS_BUCKETS = 8
 
@@ -34,7 +34,7 @@ LOAD_MONITOR = Table(
 def start_feed_ingest(feed: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Store or refuse every record exactly once. Both outcomes share a table, so they commit together."""
     outcome = F.when(too_long(), "refused").otherwise("stored")
-    judged = feed.dropDuplicates(["record_id"]).withColumns({"reason": refusal_reason(), "outcome": outcome})
+    judged = first_copies(feed, ["record_id"]).withColumns({"reason": refusal_reason(), "outcome": outcome})
     return runner.append(judged, FEED_RECORDS)
 
 
@@ -53,13 +53,12 @@ def start_daily_volume(feed: DataFrame, runner: StreamRunner, old_after_months:
     de-duplication removes both repeated records and repeated sightings, and plain counts do the rest.
     """
     day, is_record = F.to_date("published_at"), F.isnotnull("record_id")
-    events = (
-        feed.withColumns({"day": day, "biller": if_present(BILLING)})
-        .selectExpr("* EXCEPT (record_id, biller)", "stack(2, record_id, NULL, NULL, biller) AS (record_id, biller)")
-        .dropDuplicates(["day", "record_id", "biller"])
+    events = feed.withColumns({"day": day, "biller": if_present(BILLING)}).selectExpr(
+        "day", MONTH, PAID, "stack(2, record_id, NULL, NULL, biller) AS (record_id, biller)"
     )
     age_in_months = F.year("day") * 12 + F.month("day") - 1 - month_number()
-    days = events.groupBy(F.col("day").alias("published_on")).agg(
+    distinct_events = first_copies(events, ["day", "record_id", "biller"])
+    days = distinct_events.groupBy(F.col("day").alias("published_on")).agg(
         F.count("record_id").alias("records"),
         F.count("biller").alias("billers"),
         sum_amounts(where=is_record).alias("paid"),
@@ -73,7 +72,7 @@ def start_daily_volume(feed: DataFrame, runner: StreamRunner, old_after_months:
 def start_load_monitor(ledger: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep one progress record per load, overwritten whenever a ledger entry of that load arrives."""
     loads = (
-        distinct_entries(ledger)
+        with_measures(first_copies(ledger, ENTRY_KEY))
         .groupBy("run_id")
         .agg(
             F.max("batch_no").alias("last_batch"),

@@ -1,9 +1,11 @@
 """Sources, sinks and start-up shared by the streaming jobs."""
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +23,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_STATE_PARTITION = 10_000
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = threading.Lock()
 
 
 def arriving_files(
@@ -30,6 +34,22 @@ def arriving_files(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row once, however often and however late it is delivered.
+
+    Spark sends every copy to the one task that holds the key's state. Copies that arrive together are therefore
+    thinned out first, so that a flood of one record cannot hold up a batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("position", pa.arange(0, batch.num_rows))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("position", "min")])
+            yield batch.take(firsts["position_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Starts streaming jobs whose tables and checkpoints lie in ``warehouse``.
@@ -73,7 +93,7 @@ class StreamRunner:
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             _SHUFFLE_PARTITIONS: self.state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS),
         }
-        with settings_applied(spark, settings):
+        with _starting, settings_applied(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", str(checkpoint)).start()
 
 

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from claimgraph.session import MAX_GROUP_ROWS, build_session, settings_applied
+from claimgraph.session import build_session, settings_applied
 from claimgraph.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("claimgraph-tests", "local[*]", settings)
@@ -54,14 +55,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the code paths of huge ones: nothing is broadcast, and most groups count as hot."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        MAX_GROUP_ROWS: "4",
-    }
-    with settings_applied(spark, settings):
+    with settings_applied(spark, AS_IF_HUGE):
         yield
 
 

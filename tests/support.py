@@ -1,9 +1,7 @@
 """Building small tables and comparing results."""
 
 import hashlib
-import io
 import math
-from contextlib import redirect_stdout
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
@@ -12,6 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from claimgraph.schema import CLAIMS_SCHEMA, TABLE_SCHEMAS
+from claimgraph.session import MAX_GROUP_ROWS
+
+# These make small tables take the code paths of huge ones: nothing is broadcast, and most groups count as hot.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    MAX_GROUP_ROWS: "4",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -83,9 +90,7 @@ def run_sql(sql, data_dir):
 
 
 def physical_plan(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual, expected):

@@ -1,36 +1,43 @@
-"""Every query that has a SQL definition returns exactly what it states."""
+"""Every query that has a SQL definition returns exactly what it states, and every query copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from claimgraph.definitions import all_queries, sql_definition
-from tests.support import assert_same_rows, run_sql
+from claimgraph.session import settings_applied
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, run_sql
 
 QUERIES = all_queries()
-DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
-
-
-def check(spark, name, data_dir):
-    columns, expected = run_sql(sql_definition(QUERIES[name]), data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
-    return expected
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, as_if_huge, name):
-    assert check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in DEFINED:
-        check(spark, name, empty_dir)
+SCENARIOS = {"sample": {}, "awkward": AS_IF_HUGE, "empty": {}}
+CASES = [(name, data) for data in SCENARIOS for name in QUERIES if data == "empty" or sql_definition(QUERIES[name])]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, started side by side in sessions of their own, as each alone leaves most cores idle."""
+    folders = {data: request.getfixturevalue(f"{data}_dir") for data in SCENARIOS}
+
+    def run(name, data):
+        session = spark.newSession()
+        with settings_applied(session, SCENARIOS[data]):
+            result = QUERIES[name](session, folders[data])
+            return result.columns, physical_plan(result), result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query(request, outcomes, name, data):
+    columns, plan, rows = outcomes[name, data].result()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    if sql := sql_definition(QUERIES[name]):
+        expected_columns, expected = run_sql(sql, request.getfixturevalue(f"{data}_dir"))
+        assert expected or data == "empty"
+        assert columns == expected_columns
+        assert_same_rows(rows, expected)
     else:
-        rows = QUERIES[name](spark, empty_dir).collect()
         assert not any(value for row in rows for value in row if not isinstance(value, str))

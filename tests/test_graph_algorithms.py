@@ -7,7 +7,8 @@ from itertools import combinations, pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from claimgraph.graph import communities, components, hierarchy, influence, modularity, paths, queries, rings, structure
+from claimgraph.graph import communities, components, hierarchy, influence, modularity, paths, queries, rings
+from claimgraph.graph.cores import core_numbers
 from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from tests.support import assert_same_rows, claim, frame, table_rows
 
@@ -107,16 +108,15 @@ def test_components_of_a_long_cycle_with_a_long_tail(spark):
 
 
 def test_core_numbers(spark, any_size, mixed):
-    assert_same_rows(structure.core_numbers(mixed.in_spark(spark)), peeled_cores(mixed))
+    assert_same_rows(core_numbers(mixed.in_spark(spark)), peeled_cores(mixed))
 
 
 def test_core_numbers_along_long_chains(spark):
-    tail, bridge, loop, line = ([f"{kind}{number}" for number in range(60)] for kind in "tblx")
+    tail, bridge, loop, line = ([f"{kind}{number}" for number in range(600)] for kind in "tblx")
     cliques = [*combinations("ABCD", 2), *combinations("WXYZ", 2)]
-    network = network_of(
-        [*cliques, *pairwise(["A", *tail]), *pairwise(["B", *bridge, "W"]), *pairwise([*loop, "l0"]), *pairwise(line)]
-    )
-    assert_same_rows(structure.core_numbers(network.in_spark(spark)), peeled_cores(network))
+    chains = [["A", *tail], ["B", *bridge, "W"], [*loop, "l0"], line, line[::2], line[1::2], line[::3], line[1::3]]
+    network = network_of([*cliques, *(link for chain in chains for link in pairwise(chain))])
+    assert_same_rows(core_numbers(network.in_spark(spark)), peeled_cores(network))
 
 
 def test_sample_network(spark, sample_dir):
