@@ -1,5 +1,6 @@
 """Joins for nullable keys and for keys with very many rows."""
 
+import threading
 import weakref
 from collections.abc import Sequence
 from contextlib import suppress
@@ -64,7 +65,7 @@ class FanOut:
                 .sortWithinPartitions(self._join_keys)
                 .persist()
             )
-            weakref.finalize(self, _release, self._side)
+            weakref.finalize(self, _release, self._side).atexit = False
 
     @property
     def is_sharded(self) -> bool:
@@ -90,8 +91,13 @@ class FanOut:
 
 
 def _release(cached: DataFrame) -> None:
-    with suppress(Py4JError, PySparkException, ConnectionError):
-        cached.unpersist()
+    """Garbage collection can strike in the middle of a call to the JVM, so this one gets a thread of its own."""
+
+    def unpersist() -> None:
+        with suppress(Py4JError, PySparkException, ConnectionError):
+            cached.unpersist()
+
+    threading.Thread(target=unpersist, daemon=True).start()
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -11,12 +11,15 @@ from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from claimgraph.operators.joins import with_group_totals
 from claimgraph.operators.overlap import similar_sets
 from claimgraph.schema import BILLING, CODE
-from claimgraph.scratch import materialize
-from claimgraph.spending.totals import by_biller_and_procedure
+from claimgraph.scratch import materialize, snapshot
 
-# Two billers with a Jaccard similarity of 0.5 agree in one of these MinHash bands with a probability of 98.6%.
-_BANDS = 32
+# Two sets of months with a Jaccard similarity of 0.7 meet in one of these MinHash bands with a probability of 97%.
+_BANDS = 8
 _HASHES_PER_BAND = 3
+# However small the data, a procedure with no more billers than this counts as unusual.
+_ALWAYS_UNUSUAL = 20
+
+_PAIR = ["from_npi", "to_npi"]
 
 
 def shared_rosters(claims: DataFrame, min_jaccard: float = 0.25, min_shared: int = 3) -> DataFrame:
@@ -29,87 +32,86 @@ def shared_rosters(claims: DataFrame, min_jaccard: float = 0.25, min_shared: int
 def lockstep_blocks(
     claims: DataFrame,
     unusual_share: float = 0.02,
-    min_jaccard: float = 0.5,
-    min_procedures: int = 2,
+    min_agreement: float = 0.6,
+    min_procedures: int = 3,
     min_months: int = 3,
 ) -> DataFrame:
     """Groups of billers that bill the same unusual procedures in the same months, whether or not they refer.
 
-    A procedure is unusual if at most ``unusual_share`` of all billers (or ten) bill it, and a *cell* is one month
-    of one such procedure. Billers are in step if their cells largely coincide over enough procedures and months; a
-    block is a connected group of those, named after its smallest NPI. The result has a row per member, describing
-    its part in the cells that most of the block bills; ``coverage`` is its share of those cells.
+    A procedure is unusual if at most ``unusual_share`` of all billers bill it. Two billers are *in step* on it if
+    the months in which they do agree well beyond chance; whatever else they bill does not dilute that. Billers in
+    step on enough procedures are tied, and a block is a connected group of them, named after its smallest NPI.
+
+    The result has a row per member: the ``procedures`` on which it is in step, the number of such procedure-months
+    as ``cells``, their first and last month, and all that it was ``paid`` for those procedures.
     """
-    cells = _unusual_cells(claims, unusual_share)
-    in_step = _overlaps(_candidates(cells, min_jaccard), cells).where(
-        (F.expr("edge_rows / (sizes - edge_rows)") >= min_jaccard)
-        & (F.col("procedures") >= min_procedures)
-        & (F.col("months") >= min_months)
+    series, calendar_months = _unusual_series(claims, unusual_share, min_months)
+    shared, own, other = F.size("shared_months"), F.size("months"), F.size("their_months")
+    by_chance = own / calendar_months * other
+    in_step = materialize(
+        series.selectExpr("npi AS from_npi", CODE, "months")
+        .join(_candidates(series), "from_npi")
+        .join(series.selectExpr("npi AS to_npi", CODE, "months AS their_months"), ["to_npi", CODE])
+        .withColumn("shared_months", F.array_intersect("months", "their_months"))
+        .where(shared >= min_months)
+        .where(F.try_divide(shared - by_chance, own + other - shared - by_chance) >= min_agreement)
+        .select(*_PAIR, CODE, "shared_months")
     )
-    members = materialize(connected_components(ReferralNetwork(in_step)).toDF("npi", "block", "block_size"))
-    billed = cells.join(members, "npi")
-    common = materialize(billed.groupBy("block", "block_size", "cell").count().where("count * 2 > block_size"))
-    block_sizes = materialize(common.groupBy("block").agg(F.count("*").alias("block_cells")))
-    per_procedure = (
-        billed.join(common, ["block", "cell"], "left_semi")
-        .groupBy("block", "npi", "block_size", CODE)
+    tied = with_group_totals(in_step, _PAIR, F.count("*").alias("edge_rows")).where(
+        F.col("edge_rows") >= min_procedures
+    )
+    blocks = connected_components(ReferralNetwork(tied)).toDF("npi", "block", "block_size")
+    return blocks.join(_evidence(tied, series), "npi")
+
+
+def _unusual_series(claims: DataFrame, unusual_share: float, min_months: int) -> tuple[DataFrame, int]:
+    """The ``months`` and MinHash ``buckets`` of each biller in each unusual procedure, and the calendar's length."""
+    minima = [f"min(xxhash64({number}, month_no))" for number in range(_BANDS * _HASHES_PER_BAND)]
+    buckets = ", ".join(f"xxhash64({CODE}, {', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
+    dated = claims.where(present(BILLING, CODE) & is_valid_month()).withColumn("month_no", month_number())
+    billed = snapshot(
+        dated.groupBy(BILLING, CODE).agg(F.min("month_no").alias("first"), F.max("month_no").alias("last")),
+        calendar_months=F.max("last") - F.min("first") + 1,
+    )
+    ceiling = F.greatest(billed.rows.agg(F.count_distinct(BILLING)).scalar() * unusual_share, F.lit(_ALWAYS_UNUSUAL))
+    unusual = materialize(billed.rows.groupBy(CODE).count().where(F.col("count").between(2, ceiling)))
+    series = (
+        dated.join(unusual, CODE, "left_semi")
+        .groupBy(F.col(BILLING).alias("npi"), CODE)
         .agg(
-            F.count("*").alias("cells"),
-            F.min("month_no").alias("first"),
-            F.max("month_no").alias("last"),
-            F.sum("paid").alias("paid"),
+            F.collect_set("month_no").alias("months"),
+            F.expr(f"array({buckets}) AS buckets"),
+            sum_amounts().alias("paid"),
         )
     )
+    return materialize(series.where(F.size("months") >= min_months)), billed["calendar_months"] or 1
+
+
+def _candidates(series: DataFrame) -> DataFrame:
+    """Pair each biller with one member of each of its buckets, which is enough to connect a block."""
+    placed = series.select("npi", F.explode("buckets").alias("bucket"))
+    drawn = F.min_by("npi", F.xxhash64("bucket", "npi")).alias("drawn")
+    paired = with_group_totals(placed, ["bucket"], drawn).where("npi != drawn")
+    return materialize(paired.select(F.least("npi", "drawn"), F.greatest("npi", "drawn")).toDF(*_PAIR).distinct())
+
+
+def _evidence(tied: DataFrame, series: DataFrame) -> DataFrame:
+    cells = tied.select(F.explode(F.array(*_PAIR)).alias("npi"), CODE, "shared_months")
     return (
-        per_procedure.join(block_sizes, "block")
-        .groupBy("block", "npi", "block_size")
+        cells.select("npi", CODE, F.explode("shared_months").alias("month_no"))
+        .groupBy("npi", CODE)
+        .agg(
+            F.count_distinct("month_no").alias("cells"),
+            F.min("month_no").alias("first"),
+            F.max("month_no").alias("last"),
+        )
+        .join(series, ["npi", CODE])
+        .groupBy("npi")
         .agg(
             F.count("*").alias("procedures"),
+            F.sum("cells").alias("cells"),
             month_text(F.min("first")).alias("first_month"),
             month_text(F.max("last")).alias("last_month"),
-            F.sum("cells").alias("cells"),
-            (F.sum("cells") / F.max("block_cells")).alias("coverage"),
             sum_totals("paid").alias("paid"),
         )
     )
-
-
-def _unusual_cells(claims: DataFrame, unusual_share: float) -> DataFrame:
-    billed = materialize(by_biller_and_procedure(claims).select("npi", CODE))
-    ceiling = F.greatest(billed.agg(F.count_distinct("npi")).scalar() * unusual_share, F.lit(10))
-    unusual = materialize(billed.groupBy(CODE).count().where(F.col("count").between(2, ceiling)))
-    return materialize(
-        claims.where(present(BILLING) & is_valid_month())
-        .join(unusual, CODE, "left_semi")
-        .groupBy(F.col(BILLING).alias("npi"), CODE, month_number().alias("month_no"))
-        .agg(sum_amounts().alias("paid"))
-        .withColumn("cell", F.xxhash64(CODE, "month_no"))
-    )
-
-
-def _candidates(cells: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pair each biller with one member of each of its MinHash buckets, which is enough to connect a block."""
-    minima = [f"min(xxhash64(cell ^ {number}))" for number in range(_BANDS * _HASHES_PER_BAND)]
-    bands = ", ".join(f"xxhash64({', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
-    signatures = cells.groupBy("npi").agg(F.count("*").alias("size"), F.expr(f"array({bands}) AS buckets"))
-    buckets = materialize(signatures).select("npi", "size", F.explode("buckets").alias("bucket"))
-    crowded = materialize(buckets.groupBy("bucket").count().where("count > 1"))
-    drawn = F.min_by(F.struct("npi", "size"), F.xxhash64("bucket", "npi")).alias("drawn")
-    paired = with_group_totals(buckets.join(crowded, "bucket"), ["bucket"], drawn)
-    alike_in_size = F.least("size", "drawn.size") >= F.greatest("size", "drawn.size") * min_jaccard
-    return paired.where(F.expr("npi != drawn.npi") & alike_in_size).selectExpr(
-        "least(npi, drawn.npi) AS from_npi", "greatest(npi, drawn.npi) AS to_npi", "size + drawn.size AS sizes"
-    ).distinct()
-
-
-def _overlaps(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per pair, its shared cells as ``edge_rows``, their ``procedures``, and the most ``months`` of any one."""
-    own, other = (cells.withColumnRenamed("npi", end) for end in ("from_npi", "to_npi"))
-    return (
-        own.join(materialize(candidates), "from_npi")
-        .join(other, ["to_npi", "cell"], "left_semi")
-        .groupBy(*candidates.columns, CODE)
-        .count()
-        .groupBy(candidates.columns)
-        .agg(F.sum("count").alias("edge_rows"), F.count("*").alias("procedures"), F.max("count").alias("months"))
-    )

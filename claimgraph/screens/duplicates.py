@@ -1,5 +1,7 @@
 """Screens for the same work being reported or paid more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +10,16 @@ from claimgraph.functions.money import as_amount, as_total, cents, sum_amounts,
 from claimgraph.functions.months import is_valid_month, month_number, month_text
 from claimgraph.functions.numbers import sum_or_zero
 from claimgraph.schema import BILLING, CLAIM_COLUMNS, CLAIMS, CODE, KEY_COLUMNS, MONTH, SERVICING
+from claimgraph.scratch import materialize
 
 
 def repeated_keys(claims: DataFrame) -> DataFrame:
     """Keys reported in several rows, how many different sets of measures those hold, and the money at stake."""
-    variants = claims.groupBy(*CLAIM_COLUMNS).agg(F.count("*").alias("copies"), tally(cents()).alias("paid"))
     return (
-        variants.groupBy(*KEY_COLUMNS)
+        _possibly_repeated(claims, KEY_COLUMNS)
+        .groupBy(*CLAIM_COLUMNS)
+        .agg(F.count("*").alias("copies"), tally(cents()).alias("paid"))
+        .groupBy(*KEY_COLUMNS)
         .agg(
             F.sum("copies").alias("claim_rows"),
             F.count("*").alias("variants"),
@@ -27,14 +32,12 @@ def repeated_keys(claims: DataFrame) -> DataFrame:
 
 def double_billing(claims: DataFrame) -> DataFrame:
     """One servicer's work on a procedure in a month for which several billers charged, and who charged most."""
-    charges = (
-        claims.where(present(*KEY_COLUMNS))
-        .groupBy(F.col(SERVICING).alias("npi"), CODE, F.col(MONTH).alias("month"), BILLING)
-        .agg(F.sum(CLAIMS).alias("claims"), tally(cents()).alias("paid"))
-    )
     top = F.min(F.struct((-as_total(F.col("paid"))).alias("negated"), BILLING))
     return (
-        charges.groupBy("npi", CODE, "month")
+        _possibly_repeated(claims.where(present(*KEY_COLUMNS)), [SERVICING, CODE, MONTH])
+        .groupBy(F.col(SERVICING).alias("npi"), CODE, F.col(MONTH).alias("month"), BILLING)
+        .agg(F.sum(CLAIMS).alias("claims"), tally(cents()).alias("paid"))
+        .groupBy("npi", CODE, "month")
         .agg(
             F.count("*").alias("billers"),
             sum_or_zero("claims").alias("claims"),
@@ -70,3 +73,10 @@ def repeated_amounts(claims: DataFrame, min_months: int = 4) -> DataFrame:
         .withColumns({f"{end}_month": month_text(F.col(end)) for end in ("first", "last")})
         .select(*series, "first_month", "last_month", "run_months", "monthly_paid")
     )
+
+
+def _possibly_repeated(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and a few others. Finding them shuffles only a hash per row."""
+    hashed = claims.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")

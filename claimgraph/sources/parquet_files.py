@@ -5,7 +5,7 @@ half of its rows, and would fill a missing column with nulls without a word.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +21,7 @@ from claimgraph.sources.landing import is_archived, open_content, spread, verify
 FILE_CLAIMS_SCHEMA = f"file_path string, row_no bigint, {CLAIMS_SCHEMA}"
 
 _BATCH_ROWS = 65_536
+_DAMAGE = (OSError, UnicodeDecodeError, pa.ArrowInvalid, pa.ArrowTypeError, pa.ArrowNotImplementedError)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -82,16 +83,23 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(position, 1).to_pylist()[0]
 
 
-@contextmanager
-def _tolerating_damage() -> Iterator[None]:
-    """Swallow decoding errors. Arrow reports some as ``OSError``; a real I/O error has an errno and fails the task."""
-    try:
-        yield
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, UnicodeDecodeError):
-        pass
-    except OSError as error:
-        if error.errno is not None:
-            raise
+class _Storage:
+    """A file whose own read failures do not look like damage, which Arrow also reports as ``OSError``.
+
+    A damaged file is skipped, but a storage failure has to fail the task so that Spark tries it again.
+    """
+
+    def __init__(self, source: pa.NativeFile):
+        self._source = source
+
+    def __getattr__(self, name: str) -> object:
+        return self.read if name == "read_buffer" else getattr(self._source, name)
+
+    def read(self, size: int) -> bytes:
+        try:
+            return self._source.read(size)
+        except OSError as failure:
+            raise RuntimeError("could not read from storage") from failure
 
 
 def _sql_type(arrow_type: pa.DataType) -> str:
@@ -104,8 +112,8 @@ def _sql_type(arrow_type: pa.DataType) -> str:
 
 
 def _describe(content: bytes | str) -> dict:
-    with open_content(content) as source, _tolerating_damage():
-        parquet = pq.ParquetFile(source)
+    with open_content(content) as source, suppress(*_DAMAGE):
+        parquet = pq.ParquetFile(_Storage(source))
         return {
             "readable": True,
             "row_count": parquet.metadata.num_rows,
@@ -134,8 +142,8 @@ def _claim_batches(parquet: pq.ParquetFile, groups: list[int], batch_rows: int)
 
 
 def _vet(content: bytes | str) -> dict:
-    with open_content(content) as source, _tolerating_damage():
-        parquet = pq.ParquetFile(source)
+    with open_content(content) as source, suppress(*_DAMAGE):
+        parquet = pq.ParquetFile(_Storage(source))
         if problem := _schema_problem(parquet.schema_arrow):
             return {"skip_reason": problem}
         batches = _claim_batches(parquet, list(range(parquet.num_row_groups)), _BATCH_ROWS)

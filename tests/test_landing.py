@@ -1,5 +1,7 @@
 """Verifying, publishing, describing and loading landed files, from an archive table and from a real folder."""
 
+import io
+
 import pytest
 
 from claimgraph.plans import file_loads, release
@@ -104,6 +106,16 @@ def test_files_are_described_by_their_footers(files):
     assert described["r2/good-extra.parquet"].column_count == 8
 
 
+def test_a_storage_failure_is_not_mistaken_for_damage(spark, monkeypatch):
+    class Unreachable(io.BytesIO):
+        def read(self, size):
+            raise OSError("connection reset")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="could not read from storage"):
+        patch.setattr(parquet_files, "open_content", Unreachable)
+        parquet_files.describe_files(archive_of(spark, FILES)).collect()
+
+
 def test_usable_files_load_and_the_others_are_listed(files, manifest, warehouse):
     loaded = file_loads.load_files(files, manifest, warehouse)
     assert_same_rows(loaded, [(path, row_no, *row) for path, rows in USABLE.items() for row_no, row in enumerate(rows)])

@@ -180,7 +180,14 @@ def test_lockstep_billers_form_a_block_without_referrals(spark, any_size):
     ]
     rows += [claim("b9", code=f"rare{code}", month=month) for code in (1, 2, 3) for month in MONTHS[20:26]]
     rows += [claim(npi, code="rare1", month=month) for npi in (None, "") for month in (*MONTHS[5:11], None)]
+    # The block's members also have much unusual billing of their own, and two others bill alike without a break.
+    rows += [
+        claim(npi, code=f"rare{dice.randrange(10, 40)}", month=dice.choice(MONTHS))
+        for npi in ("b7", "b80")
+        for _ in range(150)
+    ]
+    rows += [
+        claim(npi, code=f"rare{code}", month=month) for npi in ("b1", "b2") for code in (4, 5, 6) for month in MONTHS
+    ]
     found = lockstep_blocks(frame(spark, rows)).drop("paid")
-    assert_same_rows(
-        found, [("b200", npi, 4, 3, "2021-06", "2021-11", 18, 1.0) for npi in ("b7", "b80", "b81", "b200")]
-    )
+    assert_same_rows(found, [(npi, "b200", 4, 3, 18, "2021-06", "2021-11") for npi in ("b7", "b80", "b81", "b200")])
