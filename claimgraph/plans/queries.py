@@ -21,6 +21,7 @@ from claimgraph.sources.tables import (
     bind_claim_columns,
     claims_path,
     read_claims,
+    read_documents,
     read_landing_area,
     read_table,
     scan_source,
@@ -99,7 +100,7 @@ def export_claims_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_claims_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import tab-separated lines, quarantining those that a bulk loader would reject."""
-    return file_loads.import_lines(read_table(spark, data_dir, "copy_lines"), Warehouse.temporary(spark))
+    return file_loads.import_lines(read_documents(spark, data_dir, "copy_lines"), Warehouse.temporary(spark))
 
 
 def build_claims_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ MIN_BATCH_ROWS = 10_000
 MAX_BATCH_ROWS = 20_000_000_000
 
 # Kept in the typed table's folder, so that emptying the table also rules out resuming an earlier load.
-_PLAN = "_load_plan.json"
+_PLAN = ".load_plan.json"
 
 
 class TypedClaims:

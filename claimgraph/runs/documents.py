@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.functions.parsing import parsed_once
 from claimgraph.scratch import materialize
 from claimgraph.sources.warehouse import Table, Warehouse
 
@@ -95,8 +96,7 @@ def _whole_objects(records: DataFrame) -> DataFrame:
     seal = F.xxhash64("record_json")
     sealed = F.concat(F.lit("["), "record_json", F.lit(', {"seal": '), seal.cast("string"), F.lit("}]"))
     items = F.from_json(sealed, f"array<struct<{_FIELDS}, seal variant>>", _STRICT_JSON)
-    # Filters are not pushed below a generator, where each would parse the document anew.
-    parsed = records.select("*", F.explode(F.array(items)).alias("items"))
+    parsed = records.withColumn("items", parsed_once(items))
     is_whole = (F.size("items") == 2) & (F.get("items", 1)["seal"].try_cast("bigint") == seal)
     return parsed.where(is_whole).withColumn("fields", F.get("items", 0)).select(*records.columns, "fields.*")
 

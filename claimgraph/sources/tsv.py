@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.files import Location
 from claimgraph.functions.keys import too_long
+from claimgraph.functions.parsing import parsed_once
 from claimgraph.schema import CLAIM_COLUMNS, CLAIM_TYPES, KEY_COLUMNS, MEASURE_COLUMNS
 
 NULL_MARKER = r"\N"
@@ -60,12 +61,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("status") == "ok", F.col(name).try_cast(sql_type)).alias(name)
         for name, sql_type in CLAIM_TYPES.items()
     )
-    return _split_fields(lines, "line_text").withColumn("status", status).select(*lines.columns, "status", *values)
+    judged = _split_fields(lines, "line_text").withColumn("status", parsed_once(status))
+    return judged.select(*lines.columns, "status", *values)
 
 
 def _split_fields(lines: DataFrame, text: str) -> DataFrame:
     fields = {name: F.nullif(F.get("_fields", at), F.lit(NULL_MARKER)) for at, name in enumerate(CLAIM_COLUMNS)}
-    return lines.withColumn("_fields", F.split(text, "\t")).withColumns(fields)
+    return lines.withColumn("_fields", parsed_once(F.split(text, "\t"))).withColumns(fields)
 
 
 def _is_bad_number(name: str) -> Column:

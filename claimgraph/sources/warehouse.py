@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +23,8 @@ _TABLE_ENTRIES = "{_SUCCESS,_temporary,*.parquet,*=*}"
 _SORTED_PAGE_ROWS = 2000
 _CORES_PER_GROUP = 8
 
+_creating_database = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -164,7 +167,8 @@ class Warehouse:
         An entry with declared columns is kept; one that follows its files is made anew.
         """
         name = f"`{self.database}`.`{table.name}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
+        with _creating_database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
         if self.spark.catalog.tableExists(name):
             entry = self._describe(name)
             if entry["type"] != "EXTERNAL" or not self.location(table).contains(
@@ -201,7 +205,7 @@ class Warehouse:
         (staged / _APPLIED).touch()
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        options = {"path": str(self.location(table)), "parquet.bloom.filter.adaptive.enabled": True}
+        options = {"path": str(self.location(table))}
         for column in rows.columns:
             if column.lower() in table.bloom_filters:
                 options[f"parquet.bloom.filter.enabled#{column}"] = True
