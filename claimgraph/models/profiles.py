@@ -21,9 +21,9 @@ _RATINGS_PER_BLOCK = 200_000
 
 def peer_groups(vectors: DataFrame, groups: int = 16, seed: int = 0) -> DataFrame:
     """K-means clusters of billers, with each biller's ``distance`` from the mean of its cluster's members."""
-    points = snapshot(vectors.select("npi", "embedding"), count=F.count("*"))
+    points = snapshot(vectors.select("npi", "embedding"), differ=F.min("embedding") != F.max("embedding"))
     rows = points.rows.withColumn("features", array_to_vector("embedding"))
-    if not points["count"]:
+    if not points["differ"]:
         return rows.selectExpr("npi", "0 AS cluster_id", "0D AS distance")
     model = KMeans(k=groups, maxIter=30, tol=0.005, seed=seed, predictionCol="cluster_id").fit(rows)
     assigned = model.transform(rows)

@@ -12,7 +12,10 @@ prices AS (
     GROUP BY ALL
 ),
 markets AS (
-    SELECT hcpcs_code, count(*) AS peers, quantile_cont(price, [0.25, 0.5, 0.75]) AS quartile FROM prices GROUP BY ALL
+    SELECT hcpcs_code, peers,
+        [ordered[floor(x)::INT + 1] + (ordered[ceil(x)::INT + 1] - ordered[floor(x)::INT + 1]) * (x % 1)
+         FOR x IN [(peers - 1) * q::DOUBLE FOR q IN [0.25, 0.5, 0.75]]] AS quartile
+    FROM (SELECT hcpcs_code, count(*) AS peers, list(price ORDER BY price) AS ordered FROM prices GROUP BY ALL)
 )
 SELECT prices.*, peers, quartile[2] AS peer_median, quartile[3] + 3 * (quartile[3] - quartile[1]) AS fence
 FROM prices

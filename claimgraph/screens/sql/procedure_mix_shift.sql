@@ -6,18 +6,20 @@ WITH claims AS (
              THEN claim_from_month[1:4]::INT * 12 + claim_from_month[6:7]::INT END AS month_no
     FROM provider_claims
 ),
-shares AS (
+volumes AS (
     SELECT biller AS npi, TRY_CAST(month[1:4] AS INT) AS claim_year, hcpcs_code,
-        sum(sum(total_claims)) OVER (PARTITION BY npi, claim_year)::BIGINT AS yearly, sum(total_claims) / yearly AS share
+        sum(sum(total_claims)) OVER (PARTITION BY npi, claim_year)::BIGINT AS yearly, sum(total_claims) AS volume
     FROM claims
     WHERE biller <> '' AND hcpcs_code <> '' AND month_no IS NOT NULL AND total_claims > 0
     GROUP BY 1, 2, 3
 )
 SELECT now.npi, now.claim_year, now.yearly AS claims, years.yearly AS prior_claims,
-    count(*) FILTER (past.share IS NULL) AS new_codes, sum(greatest(now.share - coalesce(past.share, 0), 0)) AS mix_shift
-FROM shares AS now
-JOIN (SELECT DISTINCT npi, claim_year, yearly FROM shares) AS years
+    count(*) FILTER (past.volume IS NULL) AS new_codes,
+    sum(greatest(now.volume * years.yearly - coalesce(past.volume, 0) * now.yearly, 0))
+        / (now.yearly::HUGEINT * years.yearly) AS mix_shift
+FROM volumes AS now
+JOIN (SELECT DISTINCT npi, claim_year, yearly FROM volumes) AS years
     ON years.npi = now.npi AND years.claim_year = now.claim_year - 1
-LEFT JOIN shares AS past
+LEFT JOIN volumes AS past
     ON past.npi = now.npi AND past.claim_year = now.claim_year - 1 AND past.hcpcs_code = now.hcpcs_code
 GROUP BY 1, 2, 3, 4

@@ -129,9 +129,7 @@ class Warehouse:
         """Replace the partitions that ``rows`` fall into, and leave the others as they are."""
         self._writer(table, rows).option("partitionOverwriteMode", "dynamic").save()
 
-    def merge(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored rows, changes)``.
 
         The new contents are staged in full before any partition is touched. If the job stops while they are being
@@ -151,7 +149,7 @@ class Warehouse:
         """Replace all stored rows of each key in ``changes`` by that key's rows there. Null equals null."""
 
         def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return null_safe_join(stored, arrived.select(*keys), keys, "left_anti").unionByName(arrived)
+            return null_safe_join(stored, arrived.select(*keys).distinct(), keys, "left_anti").unionByName(arrived)
 
         self.merge(table, changes, combine)
 
@@ -171,9 +169,8 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
         if self.spark.catalog.tableExists(name):
             entry = self._describe(name)
-            if entry["type"] != "EXTERNAL" or not self.location(table).contains(
-                Location(self.spark, entry["location"])
-            ):
+            is_here = self.location(table).contains(Location(self.spark, entry.get("location", "/")))
+            if entry["type"] != "EXTERNAL" or not is_here:
                 raise ValueError(f"the catalog already has another table named {name}")
             if not table.columns:
                 self.spark.sql(f"DROP TABLE {name}")

@@ -58,7 +58,7 @@ def spending_totals(warehouse: Warehouse) -> DataFrame:
 
 def _new_winners(records: DataFrame, earlier: DataFrame) -> DataFrame:
     holders = (
-        null_safe_join(earlier, records.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
+        null_safe_join(earlier, records.select(*KEY_COLUMNS).distinct(), KEY_COLUMNS, "left_semi")
         .groupBy(*KEY_COLUMNS)
         .agg(F.max(F.struct(*VERSION, "claims", "cents")).alias("held"))
     )

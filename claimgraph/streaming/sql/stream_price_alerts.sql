@@ -15,8 +15,9 @@ usual AS (
     GROUP BY ALL
     HAVING count(*) >= 30
 )
-SELECT record_id, billing_provider_npi_num, hcpcs_code, claim_from_month, amount::DOUBLE / total_claims AS price,
-    usual_paid::DOUBLE / usual_claims AS usual_price
+SELECT record_id, billing_provider_npi_num, hcpcs_code, claim_from_month,
+    (amount::DECIMAL(28, 2) * 100)::DOUBLE / (total_claims * 100) AS price,
+    (usual_paid * 100)::DOUBLE / (usual_claims * 100) AS usual_price
 FROM feed
 JOIN usual USING (hcpcs_code)
 WHERE amount > 0 AND total_claims > 0 AND amount::DECIMAL(38, 2) * usual_claims > 3 * usual_paid * total_claims

@@ -17,8 +17,8 @@ CODES = [f"C{number}" for number in range(9)]
 MONTHS = [f"{year}-{month:02d}" for year in (2021, 2022, 2023) for month in range(1, 13)]
 
 
-def awkward_tables():
-    dice = random.Random(7)
+def awkward_tables(seed=7):
+    dice = random.Random(seed)
     claims = _claims(dice)
     files, manifest = landing_area(claims)
     return {

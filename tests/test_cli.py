@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimgraph.cli import main
+from claimgraph.definitions import all_queries
 from claimgraph.schema import TABLE_SCHEMAS
 from tests.support import arrow_table, claim, parquet_bytes, sha256, table_rows
 
@@ -71,3 +73,8 @@ def test_failures_exit_with_status_1(run, tmp_path):
     run("build-graph", tmp_path / "store", status=1)
     run("release", tmp_path / "absent", tmp_path / "absent", tmp_path / "store", status=1)
     assert [path.name for path in (tmp_path / "store").iterdir()] == ["run_documents"]
+
+
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert all(f"| `{name}` | {query.__doc__} |" in catalogue for name, query in all_queries().items())

@@ -99,6 +99,7 @@ def test_fewer_distinct_vectors_than_peer_groups(spark):
     a, b, c = profiles.peer_groups(vectors).orderBy("npi").collect()
     assert a.cluster_id == b.cluster_id != c.cluster_id
     assert a.distance == c.distance == 0
+    assert_same_rows(profiles.peer_groups(vectors.where("npi != 'c'")), [("a", 0, 0.0), ("b", 0, 0.0)])
 
 
 def test_expected_payments_beat_one_price_for_all_and_ignore_the_latest_year(spark, sample_dir):
