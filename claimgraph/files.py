@@ -1,6 +1,7 @@
 """Markers and small documents on any file system that the Spark session can reach."""
 
 from contextlib import closing
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A path on a Hadoop-compatible file system, used with the session's own credentials."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: "AnyPath"):
         self.spark = spark
         unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -64,3 +65,6 @@ class Location:
             stream.write(text.encode())
         if not self._system.rename(draft._path, self._path):
             raise OSError(f"could not create {self}")
+
+
+AnyPath = str | PathLike | Location

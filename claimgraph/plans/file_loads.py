@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.files import AnyPath
 from claimgraph.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA
 from claimgraph.session import concurrently
 from claimgraph.sources.landing import publish_files, verify_files
@@ -19,7 +20,7 @@ QUARANTINED_LINES = Table("lines_quarantined", "line_id bigint, line_text string
 
 
 def verify_and_publish(
-    files: DataFrame, manifest: DataFrame, verified_folder: object, warehouse: Warehouse
+    files: DataFrame, manifest: DataFrame, verified_folder: AnyPath, warehouse: Warehouse
 ) -> DataFrame:
     """Check a landing area, copy its good files to ``verified_folder``, and return every file's verdict.
 

@@ -120,7 +120,10 @@ class BatchLedger:
         return json.loads(committed[-1].read_text())
 
     def note(self, earlier: dict, seconds: float, refused: int = 0, failed: bool = False) -> dict:
-        """Write the progress document of the batch that follows ``earlier``, and return it."""
+        """Write the progress document of the batch that follows ``earlier``, and return it.
+
+        ``batch_rows`` and the percentage count source rows, refused ones included; ``rows_loaded`` does not.
+        """
         total, done_before = self.plan.total_rows, earlier["rows_loaded"] + earlier["rows_refused"]
         batch_rows = min(self.plan.batch_rows, total - done_before)
         done = done_before if failed else done_before + batch_rows

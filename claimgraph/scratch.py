@@ -14,7 +14,7 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from claimgraph.files import Location
+from claimgraph.files import AnyPath, Location
 from claimgraph.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -23,7 +23,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 class OwnFolder(Location):
     """A folder under a new random name. It is the only kind of path that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: object, label: str):
+    def __init__(self, spark: SparkSession, parent: AnyPath, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:

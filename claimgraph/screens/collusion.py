@@ -57,9 +57,8 @@ def lockstep_blocks(
         .where(F.try_divide(shared - by_chance, own + other - shared - by_chance) >= min_agreement)
         .select(*_PAIR, CODE, "shared_months")
     )
-    tied = with_group_totals(in_step, _PAIR, F.count("*").alias("edge_rows")).where(
-        F.col("edge_rows") >= min_procedures
-    )
+    counted = with_group_totals(in_step, _PAIR, F.count("*").alias("edge_rows"))
+    tied = counted.where(F.col("edge_rows") >= min_procedures)
     blocks = connected_components(ReferralNetwork(tied)).toDF("npi", "block", "block_size")
     return blocks.join(_evidence(tied, series), "npi")
 

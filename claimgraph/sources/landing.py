@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.files import Location
+from claimgraph.files import AnyPath, Location
 from claimgraph.scratch import materialize
 
 _CHUNK_BYTES = 8 * 1024 * 1024
@@ -28,7 +28,7 @@ def archived_files(archive: DataFrame) -> DataFrame:
     return archive.select("file_path", size.alias("size_bytes"), F.col("file_bytes").alias("content"))
 
 
-def folder_files(spark: SparkSession, folder: object) -> DataFrame:
+def folder_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
     """The landing area under a folder, listed in tasks, one top-level subfolder at a time.
 
     Spark's own file listing is no use here, as it hides empty files and names that begin with a dot.
@@ -94,7 +94,7 @@ def verify_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return landed.join(manifest, "file_path", "full").select(*landed.columns, status.alias("status"))
 
 
-def publish_files(files: DataFrame, verdicts: DataFrame, folder: object) -> DataFrame:
+def publish_files(files: DataFrame, verdicts: DataFrame, folder: AnyPath) -> DataFrame:
     """Copy the files whose verdict is ``ok`` into ``folder``, and return the ``outcome`` for each.
 
     It is ``published``, ``already_published``, ``unsafe_path`` (the path would lead out of the folder) or

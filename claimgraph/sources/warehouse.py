@@ -1,17 +1,21 @@
 """A folder of Parquet tables, each arranged for the lookups that it serves."""
 
+import atexit
 import hashlib
 import json
 import math
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.files import Location
+from claimgraph.files import AnyPath, Location
 from claimgraph.operators.joins import null_safe_join
 from claimgraph.scratch import OwnFolder, scratch_folder, snapshot
 
@@ -78,7 +82,7 @@ class Warehouse:
     ``database``, for SQL users and for the optimizer.
     """
 
-    def __init__(self, spark: SparkSession, root: object, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: AnyPath, database: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
         self.database = database or f"claimgraph_{hashlib.sha256(str(self.root).encode()).hexdigest()[:12]}"
@@ -86,7 +90,14 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, which lasts until this process ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+
+        @atexit.register
+        def leave_catalog() -> None:
+            with suppress(Py4JError, PySparkException, ConnectionError):
+                spark.sql(f"DROP DATABASE IF EXISTS `{warehouse.database}` CASCADE")
+
+        return warehouse
 
     def location(self, table: Table) -> Location:
         return self.root / table.name
@@ -165,8 +176,10 @@ class Warehouse:
         An entry with declared columns is kept; one that follows its files is made anew.
         """
         name = f"`{self.database}`.`{table.name}`"
+        # The database gets a folder of its own, so that dropping it from the catalog cannot take the tables with it.
+        home = _quoted(self.root / "_catalog")
         with _creating_database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
         if self.spark.catalog.tableExists(name):
             entry = self._describe(name)
             is_here = self.location(table).contains(Location(self.spark, entry.get("location", "/")))

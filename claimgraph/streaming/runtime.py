@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimgraph.files import AnyPath
 from claimgraph.operators.ranking import latest_per_key
 from claimgraph.scratch import scratch_folder, snapshot
 from claimgraph.session import settings_applied
@@ -28,7 +29,7 @@ _starting = threading.Lock()
 
 
 def arriving_files(
-    spark: SparkSession, folder: object, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession, folder: AnyPath, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The stream of Parquet files that arrive in ``folder``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))

@@ -30,12 +30,8 @@ def awkward_tables(seed=7):
         "run_records": [(run_id, run_id % 4, run_id % 3, text) for run_id, text in enumerate(_documents(dice))],
         "load_batches": _ledger(dice),
         "review_outcomes": [
-            (
-                number,
-                dice.choice([*PROVIDERS, None]),
-                date(2025, 1, 1),
-                dice.choice([0, 0, 1, None]),
-            ) for number in range(50)
+            (number, dice.choice([*PROVIDERS, None]), date(2025, 1, 1), dice.choice([0, 0, 1, None]))
+            for number in range(50)
         ],
         "watchlist": [
             (number, dice.choice([1, 1, 2, None]), npi)

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from claimgraph.schema import CLAIMS_SCHEMA, TABLE_SCHEMAS
 from claimgraph.session import MAX_GROUP_ROWS
@@ -95,16 +96,16 @@ def physical_plan(rows):
 
 def assert_same_rows(actual, expected):
     """Equal as bags of rows, with a tolerance on floating-point values only."""
-    actual, expected = (
-        sorted(
-            map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order
-        ) for rows in (actual, expected)
-    )
+    actual, expected = _in_order(actual), _in_order(expected)
     for found, wanted in zip(actual, expected):
         assert _same(found, wanted), f"{found} != {wanted}"
     assert len(actual) == len(expected)
 
 
+def _in_order(rows):
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)], repr(row)

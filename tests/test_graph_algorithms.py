@@ -229,9 +229,8 @@ def check_modularity(spark, network):
         assert name == min(members)
         assert set(steps_from(name, inside)) == members
     for kept, absorbed in {(labels[a], labels[b]) for a, b in network.links}:
-        assert network.modularity(
-            {npi: kept if name == absorbed else name for npi, name in labels.items()}
-        ) <= score + 0.001
+        merged = {npi: kept if name == absorbed else name for npi, name in labels.items()}
+        assert network.modularity(merged) <= score + 0.001
 
 
 def test_modularity_on_odd_network(spark, as_if_huge, mixed):

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from claimgraph.definitions import sql_definition
 from claimgraph.models import features, payments, profiles, queries, risk
 from claimgraph.scratch import materialize
-from claimgraph.screens.collusion import lockstep_blocks
 from claimgraph.search.queries import provider_embeddings
 from claimgraph.sources.tables import read_claims, read_table
-from tests.awkward import MONTHS
 from tests.support import assert_same_rows, claim, frame, labels_of, run_sql, table_rows
 
 
@@ -158,37 +156,3 @@ def test_a_procedure_from_another_specialty_fits_least(spark):
     worst = {row.npi: row.hcpcs_code for row in profiles.misfit_procedures(frame(spark, rows), per_biller=1).collect()}
     assert len(worst) == 400
     assert {npi: worst[npi] for npi in planted} == planted
-
-
-def test_lockstep_billers_form_a_block_without_referrals(spark, any_size):
-    dice = random.Random(6)
-    rows = [
-        claim(f"b{number}", code=code, month=month)
-        for number in range(300)
-        for code in ("C1", "C2")
-        for month in MONTHS[:4]
-    ]
-    rows += [
-        claim(f"b{dice.randrange(300)}", code=f"rare{code}", month=dice.choice(MONTHS))
-        for code in range(150)
-        for _ in range(4)
-    ]
-    rows += [
-        claim(f"b{number}", code=f"rare{code}", month=month)
-        for number in (7, 80, 81, 200)
-        for code in (1, 2, 3)
-        for month in MONTHS[5:11]
-    ]
-    rows += [claim("b9", code=f"rare{code}", month=month) for code in (1, 2, 3) for month in MONTHS[20:26]]
-    rows += [claim(npi, code="rare1", month=month) for npi in (None, "") for month in (*MONTHS[5:11], None)]
-    # The block's members also have much unusual billing of their own, and two others bill alike without a break.
-    rows += [
-        claim(npi, code=f"rare{dice.randrange(10, 40)}", month=dice.choice(MONTHS))
-        for npi in ("b7", "b80")
-        for _ in range(150)
-    ]
-    rows += [
-        claim(npi, code=f"rare{code}", month=month) for npi in ("b1", "b2") for code in (4, 5, 6) for month in MONTHS
-    ]
-    found = lockstep_blocks(frame(spark, rows)).drop("paid")
-    assert_same_rows(found, [(npi, "b200", 4, 3, 18, "2021-06", "2021-11") for npi in ("b7", "b80", "b81", "b200")])

@@ -69,9 +69,8 @@ def test_similar_sets(spark, min_jaccard, min_shared):
     expected = [
         (a, b, len(sets[a]), len(sets[b]), shared, jaccard)
         for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= min_shared and (
-            jaccard := shared / len(sets[a] | sets[b])
-        ) >= min_jaccard
+        if (shared := len(sets[a] & sets[b])) >= min_shared
+        and (jaccard := shared / len(sets[a] | sets[b])) >= min_jaccard
     ]
     members = frame(spark, [(owner, item) for owner in sets for item in sets[owner]], "owner string, item string")
     assert expected
