@@ -29,6 +29,7 @@ replaced AS (
 )
 SELECT record_id, billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, claim_from_month, versions,
     coalesce(old_rows, 0) AS old_rows, coalesce(old_paid, 0)::DECIMAL(28, 2) AS old_paid, amount AS new_paid,
-    CASE WHEN is_same IS NULL THEN 'added' WHEN old_rows = 1 AND is_same THEN 'unchanged' ELSE 'restated' END AS change_kind
+    CASE WHEN is_same IS NULL THEN 'added' WHEN old_rows = 1 AND is_same THEN 'unchanged'
+        ELSE 'restated' END AS change_kind
 FROM winners
 LEFT JOIN replaced USING (record_id)

@@ -12,7 +12,8 @@ counted AS (
         count(*) FILTER (coalesce(biller, '') = '') AS missing_billing,
         count(*) FILTER (coalesce(servicer, '') = '') AS missing_servicing,
         count(*) FILTER (coalesce(hcpcs_code, '') = '') AS missing_code,
-        count(*) FILTER (greatest(length(biller), length(servicer), length(hcpcs_code), length(month)) > 10) AS too_long,
+        count(*) FILTER (greatest(length(biller), length(servicer), length(hcpcs_code), length(month)) > 10)
+            AS too_long,
         count(*) FILTER (month_no IS NULL) AS bad_month,
         count(*) FILTER (total_unique_beneficiaries IS NULL OR total_claims IS NULL OR total_paid IS NULL
                          OR isnan(total_paid)) AS missing_measure,

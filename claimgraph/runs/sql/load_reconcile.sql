@@ -17,7 +17,8 @@ loads AS (
 SELECT run_id, total_rows, rows_loaded,
     CASE WHEN failed THEN 'error' WHEN rows_loaded = total_rows THEN 'complete' ELSE 'incomplete' END AS status,
     CASE WHEN status <> 'complete'
-         THEN list_min([n FOR n IN range(1, len(committed) + 2) IF NOT list_contains(committed, n)]) END AS resume_batch,
+         THEN list_min([n FOR n IN range(1, len(committed) + 2) IF NOT list_contains(committed, n)])
+             END AS resume_batch,
     row_count AS recorded_rows, row_count = rows_loaded AS record_agrees
 FROM loads
 LEFT JOIN runs USING (run_id)

@@ -12,7 +12,8 @@ billers AS (
     HAVING count(*) >= 100
 ),
 digits AS (
-    SELECT npi, amounts, digit, coalesce(seen[digit::VARCHAR], 0) AS observed, amounts * log10(1 + 1 / digit) AS expected
+    SELECT npi, amounts, digit, coalesce(seen[digit::VARCHAR], 0) AS observed,
+        amounts * log10(1 + 1 / digit) AS expected
     FROM (SELECT *, unnest(range(1, 10))::INT AS digit FROM billers)
 )
 SELECT npi, amounts, sum((observed - expected) ** 2 / expected) AS chi_square,

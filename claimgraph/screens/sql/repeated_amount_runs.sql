@@ -16,7 +16,8 @@ months AS (
 ),
 breaks AS (
     SELECT *,
-        coalesce(lag(month_no) OVER series <> month_no - 1 OR lag(monthly_paid) OVER series <> monthly_paid, true) AS starts
+        coalesce(lag(month_no) OVER series <> month_no - 1
+            OR lag(monthly_paid) OVER series <> monthly_paid, true) AS starts
     FROM months
     WINDOW series AS (PARTITION BY biller, servicer, hcpcs_code ORDER BY month_no)
 ),

@@ -3,30 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.functions.keys import present
+from claimgraph.functions.keys import is_referral, present
 from claimgraph.functions.money import sum_amounts, sum_totals
-from claimgraph.graph.network import provider_pairs
-from claimgraph.graph.structure import degrees
-from claimgraph.schema import BILLING, CODE
+from claimgraph.schema import BILLING, CODE, PAID, SERVICING
 from claimgraph.scratch import materialize
 
 _CONTEXT_FORMAT = "npi=%s; paid=%s; procedures=%d; top_code=%s; refers_to=%d; referred_by=%d"
 
 
 def with_context(found: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add to search results a ``context`` line with the spending and referral facts of their ``npi``."""
+    """Add to search results a ``context`` line with the spending and referral facts of their ``npi``.
+
+    One scan keeps the rows that name a result in either role, and sums them both per code and per partner.
+    """
     found = materialize(found)
-    billed = claims.withColumnRenamed(BILLING, "npi").join(found, "npi", "left_semi")
-    spending = (
-        billed.groupBy("npi", CODE)
-        .agg(sum_amounts().alias("paid"))
-        .groupBy("npi")
-        .agg(
-            sum_totals("paid").cast("string").alias("paid"),
-            F.count_if(present(CODE)).alias("procedures"),
-            F.min(F.when(present(CODE), F.struct(-F.col("paid"), CODE)))[CODE].alias("top_code"),
-        )
+    roles = f"stack(2, {BILLING}, {SERVICING}, true, {SERVICING}, {BILLING}, false) AS (npi, partner, bills)"
+    parts = (
+        claims.selectExpr(roles, CODE, PAID)
+        .join(found, "npi", "left_semi")
+        .groupingSets([["npi", "bills", CODE], ["npi", "bills", "partner"]], "npi", "bills", CODE, "partner")
+        .agg((F.grouping(CODE) == 0).alias("by_code"), sum_amounts().alias("paid"))
+    )
+    bills, is_partner = F.col("bills"), is_referral("npi", "partner")
+    context = F.format_string(
+        _CONTEXT_FORMAT,
+        "npi",
+        sum_totals(F.when(bills & F.col("by_code"), F.col("paid"))).cast("string"),
+        F.count_if(bills & present(CODE)),
+        F.min(F.when(bills & present(CODE), F.struct(-F.col("paid"), CODE)))[CODE],
+        F.count_if(bills & is_partner),
+        F.count_if(~bills & is_partner),
     )
-    context = F.format_string(_CONTEXT_FORMAT, "npi", "paid", "procedures", "top_code", "out_degree", "in_degree")
-    facts = found.join(spending, "npi").join(degrees(provider_pairs(claims)), "npi")
-    return facts.select(*found.columns, context.alias("context"))
+    return found.join(parts.groupBy("npi").agg(context.alias("context")), "npi").select(*found.columns, "context")

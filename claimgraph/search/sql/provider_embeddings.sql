@@ -13,4 +13,5 @@ vectors AS (
     SELECT *, volume / sqrt(sum(volume * volume) OVER (PARTITION BY npi)) AS weight FROM volumes
 )
 SELECT npi, claims, [coalesce(weights[slot], 0) FOR slot IN range(64)] AS embedding
-FROM (SELECT npi, sum(volume)::BIGINT AS claims, map_from_entries(list((slot, weight))) AS weights FROM vectors GROUP BY npi)
+FROM (SELECT npi, sum(volume)::BIGINT AS claims, map_from_entries(list((slot, weight))) AS weights
+    FROM vectors GROUP BY npi)

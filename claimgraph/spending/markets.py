@@ -1,6 +1,8 @@
 """Each procedure as a market of billers: who leads it, how concentrated it is, and which markets overlap."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.money import sum_totals
@@ -10,8 +12,9 @@ from claimgraph.schema import CODE
 from claimgraph.scratch import materialize, snapshot
 from claimgraph.spending.totals import by_biller_and_procedure
 
-# Codes are hashed into tiles of about this many; one pair of tiles is the unit of work when counting co-billing.
-_CODES_PER_TILE = 256
+# The approximate sides of one block of the biller-by-code matrix. Counts this small are exact in single precision.
+CODES_PER_TILE = 768
+BILLERS_PER_SHARD = 10_000
 
 
 def leaders(claims: DataFrame, k: int = 10) -> DataFrame:
@@ -56,7 +59,7 @@ def cobilling(claims: DataFrame, min_billers: int = 5) -> DataFrame:
     codes = snapshot(per_code.where(F.col("billers") >= min_billers), count=F.count("*"))
 
     narrow = marked.where("bit IS NULL").join(codes.rows, CODE, "left_semi")
-    pairs = _count_pairs(narrow, tiles=codes["count"] // _CODES_PER_TILE + 1)
+    pairs = _count_pairs(narrow, codes["count"] // CODES_PER_TILE + 1, billers["count"] // BILLERS_PER_SHARD + 1)
     for side in "ab":
         pairs = pairs.join(codes.rows.toDF(f"code_{side}", f"billers_{side}", f"widest_{side}"), f"code_{side}")
     lift = F.col("billers_both") * float(billers["count"]) / (F.col("billers_a").cast("double") * F.col("billers_b"))
@@ -67,19 +70,37 @@ def cobilling(claims: DataFrame, min_billers: int = 5) -> DataFrame:
     )
 
 
-def _count_pairs(billed: DataFrame, tiles: int) -> DataFrame:
-    """Count the billers of each pair of codes, one pair of tiles at a time.
+def _count_pairs(billed: DataFrame, tiles: int, shards: int) -> DataFrame:
+    """Count the billers of each pair of codes by a block matrix product, without listing any biller's pairs.
 
-    A biller's codes travel as one short list per tile, and are only multiplied out inside the task that counts that
-    pair of tiles. So a wide biller's work is shared among tasks, and only counts are shuffled per pair of codes.
+    A block is one shard of the billers and one pair of tiles, so its size is bounded however wide a biller is.
     """
-    lists = billed.groupBy("npi", F.pmod(F.xxhash64(CODE), F.lit(tiles))).agg(F.collect_list(CODE))
+    lists = materialize(
+        billed.groupBy("npi", _hashed(CODE, tiles).alias("tile")).agg(F.collect_list(CODE).alias("codes"))
+    )
     blocks = lists.toDF("npi", "tile_x", "xs").join(lists.toDF("npi", "tile_y", "ys"), "npi").where("tile_x <= tile_y")
     return (
-        blocks.hint("rebalance", "tile_x", "tile_y")
-        .withColumn("x", F.explode("xs"))
-        .withColumn("y", F.explode("ys"))
-        .where("tile_x < tile_y OR x < y")
+        blocks.withColumn("shard", _hashed("npi", shards))
+        .groupBy("tile_x", "tile_y", "shard")
+        .applyInArrow(_multiply_block, "x string, y string, count bigint")
+        .where((_hashed("x", tiles) < _hashed("y", tiles)) | (F.col("x") < F.col("y")))
         .groupBy(F.least("x", "y").alias("code_a"), F.greatest("x", "y").alias("code_b"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
+
+
+def _hashed(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
+def _multiply_block(block: pa.Table) -> pa.Table:
+    def incidence(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        codes = lists.flatten().dictionary_encode()
+        matrix = np.zeros((len(lists), len(codes.dictionary)), np.float32)
+        matrix[lists.value_parent_indices().to_numpy(), codes.indices.to_numpy()] = 1
+        return matrix, codes.dictionary
+
+    (left, xs), (right, ys) = (incidence(block[side].combine_chunks()) for side in ("xs", "ys"))
+    counts = (left.T @ right).astype(np.int64)
+    at_x, at_y = counts.nonzero()
+    return pa.table({"x": xs.take(at_x), "y": ys.take(at_y), "count": counts[at_x, at_y]})

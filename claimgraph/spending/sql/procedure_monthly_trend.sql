@@ -15,7 +15,8 @@ months AS (
 )
 SELECT now.hcpcs_code, now.month, now.claims, now.paid,
     (sum(past.paid) FILTER (past.month_no > now.month_no - 12))::DECIMAL(28, 2) AS trailing_paid,
-    now.paid::DOUBLE / max(past.paid::DOUBLE) FILTER (past.month_no = now.month_no - 12 AND past.paid > 0) AS yearly_ratio
+    now.paid::DOUBLE / max(past.paid::DOUBLE) FILTER (past.month_no = now.month_no - 12 AND past.paid > 0)
+        AS yearly_ratio
 FROM months AS now
 JOIN months AS past ON past.hcpcs_code = now.hcpcs_code AND now.month_no - past.month_no BETWEEN 0 AND 12
 GROUP BY 1, 2, 3, 4

@@ -13,7 +13,8 @@ priced AS (
     WHERE hcpcs_code <> '' AND month_no IS NOT NULL AND amount > 0 AND total_claims > 0
 ),
 ordered AS (
-    SELECT hcpcs_code, claim_year, count(*) AS priced_rows, list(price ORDER BY price) AS prices FROM priced GROUP BY ALL
+    SELECT hcpcs_code, claim_year, count(*) AS priced_rows, list(price ORDER BY price) AS prices
+    FROM priced GROUP BY ALL
 ),
 interpolated AS (
     SELECT *,
