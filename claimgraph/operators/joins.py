@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.scratch import materialize, snapshot
+from claimgraph.scratch import snapshot
 from claimgraph.session import broadcast_limit, max_group_rows
 
 _SHARDS = "coalesce(_shards, 1)"
+_HOT_KEY_BYTES = 32 * 1024 * 1024
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,12 +27,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Give every row aggregates of its group, without the single task per group that a window would need.
 
-    The totals are stored first. Spark then knows their size and either broadcasts them or shuffles both sides,
-    which is the form of join whose hot keys adaptive execution can split. ``rows`` is read twice, and rows with a
-    null key are left out.
+    ``rows`` is read more than once, and rows with a null key are left out.
     """
-    totals = materialize(rows.groupBy(*keys).agg(*aggregates))
-    return rows.join(totals, list(keys)).select(*rows.columns, *totals.columns[len(keys) :])
+    totals = rows.groupBy(*keys).agg(*aggregates)
+    return lookup_join(rows, totals, *keys).select(*rows.columns, *totals.columns[len(keys) :])
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of ``rows``, in which a key may be hot, with a ``table`` of few rows per key.
+
+    The table is stored and measured, and broadcast if it fits the session's threshold. Otherwise every key with too
+    many rows for one task is salted, and its table rows are repeated for each salt. ``rows`` may be read twice.
+    """
+    spark, on = rows.sparkSession, list(keys)
+    stored = snapshot(table, size=F.sum(_row_bytes(table)))
+    if (stored["size"] or 0) <= broadcast_limit(spark):
+        return rows.join(F.broadcast(stored.rows), on, how)
+    hot_keys = _hot_keys(rows, on)
+    if hot_keys is None:
+        return rows.join(stored.rows, on, how)
+    return _in_one_shard(rows, hot_keys).join(_in_every_shard(stored.rows, hot_keys), [*on, "_shard"], how).drop("_shard")
 
 
 class FanOut:
@@ -48,16 +63,18 @@ class FanOut:
         spark = rows.sparkSession
         stored = snapshot(rows, count=F.count("*"), size=F.sum(_row_bytes(rows)))
         self.rows, self.count = stored.rows, stored["count"]
-        self._keys = self._join_keys = list(keys)
+        self._join_keys = list(keys)
         self._hot_keys = None
         if (stored["size"] or 0) <= broadcast_limit(spark):
             self._side = F.broadcast(self.rows)
             return
 
-        self._side, self._hot_keys = self.rows, self._find_hot_keys()
+        self._side = self.rows
+        if self.count > max_group_rows(spark):
+            self._hot_keys = _hot_keys(self.rows, keys)
         if self.is_sharded:
             self._join_keys = [*keys, "_shard"]
-            self._side = self._with_shard(self.rows, f"pmod(xxhash64({', '.join(rows.columns)}), {_SHARDS})")
+            self._side = _in_one_shard(self.rows, self._hot_keys)
         if resident:
             partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
             self._side = (
@@ -75,19 +92,30 @@ class FanOut:
     def expand(self, probes: DataFrame) -> DataFrame:
         """One row for each probe and each stored row with its key."""
         if self.is_sharded:
-            probes = self._with_shard(probes, f"explode(sequence(0, {_SHARDS} - 1))")
+            probes = _in_every_shard(probes, self._hot_keys)
         return probes.join(self._side, self._join_keys).drop("_shard")
 
-    def _find_hot_keys(self) -> DataFrame | None:
-        limit = max_group_rows(self.rows.sparkSession)
-        if self.count <= limit:
-            return None
-        shards = self.rows.groupBy(self._keys).agg(F.ceil(F.count("*") / limit).alias("_shards"))
-        hot = snapshot(shards.where("_shards > 1"), count=F.count("*"))
-        return hot.rows if hot["count"] else None
 
-    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
-        return rows.join(self._hot_keys, self._keys, "left").withColumn("_shard", F.expr(shard)).drop("_shards")
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that have too many rows for one task, with the number of ``_shards`` each needs; None without any."""
+    shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_group_rows(rows.sparkSession)).alias("_shards"))
+    hot = snapshot(shards.where("_shards > 1"), size=F.sum(_row_bytes(shards)))
+    if not hot["size"]:
+        return None
+    return F.broadcast(hot.rows) if hot["size"] <= _HOT_KEY_BYTES else hot.rows
+
+
+def _in_one_shard(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    return _with_shard(rows, hot_keys, f"pmod(xxhash64({', '.join(f'`{name}`' for name in rows.columns)}), {_SHARDS})")
+
+
+def _in_every_shard(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    return _with_shard(rows, hot_keys, f"explode(sequence(0, {_SHARDS} - 1))")
+
+
+def _with_shard(rows: DataFrame, hot_keys: DataFrame, shard: str) -> DataFrame:
+    counted = null_safe_join(rows, hot_keys, hot_keys.columns[:-1], "left")
+    return counted.withColumn("_shard", F.expr(shard)).drop("_shards")
 
 
 def _release(cached: DataFrame) -> None:
@@ -106,6 +134,8 @@ def _row_bytes(rows: DataFrame) -> Column:
     for name, sql_type in rows.dtypes:
         if sql_type in ("string", "binary"):
             sizes.append(f"16 + coalesce(octet_length(`{name}`), 0)")
+        elif sql_type in ("array<int>", "array<bigint>", "array<float>", "array<double>"):
+            sizes.append(f"24 + 9L * coalesce(size(`{name}`), 0)")
         elif sql_type.startswith(("array", "map", "struct")):
             raise TypeError(f"cannot bound the size of the nested column {name}")
         else:
