@@ -63,13 +63,16 @@ class NgramFeatures:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Per-feature learning rates ``alpha / (beta + sqrt(n))``, with L1 and L2 penalties."""
+    """Per-feature learning rates ``alpha / (beta + sqrt(n))``, with L1 and L2 penalties.
 
-    alpha: float = 4.0
-    beta: float = 0.1
-    l1: float = 0.001
-    l2: float = 0.001
-    examples_per_step: int = 8
+    The defaults suit feature values that are shares of a text's words, and so mostly far below one.
+    """
+
+    alpha: float = 20.0
+    beta: float = 0.03
+    l1: float = 0.0001
+    l2: float = 0.0001
+    examples_per_step: int = 4
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader, from the adjusted sums of gradients ``z`` and the sums of their squares ``n``."""
