@@ -7,7 +7,9 @@ Writing a result there cuts its lineage in a way that survives the loss of any e
 import atexit
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,9 +17,11 @@ from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimgraph.files import AnyPath, Location
-from claimgraph.session import is_local
+from claimgraph.session import is_local, settings_applied
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Makes Spark drop a query's shuffle files when the query ends, instead of at some later garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class OwnFolder(Location):
@@ -31,28 +35,42 @@ class OwnFolder(Location):
 
 
 _run_folders: dict[str, OwnFolder] = {}
+_job_folder: ContextVar[OwnFolder | None] = ContextVar("job_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do with the temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimgraph-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A fresh shared folder that lasts until this process ends."""
+    """A fresh shared folder that lasts until the enclosing ``scratch_scope``, or else this process, ends."""
+    if (job_folder := _job_folder.get()) is not None:
+        return OwnFolder(spark, job_folder, label)
     shared = shared_folder(spark)
     if shared not in _run_folders:
         _run_folders.setdefault(shared, OwnFolder(spark, shared, "claimgraph"))
     return OwnFolder(spark, _run_folders[shared], label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends. Whatever is to last must be stored elsewhere by then."""
+    folder = scratch_folder(spark, "job")
+    outer = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+        folder.remove()
+
+
 @atexit.register
 def clear_scratch() -> None:
     """Remove this process's intermediate tables. Results that have not been stored elsewhere become unreadable.
@@ -91,3 +109,12 @@ def snapshot(rows: DataFrame, /, **metrics: Column) -> Snapshot:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
     return snapshot(rows).rows
+
+
+def keep_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Snapshot:
+    """Run a job and store its result, leaving none of its intermediate tables and shuffle files behind."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark), settings_applied(spark, {_SHUFFLE_CLEANUP: "true"}):
+        rows = job()
+        rows.write.parquet(str(folder))
+    return Snapshot(spark.read.schema(rows.schema).parquet(str(folder)), folder, {})
