@@ -1,5 +1,6 @@
 """Joins for nullable keys and for keys with very many rows."""
 
+import math
 import threading
 import weakref
 from collections.abc import Sequence
@@ -29,24 +30,44 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
     ``rows`` is read more than once, and rows with a null key are left out.
     """
-    totals = rows.groupBy(*keys).agg(*aggregates)
-    return lookup_join(rows, totals, *keys).select(*rows.columns, *totals.columns[len(keys) :])
+    totals = Lookup(rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")), largest=F.max("_rows"))
+    joined = totals.join(rows, *keys, largest_group=totals.stored["largest"] or 0)
+    return joined.select(*rows.columns, *totals.rows.columns[len(keys) : -1])
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of ``rows``, in which a key may be hot, with a ``table`` of few rows per key.
-
-    The table is stored and measured, and broadcast if it fits the session's threshold. Otherwise every key with too
-    many rows for one task is salted, and its table rows are repeated for each salt. ``rows`` may be read twice.
-    """
-    spark, on = rows.sparkSession, list(keys)
-    stored = snapshot(table, size=F.sum(_row_bytes(table)))
-    if (stored["size"] or 0) <= broadcast_limit(spark):
-        return rows.join(F.broadcast(stored.rows), on, how)
-    hot_keys = _hot_keys(rows, on)
-    if hot_keys is None:
-        return rows.join(stored.rows, on, how)
-    return _in_one_shard(rows, hot_keys).join(_in_every_shard(stored.rows, hot_keys), [*on, "_shard"], how).drop("_shard")
+    """Join with a ``Lookup`` that is needed only once."""
+    return Lookup(table).join(rows, *keys, how=how)
+
+
+class Lookup:
+    """The one side of a many-to-one join, stored and measured once for any number of joins."""
+
+    def __init__(self, table: DataFrame, /, **metrics: Column):
+        self.stored = snapshot(table, _bytes=F.sum(_row_bytes(table)), **metrics)
+        self.rows = self.stored.rows
+
+    def join(
+        self,
+        rows: DataFrame,
+        *keys: str,
+        how: str = "inner",
+        columns: Sequence[str] = ("*",),
+        largest_group: float = math.inf,
+    ) -> DataFrame:
+        """An inner or left join of ``rows``, in which a key may be hot, with the SQL ``columns`` of the table.
+
+        The table is broadcast if it fits the session's threshold. Otherwise every key with too many rows for one
+        task is salted, and its table rows are repeated for each salt. Finding those keys takes a pass over ``rows``,
+        unless a known bound on the ``largest_group`` rules them out.
+        """
+        table, on = self.rows.selectExpr(*columns), list(keys)
+        if (self.stored["_bytes"] or 0) <= broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(table), on, how)
+        hot_keys = _hot_keys(rows, on) if largest_group > max_group_rows(rows.sparkSession) else None
+        if hot_keys is None:
+            return rows.join(table, on, how)
+        return _in_one_shard(rows, hot_keys).join(_in_every_shard(table, hot_keys), [*on, "_shard"], how).drop("_shard")
 
 
 class FanOut:
