@@ -10,6 +10,7 @@
 Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -27,9 +28,10 @@ from claimgraph.llm.corpus import hashed_blocks, id_and_text, pack_others, part_
 from claimgraph.llm.set_relations import SetJoin, prefix_lengths
 from claimgraph.llm.tasks import per_group
 from claimgraph.llm.words import BETWEEN_SPACES, extend_hash, split_words
-from claimgraph.operators.joins import lookup_join
+from claimgraph.operators.joins import Lookup, lookup_join, with_group_totals
 from claimgraph.operators.ranking import top_k_per_group
-from claimgraph.scratch import materialize, snapshot
+from claimgraph.scratch import keep_only_result, materialize, snapshot
+from claimgraph.session import max_group_rows
 
 CELL_SHINGLES = 1 << 19
 
@@ -51,34 +53,8 @@ def similarity_components(
     ratio = Fraction(str(threshold)).limit_denominator(1_000_000)
     if shingle_words < 1 or not 0 < ratio <= 1:
         raise ValueError("shingles need at least one word, and the threshold must lie above 0 and not above 1")
-    sets = snapshot(_ordered_sets(id_and_text(docs).where("doc_id IS NOT NULL"), shingle_words, ratio))
-    classes = materialize(
-        sets.rows.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-        .where("fingerprint IS NOT NULL")
-    )
-    distinct_sets = sets.rows.drop("fingerprint").withColumnRenamed("doc_id", "node").join(classes, "node")
-    forests = materialize(
-        _tiles(distinct_sets, cell_shingles)
-        .groupBy("low_cell", "high_cell")
-        .applyInArrow(per_group(_join_tile, threshold=ratio), "node bigint, root bigint, links bigint")
-    )
-
-    leaders = component_leaders(Neighborhoods(forests.selectExpr("root AS src", "node AS dst")))
-    components = lookup_join(leaders, leaders.groupBy("leader").agg(F.min("node").alias("first")), "leader")
-    links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    per_class = classes.join(components.drop("leader"), "node", "left").join(links, "node", "left")
-    members = lookup_join(sets.rows.select("doc_id", "n_shingles", "fingerprint"), per_class, "fingerprint", how="left")
-    result = materialize(
-        members.selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(first, node, doc_id) AS component_id",
-            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
-        )
-    )
-    sets.folder.remove()
-    return result
+    identified = id_and_text(docs).where("doc_id IS NOT NULL")
+    return keep_only_result(docs.sparkSession, partial(_join, identified, shingle_words, ratio, cell_shingles)).rows
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -90,6 +66,27 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     return unpack_others(kept.drop("rank").unionByName(rows.where("doc_id IS NULL")), docs.columns)
 
 
+def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, cell_shingles: int) -> DataFrame:
+    sets = materialize(_ordered_sets(docs, shingle_words, threshold))
+    candidates = sets.where("fingerprint IS NOT NULL")
+    contents = (F.any_value(name).alias(name) for name in ("n_shingles", "prefix", "shared"))
+    classes = snapshot(
+        candidates.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *contents),
+        largest=F.max("copies"),
+    )
+    forests = (
+        _tiles(classes.rows, cell_shingles)
+        .groupBy("low_cell", "high_cell")
+        .applyInArrow(per_group(_join_tile, threshold=threshold), "node bigint, root bigint, links bigint")
+    )
+    per_class = classes.rows.join(_components(forests), "node", "left").selectExpr(
+        "fingerprint", "coalesce(first, node) AS component_id", "coalesce(links, 0) + copies - 1 AS n_links"
+    )
+    members = candidates.select("fingerprint", "doc_id", "n_shingles")
+    linked = Lookup(per_class).join(members, "fingerprint", largest_group=classes["largest"] or 0).drop("fingerprint")
+    return linked.union(sets.where("fingerprint IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+
+
 class _BlockShingles:
     """A block's distinct ``shingles`` in ascending order, and each (document, shingle) as ``owners`` and ``places``."""
 
@@ -193,28 +190,27 @@ def _order_sets(block: pa.Table, answers: pa.Table, *, shingle_words: int, thres
 def _tiles(sets: DataFrame, cell_shingles: int) -> DataFrame:
     """Each set once for every cell, its own included, in which another set has one of its prefix shingles."""
     weight = (F.col("n_shingles") + _SET_OVERHEAD_SHINGLES).alias("weight")
-    postings = materialize(sets.select("node", weight, F.explode("prefix").alias("shingle")))
-    lists = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("length"))
-    met = materialize(lookup_join(postings, lists.where("length > 1").drop("length"), "shingle"))
+    postings = sets.select("node", weight, F.explode("prefix").alias("shingle"))
+    listed = with_group_totals(postings, ["shingle"], F.min("node").alias("first"), F.count("*").alias("length"))
 
     # Near copies mostly agree on the smallest set that they share a list with, and so land in one cell.
-    anchored = snapshot(met.groupBy("node", "weight").agg(F.min("first").alias("anchor")), total=F.sum("weight"))
-    shares = anchored.rows.groupBy("anchor").agg(F.ceil(F.sum("weight") * 4 / cell_shingles).alias("shares"))
-    share = F.pmod(F.xxhash64("node"), "shares")
-    cell = F.pmod(F.xxhash64("anchor", share), part_count(sets, 2 * (anchored["total"] or 0), cell_shingles))
-    cells = materialize(lookup_join(anchored.rows, shares, "anchor").select("node", cell.alias("cell")))
-
-    placed = materialize(met.join(cells, "node").select("shingle", "node", "cell"))
-    visited = placed.groupBy("shingle").agg(F.sort_array(F.collect_set("cell")).alias("visited"))
+    anchors = listed.where("length > 1").groupBy("node", "weight").agg(
+        F.min("first").alias("anchor"), F.collect_list("shingle").alias("lists")
+    )
+    anchored = snapshot(anchors, total=F.sum("weight"))
+    shares = F.ceil(F.sum("weight") * 2 / cell_shingles).alias("shares")
+    cells = part_count(sets, 2 * (anchored["total"] or 0), cell_shingles)
+    cell = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "shares")), cells).alias("cell")
+    placed = with_group_totals(anchored.rows, ["anchor"], shares).select("node", cell, F.explode("lists").alias("shingle"))
+
     visits = (
-        lookup_join(placed, visited, "shingle")
-        .select("node", "cell", "visited")
-        .distinct()
-        .select("node", "cell", F.explode("visited").alias("other"))
-        .distinct()
+        with_group_totals(placed, ["shingle"], F.sort_array(F.collect_set("cell")).alias("visited"))
+        .groupBy("node")
+        .agg(F.min("cell").alias("cell"), F.array_distinct(F.flatten(F.collect_set("visited"))).alias("visited"))
     )
     low, high = F.least("cell", "other").alias("low_cell"), F.greatest("cell", "other").alias("high_cell")
-    return sets.join(visits, "node").select(low, high, "cell", "node", "n_shingles", "copies", "shared")
+    visitors = sets.join(visits, "node").withColumn("other", F.explode("visited"))
+    return visitors.select(low, high, "cell", "node", "n_shingles", "copies", "shared")
 
 
 def _join_tile(tile: pa.Table, *, threshold: Fraction) -> pa.Table:
@@ -231,3 +227,37 @@ def _join_tile(tile: pa.Table, *, threshold: Fraction) -> pa.Table:
             is_merged[roots[partners]] = is_merged[roots[row]] = True
             roots[is_merged[roots]] = is_merged.argmax()
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``links`` and the ``first`` node of its component.
+
+    All that is left to connect are the roots of trees that have a node in common, a far smaller graph.
+    """
+    per_node = forests.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+    nodes = snapshot(per_node.withColumn("root", F.array_min("roots")), ties=F.sum(F.size("roots") - 1))
+    ties = nodes.rows.selectExpr("root AS src", "explode(roots) AS dst").where("src != dst")
+    if (nodes["ties"] or 0) <= max_group_rows(forests.sparkSession):
+        firsts = ties.repartition(1).mapInArrow(_first_of_each_component, "root bigint, first bigint")
+    else:
+        leaders = component_leaders(Neighborhoods(ties)).toDF("root", "leader")
+        firsts = with_group_totals(leaders, ["leader"], F.min("root").alias("first")).drop("leader")
+    joined = lookup_join(nodes.rows.drop("roots"), firsts, "root", how="left")
+    return joined.selectExpr("node", "links", "coalesce(first, root) AS first")
+
+
+def _first_of_each_component(ties: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find, for ties that are known to fit one task."""
+    parents: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for batch in ties:
+        for tie in batch.to_pylist():
+            first, other = sorted(map(find, tie.values()))
+            parents[other] = first
+    if parents:
+        yield pa.record_batch({"root": list(parents), "first": list(map(find, parents))})
