@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 All but the last return documents with their columns unchanged, and ``n_chars`` brought up to date.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from claimgraph.llm.personal_data import redact_personal_data
 from claimgraph.llm.quality import keep_quality, train_quality_model
 from claimgraph.llm.queries import MULTILINGUAL_RANKS, QUALITY_THRESHOLD
 from claimgraph.llm.tables import read_corpus_table, tokenizer_file
-from claimgraph.scratch import snapshot
+from claimgraph.scratch import keep_only_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each one's result is stored in the shared folder and read back."""
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        superseded, stored = stored, snapshot(stage(spark, docs, sf_dir))
+        superseded, stored = stored, keep_only_result(spark, partial(stage, spark, docs, sf_dir))
         docs = stored.rows
         if superseded:
             superseded.folder.remove()
