@@ -6,7 +6,6 @@ averages their changes after every epoch (iterative parameter mixing, McDonald e
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -132,14 +131,12 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = snapshot(
-        id_and_text(docs).join(F.broadcast(targets), "doc_id").withColumn("shard", F.pmod(F.hash("doc_id"), shards))
-    )
+    labelled = id_and_text(docs, F.xxhash64("text").alias("digest")).join(F.broadcast(targets), "doc_id")
+    examples = snapshot(labelled)
+    sharded = examples.rows.repartitionById(shards, F.pmod(F.hash("doc_id"), shards))
     state = np.zeros((2, 1 << features.bits))
     for epoch in range(epochs):
-        shuffled = examples.rows.repartition(shards * shards, "shard").sortWithinPartitions(
-            "shard", F.xxhash64(F.lit(epoch), "doc_id", "text")
-        )
+        shuffled = sharded.sortWithinPartitions(F.xxhash64(F.lit(epoch), "doc_id", "digest"))
         state = _mixed_epoch(shuffled, state, features, optimizer, shards)
     examples.folder.remove()
     return QualityModel(features, optimizer.weights(*state).astype(np.float32))
@@ -177,13 +174,12 @@ def _mixed_epoch(
     shared = broadcast(examples, state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shard in groupby(_split_by_shard(batches), key=lambda batch: batch["shard"][0].as_py()):
-            own = shared.value.copy()
-            for batch in sized_batches(shard, "text", _BATCH_BYTES):
-                optimizer.learn(own, features.sparse_rows(batch["text"]), np.asarray(batch["target"]))
-            own -= shared.value
-            moved = np.flatnonzero(own[1])
-            yield pa.record_batch({"feature": moved, "z": own[0, moved], "n": own[1, moved]})
+        own = shared.value.copy()
+        for batch in sized_batches(batches, "text", _BATCH_BYTES):
+            optimizer.learn(own, features.sparse_rows(batch["text"]), np.asarray(batch["target"]))
+        own -= shared.value
+        moved = np.flatnonzero(own[1])
+        yield pa.record_batch({"feature": moved, "z": own[0, moved], "n": own[1, moved]})
 
     changes = examples.mapInArrow(learn, "feature bigint, z double, n double")
     total = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
@@ -193,11 +189,5 @@ def _mixed_epoch(
     return mixed
 
 
-def _split_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts, sizes = np.unique(batch["shard"], return_index=True, return_counts=True)
-        yield from map(batch.slice, firsts, sizes)
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
