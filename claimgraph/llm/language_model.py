@@ -22,7 +22,8 @@ from claimgraph.llm.corpus import hashed_blocks, id_and_text
 from claimgraph.llm.hmm import HiddenMarkovModel
 from claimgraph.llm.tasks import broadcast
 from claimgraph.llm.words import BETWEEN_SPACES, split_words
-from claimgraph.scratch import snapshot
+from claimgraph.operators.joins import Lookup
+from claimgraph.scratch import keep_only_result, materialize
 
 _BLOCK_BYTES, _BATCH_BYTES = 12 << 20, 1 << 20
 _SYMBOL = np.dtype("<u2")
@@ -54,25 +55,29 @@ def score_with_hmm(
     if frequent_symbols + _FIRST_FREQUENT > np.iinfo(_SYMBOL).max:
         raise ValueError("too many frequent symbols to number them in 16 bits")
     rows = id_and_text(docs, held_out.eqNullSafe(True).alias("held_out"))
-    blocks = hashed_blocks(rows, _BLOCK_BYTES).rows.groupBy("block")
-    block_words = snapshot(blocks.applyInArrow(_count_words, "block int, word binary, count bigint"))
-    vocabulary = snapshot(
-        block_words.rows.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")),
-        tokens=F.coalesce(F.sum("count"), F.lit(0)),
+    job = partial(_train_and_score, rows, states, iterations, frequent_symbols, seed)
+    return keep_only_result(docs.sparkSession, job).rows
+
+
+def _train_and_score(docs: DataFrame, states: int, iterations: int, frequent_symbols: int, seed: int) -> DataFrame:
+    rows, block_count = hashed_blocks(docs, _BLOCK_BYTES)
+    blocks = rows.groupBy("block")
+    block_words = materialize(blocks.applyInArrow(_count_words, "block int, word binary, count bigint"))
+    vocabulary = Lookup(
+        block_words.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")), tokens=F.sum("count")
     )
-    frequent, masses, types = _symbol_table(vocabulary.rows, vocabulary["tokens"] / frequent_symbols)
+    train_tokens = vocabulary.stored["tokens"] or 0
+    frequent, masses, types = _symbol_table(vocabulary.rows, train_tokens / frequent_symbols)
 
     # A word appears once per block here, however frequent it is.
-    counts = block_words.rows.drop("count").join(vocabulary.rows.hint("shuffle_hash"), "word").groupBy("block")
-    shared = broadcast(docs, frequent)
-    coded = snapshot(blocks.cogroup(counts).applyInArrow(partial(_code_texts, frequent=shared), _CODED_SCHEMA)).rows
-    block_words.folder.remove()
-    vocabulary.folder.remove()
+    counts = vocabulary.join(block_words.drop("count"), "word", largest_group=block_count).groupBy("block")
+    code = partial(_code_texts, frequent=broadcast(docs, frequent))
+    coded = materialize(blocks.cogroup(counts).applyInArrow(code, _CODED_SCHEMA))
 
     model = _random_model(masses, states, seed)
     for _ in range(iterations):
         model = _reestimated(_corpus_expectations(coded.where("NOT held_out"), model), types)
-    scored = _scores(coded, model, masses).withColumn("train_tokens", F.lit(vocabulary["tokens"]).cast("bigint"))
+    scored = _scores(coded, model, masses).withColumn("train_tokens", F.lit(train_tokens).cast("bigint"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
