@@ -30,7 +30,8 @@ Ranks = dict[bytes, int]
 Tokens = tuple[int, ...]
 
 _BATCH_BYTES = 4 << 20
-_REMEMBERED_RESULTS, _REMEMBERED_BYTES = 1 << 17, 16
+_SHORT_BYTES = 16
+_REMEMBERED_RESULTS, _REMEMBERED_LONG_RESULTS = 1 << 17, 16
 _DECODED_LEAF_IDS = 2048
 
 
@@ -47,6 +48,8 @@ class TreeEncoder:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._short_tree = lru_cache(_REMEMBERED_RESULTS)(self._tree)
+        # A long run of one pattern has only a few different halves on each level.
+        self._long_tree = lru_cache(_REMEMBERED_LONG_RESULTS)(self._tree)
         self._pair = lru_cache(_REMEMBERED_RESULTS)(self._reencode)
 
     def encode(self, piece: bytes) -> Tokens:
@@ -75,7 +78,7 @@ class TreeEncoder:
         if len(data) <= 1:
             return (self._ranks[data],) if data else ()
         middle = len(data) // 2
-        half = self._short_tree if middle <= _REMEMBERED_BYTES else self._tree
+        half = self._short_tree if middle <= _SHORT_BYTES else self._long_tree
         return self.join(half(data[:middle]), half(data[middle:]))
 
     def _reencode(self, *window: int) -> Tokens:
@@ -145,7 +148,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
 
 
 def with_decoded(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add the bytes that each row's ``ids`` stand for, as ``decoded``. Null ids are empty; an unknown id is an error."""
+    """Add the ``decoded`` bytes of each row's ``ids``. Null ids are empty, and an unknown id is an error."""
     shared = broadcast(encoded, ranks)
 
     @F.arrow_udf("binary")
