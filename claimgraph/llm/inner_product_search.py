@@ -58,7 +58,8 @@ def top_inner_products(
         return sides[0].cogroup(sides[1]).applyInArrow(partial(_search_shard, k=k), schema)
 
     first = materialize(search(asked.rows.withColumn("floor", F.lit(None).cast("bigint")), is_first))
-    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth_score = F.when(F.count("*") == k, F.min("score"))
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
     found = first.union(search(asked.rows.join(floors, "vec_id", "left"), ~is_first))
     ranked = top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -28,7 +28,7 @@ SENTENCES = {
     "MitNotice": "the above copyright notice and this permission notice shall be included in all copies",
     "MitAsIs": "the software is provided as is without warranty of any kind",
     "IscName": f"{_UNDER} isc",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "IscNotice": "provided that the above copyright notice and this permission notice appear in all copies",
     "Bsd2Name": f"{_UNDER} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "Bsd3Name": f"{_UNDER} (?:bsd 3 clause|3 clause bsd|new bsd)",

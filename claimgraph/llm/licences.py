@@ -96,7 +96,9 @@ def _matched_licences(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
         return F.when(F.regexp_like(state.unused, rule.pattern), matched).otherwise(state)
 
     nothing = F.array().cast("array<string>")
-    ordered = F.array(*(F.struct(F.lit(r.licence).alias("licence"), F.lit(_pattern(r)).alias("pattern")) for r in rules))
+    ordered = F.array(
+        *(F.struct(F.lit(rule.licence).alias("licence"), F.lit(_pattern(rule)).alias("pattern")) for rule in rules)
+    )
     start = F.struct(F.concat(F.lit(" "), F.array_join(sentence_ids, " ")).alias("unused"), nothing.alias("found"))
     found = F.aggregate(ordered, start, apply, lambda state: F.sort_array(F.array_distinct(state.found)))
     return F.when(F.size(sentence_ids) > 0, found).otherwise(nothing)

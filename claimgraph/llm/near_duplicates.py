@@ -201,7 +201,8 @@ def _tiles(sets: DataFrame, cell_shingles: int) -> DataFrame:
     shares = F.ceil(F.sum("weight") * 2 / cell_shingles).alias("shares")
     cells = part_count(sets, 2 * (anchored["total"] or 0), cell_shingles)
     cell = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "shares")), cells).alias("cell")
-    placed = with_group_totals(anchored.rows, ["anchor"], shares).select("node", cell, F.explode("lists").alias("shingle"))
+    divided = with_group_totals(anchored.rows, ["anchor"], shares)
+    placed = divided.select("node", cell, F.explode("lists").alias("shingle"))
 
     visits = (
         with_group_totals(placed, ["shingle"], F.sort_array(F.collect_set("cell")).alias("visited"))

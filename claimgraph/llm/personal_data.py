@@ -78,15 +78,17 @@ class Bootstrap:
     min_instances: int = 3
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """One ``doc_id`` and its ``spans`` per row: ``kind``, code points ``start`` to ``end``, ``is_base``, ``confidence``.
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """Each row's ``doc_id`` and ``spans``: ``kind``, code points ``start`` to ``end``, ``is_base``, ``confidence``.
 
     Base spans are the valid ones among each seed kind's leftmost non-overlapping matches. The others are all mentions
     of discovered identifiers, and of those in ``seeds`` (instance, kind), that overlap no base span. Spans are ordered
     by kind, as in ``SEED_KINDS``, then by start. A null or empty text has none. Null ids and repeated rows get their
     own results.
     """
-    order = F.coalesce(F.nullif(F.array_position(F.lit(list(SEED_KINDS)), F.col("kind")), F.lit(0)), F.lit(99))
+    order = F.array_position(F.array_append(F.lit(list(SEED_KINDS)), F.col("kind")), F.col("kind"))
     span = F.struct("kind", "start", "end", "is_base", "confidence").alias("span")
     found = _spans(docs, seeds, bootstrap).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(order, span)))["span"].alias("spans")
@@ -257,8 +259,7 @@ def _spread_confidence(seeds: DataFrame, graph: DataFrame, bootstrap: Bootstrap)
         reached = (
             lookup_join(stored.rows, trusted, "side", "phrase")
             .groupBy("instance", "kind")
-            .agg(*(F.max(F.when(F.col("side") == side, F.col("confidence"))).alias(side) for side in ("before", "after")))
-            .fillna(0.0)
+            .agg(*(F.expr(f"max(if(side = '{side}', confidence, 0)) AS {side}") for side in ("before", "after")))
             .select("instance", "kind", (1 - (1 - F.col("before")) * (1 - F.col("after"))).alias("confidence"))
         )
         best = seeds.union(reached).groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))

@@ -52,4 +52,6 @@ def odd_rows():
 
 
 def stored_rows(data_dir, table="documents", columns=("doc_id", "text")):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]

@@ -29,7 +29,10 @@ def library_ids(ranks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.lists(st.text("ab", max_size=30), min_size=3, max_size=3))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
+    st.lists(st.text("ab", max_size=30), min_size=3, max_size=3),
+)
 def test_joining_is_associative_and_equals_sequential_merging(merges, parts):
     ranks = {token: rank for rank, token in enumerate([b"a", b"b", *map(str.encode, merges)])}
 
@@ -47,13 +50,17 @@ def test_joining_is_associative_and_equals_sequential_merging(merges, parts):
 @settings(deadline=None, max_examples=500)
 @given(texts=st.lists(st.text(TRICKY, max_size=12), max_size=4))
 def test_chunks_never_cut_a_match(library_ids, texts):
-    ids, offsets = ChunkEncoder(lambda chunks: [library_ids(chunk.decode()) for chunk in chunks])(pa.array(texts, pa.string()))
+    ids, offsets = ChunkEncoder(
+        lambda chunks: [library_ids(chunk.decode()) for chunk in chunks]
+    )(pa.array(texts, pa.string()))
     assert [ids[start:end].tobytes() for start, end in zip(offsets, offsets[1:])] == list(map(library_ids, texts))
 
 
 def test_odd_rows_encode_as_the_library_does_and_decode_again(spark, ranks, library_ids):
     generator = random.Random(0)
-    rows = odd_rows() + [(20, "".join(generator.choices(TRICKY, k=20_000))), (21, "".join(generator.choices("ethan", k=9000)))]
+    rows = odd_rows() + [
+        (20, "".join(generator.choices(TRICKY, k=20_000))), (21, "".join(generator.choices("ethan", k=9000)))
+    ]
     expected = [(doc_id, len(ids := library_ids(text)) // 4, ids, (text or "").encode()) for doc_id, text in rows]
     assert with_decoded(encode_texts(documents(spark, rows), ranks), ranks).collect() == expected
     assert with_decoded(encode_texts(documents(spark, []), ranks), ranks).collect() == []

@@ -41,12 +41,16 @@ def test_findings_equal_a_plain_scan(spark, sizes):
     items += [(20, "ONE"), (21, None), (22, "?!"), (None, "漢字 🙂🙂"), (23, "ab, cd: ab"), (23, "no id"), (24, "one one")]
     rows = odd_rows() + [(50 + n, "é… " + prose(100 + n, 60, vocabulary=4).title()) for n in range(30)]
     found = find_benchmark_overlap(documents(spark, rows), spark.createDataFrame(items * 2, ITEMS), window=4, **sizes)
-    for (doc_id, text), row in zip(sorted(rows, key=repr), sorted(found.collect(), key=lambda row: f"{row.doc_id},"), strict=True):
+    for (doc_id, text), row in zip(
+        sorted(rows, key=repr), sorted(found.collect(), key=lambda row: f"{row.doc_id},"), strict=True
+    ):
         words, hit, item_ids = scan(text, items, 4)
         assert row[:4] == (doc_id, len(words), len(hit), item_ids)
         assert [place for span in row.spans for place in range(span.first_word, span.end_word)] == sorted(hit)
         assert all(span.end_word not in hit for span in row.spans)
-        assert all(words_of(text[span.start : span.end], WORD) == words[span.first_word : span.end_word] for span in row.spans)
+        assert all(
+            words_of(text[span.start : span.end], WORD) == words[span.first_word : span.end_word] for span in row.spans
+        )
 
 
 def test_passages_are_cut_and_clean_rows_stay(spark):

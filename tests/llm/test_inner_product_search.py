@@ -12,7 +12,9 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), key) for key, vector in candidates if key != query_id)
+        scored = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), key) for key, vector in candidates if key != query_id
+        )
         yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(scored[:k], 1))
 
 
@@ -47,4 +49,6 @@ def test_bounds_prune_clusters_and_a_shared_floor_prunes_more():
 def test_quantising_rounds_down_and_refuses_unusable_vectors(spark):
     vectors = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     table = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
-    assert [row[0] for row in table.select(quantised(F.col("embedding"), 256)).collect()] == [[128, -1], [], *[None] * 5]
+    assert [
+        row[0] for row in table.select(quantised(F.col("embedding"), 256)).collect()
+    ] == [[128, -1], [], *[None] * 5]

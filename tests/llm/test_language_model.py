@@ -40,8 +40,12 @@ def test_counts_are_exact_and_one_state_is_the_unigram_model(spark):
     expected = []
     for doc_id, held_out, text in tokens:
         base = math.fsum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in text)
-        expected.append((doc_id, held_out, len(text), sum(token in counts for token in text), counts.total(), base, base))
-    scored = score_with_hmm(documents(spark, rows), F.col("doc_id") % 4 == 1, states=1, iterations=1, frequent_symbols=20_000)
+        expected.append(
+            (doc_id, held_out, len(text), sum(token in counts for token in text), counts.total(), base, base)
+        )
+    scored = score_with_hmm(
+        documents(spark, rows), F.col("doc_id") % 4 == 1, states=1, iterations=1, frequent_symbols=20_000
+    )
     assert_same_rows(scored, expected)
 
 
@@ -53,4 +57,6 @@ def test_latent_states_predict_held_out_text_better_than_unigrams(spark, sample_
 
 def test_nothing_to_learn_from(spark):
     assert score_with_hmm(documents(spark, []), F.lit(False), iterations=1).collect() == []
-    assert_same_rows(score_with_hmm(documents(spark, [(1, "a b")]), F.lit(True), iterations=1), [(1, True, 3, 0, 0, 0.0, 0.0)])
+    assert_same_rows(
+        score_with_hmm(documents(spark, [(1, "a b")]), F.lit(True), iterations=1), [(1, True, 3, 0, 0, 0.0, 0.0)]
+    )

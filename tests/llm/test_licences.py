@@ -40,11 +40,19 @@ NOTICES = [
     (GPL_2_OR_LATER, ["GPL-2.0-or-later"], "copyleft"),
     ("Released under the GPLv3+.", ["GPL-3.0-or-later"], "copyleft"),
     ("// SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1-only"], "copyleft"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If", ["MPL-2.0"], "copyleft"),
+    (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If",
+        ["MPL-2.0"],
+        "copyleft",
+    ),
     ("LICENCED UNDER A CREATIVE COMMONS ATTRIBUTION-SHAREALIKE 3.0 LICENCE", ["CC-BY-SA-3.0"], "copyleft"),
     ("Available under CC BY-NC-SA 4.0. Released under the MIT License.", ["CC-BY-NC-SA-4.0", "MIT"], "restricted"),
     ("Copyright 2021 Example Org. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
-    (f"All rights reserved. {prose(1, 9)}. Released under the MIT License.", ["All-Rights-Reserved", "MIT"], "proprietary"),
+    (
+        f"All rights reserved. {prose(1, 9)}. Released under the MIT License.",
+        ["All-Rights-Reserved", "MIT"],
+        "proprietary",
+    ),
     ("This work is dedicated to the public domain.", ["Public-Domain"], "public-domain"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("She studied at MIT and met an Apache elder.", [], "none"),

@@ -13,12 +13,18 @@ from tests.llm.corpora import documents, odd_rows, prose, words_of
 
 
 def links_of(sets, threshold):
-    return [(a, b) for a, b in combinations(sets, 2) if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    return [
+        (a, b)
+        for a, b in combinations(sets, 2) if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
 
 
 def brute_force(rows, width, threshold):
     words = {doc_id: words_of(text) for doc_id, text in rows if doc_id is not None}
-    sets = {key: {tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for key, text in words.items()}
+    sets = {
+        key: {tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))}
+        for key, text in words.items()
+    }
     links, component = links_of(sets, threshold), {key: key for key in sets}
     for a, b in links:
         merged = {component[a], component[b]}
@@ -28,12 +34,21 @@ def brute_force(rows, width, threshold):
 
 def joined(sets, threshold):
     sizes = np.array([len(elements) for elements in sets])
-    join = SetJoin(np.concatenate([sorted(elements) for elements in sets]), offsets_of(sizes), sizes, np.arange(len(sets)), threshold)
+    join = SetJoin(
+        np.concatenate([sorted(elements) for elements in sets]),
+        offsets_of(sizes),
+        sizes,
+        np.arange(len(sets)),
+        threshold,
+    )
     return join, sorted((min(row, other), max(row, other)) for row, partners in join.answers() for other in partners)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sets(st.integers(0, 24), max_size=7), min_size=1, max_size=25), st.fractions(Fraction(1, 10), 1, max_denominator=10))
+@given(
+    st.lists(st.sets(st.integers(0, 24), max_size=7), min_size=1, max_size=25),
+    st.fractions(Fraction(1, 10), 1, max_denominator=10),
+)
 def test_a_tile_reports_every_link_once(changes, threshold):
     sets = [set(range(4, 20)) ^ change for change in changes] + [change for change in changes if change]
     assert joined(sets, threshold)[1] == links_of(dict(enumerate(sets)), threshold)
@@ -54,7 +69,9 @@ def drifting_copies(seed, count):
 
 
 def test_equals_brute_force_when_groups_span_many_cells(spark, any_size):
-    texts = [*drifting_copies(1, 90), *drifting_copies(2, 20), *[prose(1, 70).upper()] * 40, "a b", "A  b", "b a", "a b c"]
+    texts = [
+        *drifting_copies(1, 90), *drifting_copies(2, 20), *[prose(1, 70).upper()] * 40, "a b", "A  b", "b a", "a b c"
+    ]
     texts += [f"{prose(3, 100)} {prose(n, n % 12)}" for n in range(10, 40)] + [prose(5, 11), prose(5, 12), prose(5, 10)]
     rows = odd_rows() + list(zip(random.Random(0).sample(range(20, 999), len(texts)), texts))
     found = similarity_components(documents(spark, rows), shingle_words=3, threshold=0.9, cell_shingles=4000)
@@ -62,7 +79,16 @@ def test_equals_brute_force_when_groups_span_many_cells(spark, any_size):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, prose(1, 100)), (2, prose(1, 99)), (2, prose(1, 99)), (3, prose(1, 60)), (3, "zz"), (4, None), (6, ""), (None, "x")]
+    rows = [
+        (5, prose(1, 100)),
+        (2, prose(1, 99)),
+        (2, prose(1, 99)),
+        (3, prose(1, 60)),
+        (3, "zz"),
+        (4, None),
+        (6, ""),
+        (None, "x"),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

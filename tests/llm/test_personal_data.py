@@ -57,7 +57,9 @@ def test_patterns_discover_identifiers_that_then_teach_new_patterns(spark, any_s
     texts = [f"{prose(n, 5)} {text} {prose(-n - 1000, 5)}" for n, text in enumerate(texts)]
     seeds = spark.createDataFrame([(f"B-100{n}", "badge") for n in range(4)], "instance string, kind string")
     found = find_personal_data(documents(spark, enumerate(texts)), seeds, Bootstrap(iterations=2)).collect()
-    added = [(span.kind, texts[row.doc_id][span.start : span.end]) for row in found for span in row.spans if not span.is_base]
+    added = [
+        (span.kind, texts[row.doc_id][span.start : span.end]) for row in found for span in row.spans if not span.is_base
+    ]
     expected = [("phone", number) for number in [*local, "555-0199"] * 2] + [("badge", f"B-100{n}") for n in range(5)]
     assert sorted(added) == sorted(expected)
 

@@ -20,11 +20,18 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark
     clean = {100 + n: prose(n, 120) for n in range(60)}
     junk = {200 + n: prose(n, 40).upper().replace(" ", "!! ") for n in range(20)}
     # The address is made up.
-    cases = {300: clean[100], 301: clean[101] + " bcd", 302: f"{prose(70, 50)} {prose(71, 15)}", 303: f"{prose(72, 90)} a@b.example"}
+    cases = {
+        300: clean[100],
+        301: clean[101] + " bcd",
+        302: f"{prose(70, 50)} {prose(71, 15)}",
+        303: f"{prose(72, 90)} a@b.example",
+    }
     labels = [(doc_id, int(doc_id in clean)) for doc_id in clean | junk if doc_id % 4]
     docs = write_corpus(spark, tmp_path, (clean | junk | cases).items(), labels, [(1, prose(71, 15))])
     cut = {302: f"{prose(70, 50)} [REMOVED]"}
-    outcomes = [cases, {302: cases[302], 303: cases[303]}, cut | {303: cases[303]}, cut | {303: f"{prose(72, 90)} <EMAIL>"}]
+    outcomes = [
+        cases, {302: cases[302], 303: cases[303]}, cut | {303: cases[303]}, cut | {303: f"{prose(72, 90)} <EMAIL>"}
+    ]
 
     for (name, stage), outcome in zip(corpus_pipeline.STAGES[:-1], outcomes, strict=True):
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
@@ -35,7 +42,9 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark
 
     decoder = TreeDecoder(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
-    assert {row.doc_id: decoder.decode(np.frombuffer(row.ids, "<u4")).decode() for row in encoded} == clean | outcomes[-1]
+    assert {
+        row.doc_id: decoder.decode(np.frombuffer(row.ids, "<u4")).decode() for row in encoded
+    } == clean | outcomes[-1]
 
 
 @pytest.mark.parametrize("rows, kept", [(odd_rows(), [0, 1, 2, 3, 5, 6, 7, 8, None]), ([], [])], ids=["odd", "empty"])

@@ -28,7 +28,10 @@ def test_one_example_at_a_time_is_the_published_update():
     examples = [({0: 1.0, 1: 0.5}, 1), ({0: 1.0, 2: 2.0}, 0), ({1: 1.0, 2: 0.25}, 1)]
     z, n = [0.0] * 3, [0.0] * 3
     for inputs, label in examples:
-        w = {i: 0 if abs(z[i]) <= 0.01 else -(z[i] - np.sign(z[i]) * 0.01) / ((1 + n[i] ** 0.5) / 0.5 + 0.1) for i in inputs}
+        w = {
+            i: 0 if abs(z[i]) <= 0.01 else -(z[i] - np.sign(z[i]) * 0.01) / ((1 + n[i] ** 0.5) / 0.5 + 0.1)
+            for i in inputs
+        }
         error = 1 / (1 + np.exp(-sum(w[i] * x for i, x in inputs.items()))) - label
         for i, x in inputs.items():
             z[i] += error * x - ((n[i] + (error * x) ** 2) ** 0.5 - n[i] ** 0.5) / 0.5 * w[i]

@@ -18,13 +18,23 @@ from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 @given(st.integers(0, 6000), st.sampled_from([1, 2, 300, MAX_VOCABULARY]), st.floats(0, 1), st.integers(0, 99))
 def test_any_block_decodes_to_its_ids(count, vocabulary, noise, seed):
     generator = np.random.default_rng(seed)
-    ids = np.where(generator.random(count) < noise, generator.integers(vocabulary, size=count), np.arange(count) % 7 % vocabulary)
+    ids = np.where(
+        generator.random(count) < noise, generator.integers(vocabulary, size=count), np.arange(count) % 7 % vocabulary
+    )
     assert (decompress(compress(ids, vocabulary), count, vocabulary) == ids).all()
 
 
 @pytest.mark.parametrize(
     "period",
-    [range(256), [token for first in range(16) for second in range(16, 32) for token in (first, second, 32 + (first + second) % 16)]],
+    [
+        range(256),
+        [
+            token
+            for first in range(16)
+            for second in range(16, 32)
+            for token in (first, second, 32 + (first + second) % 16)
+        ],
+    ],
     ids=["order 1", "order 2"],
 )
 def test_contexts_compress_what_frequencies_cannot(period):
