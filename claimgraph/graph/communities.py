@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimgraph.functions.money import sum_totals
 from claimgraph.graph.network import Neighborhoods, ReferralNetwork
 from claimgraph.operators.iteration import iterate
+from claimgraph.operators.joins import Lookup
 from claimgraph.scratch import materialize
 
 
@@ -30,14 +31,13 @@ def label_communities(network: ReferralNetwork) -> DataFrame:
 
 def money_flows(links: DataFrame, communities: DataFrame) -> DataFrame:
     """Per community, its members and the referred money that stays inside it, leaves it and enters it."""
-    crossings = (
-        links.join(communities.toDF("from_npi", "origin"), "from_npi")
-        .join(communities.toDF("to_npi", "destination"), "to_npi")
-        .selectExpr(
-            """stack(2, origin, if(origin = destination, 'internal', 'outgoing'),
-                        destination, if(origin = destination, NULL, 'incoming')) AS (community, kind)""",
-            "paid",
-        )
+    membership = Lookup(communities)
+    for npi, community in (("from_npi", "origin"), ("to_npi", "destination")):
+        links = membership.join(links, npi, columns=[f"npi AS {npi}", f"community AS {community}"])
+    crossings = links.selectExpr(
+        """stack(2, origin, if(origin = destination, 'internal', 'outgoing'),
+                    destination, if(origin = destination, NULL, 'incoming')) AS (community, kind)""",
+        "paid",
     )
     members = communities.selectExpr("community", "'member' AS kind", "NULL AS paid")
     flows = (

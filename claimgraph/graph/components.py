@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from claimgraph.graph.network import Neighborhoods, ReferralNetwork
 from claimgraph.operators.iteration import iterate
-from claimgraph.operators.joins import FanOut, with_group_totals
-from claimgraph.scratch import materialize, snapshot
+from claimgraph.operators.joins import FanOut, Lookup, lookup_join, with_group_totals
+from claimgraph.scratch import materialize
 from claimgraph.session import max_group_rows
 
 _HOPS_PER_PASS = 4
@@ -50,7 +50,7 @@ def follow_leaders(levels: list[DataFrame]) -> DataFrame:
     """Compose successive ``node`` to ``leader`` tables, smallest first. A leader absent from the next table stays."""
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("leader", "final_leader"), "leader", "left")
+        joined = lookup_join(earlier, later.toDF("leader", "final_leader"), "leader", how="left")
         return joined.select("node", F.coalesce("final_leader", "leader").alias("leader"))
 
     return materialize(reduce(follow, reversed(levels)))
@@ -74,12 +74,11 @@ def strong_components(network: ReferralNetwork) -> DataFrame:
     while True:
         best = _best_ranks(links)
         found.append(best.where("upstream = downstream").select("node", "upstream"))
-        undecided, region = best.where("upstream != downstream"), ["upstream", "downstream"]
-        inside = materialize(
-            links.join(undecided.toDF("src", *region), "src").join(undecided.toDF("dst", *region), ["dst", *region])
-        )
-        sizes = snapshot(inside.groupBy(region).count(), largest=F.max("count"), total=F.sum("count"))
-        sized = inside.join(sizes.rows, region)
+        undecided, region = Lookup(best.where("upstream != downstream")), ["upstream", "downstream"]
+        leaving = undecided.join(links, "src", columns=["node AS src", *region])
+        inside = materialize(undecided.join(leaving, "dst", *region, columns=["node AS dst", *region]))
+        regions = Lookup(inside.groupBy(region).count(), largest=F.max("count"), total=F.sum("count"))
+        sized, sizes = regions.join(inside, *region), regions.stored
         task = F.pmod(F.xxhash64(*region), F.lit((sizes["total"] or 0) // task_rows + 8)).alias("task")
         small = sized.where(F.col("count") <= task_rows).select("src", "dst", task)
         found.append(small.groupBy("task").applyInArrow(_strong_leaders, "node bigint, leader bigint"))

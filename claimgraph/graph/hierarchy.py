@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_referral, present
 from claimgraph.functions.money import sum_totals
-from claimgraph.scratch import snapshot
+from claimgraph.operators.joins import Lookup
 
 
 def dominant_billers(pairs: DataFrame) -> DataFrame:
@@ -31,11 +31,10 @@ def dominant_billers(pairs: DataFrame) -> DataFrame:
 def label_paths(parents: DataFrame) -> DataFrame:
     """Each provider's root, depth and dotted path from the root; ``in_tree`` is false on or beneath a cycle."""
 
-    def double(state: DataFrame) -> DataFrame:
-        upper = state.selectExpr(
-            "npi AS above", "above AS further", "root_npi", "depth AS upper_depth", "label_path AS upper_path"
-        )
-        extended = state.drop("root_npi").join(upper, "above").selectExpr(
+    def double(ancestors: Lookup) -> DataFrame:
+        state = ancestors.rows
+        upper = ["npi AS above", "above AS further", "root_npi", "depth AS upper_depth", "label_path AS upper_path"]
+        extended = ancestors.join(state.where("above IS NOT NULL").drop("root_npi"), "above", columns=upper).selectExpr(
             "npi",
             "parent_npi",
             "further AS above",
@@ -55,11 +54,12 @@ def label_paths(parents: DataFrame) -> DataFrame:
 def subtree_spending(parents: DataFrame) -> DataFrame:
     """Per provider in a tree, its descendants and the money billed by it and them together."""
 
-    def double(state: DataFrame) -> DataFrame:
-        upper = state.selectExpr("npi AS above", "above AS further")
-        kept = state.withColumn("above", F.lit(None).cast("string"))
-        jumped = state.join(upper, "above").selectExpr("npi", "further AS above")
-        passed_up = state.where("above IS NOT NULL").selectExpr("above AS npi", "members", "subtree_paid")
+    def double(ancestors: Lookup) -> DataFrame:
+        kept = ancestors.rows.withColumn("above", F.lit(None).cast("string"))
+        climbing = ancestors.rows.where("above IS NOT NULL")
+        jumped = ancestors.join(climbing, "above", columns=["npi AS above", "above AS further"])
+        jumped = jumped.selectExpr("npi", "further AS above")
+        passed_up = climbing.selectExpr("above AS npi", "members", "subtree_paid")
         parts = kept.unionByName(jumped, allowMissingColumns=True).unionByName(passed_up, allowMissingColumns=True)
         return parts.groupBy("npi").agg(
             F.max("above").alias("above"),
@@ -73,12 +73,12 @@ def subtree_spending(parents: DataFrame) -> DataFrame:
     return in_trees.selectExpr("npi", "members - 1 AS descendants", "own_paid", "subtree_paid")
 
 
-def _climb(state: DataFrame, double: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _climb(start: DataFrame, double: Callable[[Lookup], DataFrame]) -> DataFrame:
     """Double until nobody else reaches a root. Whoever is still climbing then has run into a cycle."""
-    stored = snapshot(state, climbing=F.count("above"))
-    while stored["climbing"]:
-        earlier, stored = stored, snapshot(double(stored.rows), climbing=F.count("above"))
+    state = Lookup(start, climbing=F.count("above"))
+    while state.stored["climbing"]:
+        earlier, state = state.stored, Lookup(double(state), climbing=F.count("above"))
         earlier.folder.remove()
-        if stored["climbing"] == earlier["climbing"]:
+        if state.stored["climbing"] == earlier["climbing"]:
             break
-    return stored.rows
+    return state.rows

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimgraph.graph.communities import propagate_labels
 from claimgraph.graph.components import component_leaders, follow_leaders, named_groups
 from claimgraph.graph.network import Neighborhoods, ReferralNetwork
+from claimgraph.operators.joins import Lookup
 from claimgraph.scratch import Snapshot, materialize, snapshot
 
 # In a large network every single merge gains little. Merging also goes on while all offers together gain this much.
@@ -45,7 +46,7 @@ def _move_providers(graph: Neighborhoods, labels: DataFrame, total: int, passes:
     state = materialize(labels.join(graph.degrees, "node"))
     best_score, best_state = float("-inf"), state
     for number in range(passes + 1):
-        volumes = snapshot(
+        volumes = Lookup(
             state.groupBy("community").agg(F.sum("neighbors").alias("volume")),
             expected=F.sum((F.col("volume") / total) ** 2),
         )
@@ -54,9 +55,9 @@ def _move_providers(graph: Neighborhoods, labels: DataFrame, total: int, passes:
             .groupBy("node", "community")
             .agg(F.expr("count_if(node != neighbor) AS ties"), F.expr("bool_or(node = neighbor) AS is_own"))
             .join(state.select("node", "neighbors"), "node")
-            .join(volumes.rows, "community")
-            .withColumn("pull", F.expr(f"ties - neighbors / {total} * (volume - if(is_own, neighbors, 0))"))
         )
+        pull = F.expr(f"ties - neighbors / {total} * (volume - if(is_own, neighbors, 0))")
+        options = volumes.join(options, "community").withColumn("pull", pull)
         may_move = F.expr(f"is_own OR pmod(xxhash64({number // 2}, node), 2) = {number % 2}")
         moved = snapshot(
             options.where(may_move)
@@ -67,7 +68,7 @@ def _move_providers(graph: Neighborhoods, labels: DataFrame, total: int, passes:
             ),
             inside=F.sum("ties_inside_before"),
         )
-        score = moved["inside"] / total - volumes["expected"]
+        score = moved["inside"] / total - volumes.stored["expected"]
         if score > best_score:
             best_score, best_state = score, state
         state = moved.rows

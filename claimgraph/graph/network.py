@@ -15,7 +15,7 @@ from claimgraph.functions.keys import is_referral
 from claimgraph.functions.money import sum_amounts
 from claimgraph.functions.numbers import sum_or_zero
 from claimgraph.graph.model import distinct_keys
-from claimgraph.operators.joins import FanOut
+from claimgraph.operators.joins import FanOut, Lookup
 from claimgraph.schema import BILLING, CLAIMS, SERVICING
 from claimgraph.scratch import materialize
 
@@ -87,7 +87,8 @@ class ReferralNetwork:
     def __init__(self, pairs: DataFrame):
         self._pairs = materialize(pairs.select("from_npi", "to_npi", "edge_rows"))
         in_order = providers_of(self._pairs).orderBy("npi")
-        self.providers = materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
+        self._numbers = Lookup(in_order.withColumn("node", F.monotonically_increasing_id()))
+        self.providers = self._numbers.rows
 
     @property
     def links(self) -> DataFrame:
@@ -106,8 +107,7 @@ class ReferralNetwork:
         return rows.select(order).withColumnsRenamed({column: name for name, column in columns.items()})
 
     def _numbered_pairs(self) -> DataFrame:
-        return (
-            self._pairs.join(self.providers.toDF("from_npi", "src"), "from_npi", "left")
-            .join(self.providers.toDF("to_npi", "dst"), "to_npi", "left")
-            .select("src", "dst", "edge_rows")
-        )
+        pairs = self._pairs
+        for npi, node in (("from_npi", "src"), ("to_npi", "dst")):
+            pairs = self._numbers.join(pairs, npi, how="left", columns=[f"npi AS {npi}", f"node AS {node}"])
+        return pairs.select("src", "dst", "edge_rows")

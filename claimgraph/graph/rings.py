@@ -10,7 +10,7 @@ from claimgraph.functions.keys import present
 from claimgraph.functions.money import TOTAL_TYPE, sum_amounts
 from claimgraph.graph.network import links_of, provider_pairs
 from claimgraph.graph.paths import PATH_SEPARATOR
-from claimgraph.operators.joins import FanOut
+from claimgraph.operators.joins import FanOut, Lookup
 from claimgraph.schema import BILLING, CODE, MONTH, SERVICING
 from claimgraph.scratch import materialize
 from claimgraph.session import concurrently
@@ -22,14 +22,15 @@ def on_through_routes(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Adds the number of links at either end as ``from_degree`` and ``to_degree``. ``links`` is read twice.
     """
     ends = links.selectExpr(*scope, "stack(2, from_npi, true, to_npi, false) AS (npi, leaves)")
-    passable = materialize(
+    passable = Lookup(
         ends.groupBy(*scope, "npi")
         .agg(F.count("*").alias("degree"), F.count_if("leaves").alias("exits"))
         .where("exits BETWEEN 1 AND degree - 1")
         .drop("exits")
     )
     for end in ("from", "to"):
-        links = links.join(passable.toDF(*scope, f"{end}_npi", f"{end}_degree"), [*scope, f"{end}_npi"])
+        columns = [*scope, f"npi AS {end}_npi", f"degree AS {end}_degree"]
+        links = passable.join(links, *scope, f"{end}_npi", columns=columns)
     return links
 
 

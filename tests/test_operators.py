@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.operators import lookup
 from claimgraph.operators.iteration import iterate
-from claimgraph.operators.joins import FanOut
+from claimgraph.operators.joins import FanOut, lookup_join
 from claimgraph.operators.overlap import similar_sets
 from claimgraph.operators.quantiles import exact_quantiles
 from claimgraph.operators.ranking import top_k_per_group
@@ -101,3 +101,11 @@ def test_few_lookup_keys_reach_the_scan_and_many_give_the_same_rows(spark, awkwa
     assert "EqualTo(billing_provider_npi_num,P01)" in physical_plan(pushed)
     monkeypatch.setattr(lookup, "MAX_PUSHED_KEYS", 1)
     assert_same_rows(lookup.requested_claims(read_claims(spark, awkward_dir), requests), pushed)
+
+
+def test_a_lookup_join_spreads_a_hot_key_over_tasks(spark, as_if_huge, values):
+    rows, names = frame(spark, values, "key string, at bigint, value double"), {"hot": "H", "one": "O", None: "N"}
+    joined = lookup_join(rows, frame(spark, list(names.items()), "key string, name string"), "key", how="left")
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in placed], [(*row, row[0] and names.get(row[0])) for row in values])
+    assert len({row.task for row in placed if row.key == "hot"}) == 3
