@@ -25,7 +25,7 @@ RUN_LOG = Table(
 INVALID_DOCUMENTS = Table("run_documents_invalid", f"{_IDENTITY}, record_json string")
 
 # Fields are read as variants, which keep their JSON type: the text "12" must not pass for a number, nor 12 for a name.
-_FIELDS = ", ".join(f"{name} variant" for name in ("name", *NUMBER_FIELDS, "error", "timestamp", "metadata"))
+_FIELDS = ", ".join(f"{name} variant" for name in ("name", *NUMBER_FIELDS, "error", "timestamp"))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TYPES = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 _ISO_TIMESTAMP = r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
@@ -41,9 +41,12 @@ def parse_runs(records: DataFrame) -> DataFrame:
     """One typed row per valid record: a whole JSON object with a text ``name``.
 
     Absent and mistyped numbers count as 0 and unknown fields are ignored. A failed run is still a run; it is
-    ``successful`` only if its error is absent, null or empty. ``metadata`` stays a variant.
+    ``successful`` only if its error is absent, null or empty. ``metadata_json`` is the metadata object as text.
     """
     error = F.col("error").try_cast("string")
+    # Not a variant, because those cannot hold an object in which a key is repeated.
+    has_object = F.from_json("record_json", "metadata map<string, string>")["metadata"].isNotNull()
+    as_text = F.get_json_object(F.from_json("record_json", "metadata string")["metadata"], "$")
     return (
         _whole_objects(records)
         .where(typed_value("name", "string").isNotNull())
@@ -56,13 +59,18 @@ def parse_runs(records: DataFrame) -> DataFrame:
             error.alias("error"),
             (F.coalesce(error, F.lit("")) == "").alias("successful"),
             _instant(typed_value("timestamp", "string")).alias("recorded_at"),
-            "metadata",
+            F.when(has_object, as_text).otherwise("{}").alias("metadata_json"),
         )
     )
 
 
+def metadata_field(name: str, sql_type: str) -> str:
+    """SQL for one field of ``metadata_json``. Of a repeated key the last value counts."""
+    return f"from_json(metadata_json, '`{name}` {sql_type}').`{name}`"
+
+
 def successful_runs(records: DataFrame) -> DataFrame:
-    return parse_runs(records).where("successful").drop("error", "successful", "recorded_at", "metadata")
+    return parse_runs(records).where("successful").drop("error", "successful", "recorded_at", "metadata_json")
 
 
 def ingest_run_log(records: DataFrame, warehouse: Warehouse) -> None:
@@ -70,12 +78,8 @@ def ingest_run_log(records: DataFrame, warehouse: Warehouse) -> None:
     for table in (RUN_LOG, INVALID_DOCUMENTS):
         warehouse.create_if_absent(table)
         records = records.join(warehouse.read(table), "run_id", "left_anti")
-    metadata = F.to_json("metadata")
-    details = {
-        "metadata_json": F.when(metadata.startswith("{"), metadata).otherwise("{}"),
-        "target_table": typed_value("try_variant_get(metadata, '$.table')", "string"),
-    }
-    runs = materialize(parse_runs(records).withColumns(details).drop("metadata"))
+    target_table = typed_value(metadata_field("table", "variant"), "string")
+    runs = materialize(parse_runs(records).withColumn("target_table", target_table))
     warehouse.append(INVALID_DOCUMENTS, records.join(runs, "run_id", "left_anti"))
     warehouse.append(RUN_LOG, runs)
 

@@ -3,7 +3,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
-from claimgraph.runs import documents, queries
+from claimgraph.runs import documents, queries, reports
 from claimgraph.schema import TABLE_SCHEMAS
 from claimgraph.session import settings_applied
 from tests.support import frame, table_rows
@@ -64,3 +64,18 @@ def test_ingesting_again_adds_only_new_runs(spark, warehouse):
     log = documents.read_run_log(warehouse).orderBy("run_id").select("name", "metadata_json", "target_table")
     assert log.collect() == [("a", '{"table":7}', None), (None, None, None), ("b", "{}", None)]
     assert [row.record_json for row in warehouse.read(documents.INVALID_DOCUMENTS).collect()] == [texts[1]]
+
+
+def test_the_last_of_a_repeated_metadata_key_counts_on_any_session(spark, warehouse):
+    texts = [
+        '{"name":"a","metadata":{"table":"t","x":1,"x":2,"timings":{"p":1.0}}}',
+        '{"metadata":{"table":"s","timings":{"p":1.0,"p":2.5,"q":[1]},"table":"u"},"name":"b"}',
+        json.dumps({"name": "c", "metadata": '{"table": "only text"}'}),
+    ]
+    documents.ingest_run_log(records(spark.newSession(), *texts), warehouse)
+    log = documents.read_run_log(warehouse).orderBy("run_id").collect()
+    assert [row.target_table for row in log] == ["t", "u", None]
+    assert [json.loads(row.metadata_json) for row in log] == [*(json.loads(text)["metadata"] for text in texts[:2]), {}]
+    assert [
+        row[1:4] for row in reports.phase_times(records(spark, *texts)).collect()
+    ] == [("a", "p", 1.0), ("b", "p", 2.5)]
