@@ -21,11 +21,20 @@ def stratified_sample(claims: DataFrame, size: int = 20, seed: int = 0) -> DataF
     null_pattern = F.array(*map(F.isnull, CLAIM_COLUMNS))
     # Grouping turns -0.0 into 0.0, and a drawn row has to come out exactly as it is stored.
     zero_with_sign = F.when(F.col(PAID) == 0, F.col(PAID).cast("string")).alias("zero")
-    tickets = (
+    counted = (
         billed.groupBy(*CLAIM_COLUMNS, zero_with_sign)
         .agg(F.count("*").alias("copies"))
         .withColumn(PAID, F.coalesce(F.col("zero").cast("double"), PAID))
-        .withColumn("block", F.expr(f"explode(sequence(1L, copies, {_TICKETS_PER_BLOCK}L))"))
+    )
+    # The further blocks of a row with very many copies are dealt out, so that no one task numbers them all.
+    further_blocks = (
+        counted.where(F.col("copies") > _TICKETS_PER_BLOCK)
+        .withColumn("block", F.expr(f"explode(sequence({_TICKETS_PER_BLOCK + 1}L, copies, {_TICKETS_PER_BLOCK}L))"))
+        .repartition(int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CLAIM_COLUMNS, "block")
+    )
+    tickets = (
+        counted.withColumn("block", F.lit(1))
+        .union(further_blocks)
         .withColumn("copy", F.expr(f"explode(sequence(block, least(copies, block + {_TICKETS_PER_BLOCK - 1})))"))
         .select(*CLAIM_COLUMNS, F.xxhash64(F.lit(seed), "copy", null_pattern, *CLAIM_COLUMNS).alias("ticket"))
     )

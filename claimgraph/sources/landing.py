@@ -9,6 +9,7 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph.files import AnyPath, Location
-from claimgraph.scratch import materialize
+from claimgraph.scratch import materialize, snapshot
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 _BYTES_PER_TASK = 256 * 1024 * 1024
@@ -29,7 +30,7 @@ def archived_files(archive: DataFrame) -> DataFrame:
 
 
 def folder_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
-    """The landing area under a folder, listed in tasks, one top-level subfolder at a time.
+    """The landing area under a folder, listed level by level, with each level's folders dealt out to tasks.
 
     Spark's own file listing is no use here, as it hides empty files and names that begin with a dot.
     """
@@ -41,7 +42,7 @@ def folder_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _resolve(root)
         for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
-            found = system.get_file_info(fs.FileSelector(posixpath.join(base, name), recursive=bool(name)))
+            found = system.get_file_info(fs.FileSelector(posixpath.join(base, name)))
             yield pa.record_batch(
                 {
                     "file_path": pa.array([posixpath.relpath(info.path, base) for info in found], pa.string()),
@@ -51,9 +52,11 @@ def folder_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
             )
 
     schema = "file_path string, size_bytes bigint, kind string"
-    top = materialize(spark.sql("SELECT '' AS file_path").mapInArrow(entries, schema))
-    subfolders = top.where("kind = 'Directory'").repartition(spark.sparkContext.defaultParallelism, "file_path")
-    files = top.union(subfolders.mapInArrow(entries, schema)).where("kind = 'File'").drop("kind")
+    folders, levels, cores = spark.sql("SELECT '' AS file_path"), [], spark.sparkContext.defaultParallelism
+    while not levels or levels[-1]["folders"]:
+        levels.append(snapshot(folders.mapInArrow(entries, schema), folders=F.expr("count_if(kind = 'Directory')")))
+        folders = levels[-1].rows.where("kind = 'Directory'").repartition(cores, "file_path")
+    files = reduce(DataFrame.union, (level.rows for level in levels)).where("kind = 'File'").drop("kind")
     return materialize(files.withColumn("content", F.concat(F.lit(f"{root}/"), "file_path")))
 
 

@@ -4,7 +4,7 @@ Files are opened with Arrow inside tasks. Spark's own reader would fail a whole
 half of its rows, and would fill a missing column with nulls without a word.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 
 import pyarrow as pa
@@ -34,12 +34,17 @@ def vet_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per landed or announced file, with the ``skip_reason`` that keeps it out of a load, or null.
 
     A file is usable if it has its pinned digest, holds the seven claims columns with their types under names of
-    any case, and decodes to its last row.
+    any case, and decodes to its last row. In a folder, each row group is decoded by a task of its own.
     """
     verdicts = materialize(verify_files(files, manifest))
     intact = files.join(verdicts.where("status = 'ok'"), "file_path", "left_semi")
     refused = verdicts.where("status != 'ok'").selectExpr("file_path", "size_bytes", "status AS skip_reason")
-    examined = _examine(intact, _vet, "skip_reason string, row_groups int")
+    examined = _examine(intact, _vet if is_archived(files) else _vet_footer, "skip_reason string, row_groups int")
+    if not is_archived(files):
+        examined = materialize(examined)
+        damage = _examine(_pieces(files, examined, by_group=True), _vet_groups, "skip_reason string", "groups")
+        examined = examined.unionByName(damage.drop("size_bytes"), allowMissingColumns=True).groupBy("file_path")
+        examined = examined.agg(*(F.max(name).alias(name) for name in ("size_bytes", "skip_reason", "row_groups")))
     return materialize(examined.unionByName(refused, allowMissingColumns=True))
 
 
@@ -49,12 +54,7 @@ def read_claim_files(files: DataFrame, vetted: DataFrame, first_rows: int | None
     Files in a folder are read one row group at a time, so many tasks share a large file. With ``first_rows``,
     reading stops after that many rows of each file.
     """
-    usable = files.join(vetted.where("skip_reason IS NULL AND row_groups > 0").drop("size_bytes"), "file_path")
-    pieces = usable.withColumn("groups", F.sequence(F.lit(0), F.col("row_groups") - 1))
-    if not is_archived(files) and first_rows is None:
-        pieces = pieces.withColumn("group", F.explode("groups")).withColumns(
-            {"groups": F.array("group"), "size_bytes": F.col("size_bytes") / F.col("row_groups")}
-        )
+    pieces = _pieces(files, vetted, by_group=not is_archived(files) and first_rows is None)
     schema = to_arrow_schema(StructType.fromDDL(FILE_CLAIMS_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,16 +64,29 @@ def read_claim_files(files: DataFrame, vetted: DataFrame, first_rows: int | None
     return spread(pieces, "groups").select("file_path", "content", "groups").mapInArrow(read, FILE_CLAIMS_SCHEMA)
 
 
-def _examine(files: DataFrame, examine: Callable[[bytes | str], dict], columns: str) -> DataFrame:
+def _pieces(files: DataFrame, vetted: DataFrame, by_group: bool) -> DataFrame:
+    """The usable files with the row ``groups`` to read: all at once, or a row for each."""
+    usable = files.join(vetted.where("skip_reason IS NULL AND row_groups > 0").drop("size_bytes"), "file_path")
+    pieces = usable.withColumn("groups", F.sequence(F.lit(0), F.col("row_groups") - 1))
+    if not by_group:
+        return pieces
+    return pieces.withColumn("group", F.explode("groups")).withColumns(
+        {"groups": F.array("group"), "size_bytes": F.expr("size_bytes DIV row_groups")}
+    )
+
+
+def _examine(files: DataFrame, examine: Callable[..., dict], columns: str, *arguments: str) -> DataFrame:
+    """Call ``examine`` with each row's content and ``arguments``; it returns some of ``columns``."""
     ddl = f"file_path string, size_bytes bigint, {columns}"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            findings = [examine(file.pop("content")) | file for file in _rows([batch])]
+            findings = [examine(*map(file.pop, ("content", *arguments))) | file for file in _rows([batch])]
             yield pa.RecordBatch.from_pylist(findings, schema)
 
-    return spread(files).mapInArrow(examine_all, ddl)
+    dealt = spread(files, *arguments).select("file_path", "size_bytes", "content", *arguments)
+    return dealt.mapInArrow(examine_all, ddl)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -141,23 +154,40 @@ def _claim_batches(parquet: pq.ParquetFile, groups: list[int], batch_rows: int)
         yield batch.select(columns)
 
 
-def _vet(content: bytes | str) -> dict:
+def _vet(content: bytes) -> dict:
+    footer = _vet_footer(content)
+    return footer | (_vet_groups(content, list(range(footer["row_groups"]))) if "row_groups" in footer else {})
+
+
+def _vet_footer(content: bytes | str) -> dict:
     with open_content(content) as source, suppress(*_DAMAGE):
         parquet = pq.ParquetFile(_Storage(source))
         if problem := _schema_problem(parquet.schema_arrow):
             return {"skip_reason": problem}
-        batches = _claim_batches(parquet, list(range(parquet.num_row_groups)), _BATCH_ROWS)
-        if sum(batch.num_rows for batch in batches) == parquet.metadata.num_rows:
+        if _stated_rows(parquet, range(parquet.num_row_groups)) == parquet.metadata.num_rows:
             return {"row_groups": parquet.num_row_groups}
     return {"skip_reason": "unreadable"}
 
 
+def _vet_groups(content: bytes | str, groups: list[int]) -> dict:
+    with open_content(content) as source, suppress(*_DAMAGE):
+        parquet = pq.ParquetFile(_Storage(source))
+        decoded_rows = sum(batch.num_rows for batch in _claim_batches(parquet, groups, _BATCH_ROWS))
+        if decoded_rows == _stated_rows(parquet, groups):
+            return {}
+    return {"skip_reason": "unreadable"}
+
+
+def _stated_rows(parquet: pq.ParquetFile, groups: Iterable[int]) -> int:
+    return sum(parquet.metadata.row_group(group).num_rows for group in groups)
+
+
 def _read_piece(
     file_path: str, content: bytes | str, groups: list[int], first_rows: int | None, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     with open_content(content) as source:
         parquet = pq.ParquetFile(source)
-        row_no = sum(parquet.metadata.row_group(earlier).num_rows for earlier in range(groups[0]))
+        row_no = _stated_rows(parquet, range(groups[0]))
         for batch in _claim_batches(parquet, groups, first_rows or _BATCH_ROWS):
             if first_rows is not None:
                 batch = batch.slice(0, first_rows - row_no)

@@ -3,6 +3,7 @@
 import io
 
 import pytest
+from pyspark import TaskContext
 
 from claimgraph.plans import file_loads, release
 from claimgraph.plans.raw_load import RAW_CLAIMS
@@ -166,3 +167,21 @@ def test_a_failed_stage_ends_the_release_and_is_recorded(spark, warehouse):
         release.ingest_release(archive_of(spark, files), manifest_of(spark, files), warehouse)
     runs = parse_runs(RunLog(warehouse).documents()).orderBy("stage_no").collect()
     assert [run.successful for run in runs] == [True, True, True, False]
+
+
+def test_several_tasks_vet_one_large_file(spark, tmp_path, monkeypatch):
+    files = {"large.parquet": parquet_bytes(arrow_table(CLAIMS), row_group_size=2)}
+    (tmp_path / "large.parquet").write_bytes(files["large.parquet"])
+    notes = tmp_path.with_name(f"{tmp_path.name}-notes")
+    notes.mkdir()
+
+    def note_task(content, groups):
+        (notes / f"{TaskContext.get().partitionId()}-{groups}").touch()
+        return {}
+
+    monkeypatch.setattr(parquet_files, "_vet_groups", note_task)
+    assert parquet_files.vet_files(
+        landing.folder_files(spark, tmp_path), manifest_of(spark, files)
+    ).first().row_groups == 13
+    tasks, groups = zip(*(path.name.split("-") for path in notes.iterdir()))
+    assert len(set(tasks)) > 1 and sorted(groups) == sorted(f"[{group}]" for group in range(13))
