@@ -1,6 +1,6 @@
 """Screens for billers that look separate but act as one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import present
@@ -8,16 +8,14 @@ from claimgraph.functions.money import sum_amounts, sum_totals
 from claimgraph.functions.months import is_valid_month, month_number, month_text
 from claimgraph.graph.components import connected_components
 from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
-from claimgraph.operators.joins import with_group_totals
+from claimgraph.operators.joins import FanOut, with_group_totals
 from claimgraph.operators.overlap import similar_sets
 from claimgraph.schema import BILLING, CODE
 from claimgraph.scratch import materialize, snapshot
 
-# Two sets of months with a Jaccard similarity of 0.7 meet in one of these MinHash bands with a probability of 97%.
+# Two billers whose months have a Jaccard similarity of 0.7 on three procedures meet in a bucket 99 times in 100.
 _BANDS = 8
-_HASHES_PER_BAND = 3
-# However small the data, a procedure with no more billers than this counts as unusual.
-_ALWAYS_UNUSUAL = 20
+_HASHES_PER_BAND = 2
 
 _PAIR = ["from_npi", "to_npi"]
 
@@ -32,66 +30,92 @@ def shared_rosters(claims: DataFrame, min_jaccard: float = 0.25, min_shared: int
 def lockstep_blocks(
     claims: DataFrame,
     unusual_share: float = 0.02,
+    block_allowance: int = 20,
     min_agreement: float = 0.6,
     min_procedures: int = 3,
     min_months: int = 3,
 ) -> DataFrame:
     """Groups of billers that bill the same unusual procedures in the same months, whether or not they refer.
 
-    A procedure is unusual if at most ``unusual_share`` of all billers bill it. Two billers are *in step* on it if
-    the months in which they do agree well beyond chance; whatever else they bill does not dilute that. Billers in
-    step on enough procedures are tied, and a block is a connected group of them, named after its smallest NPI.
+    A procedure is unusual if its billers, less ``block_allowance`` for a block's own members, are at most
+    ``unusual_share`` of all billers. Two billers are *in step* on it if the months in which they bill it agree well
+    beyond chance; whatever else they bill does not dilute that. Billers in step on ``min_procedures``, two or more,
+    are tied, and a block is a connected group of them, named after its smallest NPI.
 
     The result has a row per member: the ``procedures`` on which it is in step, the number of such procedure-months
     as ``cells``, their first and last month, and all that it was ``paid`` for those procedures.
     """
-    series, calendar_months = _unusual_series(claims, unusual_share, min_months)
+    if min_procedures < 2:
+        raise ValueError("a tie needs at least two procedures")
+    series, calendar_months = _unusual_series(claims, unusual_share, block_allowance, min_months)
+    by_biller = FanOut(series.selectExpr("npi AS from_npi", CODE, "months"), "from_npi")
     shared, own, other = F.size("shared_months"), F.size("months"), F.size("their_months")
     by_chance = own / calendar_months * other
-    in_step = materialize(
-        series.selectExpr("npi AS from_npi", CODE, "months")
-        .join(_candidates(series), "from_npi")
-        .join(series.selectExpr("npi AS to_npi", CODE, "months AS their_months"), ["to_npi", CODE])
-        .withColumn("shared_months", F.array_intersect("months", "their_months"))
-        .where(shared >= min_months)
-        .where(F.try_divide(shared - by_chance, own + other - shared - by_chance) >= min_agreement)
-        .select(*_PAIR, CODE, "shared_months")
-    )
-    counted = with_group_totals(in_step, _PAIR, F.count("*").alias("edge_rows"))
-    tied = counted.where(F.col("edge_rows") >= min_procedures)
+
+    def ties_among(pairs: DataFrame) -> DataFrame:
+        in_step = (
+            by_biller.expand(pairs.select(_PAIR).where("from_npi != to_npi").distinct())
+            .join(series.selectExpr("npi AS to_npi", CODE, "months AS their_months"), ["to_npi", CODE])
+            .withColumn("shared_months", F.array_intersect("months", "their_months"))
+            .where(shared >= min_months)
+            .where(F.try_divide(shared - by_chance, own + other - shared - by_chance) >= min_agreement)
+            .select(*_PAIR, CODE, "shared_months", F.count("*").over(Window.partitionBy(_PAIR)).alias("edge_rows"))
+        )
+        return materialize(in_step.where(F.col("edge_rows") >= min_procedures))
+
+    # One drawn member connects a block of any size. Only a biller that is not tied to it tries the rest of the bucket.
+    members = FanOut(_buckets(series, min_procedures).toDF("to_npi", "bucket"), "bucket")
+    drawn = F.min_by("from_npi", F.xxhash64("bucket", "from_npi")).alias("to_npi")
+    paired = with_group_totals(members.rows.toDF("from_npi", "bucket"), ["bucket"], drawn).where("from_npi != to_npi")
+    tied = ties_among(paired)
+    tied = tied.union(ties_among(members.expand(paired.join(tied, _PAIR, "left_anti").drop("to_npi"))))
     blocks = connected_components(ReferralNetwork(tied)).toDF("npi", "block", "block_size")
     return blocks.join(_evidence(tied, series), "npi")
 
 
-def _unusual_series(claims: DataFrame, unusual_share: float, min_months: int) -> tuple[DataFrame, int]:
-    """The ``months`` and MinHash ``buckets`` of each biller in each unusual procedure, and the calendar's length."""
+def _unusual_series(claims: DataFrame, unusual_share: float, allowance: int, min_months: int) -> tuple[DataFrame, int]:
+    """The ``months`` and MinHash ``bands`` of each biller in each unusual procedure, and the calendar's length."""
     minima = [f"min(xxhash64({number}, month_no))" for number in range(_BANDS * _HASHES_PER_BAND)]
-    buckets = ", ".join(f"xxhash64({CODE}, {', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
+    bands = ", ".join(f"xxhash64({CODE}, {', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
     dated = claims.where(present(BILLING, CODE) & is_valid_month()).withColumn("month_no", month_number())
     billed = snapshot(
         dated.groupBy(BILLING, CODE).agg(F.min("month_no").alias("first"), F.max("month_no").alias("last")),
         calendar_months=F.max("last") - F.min("first") + 1,
     )
-    ceiling = F.greatest(billed.rows.agg(F.count_distinct(BILLING)).scalar() * unusual_share, F.lit(_ALWAYS_UNUSUAL))
+    ceiling = billed.rows.agg(F.count_distinct(BILLING)).scalar() * unusual_share + allowance
     unusual = materialize(billed.rows.groupBy(CODE).count().where(F.col("count").between(2, ceiling)))
     series = (
         dated.join(unusual, CODE, "left_semi")
         .groupBy(F.col(BILLING).alias("npi"), CODE)
         .agg(
             F.collect_set("month_no").alias("months"),
-            F.expr(f"array({buckets}) AS buckets"),
+            F.expr(f"array({bands}) AS bands"),
             sum_amounts().alias("paid"),
         )
     )
     return materialize(series.where(F.size("months") >= min_months)), billed["calendar_months"] or 1
 
 
-def _candidates(series: DataFrame) -> DataFrame:
-    """Pair each biller with one member of each of its buckets, which is enough to connect a block."""
-    placed = series.select("npi", F.explode("buckets").alias("bucket"))
-    drawn = F.min_by("npi", F.xxhash64("bucket", "npi")).alias("drawn")
-    paired = with_group_totals(placed, ["bucket"], drawn).where("npi != drawn")
-    return materialize(paired.select(F.least("npi", "drawn"), F.greatest("npi", "drawn")).toDF(*_PAIR).distinct())
+def _buckets(series: DataFrame, min_procedures: int) -> DataFrame:
+    """Each ``npi`` with a ``bucket`` for every two of its procedures in a band.
+
+    However many strangers bill one procedure in the same months, they do not meet in a bucket. A biller's buckets
+    are bounded by the list of codes, and only hashes that another biller has too are combined.
+    """
+    hashed = materialize(
+        series.withColumn("procedures", F.count("*").over(Window.partitionBy("npi")))
+        .where(F.col("procedures") >= min_procedures)
+        .select("npi", F.posexplode("bands").alias("band", "hash"))
+    )
+    return (
+        with_group_totals(hashed, ["hash"], F.count("*").alias("billers"))
+        .where("billers > 1")
+        .groupBy("npi", "band")
+        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+        .select("npi", "hashes", F.posexplode("hashes").alias("place", "first"))
+        .select("npi", "first", F.explode(F.slice("hashes", F.col("place") + 2, F.size("hashes"))).alias("second"))
+        .select("npi", F.xxhash64("first", "second").alias("bucket"))
+    )
 
 
 def _evidence(tied: DataFrame, series: DataFrame) -> DataFrame:

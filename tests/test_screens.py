@@ -91,3 +91,20 @@ def test_lockstep_billers_form_a_block_without_referrals(spark, any_size):
     ]
     found = collusion.lockstep_blocks(frame(spark, rows)).drop("paid")
     assert_same_rows(found, [(npi, "b200", 4, 3, 18, "2021-06", "2021-11") for npi in ("b7", "b80", "b81", "b200")])
+
+
+def test_blocks_are_found_among_hundreds_of_strangers_with_the_same_codes_and_months(spark):
+    rows, members = [], set()
+    for block in range(10):
+        codes, months = [f"rare{block}-{number}" for number in range(3)], MONTHS[block * 3 : block * 3 + 5]
+        billed = [(f"m{block}-{number}", code) for number in range(4) for code in codes]
+        members |= {(npi, f"m{block}-0") for npi, _ in billed}
+        # Each stranger shares one of the block's codes, and has two more so that it could be in a block itself.
+        billed += [
+            (f"s{code}-{n}", own)
+            for code in codes
+            for n in range(350)
+            for own in (code, f"{code}x{n % 19}", f"{code}y{n // 19}")
+        ]
+        rows += [claim(npi, code=code, month=month) for npi, code in billed for month in months]
+    assert_same_rows(collusion.lockstep_blocks(frame(spark, rows), unusual_share=0.04).select("npi", "block"), members)
