@@ -10,19 +10,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from claimgraph.operators.joins import Lookup
 from claimgraph.operators.ranking import top_k_per_group
 from claimgraph.scratch import materialize, snapshot
 
 TILE_ROWS = 2048
-MAX_CELLS = 16_384
-MAX_PROBES = 64
+CALIBRATION_QUERIES = 256
 
 _TIE_SCALE = 1e9
-_CALIBRATION_QUERIES = 256
-_QUERIES_PER_PRODUCT = 512
+_SCORES = "query_npi string, npi string, score double"
 
 
 def exact_neighbors(queries: DataFrame, vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -30,46 +29,40 @@ def exact_neighbors(queries: DataFrame, vectors: DataFrame, k: int, tile_rows: i
 
     Scores that agree to nine places are ties, and go to the smaller NPI.
     """
-    grid = {
-        "cell": F.lit(0),
-        "grid_rows": F.lit(queries.count() // tile_rows + 1),
-        "grid_columns": F.lit(vectors.count() // tile_rows + 1),
-    }
-    found = _search_tiles(queries.withColumns(grid), vectors.withColumns(grid), k)
-    return _ranked(found, F.rint(F.col("score") * _TIE_SCALE), k)
+    return _ranked(_search_all(queries, vectors, k + 1, tile_rows), F.rint(F.col("score") * _TIE_SCALE), k)
 
 
 def approximate_neighbors(vectors: DataFrame, k: int, recall: float = 0.97, tile_rows: int = TILE_ROWS) -> DataFrame:
     """About the ``k`` nearest other vectors of every vector, through an inverted file (Jégou et al., 2011).
 
     Each vector is filed in the cell of its nearest pivot, and searches only its nearest few cells. How many is
-    measured: enough to hold the share ``recall`` of the exact neighbours of a sample of the vectors.
+    measured: as many as hold the share ``recall`` of the exact neighbours of ``CALIBRATION_QUERIES`` drawn vectors.
+    There are as many pivots as a cell has vectors on average, and they are searched like any other table.
     """
     # Of identical vectors only the first k + 1 can ever be a result, so no more are filed, however many there are.
     eligible = snapshot(top_k_per_group(vectors, ["embedding"], ["npi"], k + 1), count=F.count("*"))
-    if eligible["count"] <= _CALIBRATION_QUERIES:
-        return _ranked(exact_neighbors(vectors, eligible.rows, k, tile_rows), F.col("score"), k)
+    pivots = materialize(_draw(eligible.rows.where("rank = 1"), math.isqrt(eligible["count"]), "pivots"))
 
-    cell_count = min(math.isqrt(eligible["count"]), MAX_CELLS)
-    pivots = np.unique([row.embedding for row in _draw(eligible.rows, cell_count, "pivots").collect()], axis=0)
-    located = materialize(_with_nearest_cells(vectors.select("npi", "embedding"), pivots))
-    filed = located.join(eligible.rows, "npi", "left_semi").withColumn("cell", F.get("cells", 0))
+    def nearest_cells(rows: DataFrame, count: int) -> DataFrame:
+        by_closeness = Window.partitionBy("query_npi").orderBy(F.rint(F.col("score") * _TIE_SCALE).desc(), "npi")
+        placed = _search_all(rows, pivots, count, tile_rows).withColumn("place", F.row_number().over(by_closeness))
+        return placed.where(F.col("place") <= count).selectExpr("query_npi AS npi", "npi AS cell", "place")
 
-    sample = materialize(_draw(located, _CALIBRATION_QUERIES, "calibration"))
-    probes_needed = F.expr(f"coalesce(nullif(array_position(cells, cell), 0), {MAX_PROBES})")
+    homes = materialize(nearest_cells(eligible.rows, 1).drop("place"))
+    sample = materialize(_draw(vectors, CALIBRATION_QUERIES, "calibration"))
     probes = (
         exact_neighbors(sample, eligible.rows, k, tile_rows)
-        .join(sample.selectExpr("npi AS query_npi", "cells"), "query_npi")
-        .join(located.selectExpr("npi", "cells[0] AS cell"), "npi")
-        .agg(F.percentile_approx(probes_needed, recall))
+        .join(homes, "npi")
+        .join(nearest_cells(sample, eligible["count"]).withColumnRenamed("npi", "query_npi"), ["query_npi", "cell"])
+        .agg(F.percentile_approx("place", recall))
         .first()[0]
     )
-    queries = located.withColumn("cell", F.explode(F.slice("cells", 1, probes)))
-    return _ranked(_search_cells(queries, filed, k, tile_rows), F.col("score"), k)
+    queries = materialize(vectors.join(nearest_cells(vectors, probes or 1), "npi"))
+    return _ranked(_search_cells(queries, eligible.rows.join(homes, "npi"), k + 1, tile_rows), F.col("score"), k)
 
 
 def _ranked(found: DataFrame, closeness: Column, k: int) -> DataFrame:
-    best = top_k_per_group(found, ["query_npi"], [closeness.desc(), "npi"], k)
+    best = top_k_per_group(found.where("query_npi != npi"), ["query_npi"], [closeness.desc(), "npi"], k)
     return best.select("query_npi", "rank", "npi", "score")
 
 
@@ -77,19 +70,41 @@ def _draw(vectors: DataFrame, count: int, seed: str) -> DataFrame:
     return vectors.orderBy(F.xxhash64(F.lit(seed), "npi")).limit(count)
 
 
-def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int) -> DataFrame:
+def _search_all(queries: DataFrame, candidates: DataFrame, keep: int, tile_rows: int) -> DataFrame:
+    """Score every query against every candidate. A side that fits one tile is broadcast, and the other stays put."""
+    queries, candidates = (side.select("npi", "embedding") for side in (queries, candidates))
+    query_rows, candidate_rows = queries.count(), candidates.count()
+    if min(query_rows, candidate_rows) > tile_rows:
+        shape = {"cell": 0, "grid_rows": query_rows // tile_rows + 1, "grid_columns": candidate_rows // tile_rows + 1}
+        grid = {name: F.lit(value) for name, value in shape.items()}
+        return _search_tiles(queries.withColumns(grid), candidates.withColumns(grid), keep)
+
+    sends_queries = query_rows < candidate_rows
+    sent = queries.sparkSession.sparkContext.broadcast((queries if sends_queries else candidates).toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, tile_rows):
+                own = pa.table(batch.slice(start, tile_rows))
+                sides = (sent.value, own) if sends_queries else (own, sent.value)
+                yield from _best_in_tile(*sides, keep).to_batches()
+
+    return (candidates if sends_queries else queries).mapInArrow(search, _SCORES)
+
+
+def _search_cells(queries: DataFrame, candidates: DataFrame, keep: int, tile_rows: int) -> DataFrame:
     """Score each query against the candidates of its ``cell``. A large cell becomes a grid of tiles."""
     sides = queries.selectExpr("cell", "true AS is_query").union(candidates.selectExpr("cell", "false"))
-    grids = materialize(
+    grids = Lookup(
         sides.groupBy("cell").agg(
             F.expr(f"count_if(is_query) DIV {tile_rows} + 1 AS grid_rows"),
             F.expr(f"count_if(NOT is_query) DIV {tile_rows} + 1 AS grid_columns"),
         )
     )
-    return _search_tiles(queries.join(grids, "cell"), candidates.join(grids, "cell"), k)
+    return _search_tiles(grids.join(queries, "cell"), grids.join(candidates, "cell"), keep)
 
 
-def _search_tiles(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _search_tiles(queries: DataFrame, candidates: DataFrame, keep: int) -> DataFrame:
     """Send each query to one row of its cell's grid, and each candidate to one column."""
 
     def tiled(vectors: DataFrame, own: str, across: str) -> GroupedData:
@@ -101,20 +116,18 @@ def _search_tiles(queries: DataFrame, candidates: DataFrame, k: int) -> DataFram
         return placed.toDF("npi", "embedding", "cell", *tile).groupBy("cell", "grid_row", "grid_column")
 
     def search(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-        return _best_in_tile(tile_queries, tile_candidates, k)
+        return _best_in_tile(tile_queries, tile_candidates, keep)
 
-    tiles = tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row"))
-    return tiles.applyInArrow(search, "query_npi string, npi string, score double")
+    return tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row")).applyInArrow(search, _SCORES)
 
 
-def _matrix(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _matrix(vectors: pa.Table) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors["embedding"]), np.float64).reshape(vectors.num_rows, -1)
 
 
-def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _best_in_tile(queries: pa.Table, candidates: pa.Table, keep: int) -> pa.Table:
     candidates = candidates.sort_by("npi")
-    # One extra result makes up for the query itself, which is dropped afterwards.
-    keep = min(k + 1, candidates.num_rows) if queries.num_rows else 0
+    keep = min(keep, candidates.num_rows) if queries.num_rows else 0
     columns, scores = np.empty((queries.num_rows, keep), np.int64), np.empty((queries.num_rows, keep))
     if keep:
         products = _matrix(queries) @ _matrix(candidates).T
@@ -122,19 +135,4 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         columns = np.argpartition(order, keep - 1, axis=1)[:, :keep]
         scores = np.take_along_axis(products, columns, axis=1).clip(-1, 1)
     query_npi = queries["npi"].take(np.repeat(np.arange(queries.num_rows), keep))
-    found = pa.table({"query_npi": query_npi, "npi": candidates["npi"].take(columns.ravel()), "score": scores.ravel()})
-    return found.filter(pc.not_equal(found["query_npi"], found["npi"]))
-
-
-def _with_nearest_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add ``cells``: the numbers of the nearest pivots, nearest first. ``MAX_CELLS`` bounds the broadcast."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _QUERIES_PER_PRODUCT):
-                part = batch.slice(start, _QUERIES_PER_PRODUCT)
-                nearest = np.argsort(-_matrix(part) @ shared.value.T, axis=1, kind="stable")[:, :MAX_PROBES]
-                yield part.append_column("cells", pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32())))
-
-    return vectors.mapInArrow(locate, "npi string, embedding array<double>, cells array<int>")
+    return pa.table({"query_npi": query_npi, "npi": candidates["npi"].take(columns.ravel()), "score": scores.ravel()})
