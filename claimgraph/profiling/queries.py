@@ -1,6 +1,6 @@
 """Profiling queries over a data folder."""
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +8,13 @@ from claimgraph.profiling import profile, sketches
 from claimgraph.sources.parquet_files import describe_files, read_claim_files, vet_files
 from claimgraph.sources.tables import claims_path, read_claims, read_landed_files, read_landing_area, scan_source
 
-logger = logging.getLogger(__name__)
-
 PREVIEW_ROWS = 10
 
 
 def profile_claims_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source's size, key cardinalities and month range. Its columns and their types are logged."""
+    """The source's size, key cardinalities and month range. Its columns and their types go to standard error."""
     source = scan_source(spark, claims_path(data_dir))
-    logger.info("columns of the claims source:\n%s", profile.describe_columns(source))
+    print(profile.describe_columns(source), file=sys.stderr)
     return profile.source_profile(source)
 
 
