@@ -56,6 +56,13 @@ class Location:
         """Create an empty marker file, and the folders above it."""
         self._system.createNewFile(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a name that nothing else has."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def create_text(self, text: str) -> None:
         """Create a document that readers see whole or not at all. An existing one is never replaced."""
         if self.exists():
@@ -63,8 +70,7 @@ class Location:
         draft = Location(self.spark, self._path.getParent().toString()) / f".{self._path.getName()}.draft"
         with closing(self._system.create(draft._path, True)) as stream:
             stream.write(text.encode())
-        if not self._system.rename(draft._path, self._path):
-            raise OSError(f"could not create {self}")
+        draft.move_to(self)
 
 
 AnyPath = str | PathLike | Location

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimgraph.functions.keys import is_referral, present
 from claimgraph.functions.money import amount, sum_totals
 from claimgraph.functions.numbers import checked_int, sum_or_zero
-from claimgraph.operators.lookup import rows_by_requested_key
+from claimgraph.operators.lookup import Requests
 from claimgraph.schema import BENEFICIARIES, BILLING, CLAIMS, CODE, MONTH, SERVICING
 
 
@@ -31,6 +31,17 @@ class PropertyGraph(NamedTuple):
 # What the row count of each of the four tables is called in reports and run records.
 COUNT_NAMES = ("provider_nodes", "procedure_nodes", "billed_for_relationships", "referred_to_relationships")
 
+# Per kind of key: the endpoint that a hop starts from, the relation's name, and the endpoint that it reaches.
+_BILLING_HOPS = {
+    "billing": ("provider_npi", "procedures", "hcpcs_code"),
+    "procedure": ("hcpcs_code", "providers", "provider_npi"),
+}
+_REFERRAL_HOPS = {
+    "billing": ("from_npi", "referrals_out", "to_npi"),
+    "servicing": ("to_npi", "referrals_in", "from_npi"),
+}
+RELATIONS = tuple(relation for hops in (_BILLING_HOPS, _REFERRAL_HOPS) for _, relation, _ in hops.values())
+
 
 def distinct_keys(rows: DataFrame, *columns: str, name: str) -> DataFrame:
     """The set union of the present values of several columns, in a single scan."""
@@ -108,29 +119,18 @@ def constraint_violations(graph: PropertyGraph) -> DataFrame:
     )
 
 
-def one_hop(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
+def one_hop(graph: PropertyGraph, requests: Requests) -> DataFrame:
     """The neighbours of each requested node, with the number of edges to each and the money on them."""
-    billing_hops = {
-        "billing": ("provider_npi", "procedures", "hcpcs_code"),
-        "procedure": ("hcpcs_code", "providers", "provider_npi"),
-    }
-    referral_hops = {
-        "billing": ("from_npi", "referrals_out", "to_npi"),
-        "servicing": ("to_npi", "referrals_in", "from_npi"),
-    }
-    steps = _hops(graph.billed_for, requests, billing_hops).union(_hops(graph.referred_to, requests, referral_hops))
-    return (
-        steps.join(requests, ["key_kind", "key_value"])
-        .groupBy("request_id", "relation", "neighbor")
-        .agg(F.count("*").alias("edge_count"), sum_totals("paid").alias("paid"))
+    steps = _hops(graph.billed_for, requests, _BILLING_HOPS).union(_hops(graph.referred_to, requests, _REFERRAL_HOPS))
+    return steps.groupBy("request_id", "relation", "neighbor").agg(
+        F.count("*").alias("edge_count"), sum_totals("paid").alias("paid")
     )
 
 
-def _hops(edges: DataFrame, requests: DataFrame, hops: dict[str, tuple[str, str, str]]) -> DataFrame:
-    """``hops`` gives, per kind of key, the endpoint to start from, the relation's name and the endpoint reached."""
-    tagged = rows_by_requested_key(edges, requests, {kind: start for kind, (start, _, _) in hops.items()})
+def _hops(edges: DataFrame, requests: Requests, hops: dict[str, tuple[str, str, str]]) -> DataFrame:
+    matches = requests.matches(edges, {kind: start for kind, (start, _, _) in hops.items()}, "month")
     reached = (
         F.when(F.col("key_kind") == kind, F.struct(F.lit(relation).alias("relation"), F.col(end).alias("neighbor")))
         for kind, (_, relation, end) in hops.items()
     )
-    return tagged.withColumn("hop", F.coalesce(*reached)).select("key_kind", "key_value", "hop.*", "paid")
+    return matches.withColumn("hop", F.coalesce(*reached)).select("request_id", "hop.*", "paid")

@@ -18,6 +18,7 @@ from claimgraph.graph import (
 )
 from claimgraph.graph.network import ReferralNetwork, links_of, provider_pairs
 from claimgraph.operators.joins import with_group_totals
+from claimgraph.operators.lookup import Requests
 from claimgraph.operators.ranking import top_k
 from claimgraph.schema import BILLING, CODE, SERVICING
 from claimgraph.scratch import materialize
@@ -67,7 +68,7 @@ def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lies one edge away from each requested provider or procedure."""
     graph = model.PropertyGraph.from_claims(read_claims(spark, data_dir))
-    return model.one_hop(graph, read_table(spark, data_dir, "lookup_requests"))
+    return model.one_hop(graph, Requests(read_table(spark, data_dir, "lookup_requests"), within_months=False))
 
 
 def top_referral_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,36 +4,70 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimgraph.schema import CLAIM_COLUMNS, KEY_KINDS, MONTH
 
 MAX_PUSHED_KEYS = 1000
+_HASH_SLOTS = 65_536
 
 
-def rows_by_requested_key(rows: DataFrame, requests: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Tag ``rows`` with ``key_kind`` and ``key_value``, ready to be joined with ``requests`` on both.
+class Requests:
+    """Lookup requests, with a summary of bounded size by which scans leave out what nobody asked for.
 
-    ``columns`` names the column behind each kind of key. A short list of keys is also pushed into the scan, where
-    it lets a sorted table skip most of its data; with a longer one the join alone picks the rows.
+    Up to ``MAX_PUSHED_KEYS`` distinct keys are pushed into the scan, where they let an arranged table skip most of its
+    data. More keys are summarised by their range and their hashes. The months that the requests of each kind span
+    are pushed either way. The summary never changes a result.
     """
-    wanted = requests.where(F.col("key_kind").isin(*columns)).select("key_kind", "key_value").dropna()
-    keys = wanted.take(MAX_PUSHED_KEYS + 1)
-    if len(keys) <= MAX_PUSHED_KEYS:
-        values = {kind: {key.key_value for key in keys if key.key_kind == kind} for kind in columns}
-        rows = rows.where(reduce(operator.or_, (F.col(columns[kind]).isin(values[kind]) for kind in columns)))
-    tags = [F.struct(F.lit(kind).alias("key_kind"), F.col(name).alias("key_value")) for kind, name in columns.items()]
-    return rows.select(F.inline(F.array(*tags)), "*")
+
+    def __init__(self, requests: DataFrame, within_months: bool = True):
+        open_bounds = {} if within_months else dict.fromkeys(["from_month", "to_month"], F.lit(None).cast("string"))
+        usable = requests.where(F.col("key_kind").isin(*KEY_KINDS) & F.isnotnull("key_value")).withColumns(open_bounds)
+        self._requests = usable.select("request_id", "key_kind", "key_value", "from_month", "to_month")
+        months = [
+            F.when(F.count(bound) == F.count("*"), widest(bound)).alias(bound)
+            for bound, widest in (("from_month", F.min), ("to_month", F.max))
+        ]
+        self._summary = usable.groupBy("key_kind", "key_value").agg(*months).take(MAX_PUSHED_KEYS + 1)
+        if len(self._summary) > MAX_PUSHED_KEYS:
+            keys = F.min("key_value").alias("lowest"), F.max("key_value").alias("highest")
+            slots = F.collect_set(F.expr(_slot("key_value"))).alias("slots")
+            self._summary = usable.groupBy("key_kind").agg(*months, *keys, slots).collect()
+
+    def matches(self, rows: DataFrame, columns: Mapping[str, str], month: str) -> DataFrame:
+        """Each row once for every request that it answers. ``columns`` names the column behind each kind of key."""
+        wanted = {kind: self._prefilter(kind, column, month) for kind, column in columns.items()}
+        tags = [
+            F.struct(F.lit(kind).alias("key_kind"), F.when(wanted[kind], F.col(column)).alias("key_value"))
+            for kind, column in columns.items()
+        ]
+        after_start = F.col("from_month").isNull() | (F.col(month) >= F.col("from_month"))
+        before_end = F.col("to_month").isNull() | (F.col(month) <= F.col("to_month"))
+        tagged = rows.where(reduce(operator.or_, wanted.values())).select(F.inline(F.array(*tags)), "*")
+        return tagged.join(self._requests, ["key_kind", "key_value"]).where(after_start & before_end)
+
+    def _prefilter(self, kind: str, column: str, month: str) -> Column:
+        entries: list[Row] = [entry for entry in self._summary if entry.key_kind == kind]
+        if not entries:
+            return F.lit(False)
+        if "slots" in entries[0]:
+            in_slots = F.expr(f"{_slot(column)} IN ({', '.join(map(str, entries[0].slots))})")
+            wanted = F.col(column).between(entries[0].lowest, entries[0].highest) & in_slots
+        else:
+            wanted = F.col(column).isin([entry.key_value for entry in entries])
+        starts, ends = [entry.from_month for entry in entries], [entry.to_month for entry in entries]
+        if None not in starts:
+            wanted &= F.col(month) >= min(starts)
+        if None not in ends:
+            wanted &= F.col(month) <= max(ends)
+        return wanted
 
 
 def requested_claims(claims: DataFrame, requests: DataFrame) -> DataFrame:
     """The claims of each request's biller, servicer or procedure, within its optional inclusive month bounds."""
-    after_start = F.col("from_month").isNull() | (F.col(MONTH) >= F.col("from_month"))
-    before_end = F.col("to_month").isNull() | (F.col(MONTH) <= F.col("to_month"))
-    return (
-        rows_by_requested_key(claims, requests, KEY_KINDS)
-        .join(requests, ["key_kind", "key_value"])
-        .where(after_start & before_end)
-        .select("request_id", *CLAIM_COLUMNS)
-    )
+    return Requests(requests).matches(claims, KEY_KINDS, MONTH).select("request_id", *CLAIM_COLUMNS)
+
+
+def _slot(column: str) -> str:
+    return f"pmod(hash({column}), {_HASH_SLOTS})"

@@ -12,8 +12,8 @@ from claimgraph.functions.months import quarter_of
 from claimgraph.operators.joins import null_safe_join
 from claimgraph.operators.ranking import latest_per_key
 from claimgraph.plans.raw_load import RAW_CLAIMS
-from claimgraph.schema import BENEFICIARIES, CLAIM_COLUMNS, CLAIMS, CLAIMS_SCHEMA, KEY_COLUMNS
-from claimgraph.scratch import materialize
+from claimgraph.schema import BENEFICIARIES, CLAIM_COLUMNS, CLAIMS, CLAIMS_SCHEMA, CODE, KEY_COLUMNS
+from claimgraph.scratch import materialize, snapshot
 from claimgraph.sources.warehouse import Partitioning, Table, Warehouse
 
 VERSION = ("published_at", "record_id")
@@ -22,9 +22,9 @@ CURRENT_CLAIMS = Table(
     "claims_current",
     f"{CLAIMS_SCHEMA}, record_id bigint, published_at timestamp_ntz",
     Partitioning("quarter", "string", quarter_of),
-    cluster_by=RAW_CLAIMS.cluster_by,
-    sort_by=RAW_CLAIMS.sort_by,
+    sort_by=(CODE,),
     bloom_filters=RAW_CLAIMS.bloom_filters,
+    keys=KEY_COLUMNS,
 )
 
 
@@ -38,13 +38,10 @@ def unversioned(claims: DataFrame) -> DataFrame:
     return claims.selectExpr(*CLAIM_COLUMNS, *version)
 
 
-def apply_winners(current: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``current`` after the arrival of one winner per key. An earlier winner that is newer stays in place."""
-    published = null_safe_join(
-        current.where("record_id IS NULL"), arrived.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti"
-    )
-    restated = winners(current.where("record_id IS NOT NULL").unionByName(arrived))
-    return published.unionByName(restated)
+def with_winners(claims: DataFrame, feed: DataFrame) -> DataFrame:
+    """Published claims as they stand after the whole feed, without storing them."""
+    latest = materialize(winners(feed).select(*CLAIM_COLUMNS))
+    return null_safe_join(claims, latest.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").unionByName(latest)
 
 
 def store_published(claims: DataFrame, warehouse: Warehouse) -> None:
@@ -53,8 +50,14 @@ def store_published(claims: DataFrame, warehouse: Warehouse) -> None:
 
 
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
-    """Merge any part of the feed. Parts may repeat and come in any order; only their quarters are rewritten."""
-    warehouse.merge(CURRENT_CLAIMS, winners(feed), apply_winners)
+    """Merge any part of the feed. Parts may repeat and come in any order; only their new winners are written."""
+    warehouse.finish_merges(CURRENT_CLAIMS)
+    arrived = snapshot(winners(feed), quarters=F.collect_set(quarter_of()))
+    restated = warehouse.read(CURRENT_CLAIMS, arrived["quarters"]).where("record_id IS NOT NULL")
+    held = restated.select(*KEY_COLUMNS, F.struct(*VERSION).alias("held"))
+    is_newer = F.isnull("held") | (F.struct(*VERSION) > F.col("held"))
+    warehouse.upsert(CURRENT_CLAIMS, null_safe_join(arrived.rows, held, KEY_COLUMNS, "left").where(is_newer))
+    arrived.folder.remove()
 
 
 def feed_changes(claims: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The load jobs as queries over a data folder.
 
 Each runs its job in a temporary warehouse and returns what it reads back from there. To keep the tables, run the
-job itself, or the command line, on a warehouse of your own. The database load is the exception: if the session names
-a database, it reloads the table ``provider_claims`` there.
+job itself, or the command line, on a warehouse of your own. The database loads are the exception: if the session names
+a database, they reload their tables there.
 """
 
 from itertools import chain
@@ -10,9 +10,20 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.graph.model import COUNT_NAMES, count_graph
+from claimgraph.graph.model import COUNT_NAMES
 from claimgraph.operators.lookup import requested_claims
-from claimgraph.plans import database_load, feed_merge, file_loads, graph_build, raw_load, release, review, typed_load
+from claimgraph.plans import (
+    database_load,
+    feed_merge,
+    file_loads,
+    graph_build,
+    raw_load,
+    release,
+    repair,
+    review,
+    serving,
+    typed_load,
+)
 from claimgraph.schema import CLAIM_COLUMNS
 from claimgraph.scratch import materialize, scratch_folder
 from claimgraph.sources import tsv
@@ -20,6 +31,7 @@ from claimgraph.sources.database import DatabaseTable, configured_or_embedded
 from claimgraph.sources.tables import (
     bind_claim_columns,
     claims_path,
+    literal_rows,
     read_claims,
     read_documents,
     read_landing_area,
@@ -91,6 +103,20 @@ def ingest_claims_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(database_load.reconcile_by_month(read_claims(spark, data_dir), target.read()))
 
 
+def build_database_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a relational database with the claims and their graph, and report each table's rows, money and size."""
+    with configured_or_embedded(spark) as connection:
+        target = DatabaseTable(spark, connection, "claims")
+        return database_load.load_database_with_graph(claims_path(data_dir), target, Warehouse.temporary(spark))
+
+
+def repair_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the spelling of NPIs, codes and months, and quarantine the claims that cannot be mended."""
+    warehouse = Warehouse.temporary(spark)
+    repair.store_repaired(read_claims(spark, data_dir), warehouse)
+    return repair.all_outcomes(warehouse)
+
+
 def export_claims_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the claims as tab-separated text, and read the export back."""
     folder = str(scratch_folder(spark, "export"))
@@ -105,9 +131,16 @@ def import_claims_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_claims_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the four graph tables, and count them."""
+    run = graph_build.build_graph(read_claims(spark, data_dir), Warehouse.temporary(spark))
+    counts = run.metadata["counts"] | {"row_count": run.row_count}
+    return literal_rows(spark, [list(counts.values())], ", ".join(f"{name} bigint" for name in counts))
+
+
+def serve_stored_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the typed claims and their graph, then answer each lookup request from the stored tables."""
     warehouse = Warehouse.temporary(spark)
-    graph_build.build_graph(read_claims(spark, data_dir), warehouse)
-    return count_graph(graph_build.stored_graph(warehouse))
+    serving.store_for_lookups(claims_path(data_dir), warehouse)
+    return serving.answer_requests(read_table(spark, data_dir, "lookup_requests"), warehouse)
 
 
 def ingest_release_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +168,7 @@ def refresh_graph_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     claims, feed = read_claims(spark, data_dir), read_table(spark, data_dir, "claim_feed")
     counts = graph_build.build_graph(claims, warehouse).metadata["counts"]
     before = _count_map({table.name: counts[name] for table, name in zip(graph_build.GRAPH_TABLES, COUNT_NAMES)})
-    current = feed_merge.apply_winners(feed_merge.unversioned(claims), materialize(feed_merge.winners(feed)))
-    graph_build.refresh_graph(warehouse, current, feed)
+    graph_build.refresh_graph(warehouse, feed_merge.with_winners(claims, feed), feed)
     after = graph_build.graph_totals(warehouse).toDF("table_name", "rows_after", "paid_after")
     return after.select("table_name", before[F.col("table_name")].alias("rows_before"), "rows_after", "paid_after")
 

@@ -11,7 +11,7 @@ from claimgraph.graph.structure import degrees
 from claimgraph.plans.graph_build import build_graph
 from claimgraph.plans.raw_load import RAW_CLAIMS, load_raw
 from claimgraph.runs.recording import RunLog
-from claimgraph.scratch import materialize
+from claimgraph.scratch import materialize, scratch_scope
 from claimgraph.search.embeddings import store_embeddings
 from claimgraph.search.nearest import approximate_neighbors
 from claimgraph.session import concurrently
@@ -35,7 +35,7 @@ def build_review_table(source: str, warehouse: Warehouse) -> DataFrame:
     claims = bind_claim_columns(warehouse.read(RAW_CLAIMS))
     build_graph(claims, warehouse, log)
 
-    with log.record("Review table", table=REVIEW_TABLE.name) as run:
+    with log.record("Review table", table=REVIEW_TABLE.name) as run, scratch_scope(warehouse.spark):
         pairs = materialize(provider_pairs(claims))
         rings, communities, nearest = concurrently(
             warehouse.spark,

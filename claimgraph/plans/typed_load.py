@@ -5,38 +5,38 @@ together always hold exactly the source.
 """
 
 import json
-import math
-import time
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import refusal_reason
-from claimgraph.operators.ranking import latest_per_key
-from claimgraph.operators.running import totals_before
+from claimgraph.plans.batches import DEFAULT_BATCH_ROWS, BatchedSource, BatchLedger, LoadPlan
 from claimgraph.plans.raw_load import open_source
 from claimgraph.runs.recording import Run, RunLog
-from claimgraph.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, LEDGER_SCHEMA, MAX_TEXT_LENGTH
-from claimgraph.scratch import Snapshot, snapshot
+from claimgraph.schema import BILLING, CLAIM_COLUMNS, CLAIMS_SCHEMA, CODE, MAX_TEXT_LENGTH, MONTH, SERVICING
+from claimgraph.scratch import OwnFolder, scratch_scope
+from claimgraph.session import concurrently
 from claimgraph.sources.tables import bind_claim_columns
 from claimgraph.sources.warehouse import Partitioning, Table, TableSize, Warehouse
 
-_BY_BATCH = Partitioning("batch_no", "bigint")
-TYPED_CLAIMS = Table("claims_typed", CLAIMS_SCHEMA, _BY_BATCH)
-REFUSED_CLAIMS = Table("claims_refused", f"{CLAIMS_SCHEMA}, reason string", _BY_BATCH)
+BY_BATCH = Partitioning("batch_no", "bigint")
+# A servicer works for few billers, so keeping a biller's rows together serves lookups by either NPI.
+TYPED_CLAIMS = Table(
+    "claims_typed",
+    CLAIMS_SCHEMA,
+    BY_BATCH,
+    cluster_by=(BILLING,),
+    sort_by=(MONTH,),
+    bloom_filters=(BILLING, SERVICING, CODE),
+)
+REFUSED_CLAIMS = Table("claims_refused", f"{CLAIMS_SCHEMA}, reason string", BY_BATCH)
 DECLARED_COLUMNS = CLAIMS_SCHEMA.replace("string", f"varchar({MAX_TEXT_LENGTH})")
 
-# Unless told otherwise a load takes a third of its source at a time, within these bounds. Every batch is a Spark
-# job, so it has to be large enough to keep a cluster busy.
-DEFAULT_BATCHES = 3
-MIN_BATCH_ROWS = 10_000
-MAX_BATCH_ROWS = 20_000_000_000
-
 # Kept in the typed table's folder, so that emptying the table also rules out resuming an earlier load.
-_PLAN = ".load_plan.json"
+_PLANS = "_load_plans"
 
 
 class TypedClaims:
@@ -51,20 +51,37 @@ class TypedClaims:
             self._warehouse.truncate(table)
         self._warehouse.register(TYPED_CLAIMS, DECLARED_COLUMNS)
 
-    def commit(self, batch_no: int, claims: DataFrame) -> int:
-        """Store one batch, and return the number of its rows that were refused."""
-        judged = bind_claim_columns(claims).withColumns({"reason": refusal_reason(), "batch_no": F.lit(batch_no)})
-        seen = Observation()
-        fitting = judged.observe(seen, F.count("reason").alias("refused")).where("reason IS NULL").drop("reason")
-        self._warehouse.overwrite_partitions(TYPED_CLAIMS, fitting)
-        if seen.get["refused"]:
-            self._warehouse.overwrite_partitions(REFUSED_CLAIMS, judged.where("reason IS NOT NULL"))
-        return seen.get["refused"]
+    @contextmanager
+    def staged(self, judged: DataFrame) -> Iterator[tuple[list[OwnFolder], dict[int, int]]]:
+        """Write claims that have a ``batch_no`` and a ``reason``, ready to be committed; count refusals by batch."""
+
+        def stage_refusals() -> tuple[OwnFolder, dict[int, int]]:
+            folder = self._warehouse.stage(REFUSED_CLAIMS, judged.where("reason IS NOT NULL"))
+            stored = self._warehouse.spark.read.schema(REFUSED_CLAIMS.stored_schema).parquet(str(folder))
+            return folder, dict(stored.groupBy("batch_no").count().collect())
+
+        fitting, (refusals, counts) = concurrently(
+            self._warehouse.spark,
+            lambda: self._warehouse.stage(TYPED_CLAIMS, judged.where("reason IS NULL").drop("reason")),
+            stage_refusals,
+        )
+        try:
+            yield [refusals, fitting], counts
+        finally:
+            refusals.remove()
+            fitting.remove()
+
+    def commit(self, batch_no: int, staged: list[OwnFolder]) -> None:
+        for table, folder in zip((REFUSED_CLAIMS, TYPED_CLAIMS), staged):
+            self._warehouse.publish(table, folder, batch_no)
 
     def reload(self, claims: DataFrame) -> int:
         """Empty the table and load ``claims`` as a single batch; return the number of refused rows."""
         self.empty()
-        return self.commit(1, claims)
+        judged = bind_claim_columns(claims).withColumns({"reason": refusal_reason(), "batch_no": F.lit(1)})
+        with self.staged(judged) as (folders, refused):
+            self.commit(1, folders)
+        return refused.get(1, 0)
 
     def analyze(self) -> TableSize:
         return self._warehouse.analyze(TYPED_CLAIMS, DECLARED_COLUMNS)
@@ -76,154 +93,51 @@ class TypedClaims:
         return self._warehouse.read(REFUSED_CLAIMS).select(*CLAIM_COLUMNS, "reason")
 
 
-@dataclass(frozen=True)
-class LoadPlan:
-    """What a resumed load has to know in order to cut its source into the same batches again."""
-
-    run_id: int
-    fingerprint: int
-    total_rows: int
-    batch_rows: int
-
-
-class BatchLedger:
-    """The plan of one load and a progress document for each of its batches."""
-
-    def __init__(self, warehouse: Warehouse, plan: LoadPlan):
-        self.plan = plan
-        self._folder = warehouse.root / "load_ledger" / f"run-{plan.run_id}"
-
-    @classmethod
-    def begin(cls, warehouse: Warehouse, plan: LoadPlan) -> "BatchLedger":
-        (warehouse.location(TYPED_CLAIMS) / _PLAN).create_text(json.dumps(asdict(plan)))
-        return cls(warehouse, plan)
-
-    @classmethod
-    def current(cls, warehouse: Warehouse) -> "BatchLedger | None":
-        """The ledger of the batched load whose rows the typed table holds, if there is one."""
-        saved = warehouse.location(TYPED_CLAIMS) / _PLAN
-        return cls(warehouse, LoadPlan(**json.loads(saved.read_text()))) if saved.exists() else None
-
-    @staticmethod
-    def entries(warehouse: Warehouse) -> DataFrame:
-        """All loads in the shape of the ``load_batches`` table. A batch that was tried again shows its last try."""
-        attempts = warehouse.spark.read.json(
-            str(warehouse.root / "load_ledger"), LEDGER_SCHEMA, recursiveFileLookup=True, pathGlobFilter="batch-*.json"
-        )
-        return latest_per_key(attempts, ["run_id", "batch_no"], ["logged_at"]).select(attempts.columns)
-
-    def last_committed(self) -> dict:
-        """The progress document of the last committed batch, or that of a load which has not begun."""
-        committed = [entry for entry in self._folder.children() if str(entry).endswith("-committed.json")]
-        if not committed:
-            return {"batch_no": 0, "rows_loaded": 0, "rows_refused": 0, "elapsed_seconds": 0.0}
-        return json.loads(committed[-1].read_text())
-
-    def note(self, earlier: dict, seconds: float, refused: int = 0, failed: bool = False) -> dict:
-        """Write the progress document of the batch that follows ``earlier``, and return it.
-
-        ``batch_rows`` and the percentage count source rows, refused ones included; ``rows_loaded`` does not.
-        """
-        total, done_before = self.plan.total_rows, earlier["rows_loaded"] + earlier["rows_refused"]
-        batch_rows = min(self.plan.batch_rows, total - done_before)
-        done = done_before if failed else done_before + batch_rows
-        refused += earlier["rows_refused"]
-        elapsed = earlier["elapsed_seconds"] + seconds
-        entry = {
-            "run_id": self.plan.run_id,
-            "batch_no": earlier["batch_no"] + 1,
-            "batch_rows": batch_rows,
-            "batch_seconds": round(seconds, 3),
-            "total_rows": total,
-            "failed": failed,
-            "logged_at": datetime.now(UTC).replace(tzinfo=None).isoformat(),
-            "rows_loaded": done - refused,
-            "rows_refused": refused,
-            "elapsed_seconds": round(elapsed, 3),
-            "rows_per_second": round((done - refused) / elapsed),
-            "pct_complete": round(100 * done / total, 2),
-            "status": "error" if failed else "complete" if done == total else "running",
-        }
-        outcome = f"failed-{time.time_ns()}" if failed else "committed"
-        (self._folder / f"batch-{entry['batch_no']:09d}-{outcome}.json").create_text(json.dumps(entry))
-        return entry
-
-
 def load_in_batches(
     source: str,
     warehouse: Warehouse,
-    batch_rows: int | None = None,
+    batch_rows: int = DEFAULT_BATCH_ROWS,
     resume: bool = False,
     on_progress: Callable[[dict], None] | None = None,
     log: RunLog | None = None,
 ) -> Run:
     """Reload the typed table from ``source``, committing ``batch_rows`` source rows at a time.
 
-    Committed batches survive a failure. With ``resume`` the latest load goes on after its last committed batch,
-    provided that neither the source nor the table has been replaced since.
+    A whole wave of batches is written side by side in the table's final layout, and each is then committed by moving
+    its folder in. Committed batches survive a failure. With ``resume`` the latest load goes on after its last
+    committed batch and with its batch size, provided that neither the source nor the table has been replaced since.
     """
-    if batch_rows is not None and batch_rows < 1:
-        raise ValueError("a batch needs at least one row")
-    typed = TypedClaims(warehouse)
-    with (log or RunLog(warehouse)).record("Batched load", table=TYPED_CLAIMS.name, source=source) as run:
-        rows = open_source(warehouse, source, TYPED_CLAIMS, REFUSED_CLAIMS)
-        bind_claim_columns(rows)
-        files = _count_files(rows)
-        ledger = (_resumable(warehouse, files) if resume else None) or _begin(warehouse, files, run, batch_rows)
-        run.metadata |= {"batch_size": ledger.plan.batch_rows, "ledger_run_id": ledger.plan.run_id}
-
-        progress = ledger.last_committed()
-        run.row_count = progress["rows_loaded"]
-        starts = _batch_starts(files.rows, ledger.plan.batch_rows)
-        for batch_no in range(progress["batch_no"] + 1, len(starts) + 1):
-            started = time.perf_counter()
-            try:
-                refused = typed.commit(batch_no, rows.where(_between(*starts[batch_no - 1 : batch_no + 1])))
-            except BaseException:
-                ledger.note(progress, time.perf_counter() - started, failed=True)
-                raise
-            progress = ledger.note(progress, time.perf_counter() - started, refused)
-            run.row_count = progress["rows_loaded"]
-            if on_progress:
-                on_progress(progress)
-        run.metadata["refused_rows"] = progress["rows_refused"]
+    typed, details = TypedClaims(warehouse), {"table": TYPED_CLAIMS.name, "source": source}
+    with (log or RunLog(warehouse)).record("Batched load", **details) as run, scratch_scope(warehouse.spark):
+        batches = BatchedSource(open_source(warehouse, source, TYPED_CLAIMS, REFUSED_CLAIMS))
+        ledger = _open_ledger(warehouse, batches, run, batch_rows, resume)
+        run.metadata["batch_size"], run.row_count = ledger.plan.batch_rows, ledger.progress["rows_loaded"]
+        with ledger.noting_failure():
+            for numbers, claims in batches.waves(ledger.plan.batch_rows, ledger.progress["batch_no"]):
+                with typed.staged(claims) as (folders, refused):
+                    for batch_no in numbers:
+                        typed.commit(batch_no, folders)
+                        ledger.note_committed(refused.get(batch_no, 0))
+                        run.row_count = ledger.progress["rows_loaded"]
+                        if on_progress:
+                            on_progress(ledger.progress)
+        run.metadata["refused_rows"] = batches.refused_rows
         run.row_count, run.disk_bytes = typed.analyze()
     return run
 
 
-def _count_files(rows: DataFrame) -> Snapshot:
-    identity = ["file_path", "file_size", "file_modification_time"]
-    files = rows.select("_metadata.*").groupBy(identity).agg(F.count("*").alias("file_rows"))
-    return snapshot(files, total_rows=F.sum("file_rows"), fingerprint=F.bit_xor(F.xxhash64(*files.columns)))
-
-
-def _begin(warehouse: Warehouse, files: Snapshot, run: Run, batch_rows: int | None) -> BatchLedger:
-    total_rows = files["total_rows"] or 0
-    batch_rows = batch_rows or min(max(math.ceil(total_rows / DEFAULT_BATCHES), MIN_BATCH_ROWS), MAX_BATCH_ROWS)
-    TypedClaims(warehouse).empty()
-    return BatchLedger.begin(warehouse, LoadPlan(run.run_id, files["fingerprint"], total_rows, batch_rows))
-
-
-def _resumable(warehouse: Warehouse, files: Snapshot) -> BatchLedger | None:
-    ledger = BatchLedger.current(warehouse)
-    if ledger and ledger.plan.fingerprint != files["fingerprint"]:
-        raise ValueError("cannot resume: the source has changed since the load began")
+def _open_ledger(warehouse: Warehouse, batches: BatchedSource, run: Run, batch_rows: int, resume: bool) -> BatchLedger:
+    plans = warehouse.location(TYPED_CLAIMS) / _PLANS
+    earlier = [path for path in plans.children() if str(path).endswith(".json")] if resume else []
+    if earlier:
+        stopped = LoadPlan(**json.loads(earlier[-1].read_text()))
+        if stopped.fingerprint != batches.fingerprint:
+            raise ValueError("cannot resume: the source has changed since the load began")
+        ledger = BatchLedger(warehouse, batches.plan(run.run_id, stopped.batch_rows))
+        ledger.take_over(BatchLedger(warehouse, stopped))
+        run.metadata["resumed_run_id"] = stopped.run_id
+    else:
+        ledger = BatchLedger(warehouse, batches.plan(run.run_id, batch_rows))
+        TypedClaims(warehouse).empty()
+    (plans / f"run-{run.run_id}.json").create_text(json.dumps(asdict(ledger.plan)))
     return ledger
-
-
-def _batch_starts(files: DataFrame, batch_rows: int) -> list[tuple[str, int]]:
-    """The file and the row within it at which each batch begins, with files taken in name order."""
-    placed = totals_before(files, [], ["file_path"], rows_before=F.col("file_rows"))
-    starts = (
-        placed.withColumn("first_start", F.pmod(-F.col("rows_before"), F.lit(batch_rows)))
-        .where("first_start < file_rows")
-        .select("file_path", F.explode(F.sequence("first_start", F.col("file_rows") - 1, F.lit(batch_rows))))
-    )
-    return sorted(map(tuple, starts.collect()))
-
-
-def _between(start: tuple[str, int], end: tuple[str, int] | None = None) -> Column:
-    """The source rows from ``start`` up to ``end``. The plain bounds on the path keep all other files closed."""
-    path, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    inside = (path >= start[0]) & ((path > start[0]) | (position >= start[1]))
-    return inside if end is None else inside & (path <= end[0]) & ((path < end[0]) | (position < end[1]))

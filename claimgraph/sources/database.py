@@ -1,17 +1,20 @@
-"""The claims table of an external relational database, reached through JDBC."""
+"""Tables of an external relational database, reached through JDBC. PostgreSQL and Derby are supported."""
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from decimal import Decimal
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.schema import BENEFICIARIES, CLAIM_COLUMNS, CLAIMS, KEY_COLUMNS, MAX_TEXT_LENGTH, PAID
+from claimgraph.functions.months import is_valid_month
+from claimgraph.schema import CLAIMS_SCHEMA, KEY_COLUMNS, MAX_TEXT_LENGTH, MONTH
 from claimgraph.session import is_local
 
 INSERT_BATCH_ROWS = 10_000
@@ -19,6 +22,22 @@ INSERT_BATCH_ROWS = 10_000
 _SETTING_PREFIX = "spark.claimgraph.jdbc."
 
 
+class _Dialect(NamedTuple):
+    text_type: str
+    analyze: str
+    disk_bytes: str
+
+
+_POSTGRESQL = _Dialect(f"VARCHAR({MAX_TEXT_LENGTH})", "ANALYZE {name}", "SELECT pg_total_relation_size('{name}')")
+# Derby measures text in UTF-16 units, of which one character can take two.
+_DERBY = _Dialect(
+    f"VARCHAR({2 * MAX_TEXT_LENGTH})",
+    "CALL SYSCS_UTIL.SYSCS_UPDATE_STATISTICS(CURRENT SCHEMA, UPPER('{name}'), NULL)",
+    "SELECT SUM((NUMALLOCATEDPAGES + NUMFREEPAGES) * PAGESIZE) "
+    "FROM TABLE(SYSCS_DIAG.SPACE_TABLE(UPPER('{name}'))) parts",
+)
+
+
 @dataclass(frozen=True)
 class Connection:
     """Where a database is, how to log in, and how many sessions it can take at once."""
@@ -39,24 +58,32 @@ class Connection:
 
 
 class DatabaseTable:
-    """A typed claims table in a database. Rows travel between it and the executors; only DDL is sent from here."""
-
-    def __init__(self, spark: SparkSession, connection: Connection, name: str):
+    """A typed table in a database, by default of claims. Rows travel between it and the executors.
+
+    ``columns`` are given with Spark's types, and each ``indexed`` one gets a lookup index.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        connection: Connection,
+        name: str,
+        columns: str = CLAIMS_SCHEMA,
+        indexed: Sequence[str] = KEY_COLUMNS,
+    ):
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
             raise ValueError(f"not a usable table name: {name!r}")
         self.spark = spark
         self.connection = connection
         self.name = name
-        self._is_derby = connection.url.startswith("jdbc:derby:")
-        # Derby measures text in UTF-16 units, of which one character can take two.
-        self._text_type = f"VARCHAR({MAX_TEXT_LENGTH * (2 if self._is_derby else 1)})"
-        self._indexes = {f"{name}_by_{column}": column for column in KEY_COLUMNS}
+        self._dialect = _DERBY if connection.url.startswith("jdbc:derby:") else _POSTGRESQL
+        self._types = dict(definition.split() for definition in columns.split(", "))
+        self._indexes = {f"{name}_by_{column}": column for column in indexed}
 
     def create_if_absent(self) -> None:
         if self.name.lower() not in self._catalog_names("TABLE_NAME", "getTables", None):
-            texts = ", ".join(f"{column} {self._text_type}" for column in KEY_COLUMNS)
-            measures = f"{BENEFICIARIES} BIGINT, {CLAIMS} BIGINT, {PAID} DOUBLE PRECISION"
-            self._execute(f"CREATE TABLE {self.name} ({texts}, {measures})")
+            definitions = ", ".join(f"{column} {self._declared(column)}" for column in self._types)
+            self._execute(f"CREATE TABLE {self.name} ({definitions})")
 
     def empty(self) -> None:
         """Remove all rows, and the lookup indexes, which are cheaper to rebuild than to maintain during a load."""
@@ -66,51 +93,76 @@ class DatabaseTable:
         self._execute(*(f"CREATE INDEX {index} ON {self.name} ({key})" for index, key in self._indexes.items()))
 
     def lookup_indexes(self) -> list[str]:
-        """Those of the four lookup indexes that exist."""
+        """Those of the lookup indexes that exist."""
         existing = self._catalog_names("INDEX_NAME", "getIndexInfo", False, True)
         return [index for index in self._indexes if index.lower() in existing]
 
-    def insert(self, claims: DataFrame) -> None:
-        """Append rows in batches, one transaction per task."""
-        if self._is_derby:
-            self._insert_into_derby(claims)
+    def insert(self, rows: DataFrame) -> None:
+        """Append rows in statement batches of ``INSERT_BATCH_ROWS``, one transaction per task."""
+        if self._dialect is _DERBY:
+            self._insert_into_derby(rows.select(*self._types))
         else:
-            self._append(claims, self.name)
+            self._append(rows.select(*self._types), self.name)
 
     def count(self) -> int:
-        counting = f"(SELECT COUNT(*) AS stored_rows FROM {self.name}) counted"
-        properties = dict(self.connection.properties)
-        return int(self.spark.read.jdbc(self.connection.url, counting, properties=properties).first()[0])
+        return int(self._number(f"SELECT COUNT(*) FROM {self.name}"))
+
+    def total(self, column: str) -> Decimal:
+        """The exact sum of a decimal column."""
+        return self._number(f"SELECT SUM(CAST({column} AS DECIMAL(28, 2))) FROM {self.name}")
+
+    def disk_bytes(self) -> int:
+        """The size that the database reports for the table and its indexes."""
+        return int(self._number(self._dialect.disk_bytes.format(name=self.name)))
+
+    def analyze(self) -> int:
+        """Refresh the database's statistics of the table, and return its ``disk_bytes``."""
+        self._execute(self._dialect.analyze.format(name=self.name))
+        return self.disk_bytes()
 
     def read(self) -> DataFrame:
-        """All rows, fetched by several sessions. Comparing text is left to Spark, as collations differ."""
-        sessions = self.connection.max_sessions
-        remainders = " + ".join(f"ABS(MOD(COALESCE({count}, 0), {sessions}))" for count in (CLAIMS, BENEFICIARIES))
-        shares = [f"MOD({remainders}, {sessions}) = {share}" for share in range(sessions)]
+        """All claims. Each session fetches a range of months through the index; comparing text is left to Spark."""
+        months = self._query(f"(SELECT DISTINCT {MONTH} FROM {self.name}) listed").where(is_valid_month())
+        months = sorted(month for (month,) in months.collect())
+        cuts = months[:: len(months) // self.connection.max_sessions + 1][1:]
+        # Each range rules out all earlier ones, so they divide the rows whatever the database's collation.
+        reached = [f"{MONTH} IS NOT NULL", *(f"{MONTH} >= '{cut}'" for cut in cuts)]
+        ranges = [" AND ".join([*reached[: place + 1], f"{MONTH} < '{cut}'"]) for place, cut in enumerate(cuts)]
+        return self._query(self.name, [f"{MONTH} IS NULL", *ranges, " AND ".join(reached)])
+
+    def _declared(self, column: str) -> str:
+        sql_type = self._types[column]
+        return {"string": self._dialect.text_type, "double": "DOUBLE PRECISION"}.get(sql_type, sql_type)
+
+    def _query(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": str(INSERT_BATCH_ROWS), "pushDownPredicate": "false", **self.connection.properties}
-        rows = self.spark.read.jdbc(self.connection.url, self.name, predicates=shares, properties=properties)
-        return rows.toDF(*(column.lower() for column in rows.columns))
+        rows = self.spark.read.jdbc(self.connection.url, table, predicates=predicates, properties=properties)
+        return rows.toDF(*(column.lower() for column in rows.columns)).coalesce(self.connection.max_sessions)
 
-    def _insert_into_derby(self, claims: DataFrame) -> None:
+    def _insert_into_derby(self, rows: DataFrame) -> None:
         """Work around two gaps in Derby.
 
         It has no NaN or infinity, so such a payment, which has no amount anyway, is stored as null. And it refuses a
         null text in the form that Spark binds it, so rows with one take a detour through a table of Spark's making.
         """
-        claims = claims.withColumn(PAID, F.when(F.abs(PAID) < float("inf"), F.col(PAID)))
+        doubles, texts = ([name for name, own in self._types.items() if own == kind] for kind in ("double", "string"))
+        rows = rows.withColumns({name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in doubles})
         detour = f"{self.name}_{uuid.uuid4().hex}"
-        has_null = " OR ".join(f"{column} IS NULL" for column in KEY_COLUMNS)
-        self._append(claims.where(f"NOT ({has_null})"), self.name)
-        self._append(claims.where(has_null), detour)
-        values = ", ".join(
-            f'CAST("{column}" AS {self._text_type})' if column in KEY_COLUMNS else f'"{column}"'
-            for column in CLAIM_COLUMNS
-        )
+        has_null = " OR ".join(f"{column} IS NULL" for column in texts)
+        self._append(rows.where(f"NOT ({has_null})"), self.name)
+        self._append(rows.where(has_null), detour)
+        values = ", ".join(f'CAST("{column}" AS {self._declared(column)})' for column in self._types)
         self._execute(f"INSERT INTO {self.name} SELECT {values} FROM {detour}", f"DROP TABLE {detour}")
 
-    def _append(self, claims: DataFrame, table: str) -> None:
+    def _append(self, rows: DataFrame, table: str) -> None:
         options = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(self.connection.max_sessions)}
-        claims.write.jdbc(self.connection.url, table, "append", {**options, **self.connection.properties})
+        rows.write.jdbc(self.connection.url, table, "append", {**options, **self.connection.properties})
+
+    def _number(self, query: str) -> Decimal:
+        with _session(self.spark, self.connection) as session, closing(session.createStatement()) as runner:
+            result = runner.executeQuery(query)
+            result.next()
+            return Decimal(result.getString(1) or 0)
 
     def _execute(self, *statements: str) -> None:
         with _session(self.spark, self.connection) as session, closing(session.createStatement()) as runner:
@@ -153,7 +205,8 @@ def configured_or_embedded(spark: SparkSession) -> AbstractContextManager[Connec
 
 
 def _session(spark: SparkSession, connection: Connection) -> AbstractContextManager[JavaObject]:
-    properties = spark._jvm.java.util.Properties()
-    for name, value in connection.properties.items():
-        properties.setProperty(name, value)
-    return closing(spark._jvm.java.sql.DriverManager.getConnection(connection.url, properties))
+    """Connect the way Spark's tasks do, which also finds a JDBC driver given by ``--jars`` or ``--packages``."""
+    sql = spark._jvm.org.apache.spark.sql
+    properties = spark._jvm.PythonUtils.toScalaMap(dict(connection.properties))
+    options = sql.execution.datasources.jdbc.JDBCOptions(connection.url, "unused", properties)
+    return closing(sql.jdbc.JdbcDialects.get(connection.url).createConnectionFactory(options).apply(-1))

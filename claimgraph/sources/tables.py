@@ -1,5 +1,7 @@
 """Reading claims sources, and the tables of a data folder."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,11 @@ def read_landing_area(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return read_landed_files(spark, data_dir), read_table(spark, data_dir, "file_manifest")
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A job's few figures as a table, without the Python tasks that ``createDataFrame`` would start."""
+    return spark.tvf.inline(F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows)))
+
+
 def scan_source(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder as it was published, with its own column names and types."""
     if not Location(spark, path).exists():
@@ -58,7 +65,7 @@ def scan_source(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bind_claim_columns(source: DataFrame) -> DataFrame:
+def bind_claim_columns(source: DataFrame, *extra: str) -> DataFrame:
     """The seven claims columns in standard order and lower case, found by name in any case or order."""
     bound = []
     for name, sql_type in CLAIM_TYPES.items():
@@ -66,4 +73,4 @@ def bind_claim_columns(source: DataFrame) -> DataFrame:
         if len(matches) != 1:
             raise ValueError(f"a claims source needs exactly one column named {name}, found {len(matches)}")
         bound.append(F.col(matches[0]).cast(sql_type).alias(name))
-    return source.select(*bound)
+    return source.select(*bound, *extra)

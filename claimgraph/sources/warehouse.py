@@ -3,7 +3,6 @@
 import atexit
 import hashlib
 import json
-import math
 import threading
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -14,6 +13,7 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimgraph.files import AnyPath, Location
 from claimgraph.operators.joins import null_safe_join
@@ -24,8 +24,11 @@ _APPLIED = "_APPLIED"
 # What the folder of a finished or half-written table can hold.
 _TABLE_ENTRIES = "{_SUCCESS,_temporary,*.parquet,*=*}"
 # Short pages let a lookup skip more of a sorted file.
-_SORTED_PAGE_ROWS = 2000
-_CORES_PER_GROUP = 8
+_SORTED_PAGE_ROWS = 1024
+# A partitioned table keeps its clusters as short row groups, because a file for each would be a sliver.
+_CLUSTERS_PER_FILE, _CLUSTER_ROWS = 16, 16_384
+# Pending changes are folded in once they outweigh the table, which keeps the total work linear, within these bounds.
+_FEWEST_REVISIONS, _MOST_REVISIONS = 4, 64
 
 _creating_database = threading.Lock()
 
@@ -38,14 +41,18 @@ class Partitioning:
     sql_type: str
     derive: Callable[[], Column] | None = None
 
+    @classmethod
+    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
+        return cls("bucket", "bigint", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)))
+
 
 @dataclass(frozen=True)
 class Table:
     """The definition of a stored table. Without ``columns`` it takes the schema of the rows written to it.
 
-    Its arrangement stands in for indexes. Rows that agree in ``cluster_by`` share their files, and a reader skips
-    every row group that lacks the wanted value of a ``bloom_filters`` column. Within a file, rows follow the
-    ``sort_by`` expressions, so that a reader skips pages on those.
+    Its arrangement stands in for indexes. Rows that agree in ``cluster_by`` share their row groups, and a reader skips
+    every row group that lacks the wanted value of a ``bloom_filters`` column. Within one, rows follow the
+    ``sort_by`` expressions, so that a reader skips pages on those. ``keys`` are what ``upsert`` replaces rows by.
     """
 
     name: str
@@ -54,6 +61,7 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier() or self.name.startswith("_"):
@@ -117,6 +125,9 @@ class Warehouse:
             raise FileNotFoundError(f"table {table.name} is missing or unfinished in {self.root}")
         reader = self.spark.read.schema(table.stored_schema) if table.columns else self.spark.read
         rows = reader.parquet(str(self.location(table)))
+        if revisions := self._revisions(table):
+            pending = self._latest(table, revisions).withColumn(table.partitioning.column, table.partitioning.derive())
+            rows = _replaced(rows, pending, table.keys)
         if partitions is not None:
             rows = rows.where(F.col(table.partitioning.column).isin(list(partitions)))
         return rows.drop(table.partitioning.column) if table.partitioning and table.partitioning.derive else rows
@@ -140,6 +151,18 @@ class Warehouse:
         """Replace the partitions that ``rows`` fall into, and leave the others as they are."""
         self._writer(table, rows).option("partitionOverwriteMode", "dynamic").save()
 
+    def stage(self, table: Table, rows: DataFrame) -> OwnFolder:
+        """Write new partitions in the table's layout, out of its readers' sight until ``publish`` moves them in."""
+        staged = OwnFolder(self.spark, self.location(table), "_incoming")
+        self._writer(table, rows).option("path", str(staged)).save()
+        return staged
+
+    def publish(self, table: Table, staged: Location, partition: int) -> None:
+        """Move one staged partition into the table, unless it has no rows or an earlier attempt got it there."""
+        name = f"{table.partitioning.column}={partition}"
+        if (staged / name).exists() and not (self.location(table) / name).exists():
+            (staged / name).move_to(self.location(table) / name)
+
     def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored rows, changes)``.
 
@@ -156,13 +179,27 @@ class Warehouse:
             staged.remove()
         arrived.folder.remove()
 
-    def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace all stored rows of each key in ``changes`` by that key's rows there. Null equals null."""
-
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return null_safe_join(stored, arrived.select(*keys).distinct(), keys, "left_anti").unionByName(arrived)
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Replace all stored rows of each key in ``changes`` by that key's rows there. Null equals null.
 
-        self.merge(table, changes, combine)
+        Only ``changes`` are written, as a revision that ``read`` lays over the table once it is complete. Readers
+        that go to the files or the catalog directly see it after ``compact``.
+        """
+        self.finish_merges(table)
+        log = self._change_log(table)
+        number = len(log.children())
+        declared = changes.to(StructType.fromDDL(table.columns))
+        _with_marker(declared.withColumn("_revision", F.lit(number)).write).parquet(str(log / f"{number:09d}"))
+        if number + 1 >= _FEWEST_REVISIONS:
+            settled_bytes = self.location(table).size() - (self.location(table) / "_changes").size()
+            if number + 1 >= _MOST_REVISIONS or log.size() >= settled_bytes:
+                self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Fold the pending revisions into the partitions that they concern. Their files stay, as a history."""
+        if revisions := self._revisions(table):
+            self.merge(table, self._latest(table, revisions), lambda revised, _: revised)
+            (self._change_log(table) / _APPLIED).touch()
 
     def finish_merges(self, table: Table) -> None:
         """Complete a merge that was fully staged when its job stopped."""
@@ -210,6 +247,24 @@ class Warehouse:
         # Inside the table's folder, so that replacing the table also forgets its unfinished merges.
         return self.location(table) / "_staged"
 
+    def _change_log(self, table: Table) -> Location:
+        """The folder of the changes since the table was last compacted."""
+        logs = self.location(table) / "_changes"
+        earlier = logs.children()
+        return earlier[-1] if earlier and not (earlier[-1] / _APPLIED).exists() else logs / f"{len(earlier):09d}"
+
+    def _revisions(self, table: Table) -> list[Location]:
+        attempts = self._change_log(table).children() if table.keys else []
+        return [revision for revision in attempts if (revision / _COMPLETE).exists()]
+
+    def _latest(self, table: Table, revisions: list[Location]) -> DataFrame:
+        """Each changed key's rows in the last revision that has any."""
+        changes = self.spark.read.schema(f"{table.columns}, _revision int").parquet(*map(str, revisions))
+        if len(revisions) > 1:
+            last = changes.groupBy(*table.keys).agg(F.max("_revision").alias("_revision"))
+            changes = null_safe_join(changes, last, last.columns, "left_semi")
+        return changes.drop("_revision")
+
     def _apply(self, table: Table, staged: Location) -> None:
         self.overwrite_partitions(table, self.spark.read.schema(table.columns).parquet(str(staged)))
         (staged / _APPLIED).touch()
@@ -219,27 +274,38 @@ class Warehouse:
         for column in rows.columns:
             if column.lower() in table.bloom_filters:
                 options[f"parquet.bloom.filter.enabled#{column}"] = True
+                if table.partitioning and table.cluster_by:
+                    options[f"parquet.bloom.filter.expected.ndv#{column}"] = _CLUSTER_ROWS
+        if table.partitioning and table.cluster_by:
+            options["parquet.block.row.count.limit"] = _CLUSTER_ROWS
         if table.sort_by:
             options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
         writer = _with_marker(_arranged(table, rows).write).format("parquet").options(**options)
         return writer.mode("overwrite").partitionBy(table.partition_columns)
 
 
+def _replaced(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return null_safe_join(stored, changes.select(*keys).distinct(), keys, "left_anti").unionByName(changes)
+
+
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     """Lay rows out with one shuffle and no sampling pass. Rebalancing splits a hot group over several files."""
-    together: list[str] = []
+    together, order = [], [F.expr(expression) for expression in table.sort_by]
     if table.partitioning and table.partitioning.derive:
         rows = rows.withColumn(table.partitioning.column, table.partitioning.derive())
-        together.append(table.partitioning.column)
-    if table.cluster_by:
-        # A partition gets a limited number of groups, or every task would write a sliver of every partition.
-        groups = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _CORES_PER_GROUP)
-        group = F.xxhash64(*table.cluster_by)
-        rows = rows.withColumn("_group", F.pmod(group, F.lit(groups)) if table.partitioning else group)
-        together.append("_group")
+        together = table.partition_columns
+    if table.cluster_by and table.partitioning:
+        together = table.partition_columns
+        order.insert(0, F.pmod(F.xxhash64(*table.cluster_by), F.lit(_CLUSTERS_PER_FILE)))
+    elif table.cluster_by:
+        rows, together = rows.withColumn("_cluster", F.xxhash64(*table.cluster_by)), ["_cluster"]
     if together:
-        rows = rows.hint("rebalance", *together).drop("_group")
-    return rows.sortWithinPartitions(*table.partition_columns, *map(F.expr, table.sort_by)) if table.sort_by else rows
+        rows = rows.hint("rebalance", *together).drop("_cluster")
+    if not order:
+        return rows
+    # As columns, the sort expressions are computed once per row and not once per comparison.
+    computed = {f"_order_{place}": value for place, value in enumerate(order)}
+    return rows.withColumns(computed).sortWithinPartitions(*table.partition_columns, *computed).drop(*computed)
 
 
 def _with_marker(writer: DataFrameWriter) -> DataFrameWriter:

@@ -1,6 +1,6 @@
 """Loading the claim feed as it arrives, and watching over the feed and over running loads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,12 +12,8 @@ from claimgraph.schema import BILLING, FEED_SCHEMA, MONTH, PAID
 from claimgraph.sources.warehouse import Partitioning, Table, Warehouse
 from claimgraph.streaming.runtime import StreamRunner, first_copies
 
-_PROGRESS_BUCKETS = 8
-
-
-def _progress_bucket() -> Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(_PROGRESS_BUCKETS))
-
+# Later loads have higher ids, so the partitions of finished loads are never written again.
+_RUN_IDS_PER_PARTITION = 1024
 
 FEED_RECORDS = Table("feed_records", f"{FEED_SCHEMA}, reason string", Partitioning("outcome", "string"))
 DAILY_VOLUME = Table(
@@ -27,7 +23,8 @@ LOAD_MONITOR = Table(
     "load_monitor",
     "run_id bigint, last_batch bigint, total_rows bigint, logged_at timestamp_ntz, rows_loaded bigint, "
     "elapsed_seconds double, pct_complete double, status string",
-    Partitioning("bucket", "bigint", _progress_bucket),
+    Partitioning("run_range", "bigint", lambda: F.expr(f"run_id DIV {_RUN_IDS_PER_PARTITION}")),
+    keys=("run_id",),
 )
 
 
@@ -86,5 +83,5 @@ def start_load_monitor(ledger: DataFrame, runner: StreamRunner) -> StreamingQuer
         .drop("failed")
     )
     return runner.for_each_batch(
-        loads, LOAD_MONITOR, "update", lambda rows, _: runner.warehouse.upsert(LOAD_MONITOR, rows, ["run_id"])
+        loads, LOAD_MONITOR, "update", lambda rows, _: runner.warehouse.upsert(LOAD_MONITOR, rows)
     )

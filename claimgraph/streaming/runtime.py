@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from claimgraph.files import AnyPath
 from claimgraph.operators.ranking import latest_per_key
-from claimgraph.scratch import scratch_folder, snapshot
+from claimgraph.scratch import scratch_folder, scratch_scope, snapshot
 from claimgraph.session import settings_applied
 from claimgraph.sources.warehouse import Partitioning, Table, Warehouse
 
@@ -78,9 +78,8 @@ class StreamRunner:
         """
 
         def store_copy(batch: DataFrame, batch_id: int) -> None:
-            folder = snapshot(batch).folder
-            store(self.warehouse.spark.read.schema(batch.schema).parquet(str(folder)), batch_id)
-            folder.remove()
+            with scratch_scope(self.warehouse.spark):
+                store(self.warehouse.spark.read.schema(batch.schema).parquet(str(snapshot(batch).folder)), batch_id)
 
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(store_copy), table)
 
@@ -115,8 +114,8 @@ def backfill(
     spark, total = history.sparkSession, history.count()
     folder = str(scratch_folder(spark, "backfill"))
     history.write.option("maxRecordsPerFile", math.ceil(total / batches)).parquet(folder)
-    files = len(spark.read.schema(history.schema).parquet(folder).inputFiles())
+    files = spark.read.schema(history.schema).parquet(folder).select("_metadata.file_name").distinct().count()
     state_partitions = min(total // _ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     runner = StreamRunner(Warehouse.temporary(spark), state_partitions=state_partitions)
-    job(arriving_files(spark, folder, history.schema, math.ceil(files / batches)), runner).awaitTermination()
+    job(arriving_files(spark, folder, history.schema, max(math.ceil(files / batches), 1)), runner).awaitTermination()
     return runner.warehouse

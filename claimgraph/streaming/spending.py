@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimgraph.functions.money import as_total, cents, sum_totals, tally
-from claimgraph.functions.months import year_of
+from claimgraph.functions.months import quarter_of, year_of
 from claimgraph.operators.joins import null_safe_join
+from claimgraph.operators.lookup import MAX_PUSHED_KEYS
 from claimgraph.plans.feed_merge import VERSION, winners
 from claimgraph.schema import CLAIMS, CODE, KEY_COLUMNS, MONTH
+from claimgraph.scratch import materialize, snapshot
 from claimgraph.sources.warehouse import Partitioning, Table, Warehouse
-from claimgraph.streaming.runtime import BY_MICRO_BATCH, StreamRunner, log_changes
+from claimgraph.streaming.runtime import StreamRunner
 
-WINNER_LOG = Table(
-    "feed_winner_log",
-    f"{' string, '.join(KEY_COLUMNS)} string, published_at timestamp_ntz, record_id bigint, claims bigint, "
-    "cents bigint, added_rows bigint, added_claims bigint, added_cents bigint",
-    BY_MICRO_BATCH,
+# Each key's winner, with the batch that brought it and by how much it then changed the totals.
+WINNERS = Table(
+    "feed_winners",
+    f"{' string, '.join(KEY_COLUMNS)} string, key_hash bigint, published_at timestamp_ntz, record_id bigint, "
+    "claims bigint, cents bigint, added_rows bigint, added_claims bigint, added_cents bigint, batch_id bigint",
+    Partitioning("quarter", "string", quarter_of),
+    sort_by=("key_hash",),
+    keys=("key_hash", *KEY_COLUMNS),
 )
 PROCEDURE_SPENDING = Table(
     "procedure_spending",
@@ -28,23 +33,19 @@ PROCEDURE_SPENDING = Table(
 def start_procedure_spending(feed: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep totals per procedure and month over the winning record of each claims key.
 
-    A streaming aggregate cannot take a figure back. So each batch logs its new winners with their difference from
-    the winners that they displace, and those differences are added to the stored totals.
+    A streaming aggregate cannot take a figure back. So each batch looks up the winners of its own keys, stores
+    those that displace them, and adds the differences to the stored totals.
     """
     warehouse = runner.warehouse
-    warehouse.create_if_absent(WINNER_LOG)
+    warehouse.create_if_absent(WINNERS)
 
     def store(records: DataFrame, batch_id: int) -> None:
-        earlier = warehouse.read(WINNER_LOG).where(F.col("batch_id") < batch_id)
-        log_changes(warehouse, WINNER_LOG, batch_id, _new_winners(records, earlier))
-        differences = (
-            warehouse.read(WINNER_LOG, [batch_id])
-            .groupBy(CODE, MONTH, "batch_id")
-            .agg(
-                F.sum("added_rows").alias("claim_rows"),
-                F.sum("added_claims").alias("claims"),
-                as_total(tally(F.col("added_cents"))).alias("paid"),
-            )
+        changed = materialize(_new_winners(records, batch_id, warehouse))
+        warehouse.upsert(WINNERS, changed)
+        differences = changed.groupBy(CODE, MONTH, "batch_id").agg(
+            F.sum("added_rows").alias("claim_rows"),
+            F.sum("added_claims").alias("claims"),
+            as_total(tally(F.col("added_cents"))).alias("paid"),
         )
         warehouse.merge(PROCEDURE_SPENDING, differences, _add_once)
 
@@ -56,22 +57,25 @@ def spending_totals(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(PROCEDURE_SPENDING).drop("batch_id")
 
 
-def _new_winners(records: DataFrame, earlier: DataFrame) -> DataFrame:
-    holders = (
-        null_safe_join(earlier, records.select(*KEY_COLUMNS).distinct(), KEY_COLUMNS, "left_semi")
-        .groupBy(*KEY_COLUMNS)
-        .agg(F.max(F.struct(*VERSION, "claims", "cents")).alias("held"))
-    )
-    return (
-        null_safe_join(winners(records), holders, KEY_COLUMNS, "left")
-        .where(F.isnull("held") | (F.struct(*VERSION, "claims", "cents") > F.col("held")))
-        .selectExpr(
-            *records.columns,
-            "if(held IS NULL, 1L, 0L) AS added_rows",
-            "claims - coalesce(held.claims, 0) AS added_claims",
-            "cents - coalesce(held.cents, 0) AS added_cents",
-        )
+def _new_winners(records: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
+    """The winners that a batch brings, including any that an earlier attempt at it has already stored."""
+    warehouse.finish_merges(WINNERS)
+    keyed = winners(records).withColumn("key_hash", F.xxhash64(*KEY_COLUMNS))
+    arrived = snapshot(keyed, count=F.count("*"), quarters=F.collect_set(quarter_of()))
+    stored = warehouse.read(WINNERS, arrived["quarters"])
+    if arrived["count"] <= MAX_PUSHED_KEYS:
+        stored = stored.where(F.col("key_hash").isin([row[0] for row in arrived.rows.select("key_hash").collect()]))
+    held = stored.select(*KEY_COLUMNS, F.struct("*").alias("held"))
+    compared = null_safe_join(arrived.rows, held, KEY_COLUMNS, "left")
+    is_newer = F.isnull("held") | (F.struct(*VERSION) > F.struct(*(f"held.{name}" for name in VERSION)))
+    newer = compared.where(is_newer).selectExpr(
+        *keyed.columns,
+        "if(held IS NULL, 1L, 0L) AS added_rows",
+        "claims - coalesce(held.claims, 0) AS added_claims",
+        "cents - coalesce(held.cents, 0) AS added_cents",
+        f"{batch_id}L AS batch_id",
     )
+    return newer.unionByName(stored.where(F.col("batch_id") == batch_id))
 
 
 def _add_once(totals: DataFrame, differences: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import uuid
+from contextlib import contextmanager
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
@@ -94,6 +96,31 @@ def physical_plan(rows):
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def rows_scanned(spark):
+    """Yields a function that tells how many rows Spark's scans have read since the block began."""
+    context = spark.sparkContext._jsc.sc()
+    spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "counting scanned rows")
+
+    def count():
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(
+            context.statusStore().lastStageAttempt(stage).inputRecords()
+            for stage in stages if tracker.getStageInfo(stage)
+        )
+
+    try:
+        yield count
+    finally:
+        context.clearJobGroup()
+
+
+def local_folder(warehouse, table):
+    return Path(str(warehouse.location(table)).removeprefix("file:"))
+
+
 def assert_same_rows(actual, expected):
     """Equal as bags of rows, with a tolerance on floating-point values only."""
     actual, expected = _in_order(actual), _in_order(expected)

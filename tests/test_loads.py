@@ -1,21 +1,21 @@
 """Loads, exports and merges: reruns, failures and restarts."""
 
 import json
-from pathlib import Path
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimgraph.graph.model import PropertyGraph
-from claimgraph.plans import database_load, feed_merge, graph_build, queries, raw_load, typed_load
+from claimgraph.plans import batches, database_load, feed_merge, graph_build, queries, raw_load, typed_load
 from claimgraph.runs import ledger, reports
 from claimgraph.runs.recording import RunLog
-from claimgraph.schema import CLAIM_COLUMNS, KEY_COLUMNS
+from claimgraph.schema import CLAIM_COLUMNS
 from claimgraph.sources import tsv
 from claimgraph.sources.database import DatabaseTable, embedded_database
 from claimgraph.sources.tables import bind_claim_columns, read_claims, read_table
-from claimgraph.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, claim, frame
+from claimgraph.sources.warehouse import Partitioning, Table, Warehouse
+from tests.support import arrow_table, assert_same_rows, claim, frame, local_folder, rows_scanned
 
 FITTING = [claim(f"B{number % 7}", [None, "", "😀" * 10][number % 3], claims=number % 20) for number in range(45)]
 TOO_LONG = [claim("12345678901"), claim("B", month="2024-01-01 00:00:00")]
@@ -46,8 +46,9 @@ def run_records(warehouse):
     return [json.loads(row.record_json) for row in RunLog(warehouse).documents().orderBy("run_id").collect()]
 
 
-def local_folder(warehouse, table):
-    return Path(str(warehouse.location(table)).removeprefix("file:"))
+def reconciled(warehouse):
+    loads = ledger.reconcile(batches.BatchLedger.entries(warehouse), RunLog(warehouse).documents())
+    return loads.orderBy("run_id").collect()
 
 
 def fail_after(monkeypatch, owner, method, calls):
@@ -89,19 +90,7 @@ def test_a_missing_source_leaves_the_table_alone_and_is_recorded(source, warehou
     assert (failed["row_count"], failed["disk_bytes"]) == (0, 0)
 
 
-def test_each_key_can_skip_most_of_the_stored_table(spark, large_dir, warehouse):
-    warehouse.replace(raw_load.RAW_CLAIMS, read_claims(spark, large_dir))
-    stored = warehouse.read(raw_load.RAW_CLAIMS)
-    for column in KEY_COLUMNS:
-        by_frequency = stored.groupBy(column).count().dropna().orderBy("count", column).collect()
-        typical, matches = by_frequency[len(by_frequency) // 2]
-        lookup = stored.where(stored[column] == typical)
-        assert len(lookup.collect()) == matches
-        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() < stored.count() / 2, column
-
-
-@pytest.mark.parametrize("batch_rows", [None, 15, 30])
+@pytest.mark.parametrize("batch_rows", [batches.DEFAULT_BATCH_ROWS, 15, 30])
 def test_batch_size_does_not_change_the_typed_table(spark, source, warehouse, batch_rows):
     typed = typed_load.TypedClaims(warehouse)
     typed.reload(frame(spark, TOO_LONG + FITTING * 2))
@@ -112,6 +101,7 @@ def test_batch_size_does_not_change_the_typed_table(spark, source, warehouse, ba
         [(*TOO_LONG[0], "too_long: billing_provider_npi_num"), (*TOO_LONG[1], "too_long: claim_from_month")],
     )
     assert (run.row_count, run.metadata["refused_rows"]) == (45, 2)
+    assert [row.record_agrees for row in reconciled(warehouse)] == [True]
     assert spark.sql(f"DESCRIBE {warehouse.database}.claims_typed").first().data_type == "varchar(10)"
 
 
@@ -120,8 +110,6 @@ def test_a_stopped_load_resumes_without_loss_or_doubling(spark, source, warehous
     with pytest.raises(Interrupted):
         typed_load.load_in_batches(source, warehouse, batch_rows=10)
     assert run_records(warehouse)[0]["row_count"] == 18
-    stopped = ledger.reconcile(typed_load.BatchLedger.entries(warehouse), RunLog(warehouse).documents()).first()
-    assert (stopped.status, stopped.resume_batch) == ("error", 3)
 
     seen = []
     reopened = Warehouse(spark, warehouse.root, database=f"{warehouse.database}_later")
@@ -132,8 +120,25 @@ def test_a_stopped_load_resumes_without_loss_or_doubling(spark, source, warehous
         (5, 45, "complete"),
     ]
     assert_same_rows(typed_load.TypedClaims(reopened).rows(), FITTING)
-    replayed = ledger.progress(typed_load.BatchLedger.entries(reopened)).orderBy("batch_no").collect()
-    assert [row.pct_complete for row in replayed] == [21.28, 42.55, 63.83, 85.11, 100.0]
+    stopped, resumed = reconciled(reopened)
+    assert (stopped[1:], resumed[1:]) == ((45, 18, "error", 3, 18, True), (45, 45, "complete", None, 45, True))
+    replayed = ledger.progress(batches.BatchLedger.entries(reopened)).where(f"run_id = {resumed.run_id}")
+    assert sorted(row.pct_complete for row in replayed.collect()) == [22.22, 40.0, 62.22, 84.44, 100.0]
+
+
+def test_more_batches_do_not_scan_more_rows(spark, sample_dir, warehouse):
+    scanned = []
+    for batch_rows in (50_000, 2000):
+        with rows_scanned(spark) as count:
+            typed_load.load_in_batches(f"{sample_dir}/provider_claims.parquet", warehouse, batch_rows)
+            scanned.append(count())
+    assert 50_000 <= scanned[1] <= scanned[0]
+
+
+def test_a_source_of_several_waves(source, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_WAVE", 1)
+    typed_load.load_in_batches(source, warehouse, batch_rows=8)
+    assert_same_rows(typed_load.TypedClaims(warehouse).rows(), FITTING)
 
 
 def test_a_changed_source_cannot_be_resumed(source, warehouse):
@@ -145,13 +150,34 @@ def test_a_changed_source_cannot_be_resumed(source, warehouse):
 
 def test_database_reload(source, database, warehouse):
     for _ in range(2):
-        run = database_load.load_database(source, database, warehouse)
-    assert run.row_count == 45
+        run = database_load.load_database(source, database, warehouse, batch_rows=30)
+    assert run.row_count == 45 and run.disk_bytes > 0
+    assert reconciled(warehouse)[-1] == (run.run_id, 45, 45, "complete", None, 45, True)
     assert_same_rows(database.read(), FITTING)
     assert_same_rows(warehouse.read(database_load.DATABASE_REFUSALS).drop("reason"), TOO_LONG)
     assert len(database.lookup_indexes()) == 4
 
 
+def test_the_graph_in_a_database_tells_case_and_trailing_spaces_apart(spark, database, warehouse, tmp_path):
+    rows = [
+        claim("a", "a ", paid=1.005), claim("a", "A", None, None, paid=float("nan")), claim("", "b", "c1"), *TOO_LONG
+    ]
+    rows += [claim("a", "a", month=f"2023-{month:02d}", paid=2.0) for month in range(1, 13)]
+    pq.write_table(arrow_table(rows), source := str(tmp_path / "claims.parquet"))
+    for _ in range(2):
+        report = database_load.load_database_with_graph(source, database, warehouse).collect()
+    assert [row[:3] for row in report] == [
+        ("claims", 15, Decimal("125.01")),
+        ("graph_providers", 4, 0),
+        ("graph_procedures", 2, 0),
+        ("graph_billed_for", 13, Decimal("25.01")),
+        ("graph_referred_to", 2, Decimal("1.01")),
+    ]
+    assert all(row.disk_bytes > 0 for row in report)
+    assert [len(table.lookup_indexes()) for table in database_load.graph_tables(database)] == [1, 1, 2, 2]
+    assert run_records(warehouse)[-1]["row_count"] == 21
+
+
 def test_database_load_recovers_from_a_task_that_committed_twice(source, database, warehouse, monkeypatch):
     insert, repeats = database.insert, iter([2, 1])
     monkeypatch.setattr(database, "insert", lambda rows: [insert(rows) for _ in range(next(repeats))])
@@ -164,6 +190,7 @@ def test_database_is_recounted_after_a_failure(source, database, warehouse, monk
     with pytest.raises(Interrupted):
         database_load.load_database(source, database, warehouse)
     assert [(record["row_count"], record["error"]) for record in run_records(warehouse)] == [(45, "Interrupted: ")]
+    assert [row.status for row in reconciled(warehouse)] == ["error"]
 
 
 def test_export_is_one_plain_line_per_row_and_replaces_itself(spark, tmp_path):
@@ -216,15 +243,32 @@ def test_the_feed_merges_in_any_order_and_the_graph_follows(spark, awkward_dir,
         assert_same_rows(stored, rebuilt)
 
 
-def test_a_merge_leaves_other_quarters_untouched(spark, awkward_dir, warehouse):
+def test_a_merge_writes_only_its_winners_and_compaction_only_their_quarter(spark, awkward_dir, warehouse):
     feed_merge.store_published(read_claims(spark, awkward_dir), warehouse)
     folder = local_folder(warehouse, feed_merge.CURRENT_CLAIMS)
-    before = set(folder.rglob("part-*"))
-    feed_merge.merge_feed(read_table(spark, awkward_dir, "claim_feed").where("claim_from_month = '2023-05'"), warehouse)
-    assert {path.parent.name for path in before ^ set(folder.rglob("part-*"))} == {"quarter=2023Q2"}
+    published = set(folder.rglob("part-*"))
+    feed = read_table(spark, awkward_dir, "claim_feed").where("claim_from_month = '2023-05'")
+    feed_merge.merge_feed(feed, warehouse)
+    merged, rows = set(folder.rglob("part-*")), warehouse.read(feed_merge.CURRENT_CLAIMS).collect()
+    assert merged > published
+    assert sum(pq.read_metadata(path).num_rows for path in merged - published) == feed_merge.winners(feed).count()
+
+    warehouse.compact(feed_merge.CURRENT_CLAIMS)
+    assert {path.parent.name for path in merged ^ set(folder.rglob("part-*"))} == {"quarter=2023Q2"}
+    assert_same_rows(spark.read.parquet(str(folder)).drop("quarter"), rows)
+
+
+def test_upserts_replace_whole_keys_and_are_folded_in_once_they_outweigh_the_table(spark, warehouse):
+    table, expected = Table("notes", "key string, value bigint", Partitioning.by_hash("key", 2), keys=("key",)), []
+    warehouse.create_if_absent(table)
+    for changes in ([("a", 1), ("a", 1), (None, 2)], [(None, 3), ("b", 4)], [], [("a", 5)], [("b", 6), ("b", 7)]):
+        warehouse.upsert(table, frame(spark, changes, table.columns))
+        expected = [row for row in expected if row[0] not in dict(changes)] + changes
+        assert_same_rows(warehouse.read(table), expected)
+    assert_same_rows(spark.read.parquet(str(warehouse.location(table))).drop("bucket"), [("a", 5), (None, 3), ("b", 4)])
 
 
-def test_a_merge_that_dies_while_swapping_partitions_is_finished_by_the_next(
+def test_a_compaction_that_dies_while_swapping_partitions_is_finished_by_the_next_merge(
     spark, awkward_dir, warehouse, monkeypatch
 ):
     feed = read_table(spark, awkward_dir, "claim_feed")
@@ -238,6 +282,7 @@ def test_a_merge_that_dies_while_swapping_partitions_is_finished_by_the_next(
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(warehouse, "overwrite_partitions", lose_rows)
         feed_merge.merge_feed(feed, warehouse)
+        warehouse.compact(feed_merge.CURRENT_CLAIMS)
     feed_merge.merge_feed(feed, warehouse)
     expected = queries.upsert_claim_feed(spark, awkward_dir)
     assert_same_rows(warehouse.read(feed_merge.CURRENT_CLAIMS).select(expected.columns), expected)

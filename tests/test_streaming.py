@@ -1,7 +1,9 @@
 """Streaming jobs give their defined result across stops, replayed batches, lateness and redelivery."""
 
+from datetime import datetime
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +14,7 @@ from claimgraph.sources.tables import read_table
 from claimgraph.sources.warehouse import Warehouse
 from claimgraph.streaming import alerts, ingest, queries, spending
 from claimgraph.streaming.runtime import StreamRunner, arriving_files, backfill
-from tests.support import assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, claim, frame, local_folder, rows_scanned, run_sql
 
 
 def stored(table):
@@ -67,3 +69,36 @@ def test_every_record_is_stored_or_refused_once(spark, awkward_dir):
     assert {row.reason.partition(":")[0] for row in refused.collect()} == {"too_long"}
     assert_same_rows(ingest.stored_records(warehouse).union(refused.drop("reason")), feed.dropDuplicates(["record_id"]))
     assert len((warehouse.root / "_checkpoints/feed_records/commits").children()) == 3
+
+
+def test_a_small_late_batch_does_not_scan_all_earlier_winners(spark, large_dir, warehouse):
+    def store_as_batch(batch_id, records):
+        def run_once(rows, table, mode, store):
+            warehouse.create_if_absent(table)
+            store(rows, batch_id)
+
+        spending.start_procedure_spending(records, SimpleNamespace(warehouse=warehouse, for_each_batch=run_once))
+
+    history = read_table(spark, large_dir, "claim_feed")
+    store_as_batch(0, history)
+    warehouse.compact(spending.WINNERS)
+    totals_of_the_year = warehouse.read(spending.PROCEDURE_SPENDING, [2021]).count()
+    with rows_scanned(spark) as count:
+        store_as_batch(
+            1, frame(spark, [(1, datetime(2025, 1, 1), *claim("B", month="2021-02"))], TABLE_SCHEMAS["claim_feed"])
+        )
+        assert count() - 3 * totals_of_the_year < history.count() / 10
+
+
+def test_the_monitor_does_not_write_finished_loads_again(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    versions = []
+    for name, run_ids in (("early", range(50)), ("late", [9000])):
+        entries = [(run_id, 1, 10, 1.0, 10, False, datetime(2025, 1, 1)) for run_id in run_ids]
+        pq.write_table(arrow_table(entries, TABLE_SCHEMAS["load_batches"]), inbox / f"{name}.parquet")
+        arrivals = arriving_files(spark, inbox, TABLE_SCHEMAS["load_batches"])
+        ingest.start_load_monitor(arrivals, StreamRunner(warehouse, state_partitions=1)).awaitTermination()
+        warehouse.compact(ingest.LOAD_MONITOR)
+        versions.append(set(local_folder(warehouse, ingest.LOAD_MONITOR).glob("run_range=*/part-*")))
+    assert versions[0] < versions[1]
+    assert [pq.read_metadata(path).num_rows for path in versions[1] - versions[0]] == [1]
