@@ -9,20 +9,32 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from claimgraph.definitions import all_queries
-from claimgraph.graph.model import constraint_violations
-from claimgraph.operators.lookup import requested_claims
-from claimgraph.plans import database_load, feed_merge, file_loads, graph_build, raw_load, release, review, typed_load
+from claimgraph.graph.model import constraint_violations, one_hop
+from claimgraph.operators.lookup import Requests, requested_claims
+from claimgraph.plans import (
+    batches,
+    database_load,
+    feed_merge,
+    file_loads,
+    graph_build,
+    raw_load,
+    release,
+    repair,
+    review,
+    serving,
+    typed_load,
+)
 from claimgraph.profiling import profile
 from claimgraph.runs import ledger, reports
 from claimgraph.runs.recording import RunLog
 from claimgraph.schema import FEED_SCHEMA, KEY_KINDS, LEDGER_SCHEMA, TABLE_SCHEMAS
-from claimgraph.search.text import SheetIndex, fact_sheets
+from claimgraph.search.text import SheetIndex
 from claimgraph.session import build_session
 from claimgraph.sources import tsv
 from claimgraph.sources.database import Connection, DatabaseTable
 from claimgraph.sources.landing import folder_files
 from claimgraph.sources.parquet_files import describe_files
-from claimgraph.sources.tables import bind_claim_columns, scan_source
+from claimgraph.sources.tables import bind_claim_columns, literal_rows, read_table, scan_source
 from claimgraph.sources.warehouse import Warehouse
 from claimgraph.streaming import alerts, ingest, spending
 from claimgraph.streaming.runtime import StreamRunner, arriving_files
@@ -50,6 +62,7 @@ _POSITIONALS = {
     "target": "folder to write to",
     "feed": "Parquet file or folder of claim records",
     "lines": "Parquet table of line_id and line_text",
+    "requests": "Parquet table of lookup requests",
     "folder": "folder to read",
     "question": "a question in plain words",
 }
@@ -113,12 +126,21 @@ def _load_batched(spark: SparkSession, arguments: Arguments) -> object:
 
 
 def _load_database(spark: SparkSession, arguments: Arguments) -> object:
-    """Reload a table of a relational database."""
+    """Reload a table of a relational database, and with --graph the four graph tables beside it."""
     connection = Connection(arguments.url) if arguments.url else Connection.from_session(spark)
     if connection is None:
         raise ValueError("name the database with --url or the setting spark.claimgraph.jdbc.url")
     target = DatabaseTable(spark, connection, arguments.table)
-    return database_load.load_database(arguments.source, target, _warehouse(spark, arguments))
+    load = database_load.load_database_with_graph if arguments.graph else database_load.load_database
+    return load(arguments.source, target, _warehouse(spark, arguments), arguments.batch_rows)
+
+
+def _repair(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Mend the spelling of NPIs, codes and months, and quarantine the claims that cannot be mended."""
+    warehouse = _warehouse(spark, arguments)
+    tables = repair.REPAIRED_CLAIMS, repair.QUARANTINED_CLAIMS
+    repair.store_repaired(bind_claim_columns(raw_load.open_source(warehouse, arguments.source, *tables)), warehouse)
+    return repair.all_outcomes(warehouse).groupBy("status").count()
 
 
 def _build_graph(spark: SparkSession, arguments: Arguments) -> object:
@@ -149,6 +171,12 @@ def _merge_feed(spark: SparkSession, arguments: Arguments) -> None:
         graph_build.refresh_graph(warehouse, warehouse.read(feed_merge.CURRENT_CLAIMS), feed)
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Fold the changes of earlier merges into the current claims and the edge tables."""
+    for table in (feed_merge.CURRENT_CLAIMS, graph_build.BILLED_FOR, graph_build.REFERRED_TO):
+        _warehouse(spark, arguments).compact(table)
+
+
 def _review(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Go from a claims source to the stored fraud-review table."""
     return review.build_review_table(arguments.source, _warehouse(spark, arguments))
@@ -156,10 +184,24 @@ def _review(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _lookup(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Fetch the stored claims of one biller, servicer or procedure."""
-    request = (1, arguments.kind, arguments.key, arguments.from_month, arguments.to_month)
     claims = _warehouse(spark, arguments).read(raw_load.raw_claims_table(arguments.table))
-    requests = spark.createDataFrame([request], TABLE_SCHEMAS["lookup_requests"])
-    return requested_claims(claims, requests).drop("request_id")
+    return requested_claims(claims, _request(spark, arguments)).drop("request_id")
+
+
+def _neighbors(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Take one hop over the stored graph from one biller, servicer or procedure."""
+    graph = graph_build.stored_graph(_warehouse(spark, arguments))
+    return one_hop(graph, Requests(_request(spark, arguments))).drop("request_id")
+
+
+def _store_for_lookups(spark: SparkSession, arguments: Arguments) -> object:
+    """Store the typed claims and their graph, arranged for the answer command."""
+    return serving.store_for_lookups(arguments.source, _warehouse(spark, arguments))
+
+
+def _answer(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Answer lookup requests from the stored typed claims and graph."""
+    return serving.answer_requests(spark.read.parquet(arguments.requests), _warehouse(spark, arguments))
 
 
 def _export_tsv(spark: SparkSession, arguments: Arguments) -> None:
@@ -180,7 +222,7 @@ def _runs(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _progress(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Show the progress of a warehouse's batched loads, latest batch first."""
-    entries = typed_load.BatchLedger.entries(_warehouse(spark, arguments))
+    entries = batches.BatchLedger.entries(_warehouse(spark, arguments))
     return ledger.progress(entries).orderBy("run_id", "batch_no", ascending=False)
 
 
@@ -190,9 +232,11 @@ def _disk_usage(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _search(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Find the providers whose fact sheets best answer a question."""
-    index = SheetIndex(fact_sheets(bind_claim_columns(scan_source(spark, arguments.source))))
-    return index.search(spark.createDataFrame([(arguments.question,)], "question string")).orderBy("rank")
+    """Find the providers of a data folder whose fact sheets best answer a question."""
+    names = "provider_claims", "procedure_catalog", "review_glossary"
+    index = SheetIndex(*(read_table(spark, arguments.folder, name) for name in names))
+    question = literal_rows(spark, [(1, arguments.question)], TABLE_SCHEMAS["review_questions"])
+    return index.search(question).drop("question_id").orderBy("rank")
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -215,6 +259,11 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.database)
 
 
+def _request(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    request = (1, arguments.kind, arguments.key, arguments.from_month, arguments.to_month)
+    return literal_rows(spark, [request], TABLE_SCHEMAS["lookup_requests"])
+
+
 def _landing(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, DataFrame]:
     return folder_files(spark, arguments.landing), spark.read.parquet(arguments.manifest)
 
@@ -245,21 +294,28 @@ def _parser() -> argparse.ArgumentParser:
     add(_load_files, "landing", "manifest", "warehouse")
     load = add(_load, "source", "warehouse")
     batched = add(_load_batched, "source", "warehouse")
-    batched.add_argument("--batch-rows", type=int, help="source rows per batch; a third of the source by default")
     batched.add_argument("--resume", action="store_true", help="go on with a stopped load instead of starting anew")
     database = add(_load_database, "source", "warehouse")
     database.add_argument("--url", help="JDBC URL; keep credentials in the spark.claimgraph.jdbc.* settings instead")
+    database.add_argument("--graph", action="store_true", help="also replace the database's graph tables")
+    for loader in (batched, database):
+        loader.add_argument("--batch-rows", type=int, default=batches.DEFAULT_BATCH_ROWS, help="source rows per batch")
+    add(_repair, "source", "warehouse")
     graph = add(_build_graph, "warehouse")
     add(_check_graph, "warehouse")
     add(_release, "landing", "manifest", "warehouse")
     merge = add(_merge_feed, "feed", "warehouse")
     merge.add_argument("--rebase", action="store_true", help="first start afresh from the stored claims table")
+    add(_compact, "warehouse")
     add(_review, "source", "warehouse")
     lookup = add(_lookup, "warehouse")
-    lookup.add_argument("kind", choices=KEY_KINDS)
-    lookup.add_argument("key", help="an NPI or a procedure code")
-    lookup.add_argument("--from-month")
-    lookup.add_argument("--to-month")
+    for asking in (lookup, add(_neighbors, "warehouse")):
+        asking.add_argument("kind", choices=KEY_KINDS)
+        asking.add_argument("key", help="an NPI or a procedure code")
+        asking.add_argument("--from-month")
+        asking.add_argument("--to-month")
+    add(_store_for_lookups, "source", "warehouse")
+    add(_answer, "requests", "warehouse")
     for command_parser in (load, database, graph, lookup):
         command_parser.add_argument("--table", default=raw_load.RAW_CLAIMS.name, help="name of the claims table")
     add(_export_tsv, "source", "target")
@@ -267,7 +323,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_runs, "warehouse")
     add(_progress, "warehouse")
     add(_disk_usage, "folder")
-    add(_search, "source", "question")
+    add(_search, "folder", "question")
 
     stream = add(_stream, "folder", "warehouse")
     stream.add_argument("job", choices=_STREAMS)

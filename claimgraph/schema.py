@@ -36,6 +36,9 @@ TABLE_SCHEMAS = {
     "review_outcomes": "review_id bigint, npi string, opened_on date, fraud_found int",
     "watchlist": "entry_id bigint, case_id bigint, npi string",
     "lookup_requests": "request_id bigint, key_kind string, key_value string, from_month string, to_month string",
+    "procedure_catalog": "hcpcs_code string, specialty string, description string",
+    "review_glossary": "term_id bigint, term string, screen string",
+    "review_questions": "question_id bigint, question_text string",
 }
 
 # The claims column that each kind of key names, in lookups and in reports on keys.

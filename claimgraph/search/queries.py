@@ -6,7 +6,8 @@ from claimgraph.scratch import materialize
 from claimgraph.search.context import with_context
 from claimgraph.search.embeddings import procedure_mix, store_embeddings
 from claimgraph.search.nearest import approximate_neighbors, exact_neighbors
-from claimgraph.sources.tables import read_claims, read_watched
+from claimgraph.search.text import SheetIndex
+from claimgraph.sources.tables import read_claims, read_table, read_watched
 from claimgraph.sources.warehouse import Warehouse
 
 
@@ -31,6 +32,12 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_context(_look_alikes(spark, data_dir, k=5).drop("score"), read_claims(spark, data_dir))
 
 
+def provider_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the reviewers' questions, the ten provider fact sheets that answer it best."""
+    tables = (read_table(spark, data_dir, name) for name in ("provider_claims", "procedure_catalog", "review_glossary"))
+    return SheetIndex(*tables).search(read_table(spark, data_dir, "review_questions"))
+
+
 def _look_alikes(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     vectors = materialize(procedure_mix(read_claims(spark, data_dir)))
     return exact_neighbors(vectors.join(read_watched(spark, data_dir), "npi", "left_semi"), vectors, k)

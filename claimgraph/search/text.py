@@ -1,96 +1,136 @@
-"""Answering free-text questions with provider fact sheets.
+"""Answering reviewers' free-text questions with provider fact sheets.
 
-The text model is TF-IDF (Salton and Buckley, 1988), learned from the sheets themselves. Vectors are kept sparse, as
-one row per term, so a search is a join on the terms of the question.
+A sheet states every procedure that a provider bills and every screen that flags it. The text model is sparse and
+learned from the procedures' descriptions: a term counts by its rarity and by the field it stands in (Robertson et
+al., 2004). All providers of a procedure share its vector, so a question is matched with each procedure once, and all
+its words have to fit the same procedure. The glossary translates reviewers' words into screens.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.functions.months import month_text
-from claimgraph.graph.network import provider_pairs
-from claimgraph.graph.structure import degrees
-from claimgraph.models.features import biller_features
-from claimgraph.operators.joins import FanOut
+from claimgraph.graph.model import provider_nodes
+from claimgraph.operators.joins import FanOut, Lookup, with_group_totals
 from claimgraph.operators.ranking import top_k_per_group
-from claimgraph.schema import CODE
+from claimgraph.schema import BILLING, CODE
 from claimgraph.scratch import materialize, snapshot
+from claimgraph.screens import duplicates, peers, timing
+from claimgraph.session import concurrently
 from claimgraph.spending.totals import by_biller_and_procedure
 
-MAIN_PROCEDURES = 5
-
-# What a sheet says about a provider that meets each condition. The excess and surge features are natural logarithms.
-_FINDINGS = {
-    "claim_rows IS NULL": "It gives services but never bills.",
-    "price_excess > 0.5": "Its prices are unusually high: each claim is more expensive than among peers.",
-    "price_excess < -0.5": "Its prices are unusually low: each claim is cheaper than among peers.",
-    "intensity_excess > 0.5": "It makes excessive, frequent claims for each beneficiary or patient.",
-    "volume_surge > 1.5": "Its volume had a sudden spike, jump or surge.",
-    "flat_share > 0.15": "It is paid the same identical amount repeatedly, month after month, as if copied.",
-    "shared_share > 0.4": "Other billers charge for the same services: duplicate or double billing.",
-    "relay_rows >= 5": "It passes work along a chain, circle or ring within one month.",
-    "mutual_partners > 0": "It has mutual, reciprocal referrals.",
-    "out_degree >= 20": "It is a hub that bills for many servicers.",
-    "in_degree >= 10": "It works for many different billers.",
-    "last_month_no - first_month_no < 12": "It was active only briefly, for a short time.",
+# By the name that glossaries use: the screen, a finding's provider and procedure, and what the sheet says of it.
+_SCREENS = {
+    "peer_price_outliers": (peers.price_outliers, "npi", CODE, "paid far more per claim than its peers"),
+    "service_intensity_outliers": (peers.intensity_outliers, "npi", CODE, "far more claims per person than its peers"),
+    "billing_spikes": (timing.spikes, "npi", "string(NULL)", "a month far above its own recent level"),
+    "repeated_amount_runs": (duplicates.repeated_amounts, BILLING, CODE, "the same amount month after month"),
 }
 
-# Words that carry no meaning in a question or a sheet.
+# A description's first sentence names the procedure; the rest are notes.
+_FIELD_WEIGHTS = {CODE: 1.0, "name": 1.0, "specialty": 0.3, "notes": 0.05}
+_SAME_PROCEDURE_BONUS = 0.01
+
+# Words that frame a question without saying what it is about.
 _STOP_WORDS = (
-    "a an and any are as at but by did do does each for from had has have if in is it its of on only or provider "
-    "providers show than that the their to was were what which who whose with"
+    "a an and any are as at but by did do does each for from had has have i if in into is it its of on only or "
+    "provider providers show than that the their those to was were what which who whose with"
 ).split()
 
 
-def fact_sheets(claims: DataFrame) -> DataFrame:
-    """A short ``sheet`` of prose for every provider: what it bills, whom it works with, and what stands out."""
-    ranked = top_k_per_group(by_biller_and_procedure(claims), ["npi"], [F.desc("paid"), CODE], MAIN_PROCEDURES)
-    main = ranked.groupBy("npi").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("rank", CODE)))[CODE], ", ").alias("main")
-    )
-    facts = degrees(provider_pairs(claims)).join(biller_features(claims), "npi", "left").join(main, "npi", "left")
-    sentences = [
-        _sentence("Provider %s.", F.col("npi")),
-        _sentence("Main procedures: %s.", F.col("main")),
-        _sentence("Billed from %s to %s.", month_text(F.col("first_month_no")), month_text(F.col("last_month_no"))),
-        _sentence("Partners: %d outgoing, %d incoming.", F.col("out_degree"), F.col("in_degree")),
-        *(F.when(F.expr(condition), finding) for condition, finding in _FINDINGS.items()),
-    ]
-    return facts.select("npi", F.concat_ws(" ", *sentences).alias("sheet"))
-
-
 class SheetIndex:
-    """Fact sheets and their TF-IDF vectors, built once and searched any number of times."""
-
-    def __init__(self, sheets: DataFrame):
-        stored = snapshot(sheets, count=F.count("*"))
-        self._sheets = stored.rows
-        counts = materialize(_term_counts(self._sheets, "npi", "sheet"))
-        self._rarity = materialize(
-            counts.groupBy("term").agg(F.log((stored["count"] + 1) / F.count("*")).alias("rarity"))
-        )
-        self._postings = FanOut(self._embed(counts, "npi"), "term")
+    """The fact sheets of all providers in ``claims``, built once and searched any number of times.
+
+    ``catalog`` describes procedure codes and ``glossary`` maps words to screens. A code without a description can
+    still be found by the code itself.
+    """
+
+    def __init__(self, claims: DataFrame, catalog: DataFrame, glossary: DataFrame):
+        self._providers = materialize(provider_nodes(claims))
+        self._billed = FanOut(by_biller_and_procedure(claims).selectExpr("npi", CODE, "double(paid) AS paid"), CODE)
+        self._findings = FanOut(_findings(claims), "screen")
+        self._glossary = _terms(glossary.where(F.col("screen").isin(*_SCREENS)), "term", "screen")
+
+        sentences = F.split(F.trim(F.regexp_replace("description", r"\s+", " ")), r"\. ", 2)
+        described = catalog.withColumns({"name": F.get(sentences, 0), "notes": F.get(sentences, 1)})
+        codes = self._billed.rows.select(CODE).distinct()
+        procedures = snapshot(codes.join(described.select(*_FIELD_WEIGHTS), CODE, "left"), count=F.count("*"))
+        self._names = Lookup(procedures.rows.select(CODE, "name"))
+        fields = ", ".join(f"{field}, {weight}D" for field, weight in _FIELD_WEIGHTS.items())
+        texts = procedures.rows.selectExpr(CODE, f"stack({len(_FIELD_WEIGHTS)}, {fields}) AS (text, weight)")
+        weights = _terms(texts, "text", CODE, "weight").groupBy("term", CODE).agg(F.max("weight").alias("weight"))
+        self._vectors = FanOut(weights, "term")
+        rarity = F.log(1 + procedures["count"] / F.count("*")) * F.max("weight")
+        self._rarity = self._vectors.rows.groupBy("term").agg(rarity.alias("rarity"))
+
+    def sheets(self, providers: DataFrame | None = None) -> DataFrame:
+        """The ``sheet`` of prose of every ``npi``, or of the given ones."""
+        providers = self._providers if providers is None else providers.select("npi").distinct()
+        billed = self._names.join(self._billed.rows.join(providers, "npi", "left_semi"), CODE)
+        statements = F.create_map(*(F.lit(text) for name, screen in _SCREENS.items() for text in (name, screen[-1])))
+        procedures = billed.groupBy("npi").agg(_listing("Bills", F.concat_ws(" ", CODE, F.nullif("name", F.lit("")))))
+        flagged = self._findings.rows.groupBy("npi").agg(_listing("Findings", statements[F.col("screen")]))
+        parts = providers.join(procedures, "npi", "left").join(flagged, "npi", "left")
+        sheet = F.concat_ws(" ", F.format_string("Provider %s.", "npi"), "Findings", "Bills")
+        return parts.select("npi", sheet.alias("sheet"))
 
     def search(self, questions: DataFrame, k: int = 10) -> DataFrame:
-        """For each distinct ``question``, the ``k`` sheets most like it, by cosine."""
-        terms = self._embed(_term_counts(questions.select("question").distinct(), "question", "question"), "question")
-        matches = self._postings.expand(terms.withColumnRenamed("weight", "question_weight"))
-        scores = matches.groupBy("question", "npi").agg(F.expr("round(sum(weight * question_weight), 9) AS score"))
-        best = top_k_per_group(scores, ["question"], [F.desc("score"), "npi"], k)
-        return best.join(self._sheets, "npi").select("question", "rank", "npi", "score", "sheet")
+        """For each ``question_id``, the ``k`` sheets that best answer its ``question_text``.
+
+        A provider scores up to 1 for its procedure that best covers the question, up to 1 for the share of the named
+        behaviours that it shows, and 1 for being named. Ties go to the provider with more money in that procedure,
+        then more findings. A question that matches nothing has no rows.
+        """
+        terms = materialize(_terms(questions, "question_text", "question_id"))
+        behaviours = terms.join(self._glossary, "term")
+        asked = with_group_totals(behaviours, ["question_id"], F.count_distinct("term").alias("asked"))
+        shown = materialize(self._findings.expand(asked))
+        by_behaviour = shown.groupBy("question_id", "npi").agg(
+            (F.count_distinct("term") / F.max("asked")).alias("score"), F.sum("findings").alias("findings")
+        )
+        named = _terms(self._providers, "npi", "npi").join(terms, "term").select("question_id", "npi").distinct()
+        totals = (
+            self._procedure_scores(terms, shown)
+            .unionByName(by_behaviour, allowMissingColumns=True)
+            .unionByName(named.withColumn("score", F.lit(1.0)), allowMissingColumns=True)
+            .groupBy("question_id", "npi")
+            .agg(*(F.round(F.sum(name), 9).alias(name) for name in ("score", "paid", "findings")))
+        )
+        order = [F.desc("score"), F.desc("paid"), F.desc("findings"), "npi"]
+        best = materialize(top_k_per_group(totals, ["question_id"], order, k))
+        return best.join(self.sheets(best), "npi").select("question_id", "rank", "npi", "score", "sheet")
+
+    def _procedure_scores(self, terms: DataFrame, shown: DataFrame) -> DataFrame:
+        weighted = with_group_totals(terms.join(self._rarity, "term"), ["question_id"], F.sum("rarity").alias("total"))
+        coverage = self._vectors.expand(weighted).groupBy("question_id", CODE).agg(
+            F.expr("round(sum(weight * rarity / total), 9) AS coverage")
+        )
+        flagged = shown.select("question_id", "npi", CODE, F.lit(_SAME_PROCEDURE_BONUS).alias("bonus")).distinct()
+        return (
+            self._billed.expand(coverage)
+            .join(flagged, ["question_id", "npi", CODE], "left")
+            .groupBy("question_id", "npi")
+            .agg(F.expr("max(struct(coverage + coalesce(bonus, 0) AS score, paid)) AS best"))
+            .select("question_id", "npi", "best.*")
+        )
+
+
+def _findings(claims: DataFrame) -> DataFrame:
+    def found(name: str) -> DataFrame:
+        screen, npi, code, _ = _SCREENS[name]
+        return screen(claims).selectExpr(f"'{name}' AS screen", f"{npi} AS npi", f"{code} AS {CODE}")
 
-    def _embed(self, counts: DataFrame, key: str) -> DataFrame:
-        weight = (1 + F.log("count")) * F.col("rarity")
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-        return counts.join(self._rarity, "term").select(key, "term", (weight / length).alias("weight"))
+    results = concurrently(claims.sparkSession, *(partial(found, name) for name in _SCREENS))
+    return reduce(DataFrame.union, results).groupBy("screen", "npi", CODE).agg(F.count("*").alias("findings"))
 
 
-def _sentence(template: str, *values: Column) -> Column:
-    return F.when(values[0].isNotNull(), F.format_string(template, *values))
+def _listing(heading: str, item: Column) -> Column:
+    return F.format_string(f"{heading}: %s.", F.array_join(F.sort_array(F.collect_set(item)), "; ")).alias(heading)
 
 
-def _term_counts(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """Lower-case words without stop words and common English endings, so that "spikes" finds "spike"."""
+def _terms(texts: DataFrame, text: str, *keys: str) -> DataFrame:
+    """Distinct lower-case words without stop words and common English endings, so that "spikes" finds "spike"."""
     words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)).alias("word")
     stem = F.regexp_replace("word", r"(?<=[a-z]{3})(?:edly|ing|ed|es|ly|e|s)$", "").alias("term")
-    return texts.select(key, words).where(~F.col("word").isin(_STOP_WORDS)).groupBy(key, stem).count()
+    return texts.select(*keys, words).where(~F.col("word").isin(_STOP_WORDS)).select(*keys, stem).distinct()

@@ -45,6 +45,11 @@ def awkward_tables(seed=7):
                 for value in ("P00", "P00", "P07", "C1", "", " ", None)
             )
         ],
+        "procedure_catalog": [
+            ("C1", "dental", " Molar \trepair, brief. see notes"), ("C2", None, None), ("C3", None, "")
+        ],
+        "review_glossary": [(1, "Costly", "peer_price_outliers"), (2, None, "billing_spikes"), (3, "odd", None)],
+        "review_questions": list(enumerate(["Who does molar repair?", "c2", None, "", " ?! "])),
     }
 
 

@@ -26,7 +26,10 @@ def test_load_build_look_up_merge_and_report(run, awkward_dir, tmp_path):
     assert json.loads(run("load-batched", source, store, "--batch-rows", 2000))["metadata"]["batch_size"] == 2000
     assert "provider_nodes" in run("build-graph", store)
     assert run("lookup", store, "billing", "rich").count("|rich") == 26
+    assert "|procedures|" in run("neighbors", store, "billing", "rich", "--from-month", "2021")
+    assert "referrals_in" in run("answer", f"{awkward_dir}/lookup_requests.parquet", store)
     run("merge-feed", f"{awkward_dir}/claim_feed.parquet", store)
+    run("compact", store)
     assert "C-new" in pq.read_table(store / "graph_procedures")["hcpcs_code"].to_pylist()
     assert "self_referral" in run("check-graph", store)
     assert "complete" in run("progress", store)
@@ -50,7 +53,8 @@ def test_text_stream_and_query_commands(run, awkward_dir, tmp_path):
     source = f"{awkward_dir}/provider_claims.parquet"
     run("export-tsv", source, tmp_path / "export")
     assert "bad_number" in run("import-tsv", f"{awkward_dir}/copy_lines.parquet", tmp_path / "store")
-    assert "Provider rich." in run("search", source, "rich")
+    assert "Provider rich." in run("search", awkward_dir, "rich")
+    assert "bad_billing" in run("repair", source, tmp_path / "store")
     (tmp_path / "inbox").mkdir()
     pq.write_table(pq.read_table(f"{awkward_dir}/claim_feed.parquet"), tmp_path / "inbox/feed.parquet")
     run(

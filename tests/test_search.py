@@ -6,11 +6,13 @@ import pytest
 from claimgraph.definitions import sql_definition
 from claimgraph.graph import queries as graph
 from claimgraph.plans import review
+from claimgraph.schema import TABLE_SCHEMAS
+from claimgraph.screens import queries as screens
 from claimgraph.search import nearest, queries
-from claimgraph.search.text import SheetIndex, fact_sheets
-from claimgraph.sources.tables import claims_path
+from claimgraph.search.text import SheetIndex
+from claimgraph.sources.tables import claims_path, read_table
 from claimgraph.spending.queries import provider_spending_summary
-from tests.support import assert_same_rows, claim, frame, run_sql
+from tests.support import assert_same_rows, claim, frame, run_sql, table_rows
 
 
 def vector_frame(spark, matrix):
@@ -65,6 +67,13 @@ def test_look_alikes_of_the_sample_billers(spark, sample_dir):
     assert recall(queries.similar_providers_approx(spark, sample_dir).collect(), vectors, 5) >= 0.93
 
 
+def test_recall_on_the_large_sample(spark, large_dir):
+    npis, _, embeddings = zip(*defined(queries.provider_embeddings, large_dir))
+    sixth_best = dict(zip(npis, np.partition(np.array(embeddings) @ np.array(embeddings).T, -6)[:, -6]))
+    found = queries.similar_providers_approx(spark, large_dir).collect()
+    assert sum(row.score >= sixth_best[row.npi] - 1e-9 for row in found) >= 0.95 * 5 * len(npis)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_review_table_agrees_with_the_separate_analyses(request, warehouse, folder):
     data_dir = request.getfixturevalue(folder)
@@ -93,14 +102,45 @@ def test_questions_find_the_providers_that_they_describe(spark):
 
     claims = [row for number in range(20) for row in practice(f"usual{number}")]
     claims += practice("dear", price=40.0) + practice("busy", per_person=9) + practice("burst", surge=20)
-    claims += practice("copy", drift=0) + practice("niche", code="Z9")
+    claims += practice("copy", drift=0) + practice(
+        "niche", code="Z9"
+    ) + practice("split", "K1") + practice("split", "H2")
+    claims += practice("both", code="K2", price=1.0)
+    catalog = [
+        ("K1", None, "Knee repair"), ("H2", None, "Hip imaging. not knee"), ("K2", "bones", " KNEE \timaging, brief")
+    ]
+    terms = ["Overcharges", "churning", "ballooned", "cloned"]
+    names = ["peer_price_outliers", "service_intensity_outliers", "billing_spikes", "repeated_amount_runs"]
     answers = {
-        "Who charges expensive prices?": "dear",
-        "Too many claims per patient": "busy",
-        "Whose billing spiked suddenly?": "burst",
-        "Which providers repeat identical amounts?": "copy",
+        "Which providers overcharge?": "dear",
+        "Who keeps churning patients on C1?": "busy",
+        "Whose totals ballooned?": "burst",
+        "Who sends cloned bills?": "copy",
         "Who does z9?": "niche",
+        "I am looking into knee imaging": "both",
+        "Tell me about usual7": "usual7",
     }
-    index = SheetIndex(fact_sheets(frame(spark, claims)))
-    found = index.search(frame(spark, [*zip(answers), ("unheard-of words",), (None,)], "question string"), k=1)
-    assert_same_rows(found.select("question", "npi"), answers.items())
+    index = SheetIndex(
+        frame(spark, claims),
+        frame(spark, catalog, TABLE_SCHEMAS["procedure_catalog"]),
+        frame(spark, list(zip(range(4), terms, names)), TABLE_SCHEMAS["review_glossary"]),
+    )
+    questions = frame(spark, list(enumerate([*answers, "unheard-of words", None])), TABLE_SCHEMAS["review_questions"])
+    assert_same_rows(index.search(questions, k=1).select("question_id", "npi"), enumerate(answers.values()))
+
+
+def test_every_billed_code_and_every_screen_can_be_searched_for(spark, sample_dir):
+    right = defaultdict(set)
+    for npi, _, code, *_ in table_rows(sample_dir):
+        if npi and code and code.isascii() and code.strip(' \t"').isalnum():
+            right[code.strip(' \t"').upper()].add(npi)
+    right["Which providers are costly?"] = {row[0] for row in defined(screens.peer_price_outliers, sample_dir)}
+    right["Who saw their billing soar?"] = {row[0] for row in defined(screens.billing_spikes, sample_dir)}
+    index = SheetIndex(
+        *(read_table(spark, sample_dir, name) for name in ("provider_claims", "procedure_catalog", "review_glossary"))
+    )
+    questions = frame(spark, list(enumerate(right)), TABLE_SCHEMAS["review_questions"])
+    found = defaultdict(set)
+    for question_id, npi in index.search(questions, k=1000).select("question_id", "npi").collect():
+        found[question_id].add(npi)
+    assert all(found[question_id] >= providers for question_id, providers in enumerate(right.values()))
