@@ -1,20 +1,50 @@
-"""Every query that has a SQL definition returns exactly what it states, and every query copes with empty tables."""
+"""Every query that has a SQL definition returns exactly what it states.
+
+Every query also has its documented columns, copes with empty tables, and uses no cross join in any of its steps.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimgraph.definitions import all_queries, sql_definition
+from claimgraph.schema import CLAIMS_SCHEMA, KEY_COLUMNS
 from claimgraph.session import settings_applied
-from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql
 
 QUERIES = all_queries()
 SCENARIOS = {"sample": {}, "awkward": AS_IF_HUGE, "empty": {}}
 CASES = [(name, data) for data in SCENARIOS for name in QUERIES if data == "empty" or sql_definition(QUERIES[name])]
 
 
+def documented_columns(name):
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text().splitlines()
+    listed = next(line for line in catalogue if line.startswith(f"| `{name}` |")).split("|")[-2].strip().strip("`")
+    return listed.replace("CLAIM", CLAIMS_SCHEMA).replace("KEY", ", ".join(f"{key} string" for key in KEY_COLUMNS))
+
+
+def assert_no_cross_join(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def checked_writes():
+    create = DataFrameWriter.__init__
+
+    def check_and_create(writer, rows):
+        assert_no_cross_join(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_create)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, checked_writes):
     """The selected cases, started side by side in sessions of their own, as each alone leaves most cores idle."""
     folders = {data: request.getfixturevalue(f"{data}_dir") for data in SCENARIOS}
 
@@ -22,7 +52,8 @@ def outcomes(request, spark):
         session = spark.newSession()
         with settings_applied(session, SCENARIOS[data]):
             result = QUERIES[name](session, folders[data])
-            return result.columns, physical_plan(result), result.collect()
+            assert_no_cross_join(result)
+            return result.dtypes, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
@@ -32,12 +63,14 @@ def outcomes(request, spark):
 
 @pytest.mark.parametrize(("name", "data"), CASES)
 def test_query(request, outcomes, name, data):
-    columns, plan, rows = outcomes[name, data].result()
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    types, rows = outcomes[name, data].result()
+    assert ", ".join(map(" ".join, types)) == documented_columns(name)
     if sql := sql_definition(QUERIES[name]):
         expected_columns, expected = run_sql(sql, request.getfixturevalue(f"{data}_dir"))
         assert expected or data == "empty"
-        assert columns == expected_columns
+        assert list(dict(types)) == expected_columns
         assert_same_rows(rows, expected)
     else:
-        assert not any(value for row in rows for value in row if not isinstance(value, str))
+        # Even an empty table takes some pages of a database.
+        figures = [value for row in rows for column, value in row.asDict().items() if column != "disk_bytes"]
+        assert not any(value for value in figures if not isinstance(value, str))
