@@ -7,6 +7,7 @@ package's ``sql`` folder, written for DuckDB over the tables of a data folder; t
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGES = ("plans", "profiling", "runs", "graph", "spending", "screens", "search", "models", "streaming")
 
 
-def all_queries() -> dict[str, Query]:
-    modules = [import_module(f"claimgraph.{package}.queries") for package in _PACKAGES]
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
     return {
         name: member
         for module in modules
@@ -25,6 +25,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """The queries on the claims tables."""
+    return queries_of(*(import_module(f"claimgraph.{package}.queries") for package in _PACKAGES))
+
+
 def sql_definition(query: Query) -> str | None:
     """The SQL that states what ``query`` returns, or None if it has none."""
     package = query.__module__.rpartition(".")[0]

@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -63,3 +64,21 @@ def as_if_huge(spark):
 def any_size(request):
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def losing_executors(spark):
+    outputs, stopped = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().executorId()
+
+    def lose_again_and_again():
+        while not stopped.wait(1.0):
+            outputs.removeOutputsOnExecutor(executor)
+            for cached in spark._jsc.getPersistentRDDs().values():
+                cached.unpersist(False)
+
+    saboteur = threading.Thread(target=lose_again_and_again)
+    saboteur.start()
+    yield
+    stopped.set()
+    saboteur.join()

@@ -1,39 +1,14 @@
 """Results stay exact while shuffle output and cached data keep disappearing, as they do when executors are lost."""
 
-import threading
-
 import pytest
 
 from claimgraph.definitions import all_queries, sql_definition
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def losing_executors(spark):
-    outputs, stopped = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
-    executor = spark._jvm.org.apache.spark.SparkEnv.get().executorId()
-
-    def lose_again_and_again():
-        while not stopped.wait(1.0):
-            outputs.removeOutputsOnExecutor(executor)
-            for cached in spark._jsc.getPersistentRDDs().values():
-                cached.unpersist(False)
-
-    saboteur = threading.Thread(target=lose_again_and_again)
-    saboteur.start()
-    yield
-    stopped.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize(
-    "name", [
-        "upsert_claim_feed",
-        "load_progress",
-        "provider_communities",
-        "shortest_paths",
-        "stream_procedure_spending",
-    ]
+    "name",
+    ["upsert_claim_feed", "load_progress", "provider_communities", "shortest_paths", "stream_procedure_spending"],
 )
 def test_query_survives(spark, awkward_dir, as_if_huge, losing_executors, name):
     query = all_queries()[name]

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from claimgraph.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from claimgraph.scratch import CHECKPOINT_DIR, keep_only_result, materialize, shared_folder, snapshot
 from claimgraph.session import broadcast_limit, concurrently, settings_applied
 
 
@@ -29,3 +29,16 @@ def test_concurrent_steps_keep_their_order_and_their_failures(spark):
     assert concurrently(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(5).count, lambda: 1 / 0)
+
+
+def test_a_job_leaves_only_its_result_and_does_not_change_the_session(spark):
+    steps = []
+
+    def job():
+        steps.extend(concurrently(spark, lambda: snapshot(spark.range(2)), lambda: snapshot(spark.range(3))))
+        return steps[0].rows.union(steps[1].rows)
+
+    settings = spark.conf.getAll, spark.sparkContext.getCheckpointDir()
+    assert keep_only_result(spark, job).rows.count() == 5
+    assert not any(step.folder.exists() for step in steps)
+    assert (spark.conf.getAll, spark.sparkContext.getCheckpointDir()) == settings
