@@ -4,6 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 All but the last return documents with their columns unchanged, and ``n_chars`` brought up to date.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from claimgraph.llm.quality import keep_quality, train_quality_model
 from claimgraph.llm.queries import MULTILINGUAL_RANKS, QUALITY_THRESHOLD
 from claimgraph.llm.tables import read_corpus_table, tokenizer_file
 from claimgraph.scratch import keep_only_result
+from claimgraph.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +73,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.folder).write.parquet(arguments.output)
