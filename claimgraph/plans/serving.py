@@ -1,4 +1,4 @@
-"""Storing claims and their graph once, and answering reviewers' requests from the stored tables alone."""
+"""Storing claims and their graph once, and answering investigators' requests from the stored tables alone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

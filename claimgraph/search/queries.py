@@ -33,7 +33,7 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each of the reviewers' questions, the ten provider fact sheets that answer it best."""
+    """For each of the investigators' questions, the ten provider fact sheets that answer it best."""
     tables = (read_table(spark, data_dir, name) for name in ("provider_claims", "procedure_catalog", "review_glossary"))
     return SheetIndex(*tables).search(read_table(spark, data_dir, "review_questions"))
 

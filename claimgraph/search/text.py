@@ -1,9 +1,9 @@
-"""Answering reviewers' free-text questions with provider fact sheets.
+"""Answering investigators' free-text questions with provider fact sheets.
 
 A sheet states every procedure that a provider bills and every screen that flags it. The text model is sparse and
 learned from the procedures' descriptions: a term counts by its rarity and by the field it stands in (Robertson et
 al., 2004). All providers of a procedure share its vector, so a question is matched with each procedure once, and all
-its words have to fit the same procedure. The glossary translates reviewers' words into screens.
+its words have to fit the same procedure. The glossary translates investigators' words into screens.
 """
 
 from functools import partial, reduce

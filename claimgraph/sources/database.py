@@ -205,7 +205,7 @@ def configured_or_embedded(spark: SparkSession) -> AbstractContextManager[Connec
 
 
 def _session(spark: SparkSession, connection: Connection) -> AbstractContextManager[JavaObject]:
-    """Connect the way Spark's tasks do, which also finds a JDBC driver given by ``--jars`` or ``--packages``."""
+    """Connect the way Spark's tasks do, which also finds a JDBC jar given by ``--jars`` or ``--packages``."""
     sql = spark._jvm.org.apache.spark.sql
     properties = spark._jvm.PythonUtils.toScalaMap(dict(connection.properties))
     options = sql.execution.datasources.jdbc.JDBCOptions(connection.url, "unused", properties)

@@ -26,7 +26,7 @@ BRIDGED = [claim(*pair, paid=1.0) for pair in ("AB", "BA", "BC", "CA", "CD", "DE
 
 
 def test_label_ties_go_to_the_smallest(result):
-    # After one round the labels are A A A C D D. D then hears A, C, D and D, and the triangles stay apart.
+    # After one step the labels are A A A C D D. D then hears A, C, D and D, and the triangles stay apart.
     expected = [*((npi, "A", 3) for npi in "ABC"), *((npi, "D", 3) for npi in "DEF"), ("G", "G", 1)]
     assert_same_rows(result("provider_communities", provider_claims=BRIDGED), expected)
 
