@@ -29,6 +29,7 @@ from claimgraph.llm.tasks import broadcast
 Ranks = dict[bytes, int]
 Tokens = tuple[int, ...]
 
+_ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, ids binary"
 _BATCH_BYTES = 4 << 20
 _SHORT_BYTES = 16
 _REMEMBERED_RESULTS, _REMEMBERED_LONG_RESULTS = 1 << 17, 16
@@ -124,38 +125,51 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
     Each match of ``pattern`` in the whole text is encoded alone, and there are no special tokens. A null or empty
     text has no ids. Null ids and repeated rows are encoded like any other.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    shared = broadcast(docs, ranks)
+    shared = broadcast(docs, _complete(ranks))
+    return id_and_text(docs).mapInArrow(lambda batches: _encoded(batches, shared.value, pattern), _ENCODED_SCHEMA)
+
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, matches = TreeEncoder(shared.value), regex.compile(pattern).finditer
+def decode_texts(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Each row's ``doc_id``, ``ids`` and their ``decoded`` bytes. Null ids are empty; an unknown id is an error."""
+    shared = broadcast(encoded, ranks)
+    rows = encoded.select(F.col("doc_id").cast("bigint"), "ids")
+    return rows.mapInArrow(lambda batches: _decoded(batches, shared.value), "doc_id bigint, ids binary, decoded binary")
 
-        def ids_of(chunk: bytes) -> bytes:
-            ids = array("I")
-            for match in matches(chunk.decode(errors="replace")):
-                ids.extend(tree.encode(match[0].encode()))
-            return ids.tobytes()
 
-        encoder = ChunkEncoder(lambda chunks: list(map(ids_of, chunks)), pattern == SPLIT_PATTERN)
-        for batch in sized_batches(batches, "text", _BATCH_BYTES):
-            ids, offsets = encoder(batch["text"])
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": to_blobs(ids, offsets)}
-            )
+def encode_and_decode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The rows of ``encode_texts`` with their ``decoded`` bytes. Chaining the two would take two workers a task."""
+    shared = broadcast(docs, _complete(ranks))
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary")
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, shared.value, pattern), shared.value)
 
+    return id_and_text(docs).mapInArrow(both, f"{_ENCODED_SCHEMA}, decoded binary")
 
-def with_decoded(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add the ``decoded`` bytes of each row's ``ids``. Null ids are empty, and an unknown id is an error."""
-    shared = broadcast(encoded, ranks)
 
-    @F.arrow_udf("binary")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tree = TreeDecoder(shared.value)
-        for column in columns:
-            ids, offsets = from_blobs(column, TOKEN_ID)
-            yield pa.array([tree.decode(ids[start:end]) for start, end in pairwise(offsets.tolist())], pa.binary())
+def _complete(ranks: Ranks) -> Ranks:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    return ranks
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: Ranks, pattern: str) -> Iterator[pa.RecordBatch]:
+    tree, matches = TreeEncoder(ranks), regex.compile(pattern).finditer
+
+    def ids_of(chunk: bytes) -> bytes:
+        ids = array("I")
+        for match in matches(chunk.decode(errors="replace")):
+            ids.extend(tree.encode(match[0].encode()))
+        return ids.tobytes()
+
+    encoder = ChunkEncoder(lambda chunks: list(map(ids_of, chunks)), pattern == SPLIT_PATTERN)
+    for batch in sized_batches(batches, "text", _BATCH_BYTES):
+        ids, offsets = encoder(batch["text"])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": to_blobs(ids, offsets)})
+
 
-    return encoded.withColumn("decoded", decode("ids"))
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    tree = TreeDecoder(ranks)
+    for batch in batches:
+        ids, offsets = from_blobs(batch["ids"], TOKEN_ID)
+        texts = [tree.decode(ids[start:end]) for start, end in pairwise(offsets.tolist())]
+        yield batch.append_column("decoded", pa.array(texts, pa.binary()))

@@ -92,6 +92,6 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's multilingual BPE ids, and of the bytes that they decode to."""
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    decoded = bpe.with_decoded(bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = bpe.encode_and_decode(read_corpus_table(spark, data_dir, "documents"), ranks)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return decoded.select("doc_id", "n_tokens", *digests)

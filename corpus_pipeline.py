@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.llm.bpe import encode_texts, read_ranks, with_decoded
+from claimgraph.llm.bpe import encode_and_decode, read_ranks
 from claimgraph.llm.decontamination import remove_benchmark_overlap
 from claimgraph.llm.near_duplicates import drop_near_duplicates
 from claimgraph.llm.personal_data import redact_personal_data
@@ -44,8 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's BPE ids, with a digest of what they decode to for checking them against the text."""
-    ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    decoded = with_decoded(encode_texts(docs, ranks), ranks)
+    decoded = encode_and_decode(docs, read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

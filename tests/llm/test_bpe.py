@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimgraph.llm import queries
-from claimgraph.llm.bpe import TreeDecoder, TreeEncoder, encode_texts, read_ranks, with_decoded
+from claimgraph.llm.bpe import TreeDecoder, TreeEncoder, decode_texts, encode_and_decode, encode_texts, read_ranks
 from claimgraph.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 from claimgraph.llm.tables import tokenizer_file
 from tests.llm.corpora import documents, odd_rows, stored_rows
@@ -62,8 +62,10 @@ def test_odd_rows_encode_as_the_library_does_and_decode_again(spark, ranks, libr
         (20, "".join(generator.choices(TRICKY, k=20_000))), (21, "".join(generator.choices("ethan", k=9000)))
     ]
     expected = [(doc_id, len(ids := library_ids(text)) // 4, ids, (text or "").encode()) for doc_id, text in rows]
-    assert with_decoded(encode_texts(documents(spark, rows), ranks), ranks).collect() == expected
-    assert with_decoded(encode_texts(documents(spark, []), ranks), ranks).collect() == []
+    assert encode_and_decode(documents(spark, rows), ranks).collect() == expected
+    assert decode_texts(encode_texts(documents(spark, []), ranks), ranks).collect() == []
+    stored = spark.createDataFrame([(1, None), (None, library_ids("é!"))], "doc_id bigint, ids binary")
+    assert [row.decoded for row in decode_texts(stored, ranks).collect()] == [b"", "é!".encode()]
 
 
 def test_sample_corpus(spark, sample_dir, library_ids):
