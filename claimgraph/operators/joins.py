@@ -15,7 +15,6 @@ from claimgraph.scratch import snapshot
 from claimgraph.session import broadcast_limit, max_group_rows
 
 _SHARDS = "coalesce(_shards, 1)"
-_HOT_KEY_BYTES = 32 * 1024 * 1024
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -123,7 +122,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot = snapshot(shards.where("_shards > 1"), size=F.sum(_row_bytes(shards)))
     if not hot["size"]:
         return None
-    return F.broadcast(hot.rows) if hot["size"] <= _HOT_KEY_BYTES else hot.rows
+    return F.broadcast(hot.rows) if hot["size"] <= broadcast_limit(rows.sparkSession) else hot.rows
 
 
 def _in_one_shard(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
