@@ -5,7 +5,7 @@ matrix product. Results have ``query_npi``, ``rank``, ``npi`` and ``score``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,23 +73,29 @@ def _draw(vectors: DataFrame, count: int, seed: str) -> DataFrame:
 def _search_all(queries: DataFrame, candidates: DataFrame, keep: int, tile_rows: int) -> DataFrame:
     """Score every query against every candidate. A side that fits one tile is broadcast, and the other stays put."""
     queries, candidates = (side.select("npi", "embedding") for side in (queries, candidates))
-    query_rows, candidate_rows = queries.count(), candidates.count()
-    if min(query_rows, candidate_rows) > tile_rows:
-        shape = {"cell": 0, "grid_rows": query_rows // tile_rows + 1, "grid_columns": candidate_rows // tile_rows + 1}
-        grid = {name: F.lit(value) for name, value in shape.items()}
-        return _search_tiles(queries.withColumns(grid), candidates.withColumns(grid), keep)
-
-    sends_queries = query_rows < candidate_rows
-    sent = queries.sparkSession.sparkContext.broadcast((queries if sends_queries else candidates).toArrow())
+    if len(few := queries.limit(tile_rows + 1).toArrow()) <= tile_rows:
+        return _search_in_place(candidates, few, lambda own, sent: _best_in_tile(sent, own, keep), tile_rows)
+    if len(few := candidates.limit(tile_rows + 1).toArrow()) <= tile_rows:
+        return _search_in_place(queries, few, lambda own, sent: _best_in_tile(own, sent, keep), tile_rows)
+    grid = {
+        "cell": F.lit(0),
+        "grid_rows": F.lit(queries.count() // tile_rows + 1),
+        "grid_columns": F.lit(candidates.count() // tile_rows + 1),
+    }
+    return _search_tiles(queries.withColumns(grid), candidates.withColumns(grid), keep)
+
+
+def _search_in_place(
+    many: DataFrame, few: pa.Table, score: Callable[[pa.Table, pa.Table], pa.Table], tile_rows: int
+) -> DataFrame:
+    sent = many.sparkSession.sparkContext.broadcast(few)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, tile_rows):
-                own = pa.table(batch.slice(start, tile_rows))
-                sides = (sent.value, own) if sends_queries else (own, sent.value)
-                yield from _best_in_tile(*sides, keep).to_batches()
+                yield from score(pa.table(batch.slice(start, tile_rows)), sent.value).to_batches()
 
-    return (candidates if sends_queries else queries).mapInArrow(search, _SCORES)
+    return many.mapInArrow(search, _SCORES)
 
 
 def _search_cells(queries: DataFrame, candidates: DataFrame, keep: int, tile_rows: int) -> DataFrame:
