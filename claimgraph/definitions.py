@@ -32,6 +32,5 @@ def all_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """The SQL that states what ``query`` returns, or None if it has none."""
-    package = query.__module__.rpartition(".")[0]
-    source = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    source = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
