@@ -7,7 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimgraph.operators.joins import lookup_join
+
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+_COPIES_PER_RUN = 1024
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -28,7 +31,7 @@ def unpack_others(packed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, with a little for each row so that empty ones count too."""
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(8).cast("bigint"))).first()[0] or 0
+    return docs.agg(_summed_bytes()).first()[0] or 0
 
 
 def part_count(rows: DataFrame, total: int, per_part: int) -> int:
@@ -36,20 +39,43 @@ def part_count(rows: DataFrame, total: int, per_part: int) -> int:
     return max(math.ceil(total / per_part), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-class Blocks(NamedTuple):
+class Parts(NamedTuple):
     rows: DataFrame
     count: int
 
 
-def hashed_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
-    """Give each row a ``block`` so that blocks hold about ``block_bytes`` of text.
+def evenly_keyed(docs: DataFrame, part_bytes: int, *, one_per_id: bool = False) -> Parts:
+    """Give each row a ``key`` by which it can be dealt to one of ``count`` parts of about ``part_bytes`` of text.
 
-    The number depends on the row alone, so a task that is run again rebuilds the same blocks. Copies of a text and
-    the documents of a source are spread over all of them.
+    The key is the id, or without one a hash of the text. An id is *crowded* if its rows would overfill a part. They
+    then get a key each; or, for a caller that reads only ``one_per_id``, they are reduced to their smallest text.
+    Keys depend on the data alone, so a task that is run again rebuilds the same parts.
+    """
+    keyed = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    sizes = keyed.groupBy("key").agg(_summed_bytes().alias("bytes"), F.count("*").alias("rows"))
+    is_crowded = (F.col("rows") > 1) & (F.col("bytes") > part_bytes)
+    total, crowded_ids = sizes.agg(F.sum("bytes"), F.count_if(is_crowded)).first()
+    count = part_count(docs, total or 0, part_bytes)
+    if not crowded_ids:
+        return Parts(keyed, count)
+    marked = lookup_join(keyed, sizes.where(is_crowded).select("key", "rows"), "key", how="left")
+    crowds = marked.where("rows IS NOT NULL").select(docs.columns)
+    separated = _keyed_one_by_one(smallest_texts(crowds) if one_per_id else crowds, count)
+    return Parts(marked.where("rows IS NULL").drop("rows").unionByName(separated), count)
+
+
+def hashed_blocks(docs: DataFrame, block_bytes: int, *, one_per_id: bool = False) -> Parts:
+    """Give each row a ``block`` by a hash of its key in ``evenly_keyed``.
+
+    Copies of a text, the documents of a source and the rows of a crowded id are spread over all blocks.
     """
-    count = part_count(docs, text_bytes(docs), block_bytes)
-    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), count).cast("int")
-    return Blocks(docs.withColumn("block", block), count)
+    rows, count = evenly_keyed(docs, block_bytes, one_per_id=one_per_id)
+    return Parts(rows.withColumn("block", F.pmod(F.xxhash64("key"), count).cast("int")).drop("key"), count)
+
+
+def smallest_texts(docs: DataFrame) -> DataFrame:
+    """Of rows that differ only in ``text``, the one with the smallest. Tasks reduce their rows before the shuffle."""
+    return docs.groupBy(docs.drop("text").columns).agg(F.min("text").alias("text"))
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -82,5 +108,19 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
     return F.when(F.size(spans) > 0, evaluated_once(F.encode(text, "UTF-32"), rebuilt)).otherwise(text)
 
 
+def _summed_bytes() -> Column:
+    return F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(8).cast("bigint"))
+
+
+def _keyed_one_by_one(rows: DataFrame, tasks: int) -> DataFrame:
+    """Give even equal rows different keys: count them, and make their copies anew in runs that many tasks share."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    runs = counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_RUN}L)) AS first")
+    copies = runs.repartition(tasks, *runs.columns).selectExpr(
+        *rows.columns, f"explode(sequence(first, least(first + {_COPIES_PER_RUN}, copies) - 1)) AS copy"
+    )
+    return copies.select(*rows.columns, F.xxhash64(*copies.columns).alias("key"))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

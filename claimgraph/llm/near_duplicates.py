@@ -115,7 +115,7 @@ class _BlockShingles:
 
 def _ordered_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Each document's size and, if it may have a partner, its ``shared`` shingles from the rarest on."""
-    rows, buckets = hashed_blocks(docs, _BLOCK_BYTES)
+    rows, buckets = hashed_blocks(docs, _BLOCK_BYTES, one_per_id=True)
     blocks = rows.groupBy("block")
     frequencies = (
         blocks.applyInArrow(

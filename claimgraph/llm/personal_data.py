@@ -151,8 +151,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
     of_kind = Window.partitionBy("row", "kind").orderBy("number")
     placed = (
-        matches.repartition("row")
-        .groupBy(matches.columns)
+        matches.groupBy(matches.columns)
         .agg(F.count("*").alias("repeats"))
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.llm.arrays import offsets_of, owners_of, row_sums, sized_batches
-from claimgraph.llm.corpus import id_and_text
+from claimgraph.llm.corpus import id_and_text, smallest_texts
 from claimgraph.llm.tasks import broadcast
 from claimgraph.llm.words import WORDS_AND_MARKS, extend_hash, split_words
 from claimgraph.scratch import snapshot
@@ -119,20 +119,25 @@ def train_quality_model(
     """Learn the 0/1 column ``label`` of ``labels`` from the whole texts with the same ``doc_id``.
 
     At most ``max_examples`` labelled ids are used, drawn by hash; that bound lets them be broadcast, so the corpus
-    is not shuffled. Null ids and labels are ignored, and an id with several labels gets their mean. Without any
-    example all weights are zero and every text scores 0.5. The model does not depend on how the input is partitioned.
+    is not shuffled. Each id is one example, with the mean of its labels and the smallest of its texts. Null ids and
+    labels are ignored. Without any example all weights are zero and every text scores 0.5. The model does not depend
+    on how the input is partitioned, or on how often its rows are repeated.
     """
-    targets = (
+    targets = snapshot(
         labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("double").alias("target"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.avg("target").alias("target"))
-        .join(id_and_text(docs).select("doc_id"), "doc_id", "left_semi")
+        .join(id_and_text(docs).groupBy("doc_id").agg(F.count("*").alias("texts")), "doc_id")
         .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
+        .limit(max_examples),
+        repeated_ids=F.count_if(F.col("texts") > 1),
     )
-    labelled = id_and_text(docs, F.xxhash64("text").alias("digest")).join(F.broadcast(targets), "doc_id")
-    examples = snapshot(labelled)
+    labelled = id_and_text(docs).join(F.broadcast(targets.rows.drop("texts")), "doc_id")
+    if targets["repeated_ids"]:
+        labelled = smallest_texts(labelled)
+    examples = snapshot(labelled.withColumn("digest", F.xxhash64("text")))
+    targets.folder.remove()
     sharded = examples.rows.repartitionById(shards, F.pmod(F.hash("doc_id"), shards))
     state = np.zeros((2, 1 << features.bits))
     for epoch in range(epochs):

@@ -28,7 +28,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from claimgraph.files import AnyPath
 from claimgraph.llm.arrays import from_blobs, offsets_of, sized_batches, to_blobs
 from claimgraph.llm.chunks import TOKEN_ID, ChunkEncoder
-from claimgraph.llm.corpus import id_and_text, part_count, text_bytes
+from claimgraph.llm.corpus import evenly_keyed, id_and_text
 from claimgraph.llm.range_coder import compress, decompress
 from claimgraph.llm.tasks import broadcast
 from claimgraph.operators.running import totals_before
@@ -72,8 +72,9 @@ def write_token_store(
                 }
             )
 
-    rows, order = id_and_text(docs), ["doc_id", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(part_count(rows, text_bytes(rows), _PART_BYTES), *order)
+    rows, parts = evenly_keyed(id_and_text(docs), _PART_BYTES)
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = rows.repartitionByRange(parts, *order, "key").drop("key")
     blocks = ordered.sortWithinPartitions(*order).mapInArrow(write_blocks, _STORE_SCHEMA)
     options = {
         "compression": "none",
