@@ -1,6 +1,7 @@
 """Joins for nullable keys and for keys with very many rows."""
 
 import math
+import re
 import threading
 import weakref
 from collections.abc import Sequence
@@ -10,11 +11,13 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from claimgraph.scratch import snapshot
 from claimgraph.session import broadcast_limit, max_group_rows
 
 _SHARDS = "coalesce(_shards, 1)"
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,6 +42,21 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner
     return Lookup(table).join(rows, *keys, how=how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", largest_group: float = math.inf
+) -> DataFrame:
+    """An inner or left join in which every key with too many ``rows`` for one task is split into shards.
+
+    The key's rows of ``table`` are repeated for each shard. Finding such keys takes a pass over ``rows``, unless a
+    known bound on the ``largest_group`` rules them out.
+    """
+    on = list(keys)
+    hot_keys = _hot_keys(rows, on) if largest_group > max_group_rows(rows.sparkSession) else None
+    if hot_keys is None:
+        return rows.join(table, on, how)
+    return _in_one_shard(rows, hot_keys).join(_in_every_shard(table, hot_keys), [*on, "_shard"], how).drop("_shard")
+
+
 class Lookup:
     """The one side of a many-to-one join, stored and measured once for any number of joins."""
 
@@ -54,19 +72,14 @@ class Lookup:
         columns: Sequence[str] = ("*",),
         largest_group: float = math.inf,
     ) -> DataFrame:
-        """An inner or left join of ``rows``, in which a key may be hot, with the SQL ``columns`` of the table.
+        """An inner or left (outer, semi, anti) join of ``rows``, whose keys may be hot, with the SQL ``columns``.
 
-        The table is broadcast if it fits the session's threshold. Otherwise every key with too many rows for one
-        task is salted, and its table rows are repeated for each salt. Finding those keys takes a pass over ``rows``,
-        unless a known bound on the ``largest_group`` rules them out.
+        The table is broadcast if it fits the session's threshold. Otherwise this is a ``salted_join``.
         """
-        table, on = self.rows.selectExpr(*columns), list(keys)
+        table = self.rows.selectExpr(*columns)
         if (self.stored["_bytes"] or 0) <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(table), on, how)
-        hot_keys = _hot_keys(rows, on) if largest_group > max_group_rows(rows.sparkSession) else None
-        if hot_keys is None:
-            return rows.join(table, on, how)
-        return _in_one_shard(rows, hot_keys).join(_in_every_shard(table, hot_keys), [*on, "_shard"], how).drop("_shard")
+            return rows.join(F.broadcast(table), list(keys), how)
+        return salted_join(rows, table, *keys, how=how, largest_group=largest_group)
 
 
 class FanOut:
@@ -126,7 +139,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def _in_one_shard(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
-    return _with_shard(rows, hot_keys, f"pmod(xxhash64({', '.join(f'`{name}`' for name in rows.columns)}), {_SHARDS})")
+    """Salt by a row's values and by its partition, which spreads equal rows too and is the same in a repeated task."""
+    hashable = (f"`{name}`" for name, sql_type in rows.dtypes if not _UNHASHABLE.search(sql_type))
+    salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
+    return _with_shard(salted, hot_keys, f"pmod(_salt, {_SHARDS})").drop("_salt")
 
 
 def _in_every_shard(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
@@ -150,14 +166,17 @@ def _release(cached: DataFrame) -> None:
 
 def _row_bytes(rows: DataFrame) -> Column:
     """An upper estimate of the memory that one row takes."""
-    sizes = ["8"]
-    for name, sql_type in rows.dtypes:
-        if sql_type in ("string", "binary"):
-            sizes.append(f"16 + coalesce(octet_length(`{name}`), 0)")
-        elif sql_type in ("array<int>", "array<bigint>", "array<float>", "array<double>"):
-            sizes.append(f"24 + 9L * coalesce(size(`{name}`), 0)")
-        elif sql_type.startswith(("array", "map", "struct")):
-            raise TypeError(f"cannot bound the size of the nested column {name}")
-        else:
-            sizes.append("24" if sql_type.startswith("decimal") else "8")
-    return F.expr(" + ".join(sizes))
+    return F.expr(" + ".join(["8", *(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)]))
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    sql_type = data_type.simpleString()
+    if sql_type in ("string", "binary"):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if sql_type in ("array<int>", "array<bigint>", "array<float>", "array<double>"):
+        return f"24 + 9L * coalesce(size({value}), 0)"
+    if sql_type.startswith(("array", "map")):
+        raise TypeError(f"cannot bound the size of the nested column {value}")
+    return "24" if sql_type.startswith("decimal") else "8"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.operators import lookup
 from claimgraph.operators.iteration import iterate
-from claimgraph.operators.joins import FanOut, lookup_join
+from claimgraph.operators.joins import FanOut, lookup_join, salted_join
 from claimgraph.operators.overlap import similar_sets
 from claimgraph.operators.quantiles import exact_quantiles
 from claimgraph.operators.ranking import top_k_per_group
@@ -109,3 +109,13 @@ def test_a_lookup_join_spreads_a_hot_key_over_tasks(spark, as_if_huge, values):
     placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in placed], [(*row, row[0] and names.get(row[0])) for row in values])
     assert len({row.task for row in placed if row.key == "hot"}) == 3
+
+
+def test_a_salted_join_spreads_equal_rows_with_a_nested_key_and_a_map(spark, as_if_huge):
+    numbers = spark.range(400, numPartitions=20)
+    rows = numbers.selectExpr("struct(if(id = 0, 'cold', 'hot') AS name) AS key", "map(1, 2) AS tags")
+    table = spark.range(1).selectExpr("struct('hot' AS name) AS key", "array(struct(7 AS mark)) AS marks")
+    placed = salted_join(rows, table, "key", how="left").withColumn("task", F.spark_partition_id()).collect()
+    found = sorted((row.key.name, row.tags[1], row.marks and row.marks[0].mark) for row in placed)
+    assert found == [("cold", 2, None), *[("hot", 2, 7)] * 399]
+    assert len({row.task for row in placed if row.key.name == "hot"}) == 3
