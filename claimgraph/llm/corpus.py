@@ -34,6 +34,11 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(_summed_bytes()).first()[0] or 0
 
 
+def most_rows_per_id(docs: DataFrame) -> int:
+    """How many rows the most repeated id has, null included. No text is read."""
+    return docs.groupBy(F.col("doc_id").cast("bigint")).count().agg(F.max("count")).first()[0] or 0
+
+
 def part_count(rows: DataFrame, total: int, per_part: int) -> int:
     """Into how many parts to cut ``total`` so that each holds about ``per_part`` at most and no core is idle."""
     return max(math.ceil(total / per_part), rows.sparkSession.sparkContext.defaultParallelism)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from claimgraph.graph.components import component_leaders
 from claimgraph.graph.network import Neighborhoods
 from claimgraph.llm.arrays import from_blobs, offsets_of, owners_of, ranges, run_starts, to_blobs, to_lists
-from claimgraph.llm.corpus import hashed_blocks, id_and_text, pack_others, part_count, unpack_others
+from claimgraph.llm.corpus import hashed_blocks, id_and_text, most_rows_per_id, pack_others, part_count, unpack_others
 from claimgraph.llm.set_relations import SetJoin, prefix_lengths
 from claimgraph.llm.tasks import per_group
 from claimgraph.llm.words import BETWEEN_SPACES, extend_hash, split_words
@@ -58,12 +58,19 @@ def similarity_components(
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row, with all its columns, for each component: that of its smallest id. Rows without an id all stay."""
+    """One row, with all its columns, for each component: that of its smallest id. Rows without an id all stay.
+
+    The rows of a repeated id are reduced to their smallest text before the join, so the join has no hot key. Where no
+    id is repeated and the ids to drop can be broadcast, the kept texts are not shuffled again.
+    """
     components = similarity_components(docs, shingle_words=shingle_words, threshold=threshold)
-    firsts = components.where("doc_id = component_id").select("doc_id")
+    copies = Lookup(components.where("doc_id != component_id").select("doc_id"))
     rows = pack_others(docs, F.col("doc_id").cast("bigint"))
-    kept = top_k_per_group(rows.join(firsts, "doc_id", "left_semi"), ["doc_id"], [F.asc_nulls_last("text")], 1)
-    return unpack_others(kept.drop("rank").unionByName(rows.where("doc_id IS NULL")), docs.columns)
+    identified = rows.where("doc_id IS NOT NULL")
+    if most_rows_per_id(identified) > 1:
+        identified = top_k_per_group(identified, ["doc_id"], [F.asc_nulls_last("text")], 1).drop("rank")
+    kept = copies.join(identified, "doc_id", how="left_anti", largest_group=1)
+    return unpack_others(kept.unionByName(rows.where("doc_id IS NULL")), docs.columns)
 
 
 def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, cell_shingles: int) -> DataFrame:

@@ -13,8 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.llm.corpus import evaluated_once, id_and_text, pack_others, replace_spans, unpack_others
-from claimgraph.operators.joins import lookup_join
+from claimgraph.llm.corpus import (
+    evaluated_once,
+    id_and_text,
+    most_rows_per_id,
+    pack_others,
+    replace_spans,
+    unpack_others,
+)
+from claimgraph.operators.joins import lookup_join, salted_join
 from claimgraph.scratch import materialize, snapshot
 
 _CANDIDATE = "candidate"
@@ -93,8 +100,9 @@ def find_personal_data(
     found = _spans(docs, seeds, bootstrap).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(order, span)))["span"].alias("spans")
     )
-    rows = id_and_text(docs).select("doc_id", _row_key()).join(found, "row", "left")
-    return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    rows = id_and_text(docs).select("doc_id", _row_key())
+    marked = salted_join(rows, found, "row", how="left", largest_group=most_rows_per_id(docs))
+    return marked.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_personal_data(
@@ -116,7 +124,8 @@ def redact_personal_data(
         .agg(F.sort_array(F.collect_list(F.struct("opener.start", "end", "opener.kind"))).alias("spans"))
     )
     redacted = replace_spans(F.col("text"), F.col("spans"), lambda span: F.format_string("<%s>", F.upper(span.kind)))
-    marked = pack_others(docs, _row_key()).join(materialize(merged), "row", "left")
+    rows = pack_others(docs, _row_key())
+    marked = salted_join(rows, materialize(merged), "row", how="left", largest_group=most_rows_per_id(docs))
     return unpack_others(marked.withColumn("text", redacted), docs.columns)
 
 

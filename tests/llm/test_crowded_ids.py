@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimgraph.llm import language_model, near_duplicates, token_store
+from claimgraph.llm import language_model, near_duplicates, personal_data, token_store
 from claimgraph.llm.corpus import hashed_blocks, id_and_text
 from claimgraph.llm.quality import train_quality_model
 from claimgraph.llm.queries import STORE_TOKENIZER
 from claimgraph.llm.tables import tokenizer_file
 from tests.llm.corpora import DOCUMENTS, prose, words_of
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 PART_BYTES = 20_000
 ORDINARY = [(number, prose(number, 12)) for number in range(10, 40)]
@@ -54,6 +54,30 @@ def test_the_smallest_text_stands_for_a_crowded_id_in_the_similarity_join(docs,
     ]
 
 
+def test_dropping_near_duplicates_trims_a_crowded_id_before_it_joins(docs, as_if_huge):
+    kept = near_duplicates.drop_near_duplicates(docs)
+    plan = physical_plan(kept)
+    assert plan.index("LeftAnti") < plan.index("WindowGroupLimit")
+    expected = [(1, prose(10, 12)), (3, prose(11, 12)), *ORDINARY[2:], *[(None, prose(2, 12))] * 600]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
+def test_dropping_near_duplicates_shuffles_no_text_if_ids_are_unique(spark):
+    kept = near_duplicates.drop_near_duplicates(frame(spark, [*ORDINARY, (99, prose(10, 12))], DOCUMENTS))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert sorted(map(tuple, kept.collect())) == ORDINARY
+
+
+def test_several_tasks_redact_the_copies_of_one_row(spark, as_if_huge):
+    numbers = spark.range(400, numPartitions=20)
+    # The address is made up.
+    copies = numbers.selectExpr("1L AS doc_id", "'write to a@b.example' AS text", "map(1, 2) AS tags")
+    placed = personal_data.redact_personal_data(copies).withColumn("task", F.spark_partition_id()).collect()
+    assert [row[:3] for row in placed] == [(1, "write to <EMAIL>", {1: 2})] * 400
+    assert len({row.task for row in placed}) == 3
+    assert [len(row.spans) for row in personal_data.find_personal_data(copies).collect()] == [1] * 400
+
+
 def test_several_tasks_store_the_tokens_of_a_crowded_id_in_order(spark, docs, monkeypatch, tmp_path):
     monkeypatch.setattr(token_store, "_PART_BYTES", PART_BYTES)
     store = str(tmp_path / "tokens")
