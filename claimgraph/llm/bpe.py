@@ -30,9 +30,9 @@ Ranks = dict[bytes, int]
 Tokens = tuple[int, ...]
 
 _ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, ids binary"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _SHORT_BYTES = 16
-_REMEMBERED_RESULTS, _REMEMBERED_LONG_RESULTS = 1 << 17, 16
+_REMEMBERED_RESULTS, _REMEMBERED_LONG_RESULTS = 1 << 16, 16
 _DECODED_LEAF_IDS = 2048
 
 
