@@ -12,10 +12,7 @@ from claimgraph.operators.joins import FanOut, with_group_totals
 from claimgraph.operators.overlap import similar_sets
 from claimgraph.schema import BILLING, CODE
 from claimgraph.scratch import materialize, snapshot
-
-# Two billers whose months have a Jaccard similarity of 0.7 on three procedures meet in a bucket 99 times in 100.
-_BANDS = 8
-_HASHES_PER_BAND = 2
+from claimgraph.screens.lockstep import TieRule, buckets_with_ties
 
 _PAIR = ["from_npi", "to_npi"]
 
@@ -64,9 +61,11 @@ def lockstep_blocks(
         return materialize(in_step.where(F.col("edge_rows") >= min_procedures))
 
     # One drawn member connects a block of any size. Only a biller that is not tied to it tries the rest of the bucket.
-    members = FanOut(_buckets(series, min_procedures).toDF("to_npi", "bucket"), "bucket")
-    drawn = F.min_by("from_npi", F.xxhash64("bucket", "from_npi")).alias("to_npi")
-    paired = with_group_totals(members.rows.toDF("from_npi", "bucket"), ["bucket"], drawn).where("from_npi != to_npi")
+    rule = TieRule(calendar_months, min_months, min_agreement, min_procedures)
+    buckets = materialize(buckets_with_ties(series, rule))
+    members = FanOut(buckets.where("has_tie").selectExpr("npi AS to_npi", "bucket"), "bucket")
+    drawn = with_group_totals(buckets, ["bucket"], F.min_by("npi", F.xxhash64("bucket", "npi")).alias("to_npi"))
+    paired = drawn.where("has_tie AND npi != to_npi").selectExpr("npi AS from_npi", "bucket", "to_npi")
     tied = ties_among(paired)
     tied = tied.union(ties_among(members.expand(paired.join(tied, _PAIR, "left_anti").drop("to_npi"))))
     blocks = connected_components(ReferralNetwork(tied)).toDF("npi", "block", "block_size")
@@ -74,9 +73,7 @@ def lockstep_blocks(
 
 
 def _unusual_series(claims: DataFrame, unusual_share: float, allowance: int, min_months: int) -> tuple[DataFrame, int]:
-    """The ``months`` and MinHash ``bands`` of each biller in each unusual procedure, and the calendar's length."""
-    minima = [f"min(xxhash64({number}, month_no))" for number in range(_BANDS * _HASHES_PER_BAND)]
-    bands = ", ".join(f"xxhash64({CODE}, {', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
+    """The ``months`` and money ``paid`` of each biller in each unusual procedure, and the calendar's length."""
     dated = claims.where(present(BILLING, CODE) & is_valid_month()).withColumn("month_no", month_number())
     billed = snapshot(
         dated.groupBy(BILLING, CODE).agg(F.min("month_no").alias("first"), F.max("month_no").alias("last")),
@@ -87,37 +84,11 @@ def _unusual_series(claims: DataFrame, unusual_share: float, allowance: int, min
     series = (
         dated.join(unusual, CODE, "left_semi")
         .groupBy(F.col(BILLING).alias("npi"), CODE)
-        .agg(
-            F.collect_set("month_no").alias("months"),
-            F.expr(f"array({bands}) AS bands"),
-            sum_amounts().alias("paid"),
-        )
+        .agg(F.collect_set("month_no").alias("months"), sum_amounts().alias("paid"))
     )
     return materialize(series.where(F.size("months") >= min_months)), billed["calendar_months"] or 1
 
 
-def _buckets(series: DataFrame, min_procedures: int) -> DataFrame:
-    """Each ``npi`` with a ``bucket`` for every two of its procedures in a band.
-
-    However many strangers bill one procedure in the same months, they do not meet in a bucket. A biller's buckets
-    are bounded by the list of codes, and only hashes that another biller has too are combined.
-    """
-    hashed = materialize(
-        series.withColumn("procedures", F.count("*").over(Window.partitionBy("npi")))
-        .where(F.col("procedures") >= min_procedures)
-        .select("npi", F.posexplode("bands").alias("band", "hash"))
-    )
-    return (
-        with_group_totals(hashed, ["hash"], F.count("*").alias("billers"))
-        .where("billers > 1")
-        .groupBy("npi", "band")
-        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
-        .select("npi", "hashes", F.posexplode("hashes").alias("place", "first"))
-        .select("npi", "first", F.explode(F.slice("hashes", F.col("place") + 2, F.size("hashes"))).alias("second"))
-        .select("npi", F.xxhash64("first", "second").alias("bucket"))
-    )
-
-
 def _evidence(tied: DataFrame, series: DataFrame) -> DataFrame:
     cells = tied.select(F.explode(F.array(*_PAIR)).alias("npi"), CODE, "shared_months")
     return (

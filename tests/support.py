@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from claimgraph.schema import CLAIMS_SCHEMA, TABLE_SCHEMAS
+from claimgraph.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, TABLE_SCHEMAS
 from claimgraph.session import MAX_GROUP_ROWS
 
 # These make small tables take the code paths of huge ones: nothing is broadcast, and most groups count as hot.
@@ -48,6 +48,13 @@ def frame(spark, rows, ddl=CLAIMS_SCHEMA):
     return spark.createDataFrame(arrow_table(rows, ddl), ddl) if rows else spark.createDataFrame([], ddl)
 
 
+def many_claims(spark, billers):
+    """Made-up claims with distinct keys and amounts: one for each of 60 months of each biller."""
+    month = "format_string('%d-%02d', 2020 + id % 60 DIV 12, id % 12 + 1)"
+    values = "concat('B', id DIV 60)", "concat('S', id DIV 60)", "'C1'", month, "10L", "20L", "double(id + 1)"
+    return spark.range(60 * billers, numPartitions=2).selectExpr(*values).toDF(*CLAIM_COLUMNS)
+
+
 def write_tables(folder, **tables):
     """A data folder with the given rows; its other tables are empty."""
     for name, ddl in TABLE_SCHEMAS.items():
@@ -97,26 +104,33 @@ def physical_plan(rows):
 
 
 @contextmanager
-def rows_scanned(spark):
-    """Yields a function that tells how many rows Spark's scans have read since the block began."""
+def stage_metrics(spark):
+    """Yields a function that lists a metric, such as ``shuffleWriteBytes``, for each stage since the block began."""
     context = spark.sparkContext._jsc.sc()
-    spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "counting scanned rows")
+    spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "measuring stages")
 
-    def count():
+    def measured(metric):
         context.listenerBus().waitUntilEmpty()
         tracker = spark.sparkContext.statusTracker()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(
-            context.statusStore().lastStageAttempt(stage).inputRecords()
+        return [
+            getattr(context.statusStore().lastStageAttempt(stage), metric)()
             for stage in stages if tracker.getStageInfo(stage)
-        )
+        ]
 
     try:
-        yield count
+        yield measured
     finally:
         context.clearJobGroup()
 
 
+@contextmanager
+def rows_scanned(spark):
+    """Yields a function that tells how many rows Spark's scans have read since the block began."""
+    with stage_metrics(spark) as measured:
+        yield lambda: sum(measured("inputRecords"))
+
+
 def local_folder(warehouse, table):
     return Path(str(warehouse.location(table)).removeprefix("file:"))
 
