@@ -11,6 +11,7 @@ from claimgraph.functions.money import TOTAL_TYPE, amount, cents, sum_amounts
 from claimgraph.functions.months import quarter_of
 from claimgraph.operators.joins import null_safe_join
 from claimgraph.operators.ranking import latest_per_key
+from claimgraph.operators.sifting import with_keys, without_keys
 from claimgraph.plans.raw_load import RAW_CLAIMS
 from claimgraph.schema import BENEFICIARIES, CLAIM_COLUMNS, CLAIMS, CLAIMS_SCHEMA, CODE, KEY_COLUMNS
 from claimgraph.scratch import materialize, snapshot
@@ -41,7 +42,7 @@ def unversioned(claims: DataFrame) -> DataFrame:
 def with_winners(claims: DataFrame, feed: DataFrame) -> DataFrame:
     """Published claims as they stand after the whole feed, without storing them."""
     latest = materialize(winners(feed).select(*CLAIM_COLUMNS))
-    return null_safe_join(claims, latest.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").unionByName(latest)
+    return without_keys(claims, latest.select(*KEY_COLUMNS)).unionByName(latest)
 
 
 def store_published(claims: DataFrame, warehouse: Warehouse) -> None:
@@ -64,7 +65,7 @@ def feed_changes(claims: DataFrame, feed: DataFrame) -> DataFrame:
     """Per key in the feed, whether its winner is ``added`` to ``claims``, ``restated`` or ``unchanged``."""
     latest = materialize(latest_per_key(feed.distinct(), KEY_COLUMNS, VERSION, F.count("*").alias("versions")))
     old = (
-        null_safe_join(claims, latest.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
+        with_keys(claims, latest.select(*KEY_COLUMNS))
         .groupBy(*KEY_COLUMNS)
         .agg(
             F.count("*").alias("old_rows"),
