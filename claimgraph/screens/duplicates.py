@@ -1,14 +1,13 @@
 """Screens for the same work being reported or paid more than once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import present
-from claimgraph.functions.money import as_amount, as_total, cents, sum_amounts, sum_tallies, tally
+from claimgraph.functions.money import TOTAL_TYPE, as_amount, as_total, cents, sum_amounts, sum_tallies, tally
 from claimgraph.functions.months import is_valid_month, month_number, month_text
 from claimgraph.functions.numbers import sum_or_zero
+from claimgraph.operators.repeats import possibly_repeated, sieve_of_repeats
 from claimgraph.schema import BILLING, CLAIM_COLUMNS, CLAIMS, CODE, KEY_COLUMNS, MONTH, SERVICING
 from claimgraph.scratch import materialize
 
@@ -16,7 +15,7 @@ from claimgraph.scratch import materialize
 def repeated_keys(claims: DataFrame) -> DataFrame:
     """Keys reported in several rows, how many different sets of measures those hold, and the money at stake."""
     return (
-        _possibly_repeated(claims, KEY_COLUMNS)
+        possibly_repeated(claims, KEY_COLUMNS)
         .groupBy(*CLAIM_COLUMNS)
         .agg(F.count("*").alias("copies"), tally(cents()).alias("paid"))
         .groupBy(*KEY_COLUMNS)
@@ -34,7 +33,7 @@ def double_billing(claims: DataFrame) -> DataFrame:
     """One servicer's work on a procedure in a month for which several billers charged, and who charged most."""
     top = F.min(F.struct((-as_total(F.col("paid"))).alias("negated"), BILLING))
     return (
-        _possibly_repeated(claims.where(present(*KEY_COLUMNS)), [SERVICING, CODE, MONTH])
+        possibly_repeated(claims.where(present(*KEY_COLUMNS)), [SERVICING, CODE, MONTH])
         .groupBy(F.col(SERVICING).alias("npi"), CODE, F.col(MONTH).alias("month"), BILLING)
         .agg(F.sum(CLAIMS).alias("claims"), tally(cents()).alias("paid"))
         .groupBy("npi", CODE, "month")
@@ -52,19 +51,14 @@ def double_billing(claims: DataFrame) -> DataFrame:
 def repeated_amounts(claims: DataFrame, min_months: int = 4) -> DataFrame:
     """Stretches of consecutive months in which one service was paid the very same amount."""
     series = [BILLING, SERVICING, CODE]
-    months = (
-        claims.where(present(BILLING, CODE) & is_valid_month())
-        .groupBy(*series, month_number().alias("month_no"))
-        .agg(sum_amounts().alias("monthly_paid"))
-        .where("monthly_paid > 0")
-    )
-    calendar = Window.partitionBy(*series).orderBy("month_no")
-    is_echoed = F.col("monthly_paid").isin(*(F.lag("monthly_paid", offset).over(calendar) for offset in (1, -1)))
+    months = _paid_months(claims.where(present(BILLING, CODE)))
+    if min_months > 1:
+        months = possibly_repeated(months, [*series, "cents"])
     # Within a stretch, a month's number and its position among the months with that amount rise together.
     position = F.row_number().over(Window.partitionBy(*series, "monthly_paid").orderBy("month_no"))
     return (
-        months.withColumn("is_echoed", is_echoed)
-        .where(F.col("is_echoed") | (min_months < 2))
+        months.where(is_valid_month())
+        .select(*series, "monthly_paid", month_number().alias("month_no"))
         .withColumn("stretch", F.col("month_no") - position)
         .groupBy(*series, "monthly_paid", "stretch")
         .agg(F.min("month_no").alias("first"), F.max("month_no").alias("last"))
@@ -75,8 +69,15 @@ def repeated_amounts(claims: DataFrame, min_months: int = 4) -> DataFrame:
     )
 
 
-def _possibly_repeated(claims: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once, and a few others. Finding them shuffles only a hash per row."""
-    hashed = claims.withColumn("_hash", F.xxhash64(*key))
-    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+def _paid_months(claims: DataFrame) -> DataFrame:
+    """Each key's positive total, as ``monthly_paid`` and, if it fits, in ``cents``. Only repeated keys are summed."""
+    repeats = sieve_of_repeats(claims, KEY_COLUMNS)
+    single = repeats.rejected(claims, KEY_COLUMNS).select(*KEY_COLUMNS, cents().alias("cents")).where("cents > 0")
+    summed = materialize(
+        repeats.passed(claims, KEY_COLUMNS)
+        .groupBy(*KEY_COLUMNS)
+        .agg(sum_amounts().alias("monthly_paid"))
+        .where("monthly_paid > 0")
+        .withColumn("cents", (F.col("monthly_paid") * 100).try_cast("bigint"))
+    )
+    return single.withColumn("monthly_paid", as_amount(F.col("cents")).cast(TOTAL_TYPE)).unionByName(summed)
