@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgraph.functions.keys import present
+from claimgraph.functions.keys import is_referral, present
 from claimgraph.functions.money import TOTAL_TYPE, sum_amounts
 from claimgraph.graph.network import links_of, provider_pairs
 from claimgraph.graph.paths import PATH_SEPARATOR
 from claimgraph.operators.joins import FanOut, Lookup
+from claimgraph.operators.sifting import Sieve
 from claimgraph.schema import BILLING, CODE, MONTH, SERVICING
 from claimgraph.scratch import materialize
-from claimgraph.session import concurrently
+from claimgraph.session import concurrently, max_group_rows
 
 
 def on_through_routes(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -26,8 +27,12 @@ def on_through_routes(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         ends.groupBy(*scope, "npi")
         .agg(F.count("*").alias("degree"), F.count_if("leaves").alias("exits"))
         .where("exits BETWEEN 1 AND degree - 1")
-        .drop("exits")
+        .drop("exits"),
+        count=F.count("*"),
     )
+    if passable.stored["count"] > max_group_rows(links.sparkSession):
+        sieve = Sieve.of(passable.rows.select(*scope, "npi"))
+        links = sieve.passed(sieve.passed(links, [*scope, "from_npi"]), [*scope, "to_npi"])
     for end in ("from", "to"):
         columns = [*scope, f"npi AS {end}_npi", f"degree AS {end}_degree"]
         links = passable.join(links, *scope, f"{end}_npi", columns=columns)
@@ -80,15 +85,15 @@ def monthly_cycles(claims: DataFrame, max_length: int = 5) -> DataFrame:
     """The cycles in which every step bills the same procedure in the same month.
 
     Such a cycle is also one of the whole network, which is small. Links that cannot lie on a cycle there are
-    dropped from the claims before those are shuffled.
+    sifted out of the claims before those are shuffled.
     """
     link = ["from_npi", "to_npi"]
     candidates = materialize(on_through_routes(materialize(links_of(provider_pairs(claims)).select(link))))
     scope = ["hcpcs_code", "month"]
     monthly = (
-        claims.where(present(CODE, MONTH))
+        Sieve.of(candidates.select(link))
+        .passed(claims.where(is_referral() & present(CODE, MONTH)), [BILLING, SERVICING])
         .withColumnsRenamed({BILLING: "from_npi", SERVICING: "to_npi", MONTH: "month"})
-        .join(candidates, link, "left_semi")
         .groupBy(*scope, *link)
         .agg(sum_amounts().alias("paid"))
     )
