@@ -16,7 +16,7 @@ from claimgraph.llm.arrays import offsets_of, owners_of, row_sums, sized_batches
 from claimgraph.llm.corpus import id_and_text, smallest_texts
 from claimgraph.llm.tasks import broadcast
 from claimgraph.llm.words import WORDS_AND_MARKS, extend_hash, split_words
-from claimgraph.scratch import snapshot
+from claimgraph.scratch import keep_only_result, snapshot
 
 _BATCH_BYTES = 2 << 20
 _BIAS, _REPEATED_WORD, _RESERVED_FEATURES = 0, 1, 2
@@ -175,7 +175,10 @@ def keep_quality(docs: DataFrame, model: QualityModel, threshold: float) -> Data
 def _mixed_epoch(
     examples: DataFrame, state: np.ndarray, features: NgramFeatures, optimizer: Ftrl, shards: int
 ) -> np.ndarray:
-    """Let every shard learn from ``state``, and move it by the mean of their changes."""
+    """Let every shard learn from ``state``, and move it by the mean of their changes.
+
+    The epoch's shuffle files go when it ends, so that the disk holds those of one epoch however many there are.
+    """
     shared = broadcast(examples, state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +190,10 @@ def _mixed_epoch(
         yield pa.record_batch({"feature": moved, "z": own[0, moved], "n": own[1, moved]})
 
     changes = examples.mapInArrow(learn, "feature bigint, z double, n double")
-    total = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    sums = F.sum("z").alias("z"), F.sum("n").alias("n")
+    summed = keep_only_result(examples.sparkSession, lambda: changes.groupBy("feature").agg(*sums))
+    total = summed.rows.toArrow()
+    summed.folder.remove()
     shared.destroy()
     mixed = state.copy()
     mixed[:, np.asarray(total["feature"])] += np.array([total["z"], total["n"]]) / shards

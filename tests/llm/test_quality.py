@@ -1,4 +1,6 @@
+import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +70,20 @@ def test_odd_rows_and_labels(spark):
     assert again.weights == pytest.approx(model.weights, abs=1e-6)
 
 
+def test_the_shuffle_files_of_epochs_do_not_pile_up(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    earlier, rows = shuffle_files(), [(n, prose(n, 1000)) for n in range(100)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(100)], LABELS)
+    train_quality_model(documents(spark, rows), labels, **SMALL)
+    # Spark removes the files in the background.
+    time.sleep(1)
+    assert sum(path.stat().st_size for path in shuffle_files() - earlier) < sum(len(text) for _, text in rows) / 10
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     model = train_quality_model(documents(spark, []), spark.createDataFrame([], LABELS), **SMALL)
     assert score_quality(documents(spark, [(1, "text")]), model).collect() == [(1, 0.5)]
