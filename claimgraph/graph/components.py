@@ -106,17 +106,20 @@ def _best_ranks(links: DataFrame) -> DataFrame:
     def spread(state: DataFrame) -> DataFrame:
         # What my best has heard of reaches me too. This jump crosses long chains in a logarithmic number of passes.
         heard = state.selectExpr("forward", "node AS via", "best")
-        state = state.selectExpr("forward", "node", "best AS via").join(heard, ["forward", "via"])
+        state = state.selectExpr("forward", "node", "best AS via", "improved").join(heard, ["forward", "via"])
+        state = state.withColumn("improved", F.expr("improved OR best < via"))
         for _ in range(_HOPS_PER_PASS):
+            # A rank that has not improved was passed on before.
             state = (
                 steps.expand(state)
+                .where("improved OR node = next")
                 .groupBy("forward", "next")
                 .agg(F.expr("min(best) AS best"), F.expr("min(best) < min(if(node = next, best, NULL)) AS improved"))
                 .withColumnRenamed("next", "node")
             )
         return state
 
-    start = passable.selectExpr("explode(array(true, false)) AS forward", "node", "node AS best")
+    start = passable.selectExpr("explode(array(true, false)) AS forward", "node", "node AS best", "true AS improved")
     settled = iterate(start, spread, while_any=F.col("improved"), steps_per_write=1)
     upstream = settled.where("forward").selectExpr("node", "best AS upstream")
     return materialize(upstream.join(settled.where("NOT forward").selectExpr("node", "best AS downstream"), "node"))

@@ -90,6 +90,7 @@ class FanOut:
 
     ``resident`` suits an iteration, whose probes have only a few rows per key. Rows that are not broadcast then stay
     cached, partitioned and sorted, for as long as this object lives, so that each join shuffles only the probes.
+    They get no more partitions than their number calls for, as adaptive execution cannot merge cached ones.
     """
 
     def __init__(self, rows: DataFrame, *keys: str, resident: bool = False):
@@ -97,7 +98,7 @@ class FanOut:
         stored = snapshot(rows, count=F.count("*"), size=F.sum(_row_bytes(rows)))
         self.rows, self.count = stored.rows, stored["count"]
         self._join_keys = list(keys)
-        self._hot_keys = None
+        self._hot_keys = self._probe_partitions = None
         if (stored["size"] or 0) <= broadcast_limit(spark):
             self._side = F.broadcast(self.rows)
             return
@@ -110,6 +111,9 @@ class FanOut:
             self._side = _in_one_shard(self.rows, self._hot_keys)
         if resident:
             partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            needed = max(math.ceil(self.count / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
+            if needed < partitions:
+                partitions = self._probe_partitions = needed
             self._side = (
                 self._side.repartition(partitions, *self._join_keys)
                 .sortWithinPartitions(self._join_keys)
@@ -126,6 +130,9 @@ class FanOut:
         """One row for each probe and each stored row with its key."""
         if self.is_sharded:
             probes = _in_every_shard(probes, self._hot_keys)
+        if self._probe_partitions:
+            # Left in more partitions, the probes would make Spark shuffle the resident rows to match them.
+            probes = probes.repartition(self._probe_partitions, *self._join_keys)
         return probes.join(self._side, self._join_keys).drop("_shard")
 
 
