@@ -21,7 +21,8 @@ def propagate_labels(graph: Neighborhoods, iterations: int = 5) -> DataFrame:
         votes = graph.send(labels, colocate=True).groupBy("node", "community").count()
         return votes.groupBy("node").agg(F.expr("min(struct(-count, community)).community AS community"))
 
-    return iterate(graph.nodes.selectExpr("node", "node AS community"), vote, max_steps=iterations)
+    # A vote takes several shuffles. Storing each one's labels keeps a lost executor from replaying earlier votes.
+    return iterate(graph.nodes.selectExpr("node", "node AS community"), vote, max_steps=iterations, steps_per_write=1)
 
 
 def label_communities(network: ReferralNetwork) -> DataFrame:
